@@ -1,7 +1,7 @@
 """Learn from the ledger how likely an attempt is to fail, from what is known when it starts."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,9 +71,10 @@ def fit_failure_model(examples: DataFrame) -> LogisticRegressionModel:
 
 
 def predict_failures(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    scored = model.transform(examples.select("id", "failed", _features()))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select("id", "failed", probability.alias("failure_probability"))
+    """The model's formula as a column, which unlike ``transform`` stays in generated code."""
+    terms = [float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)]
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return examples.select("id", "failed", probability.alias("failure_probability"))
 
 
 def failure_quality(predictions: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ class Folder:
             return False
         return True
 
-    def discard(self, relative: str) -> None:
-        """Remove a draft that the caller has just written and will not publish."""
+    def discard(self, relative: str = "") -> None:
+        """Remove a draft that the caller has just written under a new name of its own."""
         self._system.delete(self._path(relative), True)
 
     def _path(self, relative: str) -> object:

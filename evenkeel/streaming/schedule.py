@@ -1,13 +1,14 @@
 """When a streaming job runs, and where it remembers how far it has come."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from evenkeel.sources.files import Folder
 from evenkeel.sources.parquet_store import StreamBatch
-from evenkeel.workspace import scratch_folder
+from evenkeel.workspace import materialized, scratch_folder
 
 # Spark sets this thread-local property while it runs a batch. The id lasts as long as the
 # checkpoint does, so batch numbers from a fresh checkpoint are not mistaken for old ones.
@@ -33,18 +34,18 @@ class Schedule:
         handle: Callable[[DataFrame, StreamBatch], None],
         output_mode: str = "append",
     ) -> None:
-        """Call ``handle`` with each micro-batch, and return when the query ends."""
-        context = stream.sparkSession.sparkContext
+        """Call ``handle`` with each micro-batch, computed only once, and return when the query ends."""
+        spark = stream.sparkSession
 
-        def handle_cached(rows: DataFrame, number: int) -> None:
-            rows.persist()
-            try:
-                handle(rows, StreamBatch(context.getLocalProperty(_QUERY_ID), number))
-            finally:
-                rows.unpersist()
+        def handle_computed(rows: DataFrame, number: int) -> None:
+            batch = StreamBatch(spark.sparkContext.getLocalProperty(_QUERY_ID), number)
+            # Stateful output is small, and as a table it is known to be so when it is joined.
+            stateful = output_mode == "update"
+            with materialized(rows, "batch", spark) if stateful else _cached(rows) as computed:
+                handle(computed, batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_computed)
         query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -64,3 +65,11 @@ class Schedule:
             rows.write.parquet(path)
             notes.create_text(note, path)
         return spark.read.schema(rows.schema).parquet(notes.read_text(note))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

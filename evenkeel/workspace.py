@@ -7,10 +7,13 @@ give the folder an expiry rule.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from evenkeel.settings import is_local
+from evenkeel.sources.files import Folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -33,6 +36,17 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     return stored, observation.get["value"] or 0
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str, spark: SparkSession) -> Iterator[DataFrame]:
+    """A scratch table, read in the session ``spark``, that is removed again after the block."""
+    path = scratch_folder(spark, label)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        Folder(spark, path).discard()
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
     rows.write.parquet(path)
