@@ -1 +1,62 @@
-"""Copy, sync and reconcile tables with Spark."""
+"""Copy, sync and reconcile tables with Spark.
+
+The names below are enough to run the jobs. The operators that they are made of are in
+``evenkeel.operators``, ``evenkeel.catalog``, ``evenkeel.history`` and ``evenkeel.streaming``.
+"""
+
+from evenkeel.catalog.snapshot import Catalog
+from evenkeel.errors import ConstraintError, MissingTableError, RunStopped, SchemaError, SyncError
+from evenkeel.functions.content import Content
+from evenkeel.history.ledger import ledger_attempts, ledger_events
+from evenkeel.plans.compare import compare_catalogs, compare_stores
+from evenkeel.plans.copy import copy_table, copy_tables, full_copy
+from evenkeel.plans.preview import assess_risk, preview_full_copy, preview_sync
+from evenkeel.plans.repair import repair_partitions, upsert_table
+from evenkeel.plans.report import export_reports
+from evenkeel.plans.runner import RunOptions, RunResult
+from evenkeel.plans.sync import incremental_sync, sync_table
+from evenkeel.plans.validated_load import validated_load
+from evenkeel.plans.verify import verify_copy
+from evenkeel.sources.frames import FrameSource
+from evenkeel.sources.jdbc import JdbcSettings, JdbcStore
+from evenkeel.sources.parquet import ParquetSource
+from evenkeel.sources.parquet_store import ParquetStore
+from evenkeel.sources.spark_catalog import CatalogSource
+from evenkeel.spec import ForeignKey, TableSpec
+
+__all__ = [
+    "Catalog",
+    "CatalogSource",
+    "ConstraintError",
+    "Content",
+    "ForeignKey",
+    "FrameSource",
+    "JdbcSettings",
+    "JdbcStore",
+    "MissingTableError",
+    "ParquetSource",
+    "ParquetStore",
+    "RunOptions",
+    "RunResult",
+    "RunStopped",
+    "SchemaError",
+    "SyncError",
+    "TableSpec",
+    "assess_risk",
+    "compare_catalogs",
+    "compare_stores",
+    "copy_table",
+    "copy_tables",
+    "export_reports",
+    "full_copy",
+    "incremental_sync",
+    "ledger_attempts",
+    "ledger_events",
+    "preview_full_copy",
+    "preview_sync",
+    "repair_partitions",
+    "sync_table",
+    "upsert_table",
+    "validated_load",
+    "verify_copy",
+]

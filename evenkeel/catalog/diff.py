@@ -64,10 +64,12 @@ def count_reconciliation(catalog: Catalog) -> DataFrame:
 
 
 def column_pairs(catalog: Catalog, *attributes: Column | str) -> DataFrame:
-    """Every column with its ``attributes`` in the structs ``source`` and ``dest``, or null there."""
-    return catalog.columns.groupBy(*COLUMN_KEY).agg(
-        *(side_value(side, F.struct(*attributes)).alias(side) for side in (SOURCE, DEST))
+    """Every column with its ``attributes`` in the structs ``source`` and ``dest``, or null."""
+    source, dest = (
+        catalog.columns.where(on_side(side)).select(*COLUMN_KEY, F.struct(*attributes).alias(side))
+        for side in (SOURCE, DEST)
     )
+    return source.join(dest, COLUMN_KEY, "full")
 
 
 def column_differences(catalog: Catalog) -> DataFrame:
@@ -151,7 +153,9 @@ def table_status(catalog: Catalog, *, compare_counts: bool = True) -> DataFrame:
     Without ``compare_counts`` both row counts are given as 0.
     """
     columns = _column_findings(catalog).select(*TABLE_KEY, F.lit("column").alias("kind"))
-    others = _constraint_findings(catalog).select(*TABLE_KEY, F.col("constraint_kind").alias("kind"))
+    others = _constraint_findings(catalog).select(
+        *TABLE_KEY, F.col("constraint_kind").alias("kind")
+    )
     kinds = {
         "column_findings": "column",
         "missing_indexes": INDEX,
@@ -173,11 +177,12 @@ def table_status(catalog: Catalog, *, compare_counts: bool = True) -> DataFrame:
 
 def grade(schema_differs: Column) -> Column:
     counts_differ = F.col("source_rows") != F.col("dest_rows")
-    return first_label({"schema_diff": schema_differs, "row_count_diff": counts_differ}, "identical")
+    grades = {"schema_diff": schema_differs, "row_count_diff": counts_differ}
+    return first_label(grades, "identical")
 
 
 def all_findings(catalog: Catalog, *, compare_counts: bool = True) -> DataFrame:
-    """Every difference in one table, by ``subject``: a table, column, index, foreign key or enum."""
+    """Every difference, by ``subject``: a table, column, index, foreign key or enum."""
 
     def findings(rows: DataFrame, **columns: Column) -> DataFrame:
         names = ("table_name", "subject", "name", "difference", "source_value", "dest_value")
@@ -197,7 +202,9 @@ def all_findings(catalog: Catalog, *, compare_counts: bool = True) -> DataFrame:
                 source_value=F.when(shared, F.col("source_rows")),
                 dest_value=F.when(shared, F.col("dest_rows")),
             ),
-            findings(column_differences(catalog), subject=F.lit("column"), name=F.col("column_name")),
+            findings(
+                column_differences(catalog), subject=F.lit("column"), name=F.col("column_name")
+            ),
             findings(
                 missing_constraints(catalog),
                 subject=F.col("constraint_kind"),

@@ -21,7 +21,7 @@ from evenkeel.workspace import materialize, materialize_measured
 
 @dataclass(frozen=True)
 class Graph:
-    """``tables`` with their ``row_count``, and the distinct ``links`` from one to its ``parent``."""
+    """``tables`` with their ``row_count``, and the distinct ``links`` to a ``parent``."""
 
     tables: DataFrame
     links: DataFrame
@@ -87,13 +87,11 @@ def cycles(graph: Graph) -> DataFrame:
     is_loop = F.col("table_name") == F.col("parent")
     labels, parents_labels = F.col("labels"), F.col("parents_labels")
     is_settled = labels["up"] == labels["down"]
-    members = [graph.links.where(is_loop).select(*TABLE_KEY, F.lit(True).alias("is_loop"))]
+    members = [graph.links.where(is_loop).select(*TABLE_KEY, *_member(F.col("table_name"), True))]
     links, remaining = graph.links.where(~is_loop), True
     while remaining:
-        up = _least_reachable(links).withColumnRenamed("label", "up")
-        down = _least_reachable(_reversed(links)).withColumnRenamed("label", "down")
-        both = up.join(down, TABLE_KEY).select(*TABLE_KEY, F.struct("up", "down").alias("labels"))
-        members.append(both.where(is_settled).select(*TABLE_KEY, labels["up"].alias("label")))
+        both = _least_both_ways(links)
+        members.append(both.where(is_settled).select(*TABLE_KEY, *_member(labels["up"], False)))
         ends = lookup(
             lookup(links, both, TABLE_KEY),
             both.withColumnRenamed("labels", "parents_labels"),
@@ -103,13 +101,9 @@ def cycles(graph: Graph) -> DataFrame:
         unsettled = ends.where((labels == parents_labels) & ~is_settled).select(*links.columns)
         links, remaining = materialize_measured(unsettled, "cycles", F.count("*"))
     grouped = (
-        members[0]
-        .unionByName(union_all(members[1:]), allowMissingColumns=True)
+        union_all(members)
         .groupBy(*TABLE_KEY)
-        .agg(
-            F.coalesce(F.min("label"), "table_name").alias("cycle_group"),
-            (F.count("is_loop") > 0).alias("self_reference"),
-        )
+        .agg(F.min("label").alias("cycle_group"), F.bool_or("is_loop").alias("self_reference"))
     )
     sized = _with_group_totals(grouped, "cycle_group", F.count("*").alias("group_size"))
     return sized.where((F.col("group_size") > 1) | F.col("self_reference"))
@@ -153,6 +147,29 @@ def linked_groups(graph: Graph) -> DataFrame:
     )
 
 
+def _member(label: Column, is_loop: bool) -> list[Column]:
+    return [label.alias("label"), F.lit(is_loop).alias("is_loop")]
+
+
+def _least_both_ways(links: DataFrame) -> DataFrame:
+    """The struct ``labels`` of the least names ``up`` and ``down`` the links from each table.
+
+    The reversed graph poses as another database, so that both share the same passes.
+    """
+    both_ways = union_all(
+        way.withColumn("source_db", F.struct("source_db", F.lit(is_up).alias("is_up")))
+        for way, is_up in ((links, True), (_reversed(links), False))
+    )
+    is_up = F.col("source_db.is_up")
+    labels = F.struct(F.max_by("label", is_up).alias("up"), F.min_by("label", is_up).alias("down"))
+    return (
+        _least_reachable(both_ways)
+        .groupBy(F.col("source_db.source_db").alias("database"), "table_name")
+        .agg(labels.alias("labels"))
+        .withColumnRenamed("database", "source_db")
+    )
+
+
 def _least_reachable(links: DataFrame) -> DataFrame:
     """For each linked table, the ``label``: the least name among it and all that it reaches.
 
@@ -160,14 +177,14 @@ def _least_reachable(links: DataFrame) -> DataFrame:
     """
     tables = links.select("source_db", F.explode(F.array("table_name", "parent")).alias("label"))
     labels = tables.distinct().select("source_db", F.col("label").alias("table_name"), "label")
-    is_own = F.col("parent") == F.col("table_name")
+    own_label = F.when(F.col("parent") == F.col("table_name"), F.col("label"))
     changed = True
     while changed:
         own = labels.select(*TABLE_KEY, F.explode(F.array("table_name", "label")).alias("parent"))
         lowered = (
             lookup(links.unionByName(own), labels.drop("previous"), _table_at("parent"))
             .groupBy(*TABLE_KEY)
-            .agg(F.min("label").alias("label"), F.min(F.when(is_own, F.col("label"))).alias("previous"))
+            .agg(F.min("label").alias("label"), F.min(own_label).alias("previous"))
         )
         labels, changed = materialize_measured(
             lowered, "labels", F.count_if(F.col("label") != F.col("previous"))

@@ -7,7 +7,7 @@ more the more databases use it, and a name counts for less the more often it is
 dropped with nothing in its place.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.catalog.diff import column_pairs, of_shared_tables
@@ -139,7 +139,7 @@ def _clues(name: Column) -> Column:
 
 
 def _unreplaced_shares(strays: DataFrame) -> DataFrame:
-    """For each side and name, the share of its tables with no stray of its type on the other side."""
+    """For each side and name, the share of its tables with no stray of its type opposite."""
     slot = [*TABLE_KEY, "udt_name"]
     sides = strays.groupBy(*slot).agg((F.min("side") == F.max("side")).alias("unreplaced"))
     share = F.count_if("unreplaced") / (F.count("*") + 1)

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
+from heapq import heappop, heappush
 
 import pyarrow as pa
 
@@ -31,28 +32,19 @@ def over_arrow(analysis: Analysis, schema: pa.Schema) -> Callable[[pa.Table], pa
 
 
 def load_order(sizes: Sizes, parents: Links) -> Iterator[tuple]:
-    """Sorts by the same turns as ``large_graphs.load_order``, which explains them."""
-    sorter = TopologicalSorter(parents)
-    with suppress(CycleError):
-        sorter.prepare()
-    waves, turns = {}, {}
-    for wave, ready in enumerate(iter(sorter.get_ready, ())):
-        for table in ready:
-            last_parent = max((turns[parent] for parent in parents[table]), default=[])
-            turns[table] = [*(name for name in last_parent if name > table), table]
-            waves[table] = wave
-        sorter.done(*ready)
-    order = sorted(turns, key=turns.get) + sorted(sizes.keys() - turns.keys())
-    for position, table in enumerate(order, start=1):
+    waves = _waves(parents)
+    for position, table in enumerate([*waves, *sorted(sizes.keys() - waves.keys())], start=1):
         yield table, position, table not in waves, waves.get(table)
 
 
 def cycles(sizes: Sizes, parents: Links) -> Iterator[tuple]:
-    children, grouped = _reversed(parents), set()
+    children = _reversed(parents)
+    # Only a table that can be ordered neither from above nor from below may lie on a cycle.
+    settled = {*_waves(parents), *_waves(children)}
     for first in sorted(sizes):
-        if first not in grouped and first in (ancestors := _distances(first, parents)):
+        if first not in settled and first in (ancestors := _distances(first, parents)):
             group = ancestors.keys() & _distances(first, children).keys()
-            grouped |= group
+            settled |= group
             yield from ((table, first, len(group), table in parents[table]) for table in group)
 
 
@@ -76,6 +68,20 @@ def linked_groups(sizes: Sizes, parents: Links) -> Iterator[tuple]:
             yield from ((table, first, len(group), rows) for table in group)
 
 
+def _waves(parents: Links) -> dict[str, int]:
+    """The wave of each table that no cycle blocks, the least ready name always coming next."""
+    sorter, waves, ready = TopologicalSorter(parents), {}, []
+    with suppress(CycleError):
+        sorter.prepare()
+    while sorter.is_active():
+        for table in sorter.get_ready():
+            heappush(ready, table)
+        table = heappop(ready)
+        waves[table] = max((waves[parent] + 1 for parent in parents[table]), default=0)
+        sorter.done(table)
+    return waves
+
+
 def _distances(start: str, links: Links) -> dict[str, int]:
     """The fewest steps, at least one, from ``start`` to each table that it reaches."""
     distances, frontier, steps = {}, {start}, 0

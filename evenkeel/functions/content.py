@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ class Content:
     ) -> Content:
         """The content made of ``columns`` (by default all) of ``schema``, in any order."""
         names = sorted(schema.names if columns is None else columns)
-        return cls(tuple(schema[name] for name in names), frozenset(json_columns))
+        return _shared(cls(tuple(schema[name] for name in names), frozenset(json_columns)))
 
     @classmethod
     def identical(cls, schema: T.StructType) -> Content:
@@ -127,6 +127,12 @@ class Content:
         return _encode(self._normal(value, field), field.dataType)
 
 
+@lru_cache
+def _shared(content: Content) -> Content:
+    """The first of equal instances, so that every batch of a stream reuses its expressions."""
+    return content
+
+
 def _encode(value: Column, data_type: T.DataType) -> Column:
     return F.coalesce(_encode_present(value, data_type), F.lit(_NULL))
 

@@ -77,7 +77,8 @@ class DurationModel:
         examples = examples.withColumn("label", F.log("actual_s"))
         curve = LinearRegression(solver="normal", regParam=0.001).fit(examples)
         effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_ATTEMPTS)
-        return cls(curve, curve.transform(examples).groupBy(*_EFFECT_KEY).agg(effect.alias("effect")))
+        effects = curve.transform(examples).groupBy(*_EFFECT_KEY).agg(effect.alias("effect"))
+        return cls(curve, effects)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DurationModel:

@@ -40,7 +40,7 @@ def rebuild_runs(ledger: DataFrame, max_pause_s: int = 600) -> DataFrame:
 
 
 def abandoned_attempts(ledger: DataFrame) -> DataFrame:
-    """Attempts left in progress: ``recovered`` by a later success, just ``retried``, or ``open``."""
+    """Attempts left in progress: ``recovered`` by a later success, ``retried``, or ``open``."""
     attempts = ledger.select(*TABLE_KEY, *START_ORDER, "status")
     # A marker sorts behind every attempt with the same start, so only later starts follow it.
     roles = F.when(has_status(IN_PROGRESS), F.lit([False, True])).otherwise(F.lit([False]))

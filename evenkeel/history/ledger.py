@@ -110,9 +110,8 @@ class RunRecorder:
     def fail(self, attempt_id: int, table: str, error: Exception) -> None:
         self._status = terms.FAILED
         attempt = {"attempt_id": attempt_id, "table_name": table, "rows_processed": 0}
-        self._finish(
-            self._event(terms.TABLE_FINISH, **attempt, status=terms.FAILED, error_message=str(error))
-        )
+        outcome = {"status": terms.FAILED, "error_message": str(error)}
+        self._finish(self._event(terms.TABLE_FINISH, **attempt, **outcome))
 
     def close(self) -> None:
         """End the run, also if it attempted fewer tables than announced."""
@@ -145,5 +144,4 @@ class RunRecorder:
     def _write(self, *events: dict[str, Any]) -> None:
         with self._lock:
             batch, self._held = [*self._held, *events], []
-        rows = local_frame(self._target.spark, batch, self._schema)
-        self._target.append(LEDGER_TABLE, rows.coalesce(1))
+        self._target.append_records(LEDGER_TABLE, batch, self._schema)

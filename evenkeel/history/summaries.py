@@ -14,7 +14,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def outcome_totals() -> list[Column]:
-    """Aggregates: ``attempts``, ``completed``, ``failed`` and the completed ones' ``total_rows``."""
+    """Aggregates: ``attempts``, ``completed``, ``failed`` and the ``total_rows`` completed."""
     return [
         F.count("*").alias("attempts"),
         F.count_if(has_status(COMPLETED)).alias("completed"),
@@ -25,7 +25,8 @@ def outcome_totals() -> list[Column]:
 
 def totals_by(ledger: DataFrame, *keys: str) -> DataFrame:
     """``outcome_totals`` and the latest start for each value of ``keys``."""
-    return ledger.groupBy(*keys).agg(*outcome_totals(), F.max("started_at").alias("last_started_at"))
+    latest = F.max("started_at").alias("last_started_at")
+    return ledger.groupBy(*keys).agg(*outcome_totals(), latest)
 
 
 def summary(ledger: DataFrame, *keys: str) -> DataFrame:
@@ -63,7 +64,8 @@ def recent_attempts(ledger: DataFrame, limit: int = 100, table: str | None = Non
 
 def last_successes(ledger: DataFrame) -> DataFrame:
     """Each table's completed attempt with the latest end, ties going to the greater id."""
-    shown = ("id", "source_host", "migration_type", "completed_at", "rows_migrated", "target_schema")
+    shown = ["id", "source_host", "migration_type"]
+    shown += ["completed_at", "rows_migrated", "target_schema"]
     latest = F.max_by(F.struct(*shown), F.struct("completed_at", "id"))
     return (
         ledger.where(has_status(COMPLETED))
@@ -92,7 +94,8 @@ def error_classes(ledger: DataFrame) -> DataFrame:
 
 def duration_percentiles(ledger: DataFrame) -> DataFrame:
     """Typical and tail durations of completed attempts for each host and mode, from a sketch."""
-    quantiles = F.percentile_approx("duration", list(DURATION_QUANTILES.values()), _QUANTILE_ACCURACY)
+    shares = list(DURATION_QUANTILES.values())
+    quantiles = F.percentile_approx("duration", shares, _QUANTILE_ACCURACY)
     return (
         ledger.withColumn("duration", attempt_seconds())
         .where(has_status(COMPLETED) & (F.col("duration") >= 0))

@@ -44,6 +44,8 @@ def overflows(source: StructType, target: StructType) -> dict[str, Column]:
 
 def in_types_of(rows: DataFrame, target: StructType) -> DataFrame:
     """``rows`` with their own columns, each in the target's type."""
+    if all(_same_type(field, target[field.name]) for field in rows.schema):
+        return rows
     return rows.select(*(converted(rows.schema, target[name]) for name in rows.columns))
 
 
@@ -61,6 +63,8 @@ def conform(
     and an extra column of that name says so.
     """
     source = rows.schema
+    if source.simpleString() == target.simpleString() and not overflow_flag:
+        return rows
     lost = overflows(source, target)
 
     def column(field: StructField) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from evenkeel.functions.columns import all_labels, all_of, named
 from evenkeel.functions.content import Content
-from evenkeel.operators.conform import converted, overflows
+from evenkeel.operators.conform import converted, in_types_of, overflows
 from evenkeel.operators.frames import project, spread
 from evenkeel.operators.skew import flag_present, lookup
 from evenkeel.settings import BROADCAST_ROWS
@@ -32,14 +32,17 @@ def missing_by_content(rows: DataFrame, other: DataFrame, content: Content) -> D
     return flagged.where(~F.col(_PRESENT)).drop(_PRESENT)
 
 
-def missing_by_key(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+def missing_by_key(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], *, nullable: bool = True
+) -> DataFrame:
     """The ``rows`` whose key is in no row of ``other``, of which only the key is read.
 
     Keys are compared in the types of ``other``, and null equals null. Other columns are not
-    compared, so a changed row is not returned.
+    compared, so a changed row is not returned. Saying that the key of ``other`` is not
+    ``nullable`` saves a shuffle.
     """
     as_stored = {name: converted(rows.schema, other.schema[name]) for name in key}
-    flagged = flag_present(rows, other, as_stored, _PRESENT, null_safe=True)
+    flagged = flag_present(rows, other, as_stored, _PRESENT, null_safe=nullable)
     return flagged.where(~F.col(_PRESENT)).drop(_PRESENT)
 
 
@@ -78,7 +81,7 @@ def narrowed_to_batch(table: DataFrame, batch: DataFrame, columns: Sequence[str]
     if not columns:
         return table
     fields = [table.schema[name] for name in columns]
-    batch = batch.select(*(converted(batch.schema, field) for field in fields))
+    batch = in_types_of(project(batch, columns), table.schema)
     ranged = [field for field in fields if isinstance(field.dataType, _RANGE_TYPES)]
     size, *extents = batch.agg(
         F.count("*"),

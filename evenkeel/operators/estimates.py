@@ -26,19 +26,20 @@ def estimate_delta(source: DataFrame, dest: DataFrame, content: Content) -> Data
 
     Nothing but sketches is shuffled. The row counts are exact.
     """
-    rows = spread(stack_sides(project(source, content.names), project(dest, content.names)))
+    rows = stack_sides(*(spread(project(side, content.names)) for side in (source, dest)))
     hashes = rows.select("side", content.hash64.alias("content"))
     partial = hashes.groupBy("side", _merge_group()).agg(
         F.count("*").alias("rows"),
         F.theta_sketch_agg("content", THETA_ENTRIES_LOG2).alias("sketch"),
     )
+
+    def union_on(side: str) -> Column:
+        return F.theta_union_agg(F.when(on_side(side), F.col("sketch")), THETA_ENTRIES_LOG2)
+
     sides = (SOURCE, DEST)
     merged = partial.agg(
         *(sum_or_zero("rows", on_side(side)).alias(f"{side}_rows") for side in sides),
-        *(
-            F.theta_union_agg(F.when(on_side(side), F.col("sketch")), THETA_ENTRIES_LOG2).alias(side)
-            for side in sides
-        ),
+        *(union_on(side).alias(side) for side in sides),
     )
     return merged.select(
         "source_rows",

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.columns import named
+from evenkeel.functions.columns import quoted
 
 SOURCE = "source"
 DEST = "dest"
 
+# Below this size, spreading a scan takes longer than the work that it would share out.
+_WORTH_SPREADING_BYTES = 128 * 1024
+
 
 def project(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The named columns of ``rows``; a scan below reads no others."""
-    return rows.select(*map(named, columns))
+    return rows.select(*map(quoted, columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,14 +50,21 @@ def side_value(side: str, value: Column | str) -> Column:
     return F.first(F.when(on_side(side), value), ignorenulls=True)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows; huge where Spark cannot tell. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Let every core take part in the costly per-row work that follows a scan.
 
-    This shuffles only a scan that would leave most cores idle, such as one small file or a
+    This shuffles only a scan that would leave half the cores idle, such as one small file or a
     database read over a few connections.
     """
+    if estimated_bytes(scan) < _WORTH_SPREADING_BYTES:
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def local_frame(
@@ -65,5 +75,8 @@ def local_frame(
     Going through Arrow makes them part of the plan, so reading them starts no Python worker.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(arrow_table(records, schema), schema)
+
+
+def arrow_table(records: Iterable[Mapping[str, Any]], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist(list(records), to_arrow_schema(schema))

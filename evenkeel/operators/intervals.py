@@ -15,7 +15,9 @@ from evenkeel.operators.timeline import Timeline, total
 from evenkeel.workspace import materialize_measured
 
 
-def overlaps(rows: DataFrame, groups: Sequence[str], *, key: str, start: str, end: str) -> DataFrame:
+def overlaps(
+    rows: DataFrame, groups: Sequence[str], *, key: str, start: str, end: str
+) -> DataFrame:
     """The rows that overlap another of their group. Touching ends and empty intervals do not.
 
     Returns:
@@ -48,7 +50,7 @@ def overlaps(rows: DataFrame, groups: Sequence[str], *, key: str, start: str, en
 
 
 def _sweep(rows: DataFrame, groups: Sequence[str], key: str, start: str, end: str) -> DataFrame:
-    """Overlapping rows with their ``position`` by start, and the last one started before their end."""
+    """Overlapping rows, their ``position`` by start, and the ``reach`` of starts in their span."""
     intervals = rows.where(named(end) > named(start))
     # At the same moment an end (0) sorts before a start (1), so touching intervals stay apart.
     borders = intervals.select(

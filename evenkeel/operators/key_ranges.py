@@ -29,7 +29,7 @@ def range_borders(rows: DataFrame, key: str, ranges: int) -> list[int]:
 
 
 def balanced_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
-    """Up to ``ranges`` non-empty ranges: ``range_no``, ``low_<key>``, ``high_<key>``, exact size."""
+    """Up to ``ranges`` non-empty ranges, each with its number, extremes and exact size."""
     value = named(key)
     passed = [(value > border).cast("int") for border in range_borders(rows, key, ranges)]
     return (

@@ -5,10 +5,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import all_labels, named
+from evenkeel.functions.columns import named
 from evenkeel.functions.content import Content
 from evenkeel.functions.times import seconds_between
-from evenkeel.operators.frames import DEST, SOURCE, on_side, spread, stack_sides
+from evenkeel.operators.delta import narrowed_to_batch
+from evenkeel.operators.frames import spread
 from evenkeel.operators.timeline import Timeline, greatest, least
 from evenkeel.workspace import materialize
 
@@ -23,110 +24,91 @@ def match_changed_rows(
     max_changed: int = 1,
     max_shift_s: float = 60.0,
 ) -> DataFrame:
-    """Pair each content that only ``dest`` has with the most similar one that only ``source`` has.
+    """Pair each content that only ``dest`` has with the most similar row of ``source``.
 
     A partner differs in at most ``max_changed`` columns besides ``time_column``, in which it may
-    be off by ``max_shift_s``. Fewer changes win, then the smaller shift, then the smaller key.
+    be off by ``max_shift_s``. Fewer changes win, then the smaller shift, then the smaller integer
+    ``key``. The partner may be in ``dest`` too, since a sync appends it beside the old version.
 
     Rows are never compared pairwise. Each gets a signature for every choice of columns to leave
     out. Rows with one signature are equally alike, so only the neighbours in time can win, and a
     sort finds those exactly however many there are.
 
     Returns:
-        Each stale content with its ``stale_copies``; the partner's least key as ``source_<key>``,
+        Each stale content with its ``stale_copies``; the partner's ``source_<key>``,
         ``changed_columns`` and ``time_shift_s``, all null without a partner; and a ``verdict`` of
         ``changed`` or ``deleted``.
     """
-    unmatched = materialize(_one_sided_contents(source, dest, content, key), "unmatched")
-    others = [name for name in content.names if name != time_column]
-    partners = _nearest_partners(unmatched, content, others, time_column, max_changed, max_shift_s)
-    best = F.col("best")
-    return (
-        unmatched.where(on_side(DEST))
-        .join(partners, "_digest", "left")
-        .select(
-            *(named(name) for name in dest.columns if name in content.names),
-            F.col("_copies").alias("stale_copies"),
-            best["key"].alias(f"source_{key}"),
-            best["changed"].alias("changed_columns"),
-            best["shift"].alias("time_shift_s"),
-            F.when(best.isNull(), "deleted").otherwise("changed").alias("verdict"),
-        )
+    time = named(time_column).alias("_time")
+    hashes = F.array(*map(F.xxhash64, content.tokens.values())).alias("_hashes")
+    shown = F.struct(*(named(name) for name in dest.columns if name in content.names))
+    current = materialize(spread(source).select(named(key).alias("_key"), time, hashes), "current")
+    stored = (
+        spread(dest)
+        .groupBy(hashes)
+        .agg(F.first(shown).alias("_row"), F.count("*").alias("stale_copies"))
+    )
+    known = current.groupBy("_hashes").agg(F.lit(True).alias("_known"))
+    flagged = stored.join(known, "_hashes", "left")
+    stale = materialize(flagged.where(F.col("_known").isNull()), "stale")
+
+    signatures = F.inline(_signatures(content.names, time_column, max_changed))
+    questions = stale.select("_hashes", F.col("_row")[time_column].alias("_time"), signatures)
+    answers = current.select("_key", "_time", signatures).drop("left_out")
+    answers = narrowed_to_batch(answers, questions, ["signature"])
+    partners = _best_answers(questions, answers, time_column, max_shift_s)
+    partner = F.col("partner")
+    return stale.join(partners, "_hashes", "left").select(
+        "_row.*",
+        "stale_copies",
+        partner["key"].alias(f"source_{key}"),
+        partner["changed"].alias("changed_columns"),
+        partner["shift"].alias("time_shift_s"),
+        F.when(partner.isNull(), "deleted").otherwise("changed").alias("verdict"),
     )
 
 
-def _one_sided_contents(source: DataFrame, dest: DataFrame, content: Content, key: str) -> DataFrame:
-    values = [named(name) for name in content.names]
-    rows = stack_sides(
-        source.select(*values, named(key).alias("_key")),
-        dest.select(*values, F.lit(None).alias("_key")),
-    )
-    return (
-        spread(rows)
-        .withColumn("_digest", content.digest)
-        .groupBy("_digest")
-        .agg(
-            F.count("*").alias("_copies"),
-            F.count_if(on_side(SOURCE)).alias("_source_copies"),
-            F.min("_key").alias("_key"),
-            F.first(F.struct("side", *values)).alias("_row"),
+def _signatures(names: list[str], time_column: str, max_changed: int) -> Column:
+    """Structs of the columns ``left_out`` and a ``signature`` of the rest, the time aside."""
+    hashes = {name: F.col("_hashes")[n] for n, name in enumerate(names) if name != time_column}
+    choices = [out for size in range(max_changed + 1) for out in combinations(hashes, size)]
+
+    def signed(number: int, left_out: tuple[str, ...]) -> Column:
+        kept = [value for name, value in hashes.items() if name not in left_out]
+        return F.struct(
+            F.lit(list(left_out)).cast("array<string>").alias("left_out"),
+            F.xxhash64(F.lit(number), *kept).alias("signature"),
         )
-        .where(F.col("_source_copies").isin(0, F.col("_copies")))
-        .select("_digest", "_copies", "_key", "_row.*")
-    )
 
+    return F.array(*(signed(number, left_out) for number, left_out in enumerate(choices)))
 
-def _nearest_partners(
-    unmatched: DataFrame,
-    content: Content,
-    others: list[str],
-    time_column: str,
-    max_changed: int,
-    max_shift_s: float,
+
+def _best_answers(
+    questions: DataFrame, answers: DataFrame, time_column: str, max_shift_s: float
 ) -> DataFrame:
-    hashed = unmatched.select(
-        *("side", "_digest", F.col("_key").alias("key"), named(time_column).alias("time")),
-        F.array(*(F.xxhash64(content.tokens[name]) for name in others)).alias("hashes"),
-    ).where(F.col("time").isNotNull())
-    signed = hashed.withColumn("signature", F.explode(_signatures(len(others), max_changed)))
-    candidate = F.when(on_side(SOURCE), F.struct("time", "key", "hashes"))
-    # Rows of dest sort first, so a candidate at the very same time counts as a later one.
+    """For each stale content, its best ``partner`` among the neighbours under all signatures."""
+    rows = questions.unionByName(answers, allowMissingColumns=True)
+    is_answer = F.col("_hashes").isNull()
+
+    def answer(tie_breaker: Column) -> Column:
+        return F.when(is_answer, F.struct("_time", tie_breaker.alias("rank"), "_key"))
+
+    # A question has no key and sorts first, so an answer at the very same time is a later one.
     neighbours = (
-        Timeline.of(signed, ["signature"], ["time", "side", "_digest"])
-        .before(earlier=greatest(F.when(on_side(SOURCE), _latest_first_key(candidate))))
-        .after(later=least(candidate))
-        .rows.where(on_side(DEST))
-        .withColumn("partner", F.explode(F.array("earlier.candidate", "later")))
+        Timeline.of(rows.where(F.col("_time").isNotNull()), ["signature"], ["_time", "_key"])
+        .before(earlier=greatest(answer(F.bitwise_not("_key"))))
+        .after(later=least(answer(F.col("_key"))))
+        .rows.where(~is_answer)
+        .withColumn("neighbour", F.explode(F.array("earlier", "later")))
     )
-    partner = F.col("partner")
-    shift = seconds_between(F.col("time"), partner["time"])
-    differs = {name: partner["hashes"][n] != F.col("hashes")[n] for n, name in enumerate(others)}
-    changed = all_labels({**differs, time_column: shift != 0})
+    shift = seconds_between(F.col("_time"), F.col("neighbour._time"))
+    changed = F.array_compact(F.array_append("left_out", F.when(shift != 0, time_column)))
     ranked = F.struct(
         F.size(changed).alias("changes"),
         F.abs(shift).alias("distance"),
-        partner["key"].alias("key"),
-        changed.alias("changed"),
+        F.col("neighbour._key").alias("key"),
+        F.sort_array(changed).alias("changed"),
         shift.alias("shift"),
     )
     close = neighbours.where(F.abs(shift) <= max_shift_s)
-    return close.groupBy("_digest").agg(F.min(ranked).alias("best"))
-
-
-def _latest_first_key(candidate: Column) -> Column:
-    """A struct that is greatest for the latest candidate and, among ties, the least integer key."""
-    return F.struct("time", F.bitwise_not("key").alias("rank"), candidate.alias("candidate"))
-
-
-def _signatures(columns: int, max_changed: int) -> Column:
-    choices = [
-        left_out
-        for size in range(min(max_changed, columns) + 1)
-        for left_out in combinations(range(columns), size)
-    ]
-    return F.array(
-        *(
-            F.xxhash64(F.lit(number), *(F.col("hashes")[n] for n in range(columns) if n not in out))
-            for number, out in enumerate(choices)
-        )
-    )
+    return close.groupBy("_hashes").agg(F.min(ranked).alias("partner"))

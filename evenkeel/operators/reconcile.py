@@ -82,13 +82,13 @@ def content_counts(
     """
 
     def labelled(rows: DataFrame, label: Column) -> DataFrame:
-        return rows.select(*map(named, content.names), label.alias("_example"))
+        return spread(rows.select(*map(named, content.names), label.alias("_example")))
 
     rows = stack_sides(
         labelled(source, named(example) if example else F.lit(None)), labelled(dest, F.lit(None))
     )
     first = [F.min("_example").alias(f"first_{example}")] if example else []
-    digests = spread(rows).select("side", "_example", content.digest.alias("digest"))
+    digests = rows.select("side", "_example", content.digest.alias("digest"))
     return digests.groupBy("digest").agg(*first, *_side_counts("copies")).drop("digest")
 
 
@@ -121,7 +121,7 @@ def fingerprint_matches(
 ) -> DataFrame:
     """Each row's ``side``, key and ``fingerprint``, and how many rows on each side share it."""
     columns = [*key, *content.names]
-    rows = spread(stack_sides(project(source, columns), project(dest, columns)))
+    rows = stack_sides(spread(project(source, columns)), spread(project(dest, columns)))
     prints = materialize(
         rows.select("side", *map(named, key), content.fingerprint.alias("fingerprint")), "prints"
     )
@@ -151,7 +151,9 @@ def bucket_checksums(
         (null for a side without rows), and whether they are ``equal``.
     """
     columns = [bucket.alias("_bucket"), *map(named, content.names)]
-    rows = spread(stack_sides(source.select(*columns), dest.select(*columns)))
+    sides = [source.select(*columns), dest.select(*columns)]
+    # Without JSON to parse, hashing a row costs less than moving it to an idle core.
+    rows = stack_sides(*(map(spread, sides) if content.json_columns else sides))
     hashes = rows.select("side", F.col("_bucket").alias("bucket"), content.hash64.alias("hash"))
     total = F.sum(F.col("hash").cast("decimal(28,0)"))
     per_side = hashes.groupBy("bucket", "side").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import all_of, named
+from evenkeel.operators.frames import estimated_bytes, project
 from evenkeel.settings import HOT_KEY_ROWS, shuffle_partitions
 
 # A key on the edge of being hot shows about this many rows in the sample.
@@ -18,7 +19,8 @@ _SAMPLED_PER_HOT_KEY = 100
 # A key beyond the hottest thousand holds under a thousandth of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 1000
 
-_SALT = "_salt"
+# An input is not sampled if, even at this size per row, all of it would not make one hot key.
+_LEAST_ROW_BYTES = 8
 
 JoinKeys = Sequence[str] | Mapping[str, Column]
 
@@ -29,6 +31,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[Column]) -> list[int]:
     The answer only steers how rows are spread over tasks, never which rows a result has.
     """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    if estimated_bytes(rows) < limit * _LEAST_ROW_BYTES:
+        return []
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
     sampled = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hot = sampled.where(F.col("count") > limit * fraction)
@@ -63,7 +67,7 @@ def lookup(
     hot = hot_keys(rows if sample_from is None else sample_from, list(keys.values()))
     if hot:
         left, right = _salted(left, probes, right, entries, hot)
-        probes, entries = [*probes, f"_probe{_SALT}"], [*entries, f"_entry{_SALT}"]
+        probes, entries = [*probes, "_probe_salt"], [*entries, "_entry_salt"]
 
     matches = all_of(
         F.col(probe).eqNullSafe(F.col(entry)) if null_safe else F.col(probe) == F.col(entry)
@@ -86,7 +90,7 @@ def flag_present(
     Filtering on the flag stands in for a semi or anti join. Spark pushes those below the
     projection that computes a key, and would then hash each row's content several times.
     """
-    known = table.select(*map(named, on)).distinct().withColumn(flag, F.lit(True))
+    known = project(table, on).distinct().withColumn(flag, F.lit(True))
     joined = lookup(rows, known, on, null_safe=null_safe, sample_from=sample_from)
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
@@ -103,6 +107,6 @@ def _salted(
     one_salt = F.when(F.xxhash64(*probes).isin(hot), F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(F.xxhash64(*as_probed).isin(hot), salts - 1).otherwise(0)
     return (
-        left.withColumn(f"_probe{_SALT}", one_salt),
-        right.withColumn(f"_entry{_SALT}", F.explode(F.sequence(F.lit(0), last_salt))),
+        left.withColumn("_probe_salt", one_salt),
+        right.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt))),
     )

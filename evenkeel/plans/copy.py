@@ -10,6 +10,7 @@ from evenkeel.history import terms
 from evenkeel.operators import checks
 from evenkeel.operators.conform import drop_generated, in_types_of
 from evenkeel.operators.delta import missing_by_key, narrowed_to_batch
+from evenkeel.operators.frames import project
 from evenkeel.plans.runner import (
     DEFAULT_OPTIONS,
     RunOptions,
@@ -18,7 +19,13 @@ from evenkeel.plans.runner import (
     Transfer,
     run_tables,
 )
-from evenkeel.plans.steps import append_unique, declared_key, replace_checked, require_fit
+from evenkeel.plans.steps import (
+    append_unique,
+    declared_key,
+    replace_checked,
+    require_fit,
+    wanted_columns,
+)
 from evenkeel.sources.base import Source, Store
 
 MODES = ("recreate", "delta")
@@ -91,9 +98,10 @@ def _append_new_keys(transfer: Transfer, keep_generated: bool) -> int:
         return replace_checked(transfer, rows)
 
     stored, spec = target.read(table), target.spec(table)
+    rows = project(rows, wanted_columns(transfer, rows, stored))
     checks.require_columns(rows.columns, stored.schema, spec)
     known = narrowed_to_batch(stored, rows, key) if transfer.source.is_batch else stored
-    new = missing_by_key(rows, known, key)
+    new = missing_by_key(rows, known, key, nullable=not set(key) <= set(spec.required))
     require_fit(new, stored, spec)
     return append_unique(transfer, in_types_of(new, stored.schema), stored, spec.key or key)
 

@@ -24,7 +24,9 @@ def fit_copy_rates(ledger: DataFrame, path: str) -> DataFrame:
     return save(durations.copy_rates(ledger), path)
 
 
-def forecast_durations(ledger: DataFrame, folder: str, holdout_days: int = HOLDOUT_DAYS) -> Backtest:
+def forecast_durations(
+    ledger: DataFrame, folder: str, holdout_days: int = HOLDOUT_DAYS
+) -> Backtest:
     """Learn how long copies take. ``DurationModel.load`` reads ``<folder>/model``."""
     attempts, held_out = durations.timed_attempts(ledger), _held_out(ledger, holdout_days)
     training = attempts.where(~held_out)
@@ -48,4 +50,5 @@ def forecast_failures(ledger: DataFrame, folder: str, holdout_days: int = HOLDOU
 def _held_out(ledger: DataFrame, days: int) -> Column:
     """Whether an attempt started in the ledger's last ``days``."""
     cut = F.max("started_at") - F.make_dt_interval(F.lit(days))
-    return F.col("started_at") > F.lit(ledger.agg(cut.cast("string")).first()[0]).cast("timestamp_ntz")
+    (cut_text,) = ledger.agg(cut.cast("string")).first()
+    return F.col("started_at") > F.lit(cut_text).cast("timestamp_ntz")

@@ -34,7 +34,9 @@ class RiskReport:
 def preview_full_copy(catalog: Catalog, report_path: str, table: str | None = None) -> DataFrame:
     """The rows that all tables, or those of one name, would gain and lose in a full copy."""
     tables = impact.full_copy_impact(catalog)
-    return save(tables if table is None else tables.where(F.col("table_name") == table), report_path)
+    if table is not None:
+        tables = tables.where(F.col("table_name") == table)
+    return save(tables, report_path)
 
 
 def assess_risk(catalog: Catalog, report_path: str) -> RiskReport:

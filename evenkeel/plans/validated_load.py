@@ -58,4 +58,5 @@ def _quarantine(target: Store, table: str, rejected: DataFrame) -> int:
     if not target.exists(table):
         return target.replace(table, rejected)
     known = target.read(table)
-    return target.append(table, missing_by_content(rejected, known, Content.identical(known.schema)))
+    new = missing_by_content(rejected, known, Content.identical(known.schema))
+    return target.append(table, new)

@@ -12,7 +12,7 @@ from evenkeel.history.summaries import last_successes
 from evenkeel.operators.conform import in_types_of
 from evenkeel.operators.frames import local_frame, project
 from evenkeel.operators.reconcile import bucket_checksums, unpaired_rows
-from evenkeel.sources.base import Source, empty_frame
+from evenkeel.sources.base import Source
 from evenkeel.threads import in_parallel
 from evenkeel.workspace import save
 
@@ -44,7 +44,7 @@ def verify_copy(source: Source, target: Source, report_path: str) -> DataFrame:
 def _measure(source: Source, target: Source, table: str) -> dict[str, Any]:
     """Checksums need no shuffle, so rows are paired off only if those differ."""
     original = source.read(table)
-    copy = target.read(table) if target.exists(table) else empty_frame(source.spark, original.schema)
+    copy = target.read(table) if target.exists(table) else original.limit(0)
     copy = project(copy, (name for name in original.columns if name in copy.columns))
     original = in_types_of(project(original, copy.columns), copy.schema)
     content = Content.identical(copy.schema)

@@ -4,3 +4,28 @@
 constant ending in ``_SQL`` states the result of the query above it for DuckDB, and the tests hold
 the two against each other.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries: the public functions of this package that take ``(spark, folder)``."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), _is_query)
+    }
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    expected = {"spark": SparkSession, "folder": str, "return": DataFrame}
+    return inspect.get_annotations(member) == expected

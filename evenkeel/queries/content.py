@@ -115,7 +115,7 @@ SELECT * EXCLUDE (content) FROM dest_activity ANTI JOIN source_activity USING (c
 def delta_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The source stock rows whose composite key the target lacks."""
     source, dest, _ = load_pair(spark, folder, "stock")
-    return delta.missing_by_key(source, dest, STOCK_KEY)
+    return delta.missing_by_key(source, dest, STOCK_KEY, nullable=False)
 
 
 DELTA_BY_KEY_SQL = "SELECT * FROM src_stock ANTI JOIN dst_stock USING (item_no, depot_code)"

@@ -265,7 +265,8 @@ SELECT migration_type, count(*) AS attempts,
     if(count(DISTINCT n) > 1, regr_intercept(duration, n), NULL) AS overhead_s,
     if(count(DISTINCT n) > 1, regr_slope(duration, n), NULL) AS seconds_per_row
 FROM (
-    SELECT *, rows_migrated AS n, date_diff('microsecond', started_at, completed_at) / 1e6 AS duration
+    SELECT *, rows_migrated AS n,
+        date_diff('microsecond', started_at, completed_at) / 1e6 AS duration
     FROM sync_ledger
 )
 WHERE status = 'completed' AND n IS NOT NULL AND duration >= 0 GROUP BY migration_type
@@ -274,7 +275,8 @@ WHERE status = 'completed' AND n IS NOT NULL AND duration >= 0 GROUP BY migratio
 
 def duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The durations of the last two weeks' copies, as predicted from the weeks before."""
-    backtest = forecast.forecast_durations(_ledger(spark, folder), scratch_folder(spark, "forecast"))
+    output = scratch_folder(spark, "forecast")
+    backtest = forecast.forecast_durations(_ledger(spark, folder), output)
     return backtest.predictions.select("id", "actual_s", "predicted_s")
 
 

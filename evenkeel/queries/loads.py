@@ -135,7 +135,7 @@ def daily_sync_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return _as_sync_report(union_all(reports)).select("round_no", "created", *_SYNC_COUNTS)
 
 
-DAILY_SYNC_SQL = f"""{WITH_CONTENT_SQL},
+DAILY_SYNC_ROUNDS_SQL = f"""{WITH_CONTENT_SQL},
 sizes AS (
     SELECT (SELECT count(*) FROM dst_accounts) AS earlier, count(*) AS later,
         (SELECT count(*) FROM new_accounts) AS added
@@ -150,7 +150,7 @@ UNION ALL SELECT 3, false, later, earlier + added, 0, earlier + added FROM sizes
 
 
 def sync_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: stop a sync after it has staged activity, restart it, and show the ledger."""
+    """A recovery drill: stop a sync once it has staged activity, restart it, show the ledger."""
     tables = ("accounts", "activity")
     source = chosen_tables(spark, folder, {table: f"src_{table}" for table in tables})
     location = working_target(spark, folder, *tables, keep_generated=False).location
@@ -166,8 +166,8 @@ def sync_resume(spark: SparkSession, folder: str) -> DataFrame:
         target = ParquetStore(spark, location)
         with suppress(RunStopped):
             sync.incremental_sync(source, target, options=options.labelled(run_no=run_no))
-        counts = target.counts().items()
-        sizes += [{"run_no": run_no, "table_name": name, "dest_rows": rows} for name, rows in counts]
+        for table, rows in target.counts().items():
+            sizes.append({"run_no": run_no, "table_name": table, "dest_rows": rows})
     return (
         ledger_attempts(target)
         .withColumn("run_no", F.get_json_object("metadata", "$.run_no").cast("int"))
@@ -180,7 +180,9 @@ def sync_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SYNC_RESUME_SQL = f"""{WITH_CONTENT_SQL},
-accounts AS (SELECT count(*) AS added, (SELECT count(*) FROM dst_accounts) AS had FROM new_accounts),
+accounts AS (
+    SELECT count(*) AS added, (SELECT count(*) FROM dst_accounts) AS had FROM new_accounts
+),
 activity AS (SELECT count(*) AS added, (SELECT count(*) FROM dst_activity) AS had FROM new_activity)
 SELECT 1 AS run_no, 'accounts' AS table_name, 'completed' AS status, added AS rows_migrated,
     had + added AS dest_rows
@@ -225,8 +227,8 @@ def selected_tables_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 SELECTED_TABLES_DELTA_SQL = f"""
 WITH stock AS (
-    SELECT count(*) AS n, count(*) FILTER (invalid) = 0 AND n = count(DISTINCT (item_no, depot_code))
-        AS ok
+    SELECT count(*) AS n,
+        count(*) FILTER (invalid) = 0 AND n = count(DISTINCT (item_no, depot_code)) AS ok
     FROM ({JUDGED_STOCK_SQL}) WHERE NOT present
 )
 SELECT 'accounts' AS table_name, 1 AS step_no, 'completed' AS status, count(*) AS rows_migrated,

@@ -14,7 +14,8 @@ from evenkeel.workspace import scratch_folder
 def impact_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly how many rows a sync would append to a target that has no stock table yet."""
     files = {"accounts": "dst_accounts", "activity": "dst_activity"}
-    source, target = source_database(spark, folder), chosen_tables(spark, folder, files, TARGET_SPECS)
+    source = source_database(spark, folder)
+    target = chosen_tables(spark, folder, files, TARGET_SPECS)
     return preview.preview_sync(source, target, scratch_folder(spark, "preview"))
 
 

@@ -56,7 +56,9 @@ def copy_count_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 COPY_COUNT_DIFF_SQL = f"""{WITH_CONTENT_SQL}
 SELECT first_id, source_copies, dest_copies
-FROM (SELECT content, min(id) AS first_id, count(*) AS source_copies FROM source_activity GROUP BY 1)
+FROM (
+    SELECT content, min(id) AS first_id, count(*) AS source_copies FROM source_activity GROUP BY 1
+)
 JOIN (SELECT content, count(*) AS dest_copies FROM dest_activity GROUP BY 1) USING (content)
 WHERE source_copies <> dest_copies
 """
@@ -73,7 +75,8 @@ def range_checksums(spark: SparkSession, folder: str) -> DataFrame:
 # All of the result but the checksums themselves.
 RANGE_MATCHES_SQL = f"""{WITH_CONTENT_SQL}
 SELECT floor(id / 100)::BIGINT AS range_no, count(s.content) AS source_rows,
-    count(d.content) AS dest_rows, bool_and(s.content IS NOT DISTINCT FROM d.content) AS ranges_match
+    count(d.content) AS dest_rows,
+    bool_and(s.content IS NOT DISTINCT FROM d.content) AS ranges_match
 FROM source_accounts s FULL JOIN dest_accounts d USING (id) GROUP BY 1
 """
 

@@ -23,7 +23,7 @@ HOT_KEY_ROWS = Limit("spark.evenkeel.hotKeyRows", 100_000)
 BROADCAST_ROWS = Limit("spark.evenkeel.broadcastRows", 2_000_000)
 
 # The most tables plus foreign key links of one database that a single task analyses.
-GRAPH_TASK_ROWS = Limit("spark.evenkeel.graphTaskRows", 5_000)
+GRAPH_TASK_ROWS = Limit("spark.evenkeel.graphTaskRows", 20_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

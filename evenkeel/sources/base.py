@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import MissingTableError
+from evenkeel.operators.frames import local_frame
 from evenkeel.spec import UNDECLARED, TableSpec
 from evenkeel.threads import in_parallel
 
@@ -103,13 +105,21 @@ class Store(Source):
     ) -> int:
         """Make ``rows`` the whole table, creating it and the namespace if need be."""
 
-    def create_if_absent(self, table: str, schema: StructType, spec: TableSpec = UNDECLARED) -> bool:
+    def create_if_absent(
+        self, table: str, schema: StructType, spec: TableSpec = UNDECLARED
+    ) -> bool:
         """Create an empty table and tell whether it was needed. An existing one is left alone."""
         if self.exists(table):
             return False
         self.replace(table, empty_frame(self.spark, schema), spec)
         return True
 
+    def append_records(
+        self, table: str, records: Iterable[Mapping[str, Any]], schema: StructType
+    ) -> None:
+        """Add a few records of job metadata, given with the table's own ``schema``."""
+        self.append(table, local_frame(self.spark, records, schema).coalesce(1))
+
     def compact(self, table: str, *, beyond_loads: int = 1) -> None:
         """Merge a table's files if it has had more loads than given. Databases need not."""
 

@@ -24,7 +24,8 @@ class Folder:
         """The entries of a subfolder; none if it does not exist."""
         if not self.exists(relative):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(relative))]
+        entries = self._system.listStatus(self._path(relative))
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._path(relative))
@@ -33,15 +34,20 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, relative: str, text: str) -> bool:
-        """Create a file that appears whole or not at all; false if the name is taken."""
-        draft = f"{relative}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+    def write(self, relative: str, data: bytes) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._system.create(self._path(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
-        if self.exists(relative) or not self._system.rename(self._path(draft), self._path(relative)):
+
+    def create_text(self, relative: str, text: str) -> bool:
+        """Create a file that appears whole or not at all; false if the name is taken."""
+        draft = f"{relative}.{uuid.uuid4().hex}.draft"
+        self.write(draft, text.encode())
+        final = self._path(relative)
+        if self._system.exists(final) or not self._system.rename(self._path(draft), final):
             self.discard(draft)
             return False
         return True

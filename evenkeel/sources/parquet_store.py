@@ -14,14 +14,18 @@ it writes. A load that is cut short is simply never named.
 
 from __future__ import annotations
 
+import io
 import json
 import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
+from typing import Any
 from urllib.parse import quote, unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +33,7 @@ from pyspark.sql.types import StructType
 from evenkeel.errors import SyncError
 from evenkeel.functions.columns import quoted
 from evenkeel.operators.conform import conform
+from evenkeel.operators.frames import arrow_table
 from evenkeel.sources.base import Audit, Store, empty_frame, write_counted
 from evenkeel.sources.files import Folder
 from evenkeel.spec import UNDECLARED, TableSpec
@@ -98,6 +103,7 @@ class ParquetStore(Store):
         uri = self._folder.uri
         super().__init__(spark, name or uri.rpartition("/")[2], uri, specs=specs)
         self._last_seen: dict[str, int] = {}
+        self._load_version = lru_cache(self._read_version)
 
     def exists(self, table: str) -> bool:
         return self.version(table) > 0
@@ -144,7 +150,9 @@ class ParquetStore(Store):
         empty = _Version(schema, spec, partition_by)
         return self._publish(table, lambda current: None if current else empty)
 
-    def adopt(self, table: str, path: str, schema: StructType, spec: TableSpec = UNDECLARED) -> None:
+    def adopt(
+        self, table: str, path: str, schema: StructType, spec: TableSpec = UNDECLARED
+    ) -> None:
         """Start a table from the ``schema`` columns of existing Parquet data, without copying it.
 
         The store only ever reads ``path``; its owner must leave it as it is.
@@ -179,8 +187,25 @@ class ParquetStore(Store):
             return 0
         return self._amend(table, rows, (), audit, {batch.query_id: batch.number} if batch else {})
 
+    def append_records(
+        self, table: str, records: Iterable[Mapping[str, Any]], schema: StructType
+    ) -> None:
+        """Write the file directly: as a Spark job, it would queue behind the copies it records."""
+        if self._current(table).partition_by:
+            super().append_records(table, records, schema)
+            return
+        load, buffer = _new_load(), io.BytesIO()
+        pq.write_table(arrow_table(records, schema), buffer)
+        self._folder.write(f"{_folder_name(table)}/{load}/part-0.parquet", buffer.getvalue())
+        self._publish(table, lambda current: replace(current, parts=(*current.parts, ("", load))))
+
     def replace_partitions(
-        self, table: str, rows: DataFrame, partitions: Collection[str], *, audit: Audit | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partitions: Collection[str],
+        *,
+        audit: Audit | None = None,
     ) -> int:
         """Put ``rows`` in the place of the labelled partitions. Other files are not touched."""
         return self._amend(table, rows, partitions, audit, {})
@@ -242,7 +267,7 @@ class ParquetStore(Store):
         self, table: str, rows: DataFrame, partition_by: str | None, audit: Audit | None
     ) -> tuple[tuple[Part, ...], int]:
         """Write a load and audit it. One that is empty or rejected is taken away again."""
-        load = f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
+        load = _new_load()
         draft = f"{_folder_name(table)}/{load}"
         path = self._folder.resolve(draft)
         try:
@@ -260,7 +285,7 @@ class ParquetStore(Store):
             else:
                 count = write_counted(rows, lambda counted: counted.write.parquet(path))
                 parts = (("", load),) if count else ()
-            if audit and count:
+            if audit:
                 audit(self._scan(table, rows.schema, parts))
         except Exception:
             self._folder.discard(draft)
@@ -294,7 +319,7 @@ class ParquetStore(Store):
             raise self._missing(table)
         return self._load_version(table, number)
 
-    def _load_version(self, table: str, number: int) -> _Version:
+    def _read_version(self, table: str, number: int) -> _Version:
         return _Version.from_json(self._folder.read_text(_version_file(table, number)))
 
 
@@ -314,6 +339,10 @@ def _label(partition_by: str | None) -> Column:
     return F.when(text != "", text).otherwise(_NULL_PARTITION)
 
 
+def _new_load() -> str:
+    return f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
+
+
 def _folder_name(table: str) -> str:
     return quote(table, safe="").replace(".", "%2E")
 

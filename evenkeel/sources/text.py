@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from evenkeel.functions.columns import named
@@ -28,24 +29,33 @@ def write_text(rows: DataFrame, path: str, text_format: str) -> None:
         rows.write.options(**JSON_OPTIONS).json(path)
     else:
         encoded = [to_text(named(f.name), f.dataType).alias(f.name) for f in rows.schema]
-        rows.select(*encoded).write.options(**_CSV_OPTIONS).csv(path)
+        padding = [F.lit(None).cast("string").alias(name) for name in _padding(rows.schema)]
+        rows.select(*encoded, *padding).write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_text(spark: SparkSession, path: str, schema: StructType, text_format: str) -> DataFrame:
     """Read what ``write_text`` wrote. A record that does not fit ``schema`` fails the query."""
     if _is_json(text_format):
         return spark.read.options(**JSON_OPTIONS).schema(schema).json(path)
-    # The reader takes any field equal to nullValue for null, so that must be a text no one has.
+    names = [*schema.names, *_padding(schema)]
     texts = spark.read.options(**_CSV_OPTIONS).csv(
         path,
-        schema=StructType([StructField(name, StringType()) for name in schema.names]),
+        schema=StructType([StructField(name, StringType()) for name in names]),
+        # Any field equal to this is taken for null, so it must be a text that no one has.
         nullValue=uuid.uuid4().hex,
+        # Left unset, this is the NUL character, which quoted fields would then lose.
+        charToEscapeQuoteEscaping='"',
         enforceSchema=False,
         mode="FAILFAST",
     )
     return texts.select(*(from_text(named(f.name), f).alias(f.name) for f in schema))
 
 
+def _padding(schema: StructType) -> list[str]:
+    """A lone column gets an empty partner, or its nulls would be blank lines, which are skipped."""
+    return [f"{schema.names[0]}_end"] if len(schema) == 1 else []
+
+
 def _is_json(text_format: str) -> bool:
     if text_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {text_format!r}")

@@ -28,4 +28,5 @@ def replay_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
         rows_per_file = max(1, math.ceil(table.count() / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    return watch_folder(spark, path, table.schema, max(1, len(table.inputFiles()) // batches))
+    files_per_batch = max(1, round(len(table.inputFiles()) / batches))
+    return watch_folder(spark, path, table.schema, files_per_batch)

@@ -159,7 +159,7 @@ def _with_attempts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     inserts = start.isNotNull() & F.coalesce(FROM_EVENTS, F.lit(True))
     started = {name: start[name] for name in ("table_name", "source_db", "migration_type")}
     started |= {"started_at": start["event_time"], FROM_EVENTS: F.lit(True)}
-    updates = {name: F.when(inserts, value).otherwise(F.col(name)) for name, value in started.items()}
+    updates = {name: F.when(inserts, new).otherwise(F.col(name)) for name, new in started.items()}
     updates |= {
         name: F.when(inserts | finish.isNotNull(), value).otherwise(F.col(name))
         for name, value in outcome_columns(finish).items()

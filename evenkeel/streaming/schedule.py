@@ -34,7 +34,7 @@ class Schedule:
         handle: Callable[[DataFrame, StreamBatch], None],
         output_mode: str = "append",
     ) -> None:
-        """Call ``handle`` with each micro-batch, computed only once, and return when the query ends."""
+        """Call ``handle`` with each micro-batch, computed only once, until the query ends."""
         spark = stream.sparkSession
 
         def handle_computed(rows: DataFrame, number: int) -> None:

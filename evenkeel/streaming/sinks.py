@@ -24,6 +24,8 @@ def merge_batch(
     return touched
 
 
-def upsert_batch(store: ParquetStore, table: str, changes: DataFrame, key: Sequence[str]) -> set[str]:
+def upsert_batch(
+    store: ParquetStore, table: str, changes: DataFrame, key: Sequence[str]
+) -> set[str]:
     """Let ``changes`` take the place of the stored rows with their keys."""
     return merge_batch(store, table, changes, lambda stored: overlaid(stored, changes, key))
