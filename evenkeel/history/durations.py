@@ -9,10 +9,17 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.catalog.snapshot import TABLE_KEY
+from evenkeel.catalog.dependencies import load_order
+from evenkeel.catalog.snapshot import TABLE_KEY, Catalog
 from evenkeel.functions.columns import or_zero
-from evenkeel.history.terms import COMPLETED, REPLACING_MODES, attempt_seconds, has_status
-from evenkeel.operators.frames import local_frame
+from evenkeel.history.terms import (
+    COMPLETED,
+    FULL_COPY,
+    REPLACING_MODES,
+    attempt_seconds,
+    has_status,
+)
+from evenkeel.operators.frames import SOURCE, local_frame
 from evenkeel.operators.skew import lookup
 from evenkeel.workspace import save
 
@@ -21,6 +28,9 @@ ASSUMED_ROWS_PER_S = 5000
 ASSUMED_REPLACE_OVERHEAD_S = 2
 ASSUMED_APPEND_OVERHEAD_S = 1
 
+# A copy that takes longer than this should be planned for a maintenance window.
+MAINTENANCE_WINDOW_S = 3600
+
 # The logarithms of the row counts at which the fitted curve may bend.
 _KNOTS = (0, 4, 6, 8, 10, 12)
 
@@ -48,6 +58,36 @@ def copy_rates(ledger: DataFrame) -> DataFrame:
     )
 
 
+def full_copy_times(catalog: Catalog, rates: DataFrame) -> DataFrame:
+    """How long each database's full copy would take at the fitted ``copy_rates``.
+
+    ``sequential_s`` is for one table at a time. ``by_waves_s`` is for all tables of a wave side
+    by side, and those that a cycle blocks one by one. Without a usable fit, the rule of thumb
+    applies.
+    """
+    overhead, per_row = F.col("overhead_s"), F.col("seconds_per_row")
+    fitted = rates.where((F.col("migration_type") == FULL_COPY) & (per_row > 0))
+    rate = fitted.select(F.array(F.greatest(overhead, F.lit(0.0)), per_row)).scalar()
+    rate = F.coalesce(rate, F.lit([float(ASSUMED_REPLACE_OVERHEAD_S), 1 / ASSUMED_ROWS_PER_S]))
+    tables = catalog.base_tables(SOURCE).select(*TABLE_KEY, or_zero("row_count").alias("rows"))
+    wave_s = F.when(F.col("blocked"), F.sum("seconds")).otherwise(F.max("seconds"))
+    waves = (
+        tables.join(load_order(catalog), TABLE_KEY)
+        .withColumn("seconds", rate[0] + rate[1] * F.col("rows"))
+        .groupBy("source_db", "blocked", "wave")
+        .agg(
+            F.count("*").alias("total_tables"),
+            F.sum("rows").alias("total_rows"),
+            F.sum("seconds").alias("sequential_s"),
+            wave_s.alias("by_waves_s"),
+        )
+    )
+    summed = ("total_tables", "total_rows", "sequential_s", "by_waves_s")
+    totals = [F.sum(name).alias(name) for name in summed]
+    needs_window = (F.sum("sequential_s") > MAINTENANCE_WINDOW_S).alias("needs_maintenance_window")
+    return waves.groupBy("source_db").agg(*totals, needs_window)
+
+
 def timed_attempts(ledger: DataFrame) -> DataFrame:
     """The completed attempts with a row count and a positive duration ``actual_s``."""
     timed = ledger.withColumn("actual_s", attempt_seconds())

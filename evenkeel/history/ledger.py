@@ -28,9 +28,6 @@ EVENT_SCHEMA = """
     error_message string, source_host string, metadata string, target_schema string
 """
 
-# Every write adds a tiny file; beyond this many, a run merges them when it ends.
-_COMPACT_BEYOND_LOADS = 200
-
 
 def ledger_events(target: Source) -> DataFrame:
     """All run events of a target; none if no job has run on it."""
@@ -117,7 +114,6 @@ class RunRecorder:
         """End the run, also if it attempted fewer tables than announced."""
         if not self._closed:
             self._write(self._run_finish())
-        self._target.compact(LEDGER_TABLE, beyond_loads=_COMPACT_BEYOND_LOADS)
 
     def _finish(self, *events: dict[str, Any]) -> None:
         with self._lock:

@@ -4,10 +4,10 @@ A database rejects a bad row on insert, one at a time; a file accepts anything.
 find all bad rows up front. The ``require_`` forms raise instead of listing them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,16 +124,21 @@ def require_columns(columns: Sequence[str], target: StructType, spec: TableSpec)
 
 def require_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
     """Raise if any row breaks a rule. One scan reads the ruled columns; none without rules."""
+    if rules:
+        _reject_broken(rules, rows.agg(*_broken_counts(rules)).first())
+
+
+def watch_rules(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Callable[[], None]]:
+    """``require_rules`` without a pass of its own, for rows that are costly to compute.
+
+    Returns:
+        The rows, and a function to call once they have been written.
+    """
     if not rules:
-        return
-    counts = rows.agg(*(F.count_if(rule.broken) for rule in rules)).first()
-    findings = [
-        f"{rule.rule_name} of {rule.column_name} in {count} rows"
-        for rule, count in zip(rules, counts)
-        if count
-    ]
-    if findings:
-        raise ConstraintError("broken rules: " + "; ".join(findings))
+        return rows, lambda: None
+    observation = Observation()
+    watched = rows.observe(observation, *_broken_counts(rules))
+    return watched, lambda: _reject_broken(rules, observation.get.values())
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], beside: DataFrame | None = None) -> None:
@@ -149,6 +154,20 @@ def require_unique(rows: DataFrame, key: Sequence[str], beside: DataFrame | None
         raise ConstraintError(f"{repeated} values of the key ({', '.join(key)}) would repeat")
 
 
+def _broken_counts(rules: Sequence[Rule]) -> list[Column]:
+    return [F.count_if(rule.broken).alias(f"rule_{n}") for n, rule in enumerate(rules)]
+
+
+def _reject_broken(rules: Sequence[Rule], counts: Iterable[int]) -> None:
+    findings = [
+        f"{rule.rule_name} of {rule.column_name} in {count} rows"
+        for rule, count in zip(rules, counts, strict=True)
+        if count
+    ]
+    if findings:
+        raise ConstraintError("broken rules: " + "; ".join(findings))
+
+
 def _reason(rule: Rule, spec: TableSpec) -> str:
     reasons = {
         "not_null": "null_key" if rule.column_name in spec.key else f"null_{rule.column_name}",

@@ -1,12 +1,13 @@
 """Merge rows into a keyed table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import any_of, first_label, named
 from evenkeel.functions.content import Content
+from evenkeel.operators.conform import conform
 from evenkeel.operators.reconcile import paired_by_key
 
 INSERTED = "inserted"
@@ -16,12 +17,17 @@ TARGET_ONLY = "target_only"
 
 
 def upserted(
-    source: DataFrame, target: DataFrame, key: Sequence[str], content: Content, action: str
+    source: DataFrame,
+    target: DataFrame,
+    key: Sequence[str],
+    content: Content,
+    action: str,
+    defaults: Mapping[str, str],
 ) -> DataFrame:
     """The target with the source's new and changed rows, and in ``action`` what befell each row.
 
-    A row whose ``content`` is equal keeps all its old values, and nothing is deleted. Both sides
-    must have the target's columns and a unique key.
+    A row whose ``content`` is equal keeps all its old values, and nothing is deleted. A column
+    that the source lacks keeps its value, or takes its default in a new row. Keys must be unique.
     """
     new, old = F.col("_source"), F.col("_dest")
     actions = {
@@ -29,10 +35,16 @@ def upserted(
         TARGET_ONLY: new.isNull(),
         UPDATED: any_of(content.differences(new, old).values()),
     }
-    pairs = paired_by_key(source, target, key, target.columns)
-    judged = pairs.select(new, old, first_label(actions, UNCHANGED).alias(action))
-    kept = F.when(named(action).isin(INSERTED, UPDATED), new).otherwise(old)
-    return judged.select(kept.alias("_row"), named(action)).select("_row.*", named(action))
+
+    def merged(name: str) -> Column:
+        takes_new = [INSERTED, UPDATED] if name in source.columns else [INSERTED]
+        return F.when(named(action).isin(takes_new), new[name]).otherwise(old[name]).alias(name)
+
+    return (
+        paired_by_key(conform(source, target.schema, defaults), target, key, target.columns)
+        .select(new, old, first_label(actions, UNCHANGED).alias(action))
+        .select(*map(merged, target.columns), named(action))
+    )
 
 
 def newest_versions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

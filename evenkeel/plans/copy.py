@@ -19,13 +19,7 @@ from evenkeel.plans.runner import (
     Transfer,
     run_tables,
 )
-from evenkeel.plans.steps import (
-    append_unique,
-    declared_key,
-    replace_checked,
-    require_fit,
-    wanted_columns,
-)
+from evenkeel.plans.steps import declared_key, replace_checked, require_new_keys, wanted_columns
 from evenkeel.sources.base import Source, Store
 
 MODES = ("recreate", "delta")
@@ -102,12 +96,20 @@ def _append_new_keys(transfer: Transfer, keep_generated: bool) -> int:
     checks.require_columns(rows.columns, stored.schema, spec)
     known = narrowed_to_batch(stored, rows, key) if transfer.source.is_batch else stored
     new = missing_by_key(rows, known, key, nullable=not set(key) <= set(spec.required))
-    require_fit(new, stored, spec)
-    return append_unique(transfer, in_types_of(new, stored.schema), stored, spec.key or key)
+    new, require_rules = checks.watch_rules(new, checks.all_rules(new.schema, stored.schema, spec))
+
+    def audit(staged: DataFrame) -> None:
+        require_rules()
+        checks.require_unique(staged, key)
+        if spec.key != key:
+            require_new_keys(project(staged, rows.columns), stored, spec.key)
+        transfer.on_staged()
+
+    return target.append(table, in_types_of(new, stored.schema), audit=audit)
 
 
 def _source_rows(transfer: Transfer, keep_generated: bool, keep_key: bool) -> DataFrame:
-    rows = transfer.source.read(transfer.table)
+    rows = transfer.source.snapshot(transfer.table)
     if keep_generated:
         return rows
     return drop_generated(rows, transfer.source.spec(transfer.table), keep_key=keep_key)

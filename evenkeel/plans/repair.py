@@ -3,13 +3,13 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import named
 from evenkeel.history import terms
 from evenkeel.operators import checks, merge
-from evenkeel.operators.conform import conform, in_types_of
+from evenkeel.operators.conform import in_types_of
 from evenkeel.operators.frames import project
 from evenkeel.operators.reconcile import bucket_checksums
 from evenkeel.plans.runner import DEFAULT_OPTIONS, RunOptions, TableResult, Transfer, run_table
@@ -24,13 +24,13 @@ def upsert_table(
     target: Store,
     table: str,
     *,
-    action_column: str = "merge_action",
+    action_column: str | None = None,
     options: RunOptions = DEFAULT_OPTIONS,
 ) -> TableResult:
     """Merge new and changed rows into a keyed target, which is rewritten as a whole.
 
-    The target's ``action_column`` tells what the latest merge did with each row. The ledger gets
-    the ``inserted`` and ``updated`` counts, and the former as the rows by which the table grew.
+    The ledger gets the ``inserted`` and ``updated`` counts, and the former as the rows by which
+    the table grew. With ``action_column``, the target also keeps what befell each row.
     """
     work = partial(_upsert, action_column=action_column)
     return run_table(source, target, table, terms.UPSERT, work, options)
@@ -61,31 +61,30 @@ def repair_partitions(
     )
 
 
-def _upsert(transfer: Transfer, action_column: str) -> int:
+def _upsert(transfer: Transfer, action_column: str | None) -> int:
     source, target, table = transfer.source, transfer.target, transfer.table
-    rows, stored = source.read(table), target.read(table).drop(action_column)
-    spec = target.spec(table)
+    action, spec = action_column or "_action", target.spec(table)
+    rows, stored = source.snapshot(table), target.read(table).drop(action)
+    rows = project(rows, wanted_columns(transfer, rows, stored))
     key = declared_key(table, spec, source.spec(table))
     require_fit(rows, stored, replace(spec, key=key))
-    checks.require_unique(in_types_of(rows, stored.schema), key)
-    content = compared_content(source, target, table, rows, stored)
-    incoming = conform(rows, stored.schema, spec.defaults)
-    transfer.details.update(inserted=0, updated=0)
-
-    def audit(staged: DataFrame) -> None:
-        actions = (merge.INSERTED, merge.UPDATED)
-        counts = staged.agg(*(F.count_if(named(action_column) == a).alias(a) for a in actions))
-        transfer.details.update(counts.first().asDict())
-        transfer.on_staged()
+    rows = in_types_of(rows, stored.schema)
+    checks.require_unique(rows, key)
 
-    merged = merge.upserted(incoming, stored, key, content, action_column)
-    target.replace(table, merged, spec, audit=audit)
-    return transfer.details["inserted"]
+    content = compared_content(source, target, table, rows, stored)
+    counts = Observation()
+    merged = merge.upserted(rows, stored, key, content, action, spec.defaults).observe(
+        counts, *(F.count_if(named(action) == a).alias(a) for a in (merge.INSERTED, merge.UPDATED))
+    )
+    kept = merged if action_column else merged.drop(action)
+    target.rewrite(table, kept, audit=lambda _: transfer.on_staged())
+    transfer.details.update(counts.get)
+    return transfer.details[merge.INSERTED]
 
 
 def _repair(transfer: Transfer, report_path: str) -> int:
     source, target, table = transfer.source, transfer.target, transfer.table
-    rows, stored, spec = source.read(table), target.read(table), target.spec(table)
+    rows, stored, spec = source.snapshot(table), target.read(table), target.spec(table)
     rows = project(rows, wanted_columns(transfer, rows, stored))
     require_fit(rows, stored, spec)
     rows = in_types_of(rows, stored.schema)

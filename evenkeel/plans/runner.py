@@ -167,8 +167,10 @@ def run_tables(
             going = not results or results[-1].status == COMPLETED
             results.append(attempt(table) if going else TableResult(table, SKIPPED))
     else:
-        results = in_parallel(target.spark, attempt, tables, options.parallelism)
+        limits = (options.parallelism, source.max_parallelism, target.max_parallelism)
+        results = in_parallel(target.spark, attempt, tables, min(filter(None, limits)))
     recorder.close()
+    _compact(target, [LEDGER_TABLE, *(done.table_name for done in results if done.rows_written)])
     return RunResult(recorder.run_id, target, results)
 
 
@@ -181,6 +183,15 @@ def run_table(
     return run.tables[0]
 
 
+def _compact(target: Store, tables: Sequence[str]) -> None:
+    """Housekeeping after a run. The rows are safe already, so a failure here is only logged."""
+    for table in tables:
+        try:
+            target.compact(table)
+        except Exception:
+            logger.exception("could not compact %s", table)
+
+
 def _attempt(transfer: Transfer, work: Work, recorder: RunRecorder) -> TableResult:
     table, details = transfer.table, transfer.details
     attempt_id = source_rows = None

@@ -48,17 +48,10 @@ def require_fit(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> None:
     checks.require_rules(rows, checks.all_rules(rows.schema, stored.schema, spec))
 
 
-def append_unique(
-    transfer: Transfer, rows: DataFrame, stored: DataFrame, key: tuple[str, ...]
-) -> int:
-    """Append ``rows`` to the ``stored`` ones unless that would repeat a ``key``.
+def require_new_keys(staged: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> None:
+    """Raise if publishing the ``staged`` rows would repeat a key, unless the target fills it.
 
-    The key is checked on the staged rows, so a costly delta is computed only once.
+    Checking rows once they are staged means that a costly delta is computed only once.
     """
-
-    def audit(staged: DataFrame) -> None:
-        if key and set(key) <= set(rows.columns):
-            checks.require_unique(staged, key, beside=narrowed_to_batch(stored, staged, key))
-        transfer.on_staged()
-
-    return transfer.target.append(transfer.table, rows, audit=audit)
+    if key and set(key) <= set(staged.columns):
+        checks.require_unique(staged, key, beside=narrowed_to_batch(stored, staged, key))

@@ -4,9 +4,12 @@ Generated columns are neither compared nor copied. Nothing is updated or deleted
 lands beside its old version, or fails the table if the target has a key that it would repeat.
 """
 
+from pyspark.sql import DataFrame
+
 from evenkeel.history import terms
 from evenkeel.operators.conform import drop_generated, in_types_of
 from evenkeel.operators.delta import missing_by_content, narrowed_to_batch
+from evenkeel.operators.frames import project
 from evenkeel.plans.runner import (
     DEFAULT_OPTIONS,
     RunOptions,
@@ -16,7 +19,7 @@ from evenkeel.plans.runner import (
     run_table,
     run_tables,
 )
-from evenkeel.plans.steps import append_unique, compared_content, replace_checked, require_fit
+from evenkeel.plans.steps import compared_content, replace_checked, require_fit, require_new_keys
 from evenkeel.sources.base import Source, Store
 
 
@@ -37,8 +40,10 @@ def sync_table(
 def _sync(transfer: Transfer) -> int:
     source, target, table = transfer.source, transfer.target, transfer.table
     exists = target.exists(table)
-    transfer.details.update(created=False, dest_rows_before=target.count(table) if exists else 0)
-    rows = drop_generated(source.read(table), source.spec(table))
+    transfer.details["created"] = False
+    if not source.is_batch:
+        transfer.details["dest_rows_before"] = target.count(table) if exists else 0
+    rows = drop_generated(source.snapshot(table), source.spec(table))
     if not rows.columns:
         return 0
     if not exists:
@@ -51,4 +56,9 @@ def _sync(transfer: Transfer) -> int:
     rows = in_types_of(rows, stored.schema)
     content = compared_content(source, target, table, rows, stored)
     known = narrowed_to_batch(stored, rows, content.exact_names) if source.is_batch else stored
-    return append_unique(transfer, missing_by_content(rows, known, content), stored, spec.key)
+
+    def audit(staged: DataFrame) -> None:
+        require_new_keys(project(staged, rows.columns), stored, spec.key)
+        transfer.on_staged()
+
+    return target.append(table, missing_by_content(rows, known, content), audit=audit)

@@ -39,7 +39,7 @@ def validated_load(
 
 def _load(transfer: Transfer, outcomes_path: str) -> int:
     source, target, table = transfer.source, transfer.target, transfer.table
-    rows, stored, spec = source.read(table), target.read(table), target.spec(table)
+    rows, stored, spec = source.snapshot(table), target.read(table), target.spec(table)
     spec = replace(spec, key=declared_key(table, spec, source.spec(table)))
     columns = wanted_columns(transfer, rows, stored)
     checks.require_columns(columns, stored.schema, spec)

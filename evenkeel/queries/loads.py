@@ -264,7 +264,7 @@ FROM ({JUDGED_STOCK_SQL})
 def replica_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The target's accounts after merging in new and changed ones, with what befell each."""
     source, target = source_database(spark, folder), working_target(spark, folder, "accounts")
-    repair.upsert_table(source, target, "accounts")
+    repair.upsert_table(source, target, "accounts", action_column="merge_action")
     return target.read("accounts")
 
 

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.catalog import impact
 from evenkeel.catalog.snapshot import Catalog
+from evenkeel.history import durations
 from evenkeel.plans import preview
 from evenkeel.queries.catalogs import WITH_CATALOG_SQL
-from evenkeel.queries.dataset import TARGET_SPECS, WITH_CONTENT_SQL, chosen_tables, source_database
+from evenkeel.queries.dataset import (
+    TARGET_SPECS,
+    WITH_CONTENT_SQL,
+    chosen_tables,
+    load,
+    source_database,
+)
 from evenkeel.queries.dependencies import WITH_LINKS_SQL
+from evenkeel.queries.ledger import COPY_RATE_FIT_SQL
 from evenkeel.workspace import scratch_folder
 
 
@@ -114,3 +122,42 @@ SELECT source_db, risk_level,
 FROM ({IMPACT_FULL_SQL}) WHERE risk_level <> 'low'
 WINDOW same_level AS (PARTITION BY source_db, risk_level) QUALIFY rank_no <= 10
 """
+
+
+def full_copy_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each database's full copy would take, at the rates that the ledger shows."""
+    rates = durations.copy_rates(load(spark, folder, "sync_ledger"))
+    return durations.full_copy_times(Catalog.read(spark, folder), rates)
+
+
+FULL_COPY_TIMES_SQL = f"""{WITH_LINKS_SQL},
+rate AS (
+    SELECT coalesce(max(greatest(overhead_s, 0)), 2) AS overhead,
+        coalesce(max(seconds_per_row), 1 / 5000) AS per_row
+    FROM ({COPY_RATE_FIT_SQL}) WHERE migration_type = 'full_migration' AND seconds_per_row > 0
+),
+blocked AS (
+    FROM ancestors SEMI JOIN (FROM ancestors WHERE ancestor = table_name)
+        USING (source_db, ancestor)
+),
+depths AS (
+    SELECT source_db, table_name, 0 AS depth
+    FROM source_tables ANTI JOIN links USING (source_db, table_name)
+    UNION SELECT l.source_db, l.table_name, depth + 1
+    FROM (FROM links ANTI JOIN blocked USING (source_db, table_name)) l
+    JOIN depths d ON d.source_db = l.source_db AND d.table_name = parent
+),
+waves AS (
+    SELECT source_db, count(*) AS n, sum(size) AS row_sum, sum(overhead + per_row * size) AS total,
+        if(wave IS NULL, total, max(overhead + per_row * size)) AS span
+    FROM rate, (
+        SELECT source_db, table_name, coalesce(row_count, 0) AS size, max(depth) AS wave
+        FROM source_tables LEFT JOIN depths USING (source_db, table_name) GROUP BY ALL
+    )
+    GROUP BY source_db, wave
+)
+SELECT source_db, sum(n)::BIGINT AS total_tables, sum(row_sum)::BIGINT AS total_rows,
+    sum(total) AS sequential_s, sum(span) AS by_waves_s,
+    sequential_s > 3600 AS needs_maintenance_window
+FROM waves GROUP BY source_db
+"""

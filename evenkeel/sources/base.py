@@ -4,18 +4,20 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import MissingTableError
-from evenkeel.operators.frames import local_frame
+from evenkeel.operators.frames import empty_frame, local_frame
 from evenkeel.spec import UNDECLARED, TableSpec
 from evenkeel.threads import in_parallel
 
 # The table in which a target keeps its run history. It is never copied or compared.
 LEDGER_TABLE = "_migration_metadata"
 
+# Every append adds at least one file. Jobs that append often merge those beyond this many.
+TOLERATED_SMALL_LOADS = 200
+
 # Looks at rows that are written but not yet visible, and raises to reject them.
 Audit = Callable[[DataFrame], None]
 
@@ -32,9 +34,11 @@ class Source(ABC):
         host: The machine that serves it, if any.
         is_batch: Whether its tables are small slices of their targets, like micro-batches. Jobs
             then take the trouble to read only the part of a target that can match.
+        max_parallelism: The most tables that a job may move from or to it at once, if limited.
     """
 
     is_batch = False
+    max_parallelism: int | None = None
 
     def __init__(
         self,
@@ -64,6 +68,10 @@ class Source(ABC):
     def count(self, table: str) -> int:
         return self.read(table).count()
 
+    def snapshot(self, table: str) -> DataFrame:
+        """Like ``read``, for a job that will go over the rows more than once."""
+        return self.read(table)
+
     def counts(self) -> dict[str, int]:
         """The exact number of rows in every table."""
         tables = self.tables()
@@ -105,6 +113,10 @@ class Store(Source):
     ) -> int:
         """Make ``rows`` the whole table, creating it and the namespace if need be."""
 
+    def rewrite(self, table: str, rows: DataFrame, *, audit: Audit | None = None) -> int:
+        """Like ``replace``, but the table keeps its declarations and layout."""
+        return self.replace(table, rows, self.spec(table), audit=audit)
+
     def create_if_absent(
         self, table: str, schema: StructType, spec: TableSpec = UNDECLARED
     ) -> bool:
@@ -120,18 +132,5 @@ class Store(Source):
         """Add a few records of job metadata, given with the table's own ``schema``."""
         self.append(table, local_frame(self.spark, records, schema).coalesce(1))
 
-    def compact(self, table: str, *, beyond_loads: int = 1) -> None:
-        """Merge a table's files if it has had more loads than given. Databases need not."""
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a plan that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
-
-
-def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run ``write`` on the rows and return their number, counted on the way."""
-    observation = Observation()
-    write(rows.observe(observation, F.count(F.lit(1)).alias("rows")))
-    return observation.get["rows"]
+    def compact(self, table: str, *, beyond_loads: int = TOLERATED_SMALL_LOADS) -> None:
+        """Merge a table's small loads if there are more than given. Databases have none."""

@@ -1,9 +1,17 @@
 """The few file operations that stores need, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def literal(path: str) -> str:
+    """``path`` for readers that would take some of its characters for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
 
 class Folder:
     """A folder addressed through Hadoop's file system layer. Paths are relative to it."""
@@ -20,12 +28,10 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._system.exists(self._path(relative))
 
-    def names(self, relative: str = "") -> list[str]:
-        """The entries of a subfolder; none if it does not exist."""
-        if not self.exists(relative):
-            return []
-        entries = self._system.listStatus(self._path(relative))
-        return [entry.getPath().getName() for entry in entries]
+    def names(self, relative: str = "", prefix: str = "") -> list[str]:
+        """The entries of a subfolder that start with ``prefix``; none if it does not exist."""
+        pattern = self._path_class(literal(f"{self.resolve(relative)}/{prefix}") + "*")
+        return [entry.getPath().getName() for entry in self._system.globStatus(pattern) or ()]
 
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._path(relative))

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from evenkeel.sources.base import Source
-from evenkeel.sources.files import Folder
+from evenkeel.sources.files import Folder, literal
 from evenkeel.spec import TableSpec
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
 
 class ParquetSource(Source):
     """Tables at the given ``paths``, keyed by table name."""
@@ -45,9 +42,9 @@ class ParquetSource(Source):
         if not folder.exists():
             raise FileNotFoundError(folder.uri)
         paths = {
-            entry.removeprefix(prefix).removesuffix(".parquet"): _literal(folder.resolve(entry))
-            for entry in folder.names()
-            if entry.startswith(prefix) and not entry.startswith(("_", "."))
+            entry.removeprefix(prefix).removesuffix(".parquet"): literal(folder.resolve(entry))
+            for entry in folder.names(prefix=prefix)
+            if not entry.startswith(("_", "."))
         }
         name = name or folder.uri.rpartition("/")[2]
         return cls(spark, paths, name=name, specs=specs, location=folder.uri)
@@ -66,7 +63,3 @@ class ParquetSource(Source):
         if table not in self.paths:
             raise self._missing(table)
         return self.paths[table]
-
-
-def _literal(path: str) -> str:
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)

@@ -12,42 +12,34 @@ A DataFrame keeps reading the version that it was made from, which lets a job re
 it writes. A load that is cut short is simply never named.
 """
 
-from __future__ import annotations
-
 import io
-import json
-import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field, replace
-from functools import lru_cache
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any
 from urllib.parse import quote, unquote
 
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import SyncError
 from evenkeel.functions.columns import quoted
 from evenkeel.operators.conform import conform
-from evenkeel.operators.frames import arrow_table
-from evenkeel.sources.base import Audit, Store, empty_frame, write_counted
-from evenkeel.sources.files import Folder
+from evenkeel.operators.frames import arrow_table, empty_frame, union_all
+from evenkeel.sources.base import TOLERATED_SMALL_LOADS, Audit, Store
+from evenkeel.sources.files import Folder, literal
+from evenkeel.sources.versions import Part, Version, VersionFiles
 from evenkeel.spec import UNDECLARED, TableSpec
 
+# Compaction leaves loads of at least this many rows where they are.
+_SMALL_LOAD_ROWS = 1_000_000
+
 _LOAD_PREFIX = "load-"
 _PARTITION = "_partition"
 _NULL_PARTITION = "null"
-_PUBLISH_TRIES = 10
-
-# A local rename overwrites silently, so threads that publish to one table must take turns.
-_PUBLISH_LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
-
-# A partition's label (empty for an unpartitioned table) and a folder with rows of it.
-Part = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -58,37 +50,11 @@ class StreamBatch:
     number: int
 
 
-@dataclass(frozen=True)
-class _Version:
-    schema: StructType
-    spec: TableSpec
-    partition_by: str | None = None
-    parts: tuple[Part, ...] = ()
-    last_batches: Mapping[str, int] = field(default_factory=dict)
-
-    @property
-    def loads(self) -> set[str]:
-        return {folder.partition("/")[0] for _, folder in self.parts}
-
-    def to_json(self) -> str:
-        return json.dumps(
-            {**vars(self), "schema": self.schema.jsonValue(), "spec": self.spec.to_dict()}
-        )
-
-    @classmethod
-    def from_json(cls, text: str) -> _Version:
-        parsed = json.loads(text)
-        parsed["schema"] = StructType.fromJson(parsed["schema"])
-        parsed["spec"] = TableSpec.from_dict(parsed["spec"])
-        parsed["parts"] = tuple(map(tuple, parsed["parts"]))
-        return cls(**parsed)
-
-
 class ParquetStore(Store):
     """Tables below ``path``, which is created by the first write. They remember their specs.
 
     A table may be partitioned by an SQL expression over its columns, such as
-    ``to_date(occurred_at)``. A partition's label is the expression's value as text.
+    ``date(occurred_at)``. A partition's label is the expression's value as text.
     """
 
     def __init__(
@@ -99,46 +65,40 @@ class ParquetStore(Store):
         name: str | None = None,
         specs: Mapping[str, TableSpec] | None = None,
     ) -> None:
-        self._folder = Folder(spark, path)
-        uri = self._folder.uri
-        super().__init__(spark, name or uri.rpartition("/")[2], uri, specs=specs)
-        self._last_seen: dict[str, int] = {}
-        self._load_version = lru_cache(self._read_version)
+        self._folder = folder = Folder(spark, path)
+        self._versions = cache(lambda table: VersionFiles(folder, f"{_encoded(table)}/versions"))
+        super().__init__(spark, name or folder.uri.rpartition("/")[2], folder.uri, specs=specs)
 
     def exists(self, table: str) -> bool:
         return self.version(table) > 0
 
     def version(self, table: str) -> int:
         """The number of the table's current version, from 1; 0 if it is absent."""
-        # Versions are numbered without gaps, so probing in growing steps beats listing them.
-        number, step = self._last_seen.get(table, 0), 1
-        while step:
-            if self._folder.exists(_version_file(table, number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        self._last_seen[table] = number
-        return number
+        return self._versions(table).latest_number()
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those in the partitions with the given labels."""
-        version = self._current(table)
-        parts = [part for part in version.parts if partitions is None or part[0] in partitions]
-        return self._scan(table, version.schema, parts)
+    def read(
+        self, table: str, partitions: Collection[str] | None = None, *, version: int | None = None
+    ) -> DataFrame:
+        """The table's rows, optionally only in the labelled partitions or as of a version."""
+        state = self._state(table, version)
+        parts = (part for part in state.parts if partitions is None or part.partition in partitions)
+        return self._scan(table, state.schema, parts)
 
     def appended_since(self, table: str, version: int) -> DataFrame:
-        """The rows in the folders that the table has gained since ``version``."""
-        current, known = self._current(table), set(self._load_version(table, version).parts)
-        return self._scan(table, current.schema, (p for p in current.parts if p not in known))
+        """The rows appended after ``version``, provided that nothing was rewritten since."""
+        state, known = self._state(table), set(self._state(table, version).parts)
+        if not known.issubset(state.parts):
+            raise SyncError(f"{table} was rewritten after version {version}")
+        return self._scan(table, state.schema, (part for part in state.parts if part not in known))
+
+    def partition_label(self, table: str) -> Column:
+        return _label(self._state(table).partition_by)
 
     def partitions_of(self, table: str, rows: DataFrame) -> set[str]:
         """The labels of the table's partitions into which ``rows`` fall."""
-        labels = rows.select(_label(self._current(table).partition_by)).distinct()
+        labels = rows.select(self.partition_label(table)).distinct()
         return {label for (label,) in labels.collect()}
 
-    def partition_label(self, table: str) -> Column:
-        return _label(self._current(table).partition_by)
-
     def create_if_absent(
         self,
         table: str,
@@ -147,8 +107,8 @@ class ParquetStore(Store):
         *,
         partition_by: str | None = None,
     ) -> bool:
-        empty = _Version(schema, spec, partition_by)
-        return self._publish(table, lambda current: None if current else empty)
+        empty = Version(schema, spec, partition_by)
+        return self._versions(table).publish(lambda latest: None if latest else empty)
 
     def adopt(
         self, table: str, path: str, schema: StructType, spec: TableSpec = UNDECLARED
@@ -157,8 +117,8 @@ class ParquetStore(Store):
 
         The store only ever reads ``path``; its owner must leave it as it is.
         """
-        adopted = _Version(schema, spec, parts=(("", Folder(self.spark, path).uri),))
-        if not self._publish(table, lambda current: None if current else adopted):
+        adopted = Version(schema, spec, parts=(Part(Folder(self.spark, path).uri),))
+        if not self._versions(table).publish(lambda latest: None if latest else adopted):
             raise SyncError(f"{self.name} already has a table {table}")
 
     def replace(
@@ -171,9 +131,13 @@ class ParquetStore(Store):
         partition_by: str | None = None,
     ) -> int:
         parts, count = self._stage(table, rows, partition_by, audit)
-        self._publish(table, lambda _: _Version(rows.schema, spec, partition_by, parts))
+        self._versions(table).publish(lambda _: Version(rows.schema, spec, partition_by, parts))
         return count
 
+    def rewrite(self, table: str, rows: DataFrame, *, audit: Audit | None = None) -> int:
+        state = self._state(table)
+        return self.replace(table, rows, state.spec, audit=audit, partition_by=state.partition_by)
+
     def append(
         self,
         table: str,
@@ -183,7 +147,7 @@ class ParquetStore(Store):
         batch: StreamBatch | None = None,
     ) -> int:
         """Add ``rows``, unless they are a stream's ``batch`` that the table already holds."""
-        if batch and self._current(table).last_batches.get(batch.query_id, -1) >= batch.number:
+        if batch and self._state(table).last_batches.get(batch.query_id, -1) >= batch.number:
             return 0
         return self._amend(table, rows, (), audit, {batch.query_id: batch.number} if batch else {})
 
@@ -191,13 +155,13 @@ class ParquetStore(Store):
         self, table: str, records: Iterable[Mapping[str, Any]], schema: StructType
     ) -> None:
         """Write the file directly: as a Spark job, it would queue behind the copies it records."""
-        if self._current(table).partition_by:
+        if self._state(table).partition_by:
             super().append_records(table, records, schema)
             return
-        load, buffer = _new_load(), io.BytesIO()
+        part, buffer = Part(_new_load(), is_small=True), io.BytesIO()
         pq.write_table(arrow_table(records, schema), buffer)
-        self._folder.write(f"{_folder_name(table)}/{load}/part-0.parquet", buffer.getvalue())
-        self._publish(table, lambda current: replace(current, parts=(*current.parts, ("", load))))
+        self._folder.write(f"{_encoded(table)}/{part.folder}/part-0.parquet", buffer.getvalue())
+        self._versions(table).publish(lambda latest: replace(latest, parts=(*latest.parts, part)))
 
     def replace_partitions(
         self,
@@ -210,37 +174,41 @@ class ParquetStore(Store):
         """Put ``rows`` in the place of the labelled partitions. Other files are not touched."""
         return self._amend(table, rows, partitions, audit, {})
 
-    def compact(self, table: str, *, beyond_loads: int = 1) -> None:
-        version = self._current(table)
-        if len(version.loads) <= beyond_loads:
+    def compact(self, table: str, *, beyond_loads: int = TOLERATED_SMALL_LOADS) -> None:
+        state = self._state(table)
+        small = {part for part in state.parts if part.is_small}
+        if len(_loads(small)) <= beyond_loads:
             return
-        rows = self._scan(table, version.schema, version.parts)
-        sized = rows if version.partition_by else rows.hint("rebalance")
-        parts, _ = self._stage(table, sized, version.partition_by, None)
-        merged = set(version.parts)
+        rows = self._scan(table, state.schema, sorted(small))
+        sized = rows if state.partition_by else rows.hint("rebalance")
+        merged, _ = self._stage(table, sized, state.partition_by, None)
 
-        def swap(current: _Version) -> _Version | None:
-            if not merged.issubset(current.parts):
-                return None
-            newer = tuple(part for part in current.parts if part not in merged)
-            return replace(current, parts=parts + newer)
+        def swapped(latest: Version) -> Version | None:
+            others = tuple(part for part in latest.parts if part not in small)
+            return replace(latest, parts=others + merged) if small.issubset(latest.parts) else None
 
-        self._publish(table, swap)
+        self._versions(table).publish(swapped)
 
     def unused_folders(self, table: str) -> list[str]:
         """Loads that the current version does not name, for the store's owner to expire."""
-        used = self._current(table).loads
+        used = _loads(self._state(table).parts)
         return [
-            self._folder.resolve(f"{_folder_name(table)}/{name}")
-            for name in sorted(self._folder.names(_folder_name(table)))
-            if name.startswith(_LOAD_PREFIX) and name not in used
+            self._folder.resolve(f"{_encoded(table)}/{name}")
+            for name in sorted(self._folder.names(_encoded(table), _LOAD_PREFIX))
+            if name not in used
         ]
 
     def _table_names(self) -> Iterable[str]:
         return filter(self.exists, map(unquote, self._folder.names()))
 
     def _stored_spec(self, table: str) -> TableSpec:
-        return self._current(table).spec if self.exists(table) else UNDECLARED
+        return self._state(table).spec if self.exists(table) else UNDECLARED
+
+    def _state(self, table: str, version: int | None = None) -> Version:
+        number = self.version(table) if version is None else version
+        if not number:
+            raise self._missing(table)
+        return self._versions(table).load(number)
 
     def _amend(
         self,
@@ -250,41 +218,38 @@ class ParquetStore(Store):
         audit: Audit | None,
         batches: Mapping[str, int],
     ) -> int:
-        version = self._current(table)
-        rows = conform(rows, version.schema, self.spec(table).defaults)
-        parts, count = self._stage(table, rows, version.partition_by, audit)
-
-        def amended(current: _Version) -> _Version:
-            kept = tuple(part for part in current.parts if part[0] not in dropped)
-            last_batches = {**current.last_batches, **batches}
-            return replace(current, parts=kept + parts, last_batches=last_batches)
-
-        if parts or dropped or batches:
-            self._publish(table, amended)
+        state = self._state(table)
+        rows = conform(rows, state.schema, self.spec(table).defaults)
+        added, count = self._stage(table, rows, state.partition_by, audit)
+
+        def amended(latest: Version) -> Version:
+            # Two overlapping syncs would each find the same rows missing.
+            if latest.parts != state.parts:
+                raise SyncError(f"another job changed {table} during this write")
+            kept = tuple(part for part in latest.parts if part.partition not in dropped)
+            last_batches = {**latest.last_batches, **batches}
+            return replace(latest, parts=kept + added, last_batches=last_batches)
+
+        if added or dropped or batches:
+            self._versions(table).publish(amended)
         return count
 
     def _stage(
         self, table: str, rows: DataFrame, partition_by: str | None, audit: Audit | None
     ) -> tuple[tuple[Part, ...], int]:
-        """Write a load and audit it. One that is empty or rejected is taken away again."""
+        """Write a new load and audit it. One that is empty or rejected is taken away again."""
         load = _new_load()
-        draft = f"{_folder_name(table)}/{load}"
-        path = self._folder.resolve(draft)
+        draft = f"{_encoded(table)}/{load}"
         try:
+            count = _write(rows, self._folder.resolve(draft), partition_by)
+            is_small = count < _SMALL_LOAD_ROWS
             if partition_by:
-                laid_out = rows.withColumn(_PARTITION, _label(partition_by))
-                count = write_counted(
-                    laid_out.hint("rebalance", _PARTITION),
-                    lambda counted: counted.write.partitionBy(_PARTITION).parquet(path),
-                )
                 parts = tuple(
-                    (unquote(name.partition("=")[2]), f"{load}/{name}")
-                    for name in self._folder.names(draft)
-                    if name.startswith(_PARTITION)
+                    Part(f"{load}/{name}", unquote(name.partition("=")[2]), is_small)
+                    for name in self._folder.names(draft, _PARTITION)
                 )
             else:
-                count = write_counted(rows, lambda counted: counted.write.parquet(path))
-                parts = (("", load),) if count else ()
+                parts = (Part(load, is_small=is_small),) if count else ()
             if audit:
                 audit(self._scan(table, rows.schema, parts))
         except Exception:
@@ -295,32 +260,12 @@ class ParquetStore(Store):
         return parts, count
 
     def _scan(self, table: str, schema: StructType, parts: Iterable[Part]) -> DataFrame:
-        own = self._folder.resolve(_folder_name(table))
-        paths = [f"{own}/{path}" if path.startswith(_LOAD_PREFIX) else path for _, path in parts]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _publish(self, table: str, change: Callable[[_Version | None], _Version | None]) -> bool:
-        """Store ``change(current version)`` as the next version, unless it is ``None``."""
-        with _PUBLISH_LOCKS[self._folder.resolve(table)]:
-            for _ in range(_PUBLISH_TRIES):
-                number = self.version(table)
-                version = change(self._load_version(table, number) if number else None)
-                if version is None:
-                    return False
-                if self._folder.create_text(_version_file(table, number + 1), version.to_json()):
-                    return True
-        raise SyncError(f"could not publish a new version of {table}")
-
-    def _current(self, table: str) -> _Version:
-        number = self.version(table)
-        if not number:
-            raise self._missing(table)
-        return self._load_version(table, number)
-
-    def _read_version(self, table: str, number: int) -> _Version:
-        return _Version.from_json(self._folder.read_text(_version_file(table, number)))
+        base, folders = self._folder.resolve(_encoded(table)), [part.folder for part in parts]
+        own = [literal(f"{base}/{name}") for name in folders if name.startswith(_LOAD_PREFIX)]
+        # Adopted data is scanned apart, since it may have partition folders of its own.
+        adopted = [literal(name) for name in folders if not name.startswith(_LOAD_PREFIX)]
+        scans = [self.spark.read.schema(schema).parquet(*each) for each in (adopted, own) if each]
+        return union_all(scans) if scans else empty_frame(self.spark, schema)
 
 
 def striped(column: str, width: int = 100_000, stripes: int = 1024) -> str:
@@ -332,6 +277,17 @@ def striped(column: str, width: int = 100_000, stripes: int = 1024) -> str:
     return f"pmod({quoted(column)} div {width}, {stripes})"
 
 
+def _write(rows: DataFrame, path: str, partition_by: str | None) -> int:
+    """Write ``rows`` and count them on the way."""
+    layout, counted = [], Observation()
+    if partition_by:
+        # Rebalancing gathers each partition into few files, yet splits one that is hot.
+        layout = [_PARTITION]
+        rows = rows.withColumn(_PARTITION, _label(partition_by)).hint("rebalance", _PARTITION)
+    rows.observe(counted, F.count("*").alias("rows")).write.partitionBy(layout).parquet(path)
+    return counted.get["rows"]
+
+
 def _label(partition_by: str | None) -> Column:
     if not partition_by:
         return F.lit("")
@@ -339,13 +295,14 @@ def _label(partition_by: str | None) -> Column:
     return F.when(text != "", text).otherwise(_NULL_PARTITION)
 
 
+def _loads(parts: Iterable[Part]) -> set[str]:
+    return {part.folder.partition("/")[0] for part in parts}
+
+
 def _new_load() -> str:
     return f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
 
 
-def _folder_name(table: str) -> str:
+def _encoded(table: str) -> str:
+    """A table's name as a folder's, safe from separators, globs and ``..``."""
     return quote(table, safe="").replace(".", "%2E")
-
-
-def _version_file(table: str, number: int) -> str:
-    return f"{_folder_name(table)}/versions/{number:010d}.json"

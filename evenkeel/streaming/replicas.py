@@ -22,7 +22,8 @@ from evenkeel.sources.frames import FrameSource
 from evenkeel.sources.parquet_store import ParquetStore, StreamBatch
 from evenkeel.spec import ForeignKey, TableSpec
 from evenkeel.streaming.schedule import Schedule
-from evenkeel.streaming.sinks import merge_batch
+from evenkeel.streaming.sinks import append_batch, merge_batch
+from evenkeel.workspace import cached
 
 HOLDING_SUFFIX = "_held"
 
@@ -75,7 +76,7 @@ def keep_newest(
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
         keyed = rows.where(~any_null(key))
-        target.append(quarantine, rows.where(any_null(key)), batch=batch)
+        append_batch(target, quarantine, rows.where(any_null(key)), batch)
         merge_batch(
             target, table, keyed, lambda old: newest_versions(old.unionByName(keyed), key, order)
         )
@@ -93,22 +94,26 @@ def hold_orphans(
     """Append the rows whose parents are in the target, and hold back the others.
 
     A held row goes whole to ``<table>_held``. Its ``route`` is the label in ``routes`` of the
-    first foreign key that it breaks. Parents are read anew for every batch.
+    first foreign key that it breaks. Parents are read anew for every batch, but a replayed batch
+    sees the versions that it first saw; else a row could end up in both tables or in neither.
     """
     holding = table + HOLDING_SUFFIX
     target.create_if_absent(table, stream.schema)
     target.create_if_absent(holding, stream.withColumn("route", F.lit("")).schema)
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
+        current = {key.parent: target.version(key.parent) for key in routes.values()}
+        versions = schedule.pin(target.spark, batch, current)
+
         def parents(key: ForeignKey) -> DataFrame:
-            wanted = wanted_keys(rows, key)
-            return narrowed_to_batch(target.read(key.parent), wanted, key.parent_columns)
+            stored = target.read(key.parent, version=versions[key.parent])
+            return narrowed_to_batch(stored, wanted_keys(rows, key), key.parent_columns)
 
         checks = {route: (key, parents(key)) for route, key in routes.items()}
-        routed = schedule.decide_once(with_broken_key(rows, checks, "route"), batch)
         is_held = F.col("route").isNotNull()
-        target.append(holding, routed.where(is_held), batch=batch)
-        target.append(table, routed.where(~is_held).drop("route"), batch=batch)
+        with cached(with_broken_key(rows, checks, "route")) as routed:
+            append_batch(target, holding, routed.where(is_held), batch)
+            append_batch(target, table, routed.where(~is_held).drop("route"), batch)
 
     schedule.run(stream, handle)
 

@@ -1,14 +1,15 @@
 """When a streaming job runs, and where it remembers how far it has come."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sources.files import Folder
 from evenkeel.sources.parquet_store import StreamBatch
-from evenkeel.workspace import materialized, scratch_folder
+from evenkeel.workspace import cached, materialized
 
 # Spark sets this thread-local property while it runs a batch. The id lasts as long as the
 # checkpoint does, so batch numbers from a fresh checkpoint are not mistaken for old ones.
@@ -41,7 +42,7 @@ class Schedule:
             batch = StreamBatch(spark.sparkContext.getLocalProperty(_QUERY_ID), number)
             # Stateful output is small, and as a table it is known to be so when it is joined.
             stateful = output_mode == "update"
-            with materialized(rows, "batch", spark) if stateful else _cached(rows) as computed:
+            with materialized(rows, "batch", spark) if stateful else cached(rows) as computed:
                 handle(computed, batch)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -52,24 +53,8 @@ class Schedule:
         finally:
             query.stop()
 
-    def decide_once(self, rows: DataFrame, batch: StreamBatch) -> DataFrame:
-        """Store ``rows`` for a batch, or return those stored when it was first tried.
-
-        A batch that is split between tables by what other tables hold must be split the same way
-        when it is replayed, or a row could end up in both or in neither.
-        """
-        spark = rows.sparkSession
-        notes, note = Folder(spark, self.checkpoint), f"decisions/{batch.number}"
-        if not notes.exists(note):
-            path = scratch_folder(spark, "decision")
-            rows.write.parquet(path)
-            notes.create_text(note, path)
-        return spark.read.schema(rows.schema).parquet(notes.read_text(note))
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    def pin(self, spark: SparkSession, batch: StreamBatch, value: Any) -> Any:
+        """Store a JSON value for a batch, or return the one stored when it was first tried."""
+        notes, note = Folder(spark, self.checkpoint), f"pinned/{batch.number}"
+        notes.create_text(note, json.dumps(value))
+        return json.loads(notes.read_text(note))

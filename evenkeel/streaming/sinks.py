@@ -1,11 +1,17 @@
-"""Merge micro-batches into partitioned tables."""
+"""Write micro-batches to tables in ways that are safe to repeat."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from evenkeel.operators.merge import overlaid
-from evenkeel.sources.parquet_store import ParquetStore
+from evenkeel.sources.parquet_store import ParquetStore, StreamBatch
+
+
+def append_batch(store: ParquetStore, table: str, rows: DataFrame, batch: StreamBatch) -> None:
+    """Append ``rows`` unless the table already holds this batch, and keep its small files few."""
+    store.append(table, rows, batch=batch)
+    store.compact(table)
 
 
 def merge_batch(

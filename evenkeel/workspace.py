@@ -47,6 +47,15 @@ def materialized(rows: DataFrame, label: str, spark: SparkSession) -> Iterator[D
         Folder(spark, path).discard()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during the block. They can still be recomputed if lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
     rows.write.parquet(path)

@@ -128,6 +128,22 @@ def test_key_delta_keeps_a_generated_key_and_never_repeats_rows(spark, store):
     assert bag(store.read("users")) == bag([(1, "a"), (2, "b")])
 
 
+def test_key_delta_holds_only_the_new_rows_to_the_limits(spark, store):
+    spec = TableSpec(("id",), max_length={"name": 1})
+    store.replace("users", frame(spark, [(1, "a")], USERS), spec, partition_by="name")
+
+    def copy(*rows):
+        source = source_of(spark, BY_ID, users=(rows, f"{USERS}, updated_at date"))
+        return evenkeel.copy_table(source, store, "users", "delta").rows_written
+
+    known = (1, "too long", None)
+    assert [copy(), copy(known), copy(known, (2, "b", None))] == [0, 0, 1]
+    for rows in ([(3, "too long", None)], [(None, "a", None)], [(3, "a", None), (3, "b", None)]):
+        with pytest.raises(ConstraintError):
+            copy(*rows)
+    assert store.count("users") == 2
+
+
 def test_chosen_tables_stop_at_one_without_a_key(spark, store):
     source = source_of(spark, BY_ID, **dict.fromkeys(("users", "log", "z"), ([(1, "a")], USERS)))
     run = evenkeel.copy_tables(source, store, ["users", "log", "z"], "delta")
@@ -156,6 +172,14 @@ def test_upsert_counts_its_changes_and_makes_none_the_second_time(spark, store):
         evenkeel.upsert_table(source_of(spark, users=([(9, "a"), (9, "b")], USERS)), store, "users")
 
 
+def test_upsert_keeps_the_layout_and_the_columns_of_the_target_alone(spark, store):
+    spec = TableSpec(("id",), defaults={"note": "'new'"})
+    stored = frame(spark, [(1, "a", "mine")], f"{USERS}, note string")
+    store.replace("users", stored, spec, partition_by="id")
+    evenkeel.upsert_table(source_of(spark, users=([(1, "b"), (2, "c")], USERS)), store, "users")
+    assert bag(store.read("users", ["1", "2"])) == bag([(1, "b", "mine"), (2, "c", "new")])
+
+
 def test_validated_load_doubles_nothing_when_run_again(spark, store):
     spec = TableSpec(("id",), max_length={"name": 1}, defaults={"unit": "'kg'"})
     store.replace("users", frame(spark, [(1, "a", None)], f"{USERS}, unit string"), spec)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.json_text import canonical_json
 from tests.support import frame
 
-CHARACTERS = ['"', "\\", "/", "\n", " ", "n", "u", "d", "1e5]", "é", "\uff5e", "\uffff", "\U0001f600"]
+CHARACTERS = [*'"\\/\n nudé\uff5e\uffff\U0001f600', "1e5]"]
 
 
 def canonical(spark, texts):

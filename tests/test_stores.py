@@ -72,27 +72,49 @@ def test_leftovers_and_old_versions_are_invisible_but_never_deleted(spark, store
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, store, tmp_path):
     path = tmp_path / "existing"
-    spark.range(3).withColumn("dropped", F.lit(1)).write.parquet(str(path))
+    spark.range(3).withColumn("dropped", F.lit(1)).write.partitionBy("id").parquet(str(path))
     files = files_below(path)
     store.adopt("t", str(path), spark.range(0).schema)
     store.append("t", spark.range(3, 5))
     assert bag(store.appended_since("t", 1)) == bag([(3,), (4,)])
-    store.compact("t")
+    store.compact("t", beyond_loads=0)
     assert (bag(store.read("t")), files_below(path)) == (bag(zip(range(5))), files)
     with pytest.raises(SyncError):
         store.adopt("t", str(path), spark.range(0).schema)
 
 
 def test_partitions_are_replaced_or_emptied_one_by_one(spark, store):
-    rows = frame(spark, [("a/b=%", 1), ("keep", 2), (None, 3), ("gone", 4)], "part string, n int")
+    rows = frame(spark, [("a/{b}=%", 1), ("keep", 2), (None, 3), ("gone", 4)], "part string, n int")
     store.replace("t", rows, partition_by="part")
     kept = store.read("t", ["keep"]).inputFiles()
-    changes = frame(spark, [("a/b=%", 10), (None, 30), ("new", 50)], "part string, n int")
+    changes = frame(spark, [("a/{b}=%", 10), (None, 30), ("new", 50)], "part string, n int")
     store.replace_partitions("t", changes, store.partitions_of("t", changes) | {"gone"})
     assert bag(store.read("t")) == bag(changes) + bag([("keep", 2)])
     assert store.read("t", ["keep"]).inputFiles() == kept
 
 
+def test_an_append_fails_if_the_table_changes_under_it(spark, store):
+    store.replace("t", spark.range(1))
+    with pytest.raises(SyncError, match="another job"):
+        store.append("t", spark.range(1, 3), audit=lambda _: store.append("t", spark.range(1, 3)))
+    assert bag(store.read("t")) == bag(zip(range(3)))
+    assert store.read("t", version=1).count() == 1
+
+
+def test_compaction_leaves_large_loads_alone(spark, store):
+    store.replace("t", spark.range(1_000_000))
+    large = set(store.read("t").inputFiles())
+    for _ in range(3):
+        store.append("t", spark.range(5))
+    store.compact("t", beyond_loads=3)
+    assert store.appended_since("t", 1).count() == 15
+    store.compact("t", beyond_loads=2)
+    assert len(set(store.read("t").inputFiles()) ^ large) == 1
+    assert store.count("t") == 1_000_015
+    with pytest.raises(SyncError, match="rewritten"):
+        store.appended_since("t", 2)
+
+
 def test_a_stream_batch_is_appended_once(spark, store):
     store.create_if_absent("t", spark.range(0).schema)
     batches = [("q", 0), ("q", 0), ("q", 1), ("other", 0), ("q", 1)]
@@ -108,7 +130,7 @@ def test_simultaneous_appends_all_arrive_and_compact_into_one_file(spark, store)
         ParquetStore(spark, store.location).append_records("t", [{"id": number}], schema)
 
     in_parallel(spark, append, range(20))
-    store.compact("t")
+    store.compact("t", beyond_loads=0)
     assert bag(store.read("t")) == bag(zip(range(20)))
     assert len(store.read("t").inputFiles()) == 1
 
@@ -165,7 +187,7 @@ def test_every_type_survives_text_files(strained_spark, tmp_path, text_format):
 @pytest.mark.parametrize("columns", [1, 2])
 def test_any_text_survives_csv(spark, tmp_path, columns):
     rng = random.Random(0)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "\x00", "\ufeff", "é"]
+    pieces = [*'",\\\n\r \t#\x00\ufeffé', '""', "\r\n", "NULL"]
     texts = [None, None, *("".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(2000))]
     rows = [(text, *rng.choices(texts, k=columns - 1)) for text in texts]
     original = frame(spark, rows, ", ".join(f"c{n} string" for n in range(columns)))
