@@ -1,4 +1,4 @@
-"""When two rows have the same content, and a digest that says so.
+"""When two rows have the same content, and a fingerprint that says so.
 
 Null equals null and NaN equals NaN. Floats are compared rounded and JSON by parsed value;
 everything else is compared exactly, including floats inside lists, maps and structs.
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from evenkeel.functions.canonical import FLOAT_TYPES, NESTED_TYPES, json_or_text, rounded
 from evenkeel.functions.columns import named
 
-# Under the digest, a row is text in which this character starts every structural mark. It is
+# Under the fingerprint, a row is text in which this character starts every structural mark. It is
 # doubled inside values, so no value can pass for a null or reach into its neighbour.
 _ESCAPE = "\x1b"
 _NULL, _NEXT, _OPEN, _CLOSE = (_ESCAPE + mark for mark in "0,[]")
@@ -62,37 +62,25 @@ class Content:
         """The scalar columns in which equal content means equal stored values."""
         return [field.name for field in self.fields if self._is_exact(field)]
 
+    @property
+    def json_names(self) -> list[str]:
+        return [field.name for field in self.fields if self._is_json(field)]
+
     @cached_property
-    def tokens(self) -> dict[str, Column]:
-        """For each column, text that is never null and equal exactly when the values are."""
-        return {field.name: self._token(named(field.name), field) for field in self.fields}
+    def hashable_forms(self) -> dict[str, Column]:
+        """For each column, a scalar that is equal exactly when the column's values are."""
+        return {
+            field.name: self._token(named(field.name), field)
+            if isinstance(field.dataType, _OPAQUE_TYPES)
+            else self._normal(named(field.name), field)
+            for field in self.fields
+        }
 
     @cached_property
     def fingerprint(self) -> Column:
         """The SHA-256 of the content in 64 hex digits."""
-        return F.sha2(F.concat_ws(_NEXT, *self.tokens.values()), 256)
-
-    @cached_property
-    def digest(self) -> Column:
-        """The fingerprint in 32 bytes, for shuffles.
-
-        It is declared non-null, or Spark would hash every row a second time for the null filter
-        that it puts in front of a join.
-        """
-        return F.coalesce(F.unhex(self.fingerprint), F.lit(b""))
-
-    @cached_property
-    def hash64(self) -> Column:
-        """A much cheaper hash for sketches and checksums; too short to identify a row."""
-        parts = []
-        for field in self.fields:
-            value = named(field.name)
-            if isinstance(field.dataType, _OPAQUE_TYPES):
-                parts.append(self._token(value, field))
-            else:
-                # The hash skips nulls, so without the flag a null could swap places with a value.
-                parts += [value.isNull(), self._normal(value, field)]
-        return F.xxhash64(*parts)
+        tokens = [self._token(named(field.name), field) for field in self.fields]
+        return F.sha2(F.concat_ws(_NEXT, *tokens), 256)
 
     def differences(self, left: Column, right: Column) -> dict[str, Column]:
         """For each column, whether the rows in the structs ``left`` and ``right`` differ in it."""

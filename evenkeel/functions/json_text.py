@@ -39,7 +39,7 @@ def canonical_json(text: Column) -> Column:
     seal = F.xxhash64(text).cast("string")
     return F.coalesce(
         F.when(ordinary, _parse_whole(text, seal, "string")),
-        _restore(F.to_json(_parse_whole(_shield(text), seal, "variant"))),
+        F.when(text.isNotNull(), _restore(F.to_json(_parse_whole(_shield(text), seal, "variant")))),
     )
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from evenkeel.functions.columns import all_labels, all_of, named
 from evenkeel.functions.content import Content
 from evenkeel.operators.conform import converted, in_types_of, overflows
-from evenkeel.operators.frames import project, spread
-from evenkeel.operators.skew import flag_present, lookup
+from evenkeel.operators.digests import DIGEST, with_digest
+from evenkeel.operators.frames import project
+from evenkeel.operators.skew import flag_present, hot_keys, lookup
 from evenkeel.settings import BROADCAST_ROWS
 
 _PRESENT = "_present"
@@ -19,17 +20,22 @@ _PRESENT = "_present"
 _RANGE_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
 
 
-def missing_by_content(rows: DataFrame, other: DataFrame, content: Content) -> DataFrame:
+def missing_by_content(
+    rows: DataFrame, other: DataFrame, content: Content, *, is_batch: bool = False
+) -> DataFrame:
     """The ``rows`` that no row of ``other`` equals in ``content``, values unchanged.
 
     Every copy of such a row is returned, and one equal row in ``other`` suppresses them all, so
-    this is neither ``EXCEPT`` nor ``EXCEPT ALL``. Of ``other``, only distinct digests are shuffled.
+    this is neither ``EXCEPT`` nor ``EXCEPT ALL``. Of ``other``, only distinct digests are
+    shuffled. With ``is_batch``, it is first narrowed to what the much fewer ``rows`` can match.
     """
-    digests = spread(project(other, content.names)).select(content.digest.alias("digest"))
-    flagged = flag_present(
-        spread(rows), digests, {"digest": content.digest}, _PRESENT, sample_from=rows
-    )
-    return flagged.where(~F.col(_PRESENT)).drop(_PRESENT)
+    other = project(other, content.names)
+    if is_batch:
+        other = narrowed_to_batch(other, rows, content.exact_names)
+    known = with_digest(other, content, is_large=not is_batch)
+    hot = hot_keys(rows, DIGEST, lambda sample: with_digest(sample, content, is_large=False))
+    flagged = flag_present(with_digest(rows, content), known, DIGEST, _PRESENT, hot=hot)
+    return flagged.where(~F.col(_PRESENT)).drop(_PRESENT, *DIGEST)
 
 
 def missing_by_key(

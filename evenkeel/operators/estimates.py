@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from evenkeel.functions.columns import named, sum_or_zero
 from evenkeel.functions.content import Content
 from evenkeel.operators.delta import narrowed_to_batch
-from evenkeel.operators.frames import DEST, SOURCE, on_side, project, spread, stack_sides
+from evenkeel.operators.digests import DIGEST, with_digest
+from evenkeel.operators.frames import DEST, SOURCE, on_side, project, stack_sides
 from evenkeel.operators.reconcile import delta_size
+from evenkeel.operators.scans import uniform_draw
 
 # Sketch sizes as powers of two. The standard errors are about 0.4% and 0.8%.
 THETA_ENTRIES_LOG2 = 16
@@ -18,16 +20,14 @@ HLL_REGISTERS_LOG2 = 14
 # The sketches of all scan tasks are merged in this many groups before one task merges those.
 _MERGE_GROUPS = 256
 
-_HASH_VALUES = 2.0**64
-
 
 def estimate_delta(source: DataFrame, dest: DataFrame, content: Content) -> DataFrame:
     """Estimate from theta sketches how many distinct contents a sync would have to copy.
 
     Nothing but sketches is shuffled. The row counts are exact.
     """
-    rows = stack_sides(*(spread(project(side, content.names)) for side in (source, dest)))
-    hashes = rows.select("side", content.hash64.alias("content"))
+    digests = (with_digest(project(rows, content.names), content) for rows in (source, dest))
+    hashes = stack_sides(*(rows.select(F.col(DIGEST[0]).alias("content")) for rows in digests))
     partial = hashes.groupBy("side", _merge_group()).agg(
         F.count("*").alias("rows"),
         F.theta_sketch_agg("content", THETA_ENTRIES_LOG2).alias("sketch"),
@@ -97,8 +97,7 @@ def sample_missing_share(
     Each row is drawn by a seeded hash of its unique ``key``, so the sample does not depend on
     how the table is split into files or tasks.
     """
-    draw = F.xxhash64(F.lit(seed), *map(named, key)) / _HASH_VALUES + 0.5
-    sample = source.where(draw < fraction)
+    sample = source.where(uniform_draw(F.lit(seed), *map(named, key)) < fraction)
     candidates = narrowed_to_batch(dest, sample, content.exact_names)
     return delta_size(sample, candidates, content).select(
         source.agg(F.count("*")).scalar().alias("source_rows"),

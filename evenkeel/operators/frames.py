@@ -15,9 +15,6 @@ from evenkeel.functions.columns import quoted
 SOURCE = "source"
 DEST = "dest"
 
-# Below this size, spreading a scan takes longer than the work that it would share out.
-_WORTH_SPREADING_BYTES = 128 * 1024
-
 
 def project(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The named columns of ``rows``; a scan below reads no others."""
@@ -50,23 +47,6 @@ def side_value(side: str, value: Column | str) -> Column:
     return F.first(F.when(on_side(side), value), ignorenulls=True)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows; huge where Spark cannot tell. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Let every core take part in the costly per-row work that follows a scan.
-
-    This shuffles only a scan that would leave half the cores idle, such as one small file or a
-    database read over a few connections.
-    """
-    if estimated_bytes(scan) < _WORTH_SPREADING_BYTES:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a plan that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

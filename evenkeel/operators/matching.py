@@ -9,7 +9,7 @@ from evenkeel.functions.columns import named
 from evenkeel.functions.content import Content
 from evenkeel.functions.times import seconds_between
 from evenkeel.operators.delta import narrowed_to_batch
-from evenkeel.operators.frames import spread
+from evenkeel.operators.digests import hash_of, with_normal_forms
 from evenkeel.operators.timeline import Timeline, greatest, least
 from evenkeel.workspace import materialize
 
@@ -39,13 +39,14 @@ def match_changed_rows(
         ``changed_columns`` and ``time_shift_s``, all null without a partner; and a ``verdict`` of
         ``changed`` or ``deleted``.
     """
-    time = named(time_column).alias("_time")
-    hashes = F.array(*map(F.xxhash64, content.tokens.values())).alias("_hashes")
     shown = F.struct(*(named(name) for name in dest.columns if name in content.names))
-    current = materialize(spread(source).select(named(key).alias("_key"), time, hashes), "current")
+    current = _with_hashes(source, content).select(
+        named(key).alias("_key"), named(time_column).alias("_time"), "_hashes"
+    )
+    current = materialize(current, "current")
     stored = (
-        spread(dest)
-        .groupBy(hashes)
+        _with_hashes(dest, content)
+        .groupBy("_hashes")
         .agg(F.first(shown).alias("_row"), F.count("*").alias("stale_copies"))
     )
     known = current.groupBy("_hashes").agg(F.lit(True).alias("_known"))
@@ -68,6 +69,12 @@ def match_changed_rows(
     )
 
 
+def _with_hashes(scan: DataFrame, content: Content) -> DataFrame:
+    """Add ``_hashes``, with one hash for each of the content's columns."""
+    rows, forms = with_normal_forms(scan, content)
+    return rows.withColumn("_hashes", F.array(*map(hash_of, forms.values())))
+
+
 def _signatures(names: list[str], time_column: str, max_changed: int) -> Column:
     """Structs of the columns ``left_out`` and a ``signature`` of the rest, the time aside."""
     hashes = {name: F.col("_hashes")[n] for n, name in enumerate(names) if name != time_column}

@@ -8,15 +8,9 @@ from pyspark.sql.types import DecimalType
 
 from evenkeel.functions.columns import all_labels, first_label, named, or_zero, sum_or_zero
 from evenkeel.functions.content import Content
-from evenkeel.operators.frames import (
-    DEST,
-    SOURCE,
-    on_side,
-    project,
-    side_value,
-    spread,
-    stack_sides,
-)
+from evenkeel.operators.digests import DIGEST, with_digest
+from evenkeel.operators.frames import DEST, SOURCE, on_side, project, side_value, stack_sides
+from evenkeel.operators.scans import spread
 from evenkeel.operators.skew import lookup
 from evenkeel.workspace import materialize
 
@@ -81,15 +75,15 @@ def content_counts(
     copies. Only digests and counts are shuffled, after map-side aggregation.
     """
 
-    def labelled(rows: DataFrame, label: Column) -> DataFrame:
-        return spread(rows.select(*map(named, content.names), label.alias("_example")))
+    def digests(rows: DataFrame, label: Column) -> DataFrame:
+        labelled = rows.select(*map(named, content.names), label.alias("_example"))
+        return with_digest(labelled, content).select(*DIGEST, "_example")
 
     rows = stack_sides(
-        labelled(source, named(example) if example else F.lit(None)), labelled(dest, F.lit(None))
+        digests(source, named(example) if example else F.lit(None)), digests(dest, F.lit(None))
     )
     first = [F.min("_example").alias(f"first_{example}")] if example else []
-    digests = rows.select("side", "_example", content.digest.alias("digest"))
-    return digests.groupBy("digest").agg(*first, *_side_counts("copies")).drop("digest")
+    return rows.groupBy(*DIGEST).agg(*first, *_side_counts("copies")).drop(*DIGEST)
 
 
 def copy_count_differences(
@@ -150,13 +144,14 @@ def bucket_checksums(
         ``bucket``, ``source_rows``, ``dest_rows``, ``source_checksum`` and ``dest_checksum``
         (null for a side without rows), and whether they are ``equal``.
     """
-    columns = [bucket.alias("_bucket"), *map(named, content.names)]
-    sides = [source.select(*columns), dest.select(*columns)]
-    # Without JSON to parse, hashing a row costs less than moving it to an idle core.
-    rows = stack_sides(*(map(spread, sides) if content.json_columns else sides))
-    hashes = rows.select("side", F.col("_bucket").alias("bucket"), content.hash64.alias("hash"))
-    total = F.sum(F.col("hash").cast("decimal(28,0)"))
-    per_side = hashes.groupBy("bucket", "side").agg(
+
+    def hashes(rows: DataFrame) -> DataFrame:
+        labelled = rows.select(bucket.alias("_bucket"), *map(named, content.names))
+        return with_digest(labelled, content).select(F.col("_bucket").alias("bucket"), DIGEST[0])
+
+    total = F.sum(F.col(DIGEST[0]).cast("decimal(28,0)"))
+    rows = stack_sides(hashes(source), hashes(dest))
+    per_side = rows.groupBy("bucket", "side").agg(
         F.count("*").alias("rows"), F.concat_ws(":", F.count("*"), total).alias("checksum")
     )
     compared = per_side.groupBy("bucket").agg(

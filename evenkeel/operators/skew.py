@@ -4,13 +4,14 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 table is usually an aggregate, which rules that out, so hot keys are found and salted here.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import all_of, named
-from evenkeel.operators.frames import estimated_bytes, project
+from evenkeel.operators.frames import project
+from evenkeel.operators.scans import estimated_bytes, rough_sample
 from evenkeel.settings import HOT_KEY_ROWS, shuffle_partitions
 
 # A key on the edge of being hot shows about this many rows in the sample.
@@ -25,17 +26,22 @@ _LEAST_ROW_BYTES = 8
 JoinKeys = Sequence[str] | Mapping[str, Column]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[Column]) -> list[int]:
+def hot_keys(
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    derive: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> list[int]:
     """The ``xxhash64`` of the keys that have too many rows for one task, judged by a sample.
 
-    The answer only steers how rows are spread over tasks, never which rows a result has.
+    ``derive`` adds costly key columns to the sample alone. The answer only steers how rows are
+    spread over tasks, never which rows a result has.
     """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     if estimated_bytes(rows) < limit * _LEAST_ROW_BYTES:
         return []
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    sampled = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hot = sampled.where(F.col("count") > limit * fraction)
+    sampled = derive(rough_sample(rows, fraction)).groupBy(F.xxhash64(*keys).alias("key_hash"))
+    hot = sampled.count().where(F.col("count") > limit * fraction)
     return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
@@ -46,6 +52,7 @@ def lookup(
     *,
     null_safe: bool = False,
     sample_from: DataFrame | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Left join ``rows`` to a ``table`` of any size that has at most one row per key.
 
@@ -54,6 +61,7 @@ def lookup(
             of ``table`` to an expression over ``rows``.
         null_safe: Whether a null key matches a null key.
         sample_from: Where to look for hot keys if that is cheaper than computing ``rows``.
+        hot: The result of ``hot_keys``, if the caller has it already.
 
     Returns:
         ``rows``, followed by the columns of ``table`` other than its key.
@@ -64,7 +72,8 @@ def lookup(
     left = rows.withColumns(dict(zip(probes, keys.values())))
     right = table.withColumnsRenamed(dict(zip(keys, entries)))
 
-    hot = hot_keys(rows if sample_from is None else sample_from, list(keys.values()))
+    if hot is None:
+        hot = hot_keys(rows if sample_from is None else sample_from, list(keys.values()))
     if hot:
         left, right = _salted(left, probes, right, entries, hot)
         probes, entries = [*probes, "_probe_salt"], [*entries, "_entry_salt"]
@@ -84,6 +93,7 @@ def flag_present(
     *,
     null_safe: bool = False,
     sample_from: DataFrame | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Add the boolean ``flag``: whether any row of ``table`` has the row's key.
 
@@ -91,7 +101,7 @@ def flag_present(
     projection that computes a key, and would then hash each row's content several times.
     """
     known = project(table, on).distinct().withColumn(flag, F.lit(True))
-    joined = lookup(rows, known, on, null_safe=null_safe, sample_from=sample_from)
+    joined = lookup(rows, known, on, null_safe=null_safe, sample_from=sample_from, hot=hot)
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 

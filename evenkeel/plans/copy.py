@@ -28,14 +28,19 @@ MODES = ("recreate", "delta")
 def full_copy(
     source: Source,
     target: Store,
+    tables: Sequence[str] | None = None,
     *,
     keep_generated: bool = True,
     options: RunOptions = DEFAULT_OPTIONS,
 ) -> RunResult:
-    """Replace every table of the source in the target. Tables of the target alone stay."""
+    """Replace ``tables``, by default all of the source's, going on after one fails.
+
+    Tables that only the target has stay as they are.
+    """
+    tables = source.tables() if tables is None else tables
     work = partial(_replace, keep_generated=keep_generated)
     options = options.labelled(keep_generated=keep_generated)
-    return run_tables(source, target, source.tables(), terms.FULL_COPY, work, options)
+    return run_tables(source, target, tables, terms.FULL_COPY, work, options)
 
 
 def copy_tables(

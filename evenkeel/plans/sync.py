@@ -4,11 +4,13 @@ Generated columns are neither compared nor copied. Nothing is updated or deleted
 lands beside its old version, or fails the table if the target has a key that it would repeat.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from evenkeel.history import terms
 from evenkeel.operators.conform import drop_generated, in_types_of
-from evenkeel.operators.delta import missing_by_content, narrowed_to_batch
+from evenkeel.operators.delta import missing_by_content
 from evenkeel.operators.frames import project
 from evenkeel.plans.runner import (
     DEFAULT_OPTIONS,
@@ -24,10 +26,18 @@ from evenkeel.sources.base import Source, Store
 
 
 def incremental_sync(
-    source: Source, target: Store, *, options: RunOptions = DEFAULT_OPTIONS
+    source: Source,
+    target: Store,
+    tables: Sequence[str] | None = None,
+    *,
+    options: RunOptions = DEFAULT_OPTIONS,
 ) -> RunResult:
-    """Sync every table of the source. Running it again, also after a crash, doubles nothing."""
-    return run_tables(source, target, source.tables(), terms.CONTENT_SYNC, _sync, options)
+    """Sync ``tables``, by default all of the source's, going on after one fails.
+
+    Running it again, also after a crash, doubles nothing.
+    """
+    tables = source.tables() if tables is None else tables
+    return run_tables(source, target, tables, terms.CONTENT_SYNC, _sync, options)
 
 
 def sync_table(
@@ -55,10 +65,10 @@ def _sync(transfer: Transfer) -> int:
     require_fit(rows, stored, spec)
     rows = in_types_of(rows, stored.schema)
     content = compared_content(source, target, table, rows, stored)
-    known = narrowed_to_batch(stored, rows, content.exact_names) if source.is_batch else stored
+    new = missing_by_content(rows, stored, content, is_batch=source.is_batch)
 
     def audit(staged: DataFrame) -> None:
         require_new_keys(project(staged, rows.columns), stored, spec.key)
         transfer.on_staged()
 
-    return target.append(table, missing_by_content(rows, known, content), audit=audit)
+    return target.append(table, new, audit=audit)

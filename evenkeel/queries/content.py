@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from evenkeel.functions.canonical import canonical_scalar
 from evenkeel.functions.json_text import canonical_json
 from evenkeel.operators import delta, reconcile
-from evenkeel.operators.frames import spread, stack_sides
+from evenkeel.operators.frames import stack_sides
+from evenkeel.operators.scans import spread
 from evenkeel.queries.dataset import (
     JUDGED_STOCK_SQL,
     STOCK_KEY,

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.catalog.snapshot import Catalog
-from evenkeel.history import coverage, events
+from evenkeel.history import events
+from evenkeel.plans import recovery
 from evenkeel.queries.catalogs import WITH_CATALOG_SQL
 from evenkeel.queries.dataset import load
-from evenkeel.workspace import materialize
+from evenkeel.workspace import scratch_folder
 
 
 def one_event_sql(kind: str, per: str, direction: str) -> str:
@@ -23,7 +24,7 @@ _DURATION_SQL = """date_diff('microsecond', s.event_time,
 
 def ledger_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current ledger, folded from start and finish events and written as a table."""
-    return materialize(events.current_attempts(load(spark, folder, "run_events")), "ledger")
+    return recovery.write_ledger(load(spark, folder, "run_events"), scratch_folder(spark, "ledger"))
 
 
 LEDGER_STATE_SQL = f"""
@@ -118,8 +119,8 @@ WINDOW so_far AS (PARTITION BY run_id ORDER BY event_time, event_id)
 
 def rerun_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The tables that each database's latest whole run left undone, written for a restart."""
-    undone = coverage.undone_tables(Catalog.read(spark, folder), load(spark, folder, "run_events"))
-    return materialize(undone, "rerun-plan")
+    catalog, run_events = Catalog.read(spark, folder), load(spark, folder, "run_events")
+    return recovery.write_rerun_plan(catalog, run_events, scratch_folder(spark, "plan"))
 
 
 RERUN_PLAN_SQL = f"""{WITH_CATALOG_SQL},

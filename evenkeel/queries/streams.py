@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import sum_or_zero
 from evenkeel.functions.content import Content
+from evenkeel.operators.digests import DIGEST, with_digest
 from evenkeel.queries import dataset
 from evenkeel.queries.dataset import STOCK_KEY, WITH_CONTENT_SQL, empty_target, working_target
 from evenkeel.queries.runs import LEDGER_STATE_SQL, one_event_sql
@@ -26,8 +27,8 @@ def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
     feed = _feed(spark, folder, "src_activity")
     replicas.sync_by_content(feed, target, "activity", spec, _once(spark))
     added = target.appended_since("activity", start)
-    digest = Content.of(added.schema, json_columns=spec.json_columns).digest
-    contents = added.groupBy("account_id", "amount", digest).count()
+    content = Content.of(added.schema, json_columns=spec.json_columns)
+    contents = with_digest(added, content).groupBy("account_id", "amount", *DIGEST).count()
     return contents.groupBy("account_id").agg(
         F.count("*").alias("new_contents"),
         sum_or_zero(F.col("amount").cast(_MONEY)).alias("new_amount"),

@@ -25,6 +25,12 @@ BROADCAST_ROWS = Limit("spark.evenkeel.broadcastRows", 2_000_000)
 # The most tables plus foreign key links of one database that a single task analyses.
 GRAPH_TASK_ROWS = Limit("spark.evenkeel.graphTaskRows", 20_000)
 
+# How much of a large table is sampled to find the JSON texts that it repeats.
+JSON_SAMPLE_BYTES = Limit("spark.evenkeel.jsonSampleBytes", 4 * 1024 * 1024)
+
+# About how many files of a table a sample is drawn from.
+SAMPLE_FILES = Limit("spark.evenkeel.sampleFiles", 2000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

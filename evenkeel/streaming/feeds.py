@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from evenkeel.operators.scans import file_count
 from evenkeel.workspace import scratch_folder
 
 
@@ -23,10 +24,10 @@ def replay_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
     in smaller ones. Any other is streamed where it lies.
     """
     table = spark.read.parquet(path)
-    if len(table.inputFiles()) < batches:
+    if file_count(table) < batches:
         path = scratch_folder(spark, "feed")
         rows_per_file = max(1, math.ceil(table.count() / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(1, round(len(table.inputFiles()) / batches))
+    files_per_batch = max(1, round(file_count(table) / batches))
     return watch_folder(spark, path, table.schema, files_per_batch)

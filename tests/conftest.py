@@ -12,12 +12,14 @@ from tests import awkward_data
 def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         # The tests plan many small queries, for which the optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("evenkeel tests", "local[*]", config)
+    # A task gets two attempts, so that tests can make the first one fail.
+    session = build_session("evenkeel tests", "local[*,2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -31,6 +33,7 @@ def strained_spark(spark):
     session = spark.newSession()
     session.conf.set(settings.HOT_KEY_ROWS.key, 4)
     session.conf.set(settings.BROADCAST_ROWS.key, 4)
+    session.conf.set(settings.JSON_SAMPLE_BYTES.key, 1000)
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 

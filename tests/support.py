@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,12 @@ def run_sql(folder, statement):
         return database.sql(statement).to_arrow_table()
 
 
+def plan_text(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def files_below(folder):
     """Every data file below a folder, with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

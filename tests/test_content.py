@@ -1,4 +1,4 @@
-"""Which rows count as equal, by digest, by short hash and column by column."""
+"""Which rows count as equal, by fingerprint, by digest and column by column."""
 
 import re
 from datetime import UTC, datetime
@@ -11,7 +11,10 @@ from evenkeel.functions.columns import any_of, floor_div
 from evenkeel.functions.content import Content
 from evenkeel.functions.generated import is_generated
 from evenkeel.operators.delta import missing_by_content, missing_by_key, narrowed_to_batch
-from tests.support import bag, frame
+from evenkeel.operators.digests import DIGEST, with_digest
+from evenkeel.queries.dataset import load_pair
+from evenkeel.settings import JSON_SAMPLE_BYTES
+from tests.support import bag, frame, plan_text
 
 NAN = float("nan")
 LONG_DECIMALS = [Decimal("12345678901234567890.01"), Decimal("12345678901234567890.02")]
@@ -73,17 +76,17 @@ def test_rows_are_equal_exactly_within_their_group(strained_spark, schema):
     rows = [(group, *row) for group, members in enumerate(GROUPS[schema]) for row in members]
     rows = frame(strained_spark, rows, f"grp int, {schema}")
     content = Content.of(rows.schema, rows.columns[1:], ["doc"])
-    packed = F.struct("*", content.digest.alias("digest"), content.hash64.alias("hash"))
+    rows, packed = with_digest(rows, content), F.struct("*", content.fingerprint.alias("print"))
     left, right = F.col("l"), F.col("r")
     verdicts = (
         rows.select(packed.alias("l"))
         .join(rows.select(packed.alias("r")))
         .select(
-            *(left[name] == right[name] for name in ("grp", "digest", "hash")),
+            *(left[name] == right[name] for name in ("grp", "print", *DIGEST)),
             ~any_of(content.differences(left, right).values()),
         )
     )
-    assert set(bag(verdicts)) == {(True,) * 4, (False,) * 4}
+    assert set(bag(verdicts)) == {(True,) * 5, (False,) * 5}
 
 
 def test_fingerprint_ignores_column_order_and_time_zone(spark, strained_spark):
@@ -98,7 +101,20 @@ def test_fingerprint_ignores_column_order_and_time_zone(spark, strained_spark):
 def test_variants_are_compared_by_value(spark):
     texts = frame(spark, [('{"a":1,"b":2}',), ('{"b":2,"a":1.0}',), ("[1]",)], "text string")
     rows = texts.select(F.parse_json("text").alias("value"))
-    assert sorted(bag(rows.select(Content.of(rows.schema).digest)).values()) == [1, 2]
+    assert sorted(bag(rows.select(Content.of(rows.schema).fingerprint)).values()) == [1, 2]
+
+
+def test_looking_up_frequent_json_texts_changes_no_digest(spark, sample_folder):
+    sampling = spark.newSession()
+    sampling.conf.set(JSON_SAMPLE_BYTES.key, 50_000)
+
+    def digests(session):
+        _, rows, content = load_pair(session, sample_folder, "activity")
+        return with_digest(rows, content)
+
+    assert "BroadcastHashJoin" in plan_text(digests(sampling))
+    assert "Join" not in plan_text(digests(spark))
+    assert bag(digests(sampling)) == bag(digests(spark))
 
 
 def test_all_copies_of_a_new_row_are_missing_and_one_stored_copy_hides_all(any_spark):

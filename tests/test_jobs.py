@@ -4,11 +4,13 @@ import json
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 import evenkeel
 from evenkeel import ConstraintError, RunOptions, RunStopped, SchemaError, SyncError, TableSpec
 from evenkeel.history.events import run_throughput
 from evenkeel.history.summaries import recent_attempts
+from evenkeel.plans import recovery
 from evenkeel.queries import catalogs
 from evenkeel.queries.dataset import load
 from evenkeel.sources.text import FORMATS
@@ -118,6 +120,37 @@ def test_a_stopped_run_leaves_an_open_attempt_and_no_rows(spark, store):
     assert attempts(store) == bag([("in_progress", None), ("completed", 2)])
 
 
+def test_a_restart_copies_only_what_the_stopped_run_left_undone(spark, store, tmp_path):
+    source = source_of(spark, **dict.fromkeys("abc", ([(1, "a")], USERS)))
+    plan = str(tmp_path / "plan")
+
+    def stop(table, stage):
+        if (table, stage) == ("b", "staged"):
+            raise RunStopped
+
+    with pytest.raises(RunStopped):
+        evenkeel.full_copy(source, store, options=RunOptions(1, stop))
+    catalog, events = evenkeel.Catalog.of_stores(source, store), evenkeel.ledger_events(store)
+    undone = recovery.write_rerun_plan(catalog, events, plan).select("table_name", "reason")
+    assert bag(undone) == bag([("b", "interrupted"), ("c", "not_started")])
+    evenkeel.full_copy(source, store, recovery.planned_tables(spark, plan, source.name))
+    assert [store.version(table) for table in "abc"] == [1, 1, 1]
+
+
+def test_retried_tasks_neither_lose_nor_double_rows(spark, store):
+    # Every task dies on its first attempt, after it has handed on its rows.
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(3000).toDF("n").mapInArrow(fail_once, "n long")
+    store.replace("t", spark.range(1000).toDF("n"))
+    source = evenkeel.FrameSource(spark, {"t": rows})
+    assert evenkeel.sync_table(source, store, "t").rows_written == 2000
+    assert bag(store.read("t")) == bag(zip(range(3000)))
+
+
 def test_key_delta_keeps_a_generated_key_and_never_repeats_rows(spark, store):
     def copy(*rows):
         source = source_of(spark, BY_ID, users=(rows, f"{USERS}, created_at date"))

@@ -1,12 +1,11 @@
 """The physical plans that matter at scale, with automatic broadcasts switched off."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
 from evenkeel.queries import catalogs, constraints, content, ledger, previews, reconciliation, runs
+from tests.support import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -15,13 +14,7 @@ def plan_of(spark, sample_folder):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.files.maxPartitionBytes", 1024)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-
-    def explain(query):
-        with redirect_stdout(io.StringIO()) as text:
-            query(session, sample_folder).explain()
-        return text.getvalue()
-
-    return explain
+    return lambda query: plan_text(query(session, sample_folder))
 
 
 @pytest.mark.parametrize(
@@ -49,8 +42,8 @@ def test_query_stays_in_the_jvm_with_no_needless_shuffle(plan_of, query, shuffle
     assert plan.count("Exchange hashpartitioning") == shuffles
 
 
-def test_content_is_hashed_once_per_side(plan_of):
-    assert plan_of(content.delta_by_content).count("sha2(") == 2
+def test_json_is_parsed_once_per_side(plan_of):
+    assert plan_of(content.delta_by_content).count("regexp_extract_all(") == 2
 
 
 def test_key_delta_reads_only_the_keys_of_the_target(plan_of):

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from evenkeel import settings
+from evenkeel.operators.scans import rough_sample
 from evenkeel.operators.skew import hot_keys, lookup
 from evenkeel.operators.timeline import Timeline, greatest, least, total, with_median
 from tests.support import bag, frame
@@ -41,6 +42,16 @@ def test_only_heavy_keys_are_hot(shuffling_spark):
     assert hot_keys(rows, [F.col("id")]) == []
 
 
+def test_a_table_of_many_files_is_sampled_from_a_few(shuffling_spark, tmp_path):
+    skewed(shuffling_spark, 7).write.option("maxRecordsPerFile", 500).parquet(str(tmp_path / "t"))
+    session = shuffling_spark.newSession()
+    session.conf.set(settings.SAMPLE_FILES.key, 15)
+    session.conf.set(settings.HOT_KEY_ROWS.key, 500)
+    rows = session.read.parquet(str(tmp_path / "t")).select("key").where("key > 0")
+    assert 0 < len(bag(rough_sample(rows, 0.2).select(F.input_file_name()))) < 40
+    assert len(hot_keys(rows, ["key"])) == len(hot_keys(rows.union(rows), ["key"])) == 1
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_lookup_spreads_a_key_with_a_third_of_the_rows(shuffling_spark, hot_key):
     rows = skewed(shuffling_spark, hot_key)
