@@ -92,7 +92,8 @@ class Content:
     def _same(self, left: Column, right: Column, field: T.StructField) -> Column:
         if self._is_exact(field):
             return left.eqNullSafe(right)
-        same_token = self._token(left, field) == self._token(right, field)
+        tokens = F.transform(F.array(left, right), lambda value: self._token(value, field))
+        same_token = F.size(F.array_distinct(tokens)) == 1
         if isinstance(field.dataType, (T.StringType, *FLOAT_TYPES)):
             # Most pairs are identical as stored, which spares parsing or rounding them.
             return left.eqNullSafe(right) | same_token

@@ -27,14 +27,14 @@ _UNKNOWN_BYTES = 2**55
 def with_digest(scan: DataFrame, content: Content, *, is_large: bool = True) -> DataFrame:
     """``scan`` and the ``DIGEST`` columns. Either alone will do for a sketch or checksum."""
     rows, forms = with_normal_forms(scan, content, is_large=is_large)
-    halves = [hash_of(F.lit(seed), *forms.values()).alias(name) for seed, name in enumerate(DIGEST)]
+    halves = [hash_of(*forms, seed=seed).alias(name) for seed, name in enumerate(DIGEST)]
     return rows.select(*map(quoted, scan.columns), *halves)
 
 
 def with_normal_forms(
     scan: DataFrame, content: Content, *, is_large: bool = True
-) -> tuple[DataFrame, dict[str, Column]]:
-    """``scan`` with more columns, and for each content column the one with its hashable form.
+) -> tuple[DataFrame, list[str]]:
+    """``scan`` with the hashable form of each content column added, and the names of those.
 
     Parsing JSON costs several times as much as all the rest. Unless the caller knows that the
     scan is not large, that work is spread over all cores, and the texts that a sample shows to
@@ -50,14 +50,14 @@ def with_normal_forms(
                 known = _frequent_texts(sample, name).withColumn(f"_known_{number}", forms[name])
                 rows = rows.join(F.broadcast(known), name, "left")
                 forms[name] = F.coalesce(f"_known_{number}", forms[name])
-    holders = {name: f"_form_{number}" for number, name in enumerate(forms)}
-    rows = rows.withColumns({holders[name]: form for name, form in forms.items()})
-    return rows, {name: F.col(holder) for name, holder in holders.items()}
+    added = {f"_form_{number}": form for number, form in enumerate(forms.values())}
+    return rows.withColumns(added), list(added)
 
 
-def hash_of(*values: Column) -> Column:
+def hash_of(*forms: str, seed: int = 0) -> Column:
     """``xxhash64`` skips nulls, so without a flag for each, one could swap places with a value."""
-    return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+    flagged = "".join(f", {form} IS NULL, {form}" for form in forms)
+    return F.expr(f"xxhash64({seed}{flagged})")
 
 
 def _frequent_texts(sample: DataFrame, name: str) -> DataFrame:

@@ -8,8 +8,10 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from evenkeel.functions.columns import all_of, named
+from evenkeel.operators.conform import converted
 from evenkeel.operators.frames import project
 from evenkeel.operators.scans import estimated_bytes, rough_sample
 from evenkeel.settings import HOT_KEY_ROWS, shuffle_partitions
@@ -110,12 +112,14 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Send each task's rows of a hot key to another reducer, and the key's entry to them all."""
     salts = shuffle_partitions(left.sparkSession)
-    # Equal values hash alike only in the same type.
-    as_probed = [
-        F.col(entry).try_cast(left.schema[probe].dataType) for probe, entry in zip(probes, entries)
-    ]
+
+    def as_probed(probe: str, entry: str) -> Column:
+        # Equal values hash alike only in the same type.
+        return converted(right.schema, StructField(entry, left.schema[probe].dataType))
+
+    is_hot_entry = F.xxhash64(*map(as_probed, probes, entries)).isin(hot)
     one_salt = F.when(F.xxhash64(*probes).isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(F.xxhash64(*as_probed).isin(hot), salts - 1).otherwise(0)
+    last_salt = F.when(is_hot_entry, salts - 1).otherwise(0)
     return (
         left.withColumn("_probe_salt", one_salt),
         right.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt))),

@@ -99,13 +99,17 @@ def _append_new_keys(transfer: Transfer, keep_generated: bool) -> int:
     stored, spec = target.read(table), target.spec(table)
     rows = project(rows, wanted_columns(transfer, rows, stored))
     checks.require_columns(rows.columns, stored.schema, spec)
-    known = narrowed_to_batch(stored, rows, key) if transfer.source.is_batch else stored
+    is_batch = transfer.source.is_batch
+    known = narrowed_to_batch(stored, rows, key) if is_batch else stored
     new = missing_by_key(rows, known, key, nullable=not set(key) <= set(spec.required))
+    # A stream may deliver a key twice, and one row would win if they fell into different batches.
+    new = new.dropDuplicates(list(key)) if is_batch else new
     new, require_rules = checks.watch_rules(new, checks.all_rules(new.schema, stored.schema, spec))
 
     def audit(staged: DataFrame) -> None:
         require_rules()
-        checks.require_unique(staged, key)
+        if not is_batch:
+            checks.require_unique(staged, key)
         if spec.key != key:
             require_new_keys(project(staged, rows.columns), stored, spec.key)
         transfer.on_staged()

@@ -15,7 +15,6 @@ from evenkeel.sources.parquet_store import striped
 from evenkeel.streaming import monitors, replicas
 from evenkeel.streaming.feeds import replay_table
 from evenkeel.streaming.schedule import Schedule
-from evenkeel.workspace import scratch_folder
 
 _MONEY = "decimal(38,2)"
 
@@ -24,8 +23,8 @@ def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Stream activity into its keyless replica by content, and total what each account gained."""
     target, spec = working_target(spark, folder, "activity"), dataset.ACTIVITY
     start = target.version("activity")
-    feed = _feed(spark, folder, "src_activity")
-    replicas.sync_by_content(feed, target, "activity", spec, _once(spark))
+    feed, schedule = _replay(spark, folder, "src_activity")
+    replicas.sync_by_content(feed, target, "activity", spec, schedule)
     added = target.appended_since("activity", start)
     content = Content.of(added.schema, json_columns=spec.json_columns)
     contents = with_digest(added, content).groupBy("account_id", "amount", *DIGEST).count()
@@ -49,8 +48,8 @@ def stream_key_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Stream accounts into their replica by key, and return the rows that this added."""
     target = working_target(spark, folder, "accounts")
     start = target.version("accounts")
-    feed = _feed(spark, folder, "src_accounts")
-    replicas.sync_by_key(feed, target, "accounts", dataset.ACCOUNTS, _once(spark))
+    feed, schedule = _replay(spark, folder, "src_accounts")
+    replicas.sync_by_key(feed, target, "accounts", dataset.ACCOUNTS, schedule)
     return target.appended_since("accounts", start)
 
 
@@ -60,11 +59,12 @@ STREAM_KEY_DELTA_SQL = "SELECT * FROM src_accounts ANTI JOIN dst_accounts USING
 def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of each stock key, kept while versions stream in out of order."""
     target = empty_target(spark)
+    feed, schedule = _replay(spark, folder, "src_stock")
     replicas.keep_newest(
-        _feed(spark, folder, "src_stock"),
+        feed,
         target,
         "stock",
-        _once(spark),
+        schedule,
         key=STOCK_KEY,
         order=("updated_at", "on_hand", "unit_cost", "counted_on", "title", "stock_state"),
         partition_by=striped("item_no"),
@@ -86,8 +86,8 @@ def stream_hold_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Stream activity into the target, hold back rows without parents, and total both by day."""
     target = working_target(spark, folder, "accounts", "stock")
     routes = {"missing_account": dataset.ACTIVITY_ACCOUNT, "missing_stock": dataset.ACTIVITY_STOCK}
-    feed = _feed(spark, folder, "src_activity")
-    replicas.hold_orphans(feed, target, "activity", routes, _once(spark))
+    feed, schedule = _replay(spark, folder, "src_activity")
+    replicas.hold_orphans(feed, target, "activity", routes, schedule)
     loaded = target.read("activity").withColumn("route", F.lit("loaded"))
     return (
         loaded.unionByName(target.read("activity" + replicas.HOLDING_SUFFIX))
@@ -169,7 +169,8 @@ def stream_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The exported ledger, brought up to date from the stream of later events."""
     store = empty_target(spark)
     monitors.store_ledger(dataset.load(spark, folder, "sync_ledger"), store, "ledger")
-    monitors.track_ledger(_feed(spark, folder, "run_events"), store, "ledger", _once(spark))
+    feed, schedule = _replay(spark, folder, "run_events")
+    monitors.track_ledger(feed, store, "ledger", schedule)
     return store.read("ledger").select(
         *("id", "table_name", "source_db", "migration_type", "started_at"),
         *("completed_at", "rows_migrated", "status", "error_message"),
@@ -191,15 +192,12 @@ FROM ({LEDGER_STATE_SQL}) WHERE attempt_id NOT IN (SELECT id FROM sync_ledger)
 """
 
 
-def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _replay(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, Schedule]:
     return replay_table(spark, dataset.table_path(folder, name))
 
 
-def _once(spark: SparkSession) -> Schedule:
-    return Schedule(scratch_folder(spark, "checkpoint"))
-
-
 def _monitored(spark: SparkSession, folder: str, track: Callable[..., None]) -> DataFrame:
     store = empty_target(spark)
-    track(_feed(spark, folder, "run_events"), store, "monitor", _once(spark))
+    feed, schedule = _replay(spark, folder, "run_events")
+    track(feed, store, "monitor", schedule)
     return store.read("monitor")

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -33,7 +35,7 @@ SAMPLE_FILES = Limit("spark.evenkeel.sampleFiles", 2000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_local(spark: SparkSession) -> bool:

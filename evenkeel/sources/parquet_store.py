@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from evenkeel.errors import SyncError
 from evenkeel.functions.columns import quoted
 from evenkeel.operators.conform import conform
-from evenkeel.operators.frames import arrow_table, empty_frame, union_all
+from evenkeel.operators.frames import arrow_table, empty_frame, project, union_all
 from evenkeel.sources.base import TOLERATED_SMALL_LOADS, Audit, Store
 from evenkeel.sources.files import Folder, literal
 from evenkeel.sources.versions import Part, Version, VersionFiles
@@ -265,7 +265,8 @@ class ParquetStore(Store):
         # Adopted data is scanned apart, since it may have partition folders of its own.
         adopted = [literal(name) for name in folders if not name.startswith(_LOAD_PREFIX)]
         scans = [self.spark.read.schema(schema).parquet(*each) for each in (adopted, own) if each]
-        return union_all(scans) if scans else empty_frame(self.spark, schema)
+        rows = union_all(scans) if scans else empty_frame(self.spark, schema)
+        return rows if rows.columns == schema.names else project(rows, schema.names)
 
 
 def striped(column: str, width: int = 100_000, stripes: int = 1024) -> str:

@@ -5,9 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from evenkeel.operators.scans import file_count
+from evenkeel.operators.scans import estimated_bytes, file_count
+from evenkeel.settings import shuffle_partitions
+from evenkeel.streaming.schedule import Schedule
 from evenkeel.workspace import scratch_folder
 
+_LEAST_PARTITIONS = 4
+_BYTES_PER_PARTITION = 1024 * 1024
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
@@ -17,11 +22,14 @@ def watch_folder(
     return reader.parquet(path)
 
 
-def replay_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+def replay_table(spark: SparkSession, path: str, batches: int = 3) -> tuple[DataFrame, Schedule]:
     """All rows of a stored table as a stream of about ``batches`` batches, for a backfill.
 
     A batch is made of whole files, so a table with too few is first rewritten to the workspace
     in smaller ones. Any other is streamed where it lies.
+
+    Returns:
+        The stream, and a fresh schedule that runs through it once, sized for the table.
     """
     table = spark.read.parquet(path)
     if file_count(table) < batches:
@@ -29,5 +37,7 @@ def replay_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
         rows_per_file = max(1, math.ceil(table.count() / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(1, round(file_count(table) / batches))
-    return watch_folder(spark, path, table.schema, files_per_batch)
+    stream = watch_folder(spark, path, table.schema, max(1, round(file_count(table) / batches)))
+    wanted = max(_LEAST_PARTITIONS, estimated_bytes(table) // _BYTES_PER_PARTITION)
+    partitions = min(wanted, shuffle_partitions(spark))
+    return stream, Schedule(scratch_folder(spark, "checkpoint"), partitions=partitions)

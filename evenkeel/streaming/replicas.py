@@ -51,6 +51,7 @@ def sync_by_key(
     source_name: str = "stream",
 ) -> None:
     """Append each batch's rows whose key the target lacks, one ledger attempt per batch."""
+    target.create_if_absent(table, stream.schema, spec.restricted_to(stream.columns))
     job = partial(copy_table, mode="delta")
     _attempt_each_batch(stream, target, table, spec, schedule, source_name, job)
 

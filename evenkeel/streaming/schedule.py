@@ -1,12 +1,15 @@
 """When a streaming job runs, and where it remembers how far it has come."""
 
 import json
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.settings import SHUFFLE_PARTITIONS, shuffle_partitions
 from evenkeel.sources.files import Folder
 from evenkeel.sources.parquet_store import StreamBatch
 from evenkeel.workspace import cached, materialized
@@ -15,6 +18,8 @@ from evenkeel.workspace import cached, materialized
 # checkpoint does, so batch numbers from a fresh checkpoint are not mistaken for old ones.
 _QUERY_ID = "sql.streaming.queryId"
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -24,10 +29,13 @@ class Schedule:
         checkpoint: A shared folder of the job's own. Starting with the same one resumes the job.
         every: An interval such as ``"1 minute"`` to keep running. Without one, the job handles
             what has arrived and then ends, which suits an outside scheduler.
+        partitions: The job's shuffle partitions, if not the session's. Every batch commits each
+            partition of its state, and their number is fixed for good at the first start.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def run(
         self,
@@ -47,7 +55,8 @@ class Schedule:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_computed)
-        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with _shuffle_partitions(spark, self.partitions):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -58,3 +67,15 @@ class Schedule:
         notes, note = Folder(spark, self.checkpoint), f"pinned/{batch.number}"
         notes.create_text(note, json.dumps(value))
         return json.loads(notes.read_text(note))
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting just while a query starts, which takes its own copy of it."""
+    with _STARTING:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -50,7 +50,7 @@ def test_content_sync_records_each_batch_once(spark, store, tmp_path):
 
 def test_key_sync_creates_its_target_and_takes_late_low_keys(spark, store, tmp_path):
     feed = Feed(spark, tmp_path, "id long, name string")
-    for batch in ([(9, "a")], [(9, "changed"), (1, "late")]):
+    for batch in ([(9, "a"), (9, "a")], [(9, "changed"), (1, "late"), (1, "late")]):
         feed.deliver(*batch)
         replicas.sync_by_key(feed.stream, store, "t", TableSpec(("id",)), feed.schedule)
     assert bag(store.read("t")) == bag([(9, "a"), (1, "late")])
@@ -132,10 +132,10 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_finish(spark, s
 def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
     spark.range(90, numPartitions=files).write.parquet(str(tmp_path / "t"))
     batches = []
-    stream = replay_table(spark, str(tmp_path / "t"))
-    schedule = Schedule(str(tmp_path / "checkpoint"))
+    stream, schedule = replay_table(spark, str(tmp_path / "t"))
     schedule.run(stream, lambda rows, _: batches.append(rows.collect()))
     assert len(batches) == 3
+    assert (schedule.partitions, spark.conf.get("spark.sql.shuffle.partitions")) == (4, "8")
     assert bag(row for batch in batches for row in batch) == bag(zip(range(90)))
 
 
