@@ -113,7 +113,8 @@ def database_risk(catalog: Catalog) -> DataFrame:
             _database_risk(F.sum("rows_to_insert")).alias("risk_level"),
         )
     )
-    cyclic = dependencies.cycles(catalog).groupBy("source_db").agg(F.lit(True).alias("has_cycle"))
+    blocked = dependencies.load_order(catalog).where("blocked")
+    cyclic = blocked.groupBy("source_db").agg(F.lit(True).alias("has_cycle"))
     has_cycle = F.col("has_cycle").isNotNull()
     warnings = {
         "foreign keys form a cycle": has_cycle,

@@ -72,7 +72,7 @@ def match_changed_rows(
 def _with_hashes(scan: DataFrame, content: Content) -> DataFrame:
     """Add ``_hashes``, with one hash for each of the content's columns."""
     rows, forms = with_normal_forms(scan, content)
-    return rows.withColumn("_hashes", F.array(*map(hash_of, forms.values())))
+    return rows.withColumn("_hashes", F.array(*map(hash_of, forms)))
 
 
 def _signatures(names: list[str], time_column: str, max_changed: int) -> Column:

@@ -16,9 +16,12 @@ from evenkeel.operators.frames import project
 from evenkeel.operators.scans import estimated_bytes, rough_sample
 from evenkeel.settings import HOT_KEY_ROWS, shuffle_partitions
 
-# A key on the edge of being hot shows about this many rows in the sample.
+# A key of the least size that can be hot shows about this many rows in the sample.
 _SAMPLED_PER_HOT_KEY = 100
 
+# However many rows it has, a key is not hot unless it fills this much of an average partition.
+_HOT_PARTITION_SHARE = 0.2
+
 # A key beyond the hottest thousand holds under a thousandth of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 1000
 
@@ -42,9 +45,12 @@ def hot_keys(
     if estimated_bytes(rows) < limit * _LEAST_ROW_BYTES:
         return []
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    sampled = derive(rough_sample(rows, fraction)).groupBy(F.xxhash64(*keys).alias("key_hash"))
-    hot = sampled.count().where(F.col("count") > limit * fraction)
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    hashes = derive(rough_sample(rows, fraction)).select(F.xxhash64(*keys).alias("key_hash"))
+    # The rollup adds the size of the whole sample, under a null hash.
+    heavy = hashes.rollup("key_hash").count().where(F.col("count") > limit * fraction)
+    counts = dict(heavy.orderBy(F.desc("count")).take(1 + _MAX_HOT_KEYS))
+    per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return [key for key, count in counts.items() if count > _HOT_PARTITION_SHARE * per_partition]
 
 
 def lookup(

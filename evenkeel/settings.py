@@ -18,14 +18,14 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Limit("spark.evenkeel.hotKeyRows", 100_000)
+# A key with no more rows than this is never worth spreading over several tasks.
+HOT_KEY_ROWS = Limit("spark.evenkeel.hotKeyRows", 50_000)
 
 # The most 8-byte hashes that are ever broadcast.
 BROADCAST_ROWS = Limit("spark.evenkeel.broadcastRows", 2_000_000)
 
 # The most tables plus foreign key links of one database that a single task analyses.
-GRAPH_TASK_ROWS = Limit("spark.evenkeel.graphTaskRows", 20_000)
+GRAPH_TASK_ROWS = Limit("spark.evenkeel.graphTaskRows", 50_000)
 
 # How much of a large table is sampled to find the JSON texts that it repeats.
 JSON_SAMPLE_BYTES = Limit("spark.evenkeel.jsonSampleBytes", 4 * 1024 * 1024)

@@ -59,27 +59,34 @@ def expected_for_fleet(graphs, expected):
     return bag((name, *row) for name, graph in graphs.items() for row in expected(*graph))
 
 
-def random_fleet(spark):
-    """Graphs from empty to dense, and a catalog that lists their links among invalid ones."""
-    rng, graphs, parts = random.Random(0), {}, {"tables": [], "constraints": []}
+def random_fleet():
+    """Graphs from empty to dense, every second one without cycles."""
+    rng, graphs = random.Random(0), {}
     for number in range(40):
         names = rng.sample([*"abcdefgAB", "\uff5e", "\U0001f600"], rng.randint(1, 8))
-        sizes = {name: rng.choice([None, 3, 2**40]) for name in names}
+        sizes = {name: rng.choice([0, 3, 2**40]) for name in names}
         links = {(rng.choice(names), rng.choice(names)) for _ in range(rng.randrange(12))}
         if number % 2:
             links = {(c, p) for c, p in links if names.index(c) > names.index(p)}
-        graphs[str(number)] = ({name: size or 0 for name, size in sizes.items()}, links)
-        shared = {"source_db": str(number), "side": "source"}
+        graphs[str(number)] = (sizes, links)
+    return graphs
+
+
+def catalog_of(spark, graphs):
+    """A catalog that lists each link twice and among invalid ones, and a size of 0 as unknown."""
+    parts = {"tables": [], "constraints": []}
+    for database, (sizes, links) in graphs.items():
+        shared = {"source_db": database, "side": "source"}
         parts["tables"] += [
-            shared | {"table_name": name, "table_type": "BASE TABLE", "row_count": size}
+            shared | {"table_name": name, "table_type": "BASE TABLE", "row_count": size or None}
             for name, size in sizes.items()
         ]
-        invalid = [(names[0], None), (names[0], "unlisted"), ("unlisted", names[0])]
+        invalid = [(min(sizes), None), (min(sizes), "unlisted"), ("unlisted", min(sizes))]
         parts["constraints"] += [
             shared | {"constraint_kind": "foreign_key", "table_name": c, "foreign_table_name": p}
             for c, p in [*links, *links, *invalid]
         ]
-    return graphs, Catalog(lambda part: local_frame(spark, parts[part], SCHEMAS[part]))
+    return Catalog(lambda part: local_frame(spark, parts[part], SCHEMAS[part]))
 
 
 @pytest.mark.parametrize("task_rows", [10_000, 6], ids=["in_tasks", "by_joins"])
@@ -95,8 +102,19 @@ def random_fleet(spark):
 def test_analysis_of_random_graphs(spark, analysis, expected, task_rows):
     session = spark.newSession()
     session.conf.set(settings.GRAPH_TASK_ROWS.key, task_rows)
-    graphs, catalog = random_fleet(session)
-    assert bag(analysis(catalog)) == expected_for_fleet(graphs, expected)
+    graphs = random_fleet()
+    assert bag(analysis(catalog_of(session, graphs))) == expected_for_fleet(graphs, expected)
+
+
+def test_cycles_by_joins_around_a_hub_with_most_of_the_links(spark):
+    session = spark.newSession()
+    session.conf.set(settings.GRAPH_TASK_ROWS.key, 4)
+    session.conf.set(settings.HOT_KEY_ROWS.key, 4)
+    sizes = dict.fromkeys(map(str, range(30)), 1)
+    links = {(name, "7") for name in sizes} | {("7", "3")}
+    catalog = catalog_of(session, {"hub": (sizes, links)})
+    expected = expected_for_fleet({"hub": (sizes, links)}, expected_cycles)
+    assert bag(dependencies.cycles(catalog)) == expected
 
 
 @pytest.mark.parametrize("data", ["sample_folder", "empty_folder"])

@@ -40,6 +40,7 @@ def test_only_heavy_keys_are_hot(shuffling_spark):
     expected = rows.where("key = 7").select(F.xxhash64("key")).first()[0]
     assert hot_keys(rows, [F.col("key")]) == [expected]
     assert hot_keys(rows, [F.col("id")]) == []
+    assert hot_keys(shuffling_spark.range(500_000), [F.col("id") % 100]) == []
 
 
 def test_a_table_of_many_files_is_sampled_from_a_few(shuffling_spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+import tempfile
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from types import SimpleNamespace
@@ -208,11 +209,15 @@ def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, text):
 
 
 def test_workspace_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
-    def cluster(config):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    def session(master, config):
+        folders = [None]
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        )
         return SimpleNamespace(conf=config, sparkContext=context)
 
-    shared = scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x")
+    assert scratch_folder(session("local[2]", {}), "x").startswith(tempfile.gettempdir())
+    shared = scratch_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}), "x")
     assert shared.startswith("hdfs:///shared/evenkeel/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster({}), "x")
+        scratch_folder(session("yarn", {}), "x")
