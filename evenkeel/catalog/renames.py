@@ -57,7 +57,11 @@ def rename_suggestions(catalog: Catalog, min_confidence: float = 0.5) -> DataFra
         + UNREPLACED_WEIGHT * or_zero(doubt)
     )
     suggestions = scored.select(
-        *(*TABLE_KEY, "source_column", "dest_column", "pattern", "pattern_databases"),
+        *TABLE_KEY,
+        "source_column",
+        "dest_column",
+        "pattern",
+        "pattern_databases",
         all_labels({name: F.col(name) for name in WEIGHTS}).alias("evidence"),
         F.round(1 / (1 + F.exp(-log_odds)), 4).alias("confidence"),
     ).where(F.col("confidence") >= min_confidence)

@@ -114,7 +114,11 @@ def column_overview(catalog: Catalog) -> DataFrame:
         catalog.columns.join(keys, [*table, "column_name"], "left")
         .join(catalog.tables, table)
         .select(
-            *("source_db", "side", "table_name", "column_name", "ordinal_position"),
+            "source_db",
+            "side",
+            "table_name",
+            "column_name",
+            "ordinal_position",
             F.col("full_type").alias("data_type"),
             "key_position",
             F.col("row_count").alias("table_rows"),
@@ -132,7 +136,7 @@ def _describe_table(store: Source, table: str, count_rows: bool) -> dict[str, li
     }
     return {
         "tables": [listing],
-        "columns": list(_columns(table, store.read(table).schema, spec)),
+        "columns": list(_columns(table, store.schema(table), spec)),
         "constraints": list(_constraints(table, spec)),
         "enums": [
             {"enum_name": f"{table}.{column}", "enum_label": label, "sort_order": float(order)}

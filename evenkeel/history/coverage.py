@@ -64,7 +64,9 @@ def count_audit(catalog: Catalog, ledger: DataFrame) -> DataFrame:
     """Check each target table's row count against its loads since it was last replaced."""
     target = [*TABLE_KEY, "table_schema"]
     loads = ledger.where(has_status(COMPLETED)).select(
-        *(*TABLE_KEY, *START_ORDER, "rows_migrated"),
+        *TABLE_KEY,
+        *START_ORDER,
+        "rows_migrated",
         F.col("target_schema").alias("table_schema"),
         F.col("migration_type").isin(*terms.REPLACING_MODES).alias("replaces"),
     )

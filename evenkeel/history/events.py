@@ -137,7 +137,10 @@ def run_throughput(events: DataFrame) -> DataFrame:
             "run_id",
             _status(finish).alias("status"),
             tables.alias("total_tables"),
-            *("tables_completed", "tables_failed", "rows_processed", "duration_s"),
+            "tables_completed",
+            "tables_failed",
+            "rows_processed",
+            "duration_s",
             ratio_or_zero(F.col("rows_processed"), duration).alias("rows_per_s"),
             ratio_or_zero(F.col("bytes_processed") / _MIB, duration).alias("mib_per_s"),
             ratio_or_zero(100.0 * completed, tables).alias("percent_done"),
@@ -150,7 +153,9 @@ def run_throughput(events: DataFrame) -> DataFrame:
 def progress_deltas(events: DataFrame) -> DataFrame:
     """Turn each attempt's cumulative counters into increments, with running totals per run."""
     delivered = events.where(is_kind(PROGRESS) & F.col("attempt_id").isNotNull()).select(
-        *("run_id", "attempt_id", *EVENT_ORDER),
+        "run_id",
+        "attempt_id",
+        *EVENT_ORDER,
         or_zero("rows_processed").alias("rows"),
         or_zero("bytes_processed").alias("bytes"),
     )

@@ -30,7 +30,8 @@ def failure_examples(ledger: DataFrame) -> DataFrame:
     decided = ledger.where(has_status(COMPLETED, FAILED))
     ended = F.when(F.col("completed_at").isNotNull(), F.greatest("started_at", "completed_at"))
     moments = decided.select(
-        *("id", *TABLE_KEY),
+        "id",
+        *TABLE_KEY,
         has_status(FAILED).alias("failed"),
         F.col("migration_type").isin(*REPLACING_MODES).alias("replaces"),
         F.posexplode(F.array("started_at", ended)).alias("is_answer", "moment"),

@@ -21,7 +21,10 @@ def rebuild_runs(ledger: DataFrame, max_pause_s: int = 600) -> DataFrame:
     """
     keys = ["source_db", "migration_type"]
     attempts = ledger.select(
-        *(*keys, *START_ORDER, "status", "rows_migrated"),
+        *keys,
+        *START_ORDER,
+        "status",
+        "rows_migrated",
         F.greatest("started_at", "completed_at").alias("ended_at"),
     )
     busy_until = F.col("busy_until")
@@ -55,7 +58,9 @@ def abandoned_attempts(ledger: DataFrame) -> DataFrame:
         .after(next=least(first(~F.col("is_marker"))), success=least(first(has_status(COMPLETED))))
         .rows.where("is_marker")
         .select(
-            *("id", *TABLE_KEY, "started_at"),
+            "id",
+            *TABLE_KEY,
+            "started_at",
             F.col("next.id").alias("next_id"),
             F.col("success.id").alias("recovered_id"),
             first_label(states, "open").alias("state"),
@@ -81,7 +86,8 @@ def failure_streaks(ledger: DataFrame) -> DataFrame:
         )
         .select(
             F.col("first.id").alias("first_id"),
-            *(*TABLE_KEY, "failures"),
+            *TABLE_KEY,
+            "failures",
             F.col("first.started_at").alias("first_failed_at"),
             F.col("last.started_at").alias("last_failed_at"),
             F.col("last.error_message").alias("last_error"),

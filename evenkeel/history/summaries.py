@@ -55,7 +55,12 @@ def recent_attempts(ledger: DataFrame, limit: int = 100, table: str | None = Non
         .limit(limit)
         .select(
             F.row_number().over(Window.orderBy(*newest_first)).alias("rank_no"),
-            *("id", "source_db", "table_name", "migration_type", "status", "started_at"),
+            "id",
+            "source_db",
+            "table_name",
+            "migration_type",
+            "status",
+            "started_at",
             or_zero("rows_migrated").alias("rows_migrated"),
             F.coalesce(minute, F.lit("N/A")).alias("completed_text"),
         )
@@ -64,9 +69,10 @@ def recent_attempts(ledger: DataFrame, limit: int = 100, table: str | None = Non
 
 def last_successes(ledger: DataFrame) -> DataFrame:
     """Each table's completed attempt with the latest end, ties going to the greater id."""
-    shown = ["id", "source_host", "migration_type"]
-    shown += ["completed_at", "rows_migrated", "target_schema"]
-    latest = F.max_by(F.struct(*shown), F.struct("completed_at", "id"))
+    attempt = F.struct(
+        "id", "source_host", "migration_type", "completed_at", "rows_migrated", "target_schema"
+    )
+    latest = F.max_by(attempt, F.struct("completed_at", "id"))
     return (
         ledger.where(has_status(COMPLETED))
         .groupBy(*TABLE_KEY)

@@ -125,7 +125,7 @@ class RunResult:
         name = table.table_name
         try:
             if self.target.exists(name):
-                columns = self.target.read(name).columns
+                columns = self.target.schema(name)
                 return {"dest_rows": self.target.count(name), "dest_columns": len(columns)}
         except Exception:
             # An unreadable target may be the very reason why the table failed.

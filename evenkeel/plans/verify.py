@@ -32,7 +32,9 @@ def verify_copy(source: Source, target: Source, report_path: str) -> DataFrame:
         local_frame(spark, measured, _MEASURED)
         .join(recorded, "table_name", "left")
         .select(
-            *("table_name", "source_rows", "dest_rows"),
+            "table_name",
+            "source_rows",
+            "dest_rows",
             F.col("rows_migrated").alias("ledger_rows"),
             "differing_rows",
             copy_state(F.col("source_rows"), F.col("dest_rows")).alias("state"),

@@ -29,6 +29,8 @@ from evenkeel.workspace import scratch_folder
 # For jobs that hold the source's stock to the key that it is meant to have.
 _KEYED_SPECS = {**dataset.SOURCE_SPECS, "stock": TableSpec(key=STOCK_KEY)}
 
+_SYNC_COUNTS = ("source_rows", "dest_rows_before", "rows_inserted", "dest_rows_after")
+
 
 def full_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Replace every target table by its source. One with a broken key fails; the others go on."""
@@ -36,7 +38,10 @@ def full_copy(spark: SparkSession, folder: str) -> DataFrame:
     report = copy.full_copy(source_database(spark, folder, _KEYED_SPECS), target).report()
     return report.select(
         *("table_name", "status", F.col("rows_written").alias("rows_migrated")),
-        *("dest_rows", "dest_columns", "run_ok", "error_message"),
+        "dest_rows",
+        "dest_columns",
+        "run_ok",
+        "error_message",
     )
 
 
@@ -298,8 +303,6 @@ FROM (
 GROUP BY 1
 """
 
-_SYNC_COUNTS = ("source_rows", "dest_rows_before", "rows_inserted", "dest_rows_after")
-
 
 def _as_sync_report(report: DataFrame) -> DataFrame:
     names = {"rows_written": "rows_inserted", "dest_rows": "dest_rows_after"}

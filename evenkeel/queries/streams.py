@@ -172,8 +172,15 @@ def stream_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     feed, schedule = _replay(spark, folder, "run_events")
     monitors.track_ledger(feed, store, "ledger", schedule)
     return store.read("ledger").select(
-        *("id", "table_name", "source_db", "migration_type", "started_at"),
-        *("completed_at", "rows_migrated", "status", "error_message"),
+        "id",
+        "table_name",
+        "source_db",
+        "migration_type",
+        "started_at",
+        "completed_at",
+        "rows_migrated",
+        "status",
+        "error_message",
     )
 
 

@@ -68,6 +68,9 @@ class Source(ABC):
     def count(self, table: str) -> int:
         return self.read(table).count()
 
+    def schema(self, table: str) -> StructType:
+        return self.read(table).schema
+
     def snapshot(self, table: str) -> DataFrame:
         """Like ``read``, for a job that will go over the rows more than once."""
         return self.read(table)

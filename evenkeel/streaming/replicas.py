@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.errors import MissingTableError
 from evenkeel.functions.columns import any_null
 from evenkeel.history.ledger import ledger_events
 from evenkeel.history.terms import COMPLETED, has_status
@@ -98,6 +99,8 @@ def hold_orphans(
     first foreign key that it breaks. Parents are read anew for every batch, but a replayed batch
     sees the versions that it first saw; else a row could end up in both tables or in neither.
     """
+    if absent := [key.parent for key in routes.values() if not target.exists(key.parent)]:
+        raise MissingTableError(f"{target.name} lacks the parent tables {absent}")
     holding = table + HOLDING_SUFFIX
     target.create_if_absent(table, stream.schema)
     target.create_if_absent(holding, stream.withColumn("route", F.lit("")).schema)

@@ -7,6 +7,9 @@ from evenkeel.session import build_session
 from evenkeel.sources.parquet_store import ParquetStore
 from tests import awkward_data
 
+# The tests plan many tiny queries, for which heavier compiling and collecting never pay off.
+SHORT_RUN_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseSerialGC")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,8 +17,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
-        # The tests plan many small queries, for which the optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM),
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
     }
     # A task gets two attempts, so that tests can make the first one fail.

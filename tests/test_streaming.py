@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from evenkeel import ForeignKey, TableSpec, ledger_attempts
+from evenkeel import ForeignKey, MissingTableError, TableSpec, ledger_attempts
 from evenkeel.operators.frames import arrow_table
 from evenkeel.queries import streams
 from evenkeel.queries.dataset import load
@@ -27,7 +27,7 @@ class Feed:
         self._inbox, self._commits = folder / "inbox", folder / "checkpoint" / "commits"
         self._inbox.mkdir()
         self.stream = watch_folder(spark, str(self._inbox), self._schema, files_per_batch=1)
-        self.schedule = Schedule(str(folder / "checkpoint"))
+        self.schedule = Schedule(str(folder / "checkpoint"), partitions=2)
 
     def deliver(self, *rows):
         """Add a batch, and forget the last one's commit as if the job had died just before it."""
@@ -74,8 +74,10 @@ def test_a_row_is_routed_once_even_if_its_parent_arrives_mid_batch(
 ):
     feed, append = Feed(spark, tmp_path, "parent long"), store.append
     routes = {"no_parent": ForeignKey("fk", ("parent",), "parents", ("id",))}
-    store.replace("parents", spark.range(1))
     feed.deliver((0,), (1,), (None,))
+    with pytest.raises(MissingTableError):
+        replicas.hold_orphans(feed.stream, store, "t", routes, feed.schedule)
+    store.replace("parents", spark.range(1))
 
     def die_between_the_tables(table, rows, **options):
         if table == "t":
