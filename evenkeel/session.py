@@ -6,7 +6,10 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark describes each plan anew after every stage, whether or not anyone looks.
     "spark.sql.ui.explainMode": "simple",
+    # Tables and batches repeat the same plans, with more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 layout, this one has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -18,7 +18,6 @@ def spark():
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM),
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
     }
     # A task gets two attempts, so that tests can make the first one fail.
