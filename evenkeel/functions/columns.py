@@ -18,6 +18,14 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, with underscores put before it until no column in ``taken`` has that name."""
+    taken = {name.lower() for name in taken}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

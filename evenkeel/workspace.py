@@ -5,17 +5,45 @@ none of them. Results are read lazily from there and therefore outlive the call
 give the folder an expiry rule.
 """
 
+from __future__ import annotations
+
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.settings import is_local
 from evenkeel.sources.files import Folder
 
 
+class Scratch:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = Folder(spark, scratch_folder(spark, label))
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.discard()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that are not needed after the block."""
+        return save(rows, self._folder.resolve(str(next(self._numbers))))
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        observation = Observation()
+        stored = self.store(rows.observe(observation, F.count("*").alias("rows")))
+        return stored, observation.get["rows"]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{_shared_folder(spark).rstrip('/')}/evenkeel/{label}-{uuid.uuid4().hex}"
@@ -63,11 +91,14 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="evenkeel-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="evenkeel-")
