@@ -1,9 +1,13 @@
 """Size up, sample and spread an input before the real work on it starts."""
 
-from contextlib import suppress
+import math
+from contextlib import closing, suppress
+from functools import lru_cache
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.settings import SAMPLE_FILES
@@ -13,6 +17,9 @@ _WORTH_SPREADING_BYTES = 128 * 1024
 
 _HASH_VALUES = 2.0**64
 
+# Beyond this many files, reading their footers one by one takes longer than a Spark job.
+_FEW_FILES = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows; huge where Spark cannot tell. Runs no job."""
@@ -24,6 +31,26 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The stored size of a plan's inputs, which no join multiplies; huge if one is unknown."""
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in _inputs(rows))
+
+
+def scanned_rows(rows: DataFrame) -> float:
+    """How many rows go into a plan, by its statistics and a few Parquet footers; else infinity."""
+    files, total = [], 0
+    for leaf in _inputs(rows):
+        if (known := leaf.stats().rowCount()).isDefined():
+            total += int(str(known.get()))
+        elif leaf.nodeName() == "LocalRelation":
+            total += leaf.data().size()
+        elif leaf.nodeName() == "LogicalRelation" and 0 < file_count(rows) <= _FEW_FILES:
+            files = files or rows.inputFiles()
+        else:
+            return math.inf
+    return total + sum(_footer_rows(rows.sparkSession, uri) for uri in files)
+
+
 def uniform_draw(*values: Column) -> Column:
     """A number from 0 to 1 that looks random but depends only on ``values``."""
     return F.xxhash64(*values) / _HASH_VALUES + 0.5
@@ -52,3 +79,24 @@ def spread(scan: DataFrame) -> DataFrame:
         return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def _inputs(rows: DataFrame) -> list[Any]:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(number) for number in range(leaves.size())]
+
+
+@lru_cache(maxsize=1024)
+def _footer_rows(spark: SparkSession, uri: str) -> float:
+    def java(name: str) -> Any:
+        return getattr(spark._jvm, name)
+
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(uri))
+    try:
+        reader = java("org.apache.parquet.hadoop.ParquetFileReader").open(
+            spark._jsc.hadoopConfiguration(), path
+        )
+    except Py4JJavaError:
+        return math.inf
+    with closing(reader):
+        return reader.getRecordCount()

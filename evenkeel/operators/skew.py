@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField
 from evenkeel.functions.columns import all_of, named
 from evenkeel.operators.conform import converted
 from evenkeel.operators.frames import project
-from evenkeel.operators.scans import estimated_bytes, rough_sample
+from evenkeel.operators.scans import rough_sample, scanned_rows
 from evenkeel.settings import HOT_KEY_ROWS, shuffle_partitions
 
 # A key of the least size that can be hot shows about this many rows in the sample.
@@ -25,9 +25,6 @@ _HOT_PARTITION_SHARE = 0.2
 # A key beyond the hottest thousand holds under a thousandth of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 1000
 
-# An input is not sampled if, even at this size per row, all of it would not make one hot key.
-_LEAST_ROW_BYTES = 8
-
 JoinKeys = Sequence[str] | Mapping[str, Column]
 
 
@@ -42,7 +39,7 @@ def hot_keys(
     spread over tasks, never which rows a result has.
     """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    if estimated_bytes(rows) < limit * _LEAST_ROW_BYTES:
+    if scanned_rows(rows) <= limit:
         return []
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
     hashes = derive(rough_sample(rows, fraction)).select(F.xxhash64(*keys).alias("key_hash"))

@@ -43,6 +43,12 @@ def test_only_heavy_keys_are_hot(shuffling_spark):
     assert hot_keys(shuffling_spark.range(500_000), [F.col("id") % 100]) == []
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(2_000_000).select(F.lit(7).alias("key")).write.parquet(str(tmp_path / "t"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 50_000
+    assert len(hot_keys(spark.read.parquet(str(tmp_path / "t")), ["key"])) == 1
+
+
 def test_a_table_of_many_files_is_sampled_from_a_few(shuffling_spark, tmp_path):
     skewed(shuffling_spark, 7).write.option("maxRecordsPerFile", 500).parquet(str(tmp_path / "t"))
     session = shuffling_spark.newSession()
