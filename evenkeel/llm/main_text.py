@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame, options: LineBlocks = LineBlocks()) -> D
     """``page_id``, ``url``, ``text`` and ``n_chars`` for each row of ``pages``, from its ``html``.
 
     Blocks are joined by one space. A null page, or one with nothing but furniture, gives the empty
-    text. Other columns are ignored, and nothing is shuffled.
+    text. Other columns are ignored.
     """
     inputs = pages.select(F.col("page_id").cast("bigint"), "url", "html")
     schema = "page_id bigint, url string, text string"
@@ -122,17 +122,17 @@ def _weight(line: Line | None) -> int:
 def _between_surge_and_dive(
     found: list[Hill], lines: list[Line | None], options: LineBlocks
 ) -> list[Hill]:
+    """The hills from the first surge to the last dive in the page's main box and its rivals."""
     homes = [lines[hill.foot].block.home for hill in found]
     titled = [
         any(line and line.block.tag == "h1" for line in lines[hill.foot : hill.dive])
         for hill in found
     ]
-    weights = Counter()
-    for hill, home in zip(found, homes):
+    weights, with_title = Counter(), set()
+    for hill, home, has_title in zip(found, homes, titled):
         weights[home] += hill.weight
-    with_title = {
-        home for hill, home, title in zip(found, homes, titled) if title and hill.dive > hill.foot + 1
-    }
+        if has_title and (hill.dive > hill.foot + 1 or _scope(lines[hill.foot]) == "article"):
+            with_title.add(home)
     main = max(weights, key=lambda home: weights[home] * _TITLE_BONUS ** (home in with_title))
     chosen = {main}
     if main not in with_title:

@@ -24,6 +24,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" describe an element and do not name it.
+_MODIFIER = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LETTER_OR_DIGIT = re.compile(r"\w")
 
@@ -73,6 +75,7 @@ class Block:
     lines: int = 0
     has_title: bool = False
     has_article: bool = False
+    has_main: bool = False
 
 
 class Line(NamedTuple):
@@ -138,7 +141,8 @@ class _Reader:
             self.end_line()
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
-        while tag in _BLOCKS and (last := self._stack[-1].block.tag) in ("p", *_CLOSES.get(tag, ())):
+        implied = ("p", *_CLOSES.get(tag, ())) if tag in _BLOCKS else ()
+        while (last := self._stack[-1].block.tag) in implied:
             self.close(last)
 
         outer = self._stack[-1]
@@ -177,7 +181,7 @@ def _decoded(text: str) -> str:
 def _read_attributes(attributes: str) -> tuple[str, frozenset[str], bool]:
     """An element's class, the words in its class, id and role, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return values.get("class", ""), frozenset(map(str.lower, _NAME_PART.findall(names))), is_hidden
 
@@ -190,8 +194,9 @@ def _new_block(tag: str, name: str, name_words: frozenset[str], parent: Block) -
     # An article within an article is a comment on it.
     is_furniture = bool(marks) or (tag == "article" and in_article)
     block = Block(tag, parent, name, is_furniture and tag not in ("html", "body", "main"))
-    block.has_title, block.has_article = tag == "h1", tag in ("article", "main")
-    block.article = block if block.has_article and not in_article else parent.article
+    block.has_title, block.has_main = tag == "h1", tag == "main"
+    block.has_article = tag == "article"
+    block.article = block if tag in ("article", "main") and not in_article else parent.article
     return block
 
 
@@ -202,10 +207,11 @@ def _classify(blocks: list[Block]) -> None:
         block.parent.lines += block.lines
         block.parent.has_title |= block.has_title
         block.parent.has_article |= block.has_article
+        block.parent.has_main |= block.has_main
     for block in blocks[1:]:
-        # A form or a "with-sidebar" box may be wrapped around the whole article.
+        # A form or a "sidebar-layout" box may be wrapped around the whole article.
         wraps_page = block.has_title and (block.has_article or 2 * block.chars > blocks[0].chars)
-        if wraps_page and block.tag not in _FURNITURE:
+        if block.has_main or (wraps_page and block.tag not in _FURNITURE):
             block.is_furniture = False
         block.is_furniture |= block.parent.is_furniture
         if block.article is not None and block.article.tag == "article":
