@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm.batches import Columns, map_partitions, map_slices
 from evenkeel.llm.ragged import Ragged
 from evenkeel.llm.tokenizing import Encoder
-from evenkeel.operators.scans import estimated_bytes
+from evenkeel.operators.scans import scanned_bytes
 from evenkeel.settings import shuffle_partitions
 from evenkeel.sources.files import Folder, literal
 
@@ -139,7 +139,7 @@ def write_token_files(
 
 def _shard_count(documents: DataFrame, layout: OrcLayout) -> int:
     spark = documents.sparkSession
-    by_size = math.ceil(estimated_bytes(documents) / layout.shard_bytes)
+    by_size = math.ceil(scanned_bytes(documents) / layout.shard_bytes)
     if by_size > _MAX_SHARDS:
         # Spark gives such sizes to inputs that it cannot estimate.
         return min(shuffle_partitions(spark), _MAX_SHARDS)
