@@ -50,8 +50,8 @@ CLASS_WORDS = {
 }
 CLASS_MARKS = {Kind.STOP: ".!?\n", Kind.PAUSE: ",;:", Kind.QUOTE: '"“”„«»'}
 
-# No transducer looks further back over plain words than this.
-REACH = 4
+# How many words a negation covers.
+NEGATION_REACH = 4
 
 INTENSIFIED, UNANNOUNCED, NEGATED, REPORTED, UNTARGETED = 1.5, 0.4, 0.1, 0.25, 0.45
 
@@ -97,7 +97,7 @@ def _threat(state: _Threat, token: Token) -> Arc:
 def _negation(words_left: int, token: Token) -> Arc:
     """A negation covers the next few words of its clause."""
     if token.kind == Kind.NEGATION:
-        return Arc(REACH, token)
+        return Arc(NEGATION_REACH, token)
     after = 0 if token.kind in _CLAUSE_ENDS else max(words_left - 1, 0)
     if words_left and token.kind in _MATCHES:
         return Arc(after, token._replace(negated=True), NEGATED)
@@ -111,10 +111,11 @@ def _reported_speech(state: str, token: Token) -> Arc:
         ("direct", Kind.QUOTE): "quoting",
         ("reporting", Kind.QUOTE): "quoting",
         ("quoting", Kind.QUOTE): "direct",
+        (state, Kind.STOP): "direct",
     }
     if state != "direct" and token.kind in _MATCHES:
         return Arc(state, token._replace(reported=True), REPORTED)
-    return Arc("direct" if token.kind == Kind.STOP else moves.get((state, token.kind), state), token)
+    return Arc(moves.get((state, token.kind), state), token)
 
 
 def _target(is_targeted: bool, token: Token) -> Arc:

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import or_zero
 from evenkeel.llm.chat_parts import Flattener, PartVisitor, escaped, part, unescaped
 from evenkeel.operators.timeline import Timeline, total
 
@@ -146,7 +145,8 @@ def _flattened(turns: DataFrame, style: ChatFormat) -> DataFrame:
     )
 
     def next_start(starts: Column, text: Column) -> Column:
-        return F.array_append(starts, F.element_at(starts, -1) + F.length(text) + len(PART_SEPARATOR))
+        end = F.element_at(starts, -1) + F.length(text)
+        return F.array_append(starts, end + len(PART_SEPARATOR))
 
     def place(piece: Column, start: Column) -> Column:
         length = F.length(piece["text"])

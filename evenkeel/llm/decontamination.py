@@ -143,7 +143,9 @@ def _seed_index(items: DataFrame, rule: Tiling, scratch: Scratch) -> DataFrame:
     items that stock phrases alone cannot cover enough of, and taken as found in their bound.
     """
     seeds = items.select(
-        "item", F.size("item_words").alias("n_words"), F.posexplode("seeds").alias("position", "seed")
+        "item",
+        F.size("item_words").alias("n_words"),
+        F.posexplode("seeds").alias("position", "seed"),
     )
     uses = seeds.groupBy("seed").agg(F.count_distinct("item").alias("uses"))
     stock = scratch.store(uses.where(F.col("uses") > _STOCK_PHRASE_ITEMS))

@@ -5,12 +5,12 @@
    sketch. Entries that meet no similar sketch there are dropped, as nearly all are.
 3. The other entries get their vectors, and visitors are compared with residents.
 
-Cells of any size are worked through in tiles. Pairs never leave a task: it returns counts per vector
-and just enough links to connect them. A pair counts only in the first table where it meets.
+Cells of any size are worked through in tiles. Pairs never leave a task: it returns counts per
+vector and just enough links to connect them. A pair counts only in the first table where it meets.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -107,9 +107,9 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _search(vectors: DataFrame, search: LatticeSearch, scratch: Scratch) -> DataFrame:
-    """Per task and linked ``vec_id``, its ``links`` there and a ``root`` that it is connected to."""
+    """Per task and linked ``vec_id``, its ``links`` there and a ``root`` that it is joined to."""
     vectors, count = scratch.store_counted(vectors)
-    tables = LatticeTables.sized_for(count, search.cosine, search.recall, search.probes, search.seed)
+    tables = LatticeTables.sized_for(count, **asdict(search))
     hashed = scratch.store(map_partitions(spread(vectors), partial(_hash, tables), _HASHED))
     per_table = 1 + tables.probes
     entries = hashed.select("vec_id", *_SKETCH, F.posexplode("cells").alias("place", "bucket"))
@@ -168,7 +168,7 @@ def _promising(tables: LatticeTables, batch: pa.RecordBatch, offsets: np.ndarray
 def _meetings(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Pairs]:
     """The positions of every visitor and resident that share a tile, a few at a time."""
     tiles = Ragged(np.arange(len(batch)), offsets)
-    residents, visitors = tiles.where(numbers(batch, "as_column")), tiles.where(numbers(batch, "as_row"))
+    visitors, residents = (tiles.where(numbers(batch, role)) for role in ("as_row", "as_column"))
     through = np.cumsum(residents.lengths[visitors.rows]) // _PAIRS_AT_ONCE
     for some in np.split(np.arange(len(through)), np.flatnonzero(np.diff(through)) + 1):
         met = residents.take(visitors.rows[some])

@@ -40,7 +40,7 @@ _VECTORS_AT_ONCE = 64
 
 @dataclass(frozen=True)
 class LatticeTables:
-    """``tables`` hash tables of ``blocks`` lattices each, for pairs within the angle of ``cosine``."""
+    """``tables`` hash tables of ``blocks`` lattices each, for pairs that reach ``cosine``."""
 
     cosine: float
     tables: int
@@ -97,7 +97,8 @@ class LatticeTables:
         terms = (2 * home).astype(np.int64) * forms[..., :8]
         keys = terms.sum(axis=(2, 3))[..., None] + forms[:, :1, 8]
         steps = (forms[..., :8] @ (2 * ROOTS).astype(np.int64).T).reshape(1, self.tables, -1)
-        away = (_on_grid(home - points).reshape(-1, 8) @ ROOTS.T).reshape(len(points), *steps.shape[1:])
+        away = _on_grid(home - points).reshape(-1, 8) @ ROOTS.T
+        away = away.reshape(len(points), *steps.shape[1:])
         nearest = np.argpartition(away, self.probes, axis=2)[..., : self.probes]
         return np.concatenate((keys, keys + np.take_along_axis(steps, nearest, axis=2)), axis=2)
 
@@ -108,7 +109,7 @@ def visits(cells: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
-    """Decode along the last axis. E8 is D8 together with D8 shifted by halves (Conway and Sloane)."""
+    """Decode along the last axis. E8 is D8 and D8 shifted by halves (Conway and Sloane)."""
     whole, halves = _nearest_in_d8(points), _nearest_in_d8(points - 0.5) + 0.5
     errors = [np.square(points - near).sum(axis=-1, keepdims=True) for near in (whole, halves)]
     return np.where(errors[0] <= errors[1], whole, halves)

@@ -5,7 +5,7 @@ collections of ``sqrt(L)`` half keys, of ``k / 2`` minhashes each, and every pai
 right half key is its key in one table (Andoni and Indyk 2006, Christiani 2019). For a similarity
 of 0.8, 152 minhashes thus fill 361 tables.
 
-Texts are never shuffled, and no bucket is expanded into its pairs:
+Only documents that share a bucket have their sets stored, and no bucket is expanded into pairs:
 
 1. Documents with equal shingle sets are reduced to one.
 2. Table keys are formed only from half keys that occur twice, which most documents have none of.
@@ -236,10 +236,10 @@ def _links_across_components(
     if not buckets.where(is_crowded).isEmpty():
         members = scratch.store(_able_to_link(members, is_crowded, sets, scheme))
 
-    is_outsider = F.col("component") != F.col("largest")
-    members = members.select("bucket", "doc_id", "component", "n_shingles", is_outsider.alias("out"))
+    is_outsider = (F.col("component") != F.col("largest")).alias("is_outsider")
+    members = members.select("bucket", "doc_id", "component", "n_shingles", is_outsider)
     weight = 1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER
-    tiles = in_tiles(members, "doc_id", F.col("out"), weight, scratch).drop("n_shingles")
+    tiles = in_tiles(members, "doc_id", F.col("is_outsider"), weight, scratch).drop("n_shingles")
     work = partial(_links_in_tiles, scheme)
     return map_groups(tiles.join(sets, "doc_id"), TILE, work, "a bigint, b bigint")
 
@@ -282,7 +282,7 @@ def _links_in_tiles(scheme: TensoredMinHash, batch: pa.RecordBatch, offsets: np.
 
 def _links_in_tile(scheme: TensoredMinHash, tile: pa.RecordBatch) -> list[tuple[int, int]]:
     """Links that each join two components, so there are fewer of them than members."""
-    ids, is_outsider = numbers(tile, "doc_id"), numbers(tile, "out")
+    ids, is_outsider = numbers(tile, "doc_id"), numbers(tile, "is_outsider")
     component, as_row = numbers(tile, "component").copy(), numbers(tile, "as_row")
     left, right = np.hsplit(lists_to_matrix(tile["half_keys"], 2 * scheme.collection_size), 2)
     sets = Ragged.of_lists(tile["shingles"])

@@ -123,7 +123,9 @@ def _with_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFr
     while True:
         is_clamped = weight * level >= cap
         words, clamped, free_weight = sources.agg(
-            sum_or_zero("source_size"), sum_or_zero(cap, is_clamped), sum_or_zero(weight, ~is_clamped)
+            sum_or_zero("source_size"),
+            sum_or_zero(cap, is_clamped),
+            sum_or_zero(weight, ~is_clamped),
         ).first()
         raised = (scale * words - clamped) / free_weight if free_weight else level
         if raised <= level:

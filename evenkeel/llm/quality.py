@@ -70,7 +70,7 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The calibrated ``views``, their ``combination`` and how many pseudo-labels each ``received``."""
+    """The calibrated ``views``, their ``combination`` and the pseudo-labels each ``received``."""
 
     views: Mapping[str, Logistic]
     combination: Logistic

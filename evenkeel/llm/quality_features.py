@@ -49,9 +49,8 @@ def content_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             _share(hashed.count(spans.lengths >= _LONG_WORD_BYTES), hashed.lengths),
         )
     )
-    sizes = np.column_stack(
-        (hashed.lengths, _share(data.lengths, hashed.lengths), _share(hashed.lengths, lines.lengths))
-    )
+    per_word, per_line = _share(data.lengths, hashed.lengths), _share(hashed.lengths, lines.lengths)
+    sizes = np.column_stack((hashed.lengths, per_word, per_line))
     bag = _share(_histogram(hashed, hashed.values % WORD_BUCKETS, WORD_BUCKETS), sizes[:, :1])
     features = np.column_stack((np.sqrt(shares), np.log1p(sizes), np.sqrt(bag)))
     return features.astype(np.float32), hashed.lengths > 0

@@ -35,17 +35,16 @@ COMMON_INSULTS = """asshole bastard dumbass idiot idiots imbecile jerk moron mor
     cabrón estúpido gilipollas idiota imbécil""".split()
 
 # A pattern's number is its four choices read as binary digits.
-PATTERNS = tuple(
-    " ".join(filter(None, choices))
-    for choices in product(("", "reported"), ("", "negated"), ("", "targeted"), ("insult", "threat"))
-)
+_CHOICES = ("", "reported"), ("", "negated"), ("", "targeted"), ("insult", "threat")
+PATTERNS = tuple(" ".join(filter(None, chosen)) for chosen in product(*_CHOICES))
 
-# By the grammar alone, one insult aimed at someone makes a text toxic, and so do two aimed at no one.
+# By the grammar alone, one insult aimed at someone makes a text toxic, as do two aimed at no one.
 _UNTRAINED = Logistic(np.array([6.0] + [0.0] * len(PATTERNS)), -4.0)
 _PENALTY = 0.2
 
 _SCORES = (
-    "doc_id bigint, score double, matches array<struct<clause: int, pattern: string, weight: double>>"
+    "doc_id bigint, score double, "
+    "matches array<struct<clause: int, pattern: string, weight: double>>"
 )
 
 
@@ -92,7 +91,9 @@ class ToxicityModel:
     @cached_property
     def _vocabulary(self) -> tuple[WordList, np.ndarray, np.ndarray]:
         """The known words with their kinds and strengths, followed by those of any other word."""
-        known = [(w.encode(), kind, 1.0) for kind, all_ in CLASS_WORDS.items() for w in all_.split()]
+        known = [
+            (word.encode(), kind, 1.0) for kind in CLASS_WORDS for word in CLASS_WORDS[kind].split()
+        ]
         by_strength = sorted(self.insults, key=lambda entry: (-self.insults[entry], entry))
         known += [(entry, Kind.ABUSE, self.insults[entry]) for entry in by_strength]
         entries, kinds, strengths = zip(*known)
@@ -188,7 +189,8 @@ def _evidence(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
 def _score(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
     matches = model.matches(batch["text"])
     weights = _per_text(matches.evidence @ model.calibration.weights, matches, len(batch))
-    fields = matches.clause.astype(np.int32), pa.array(PATTERNS).take(matches.pattern), weights.values
+    patterns = pa.array(PATTERNS).take(matches.pattern)
+    fields = matches.clause.astype(np.int32), patterns, weights.values
     described = pa.StructArray.from_arrays(fields, ("clause", "pattern", "weight"))
     return {
         "doc_id": batch["doc_id"],

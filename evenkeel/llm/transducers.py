@@ -61,7 +61,7 @@ class Tables:
 
     def run(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of the symbol written for each one read, and the weight of its arc."""
-        moves = self.next_state
-        visited = accumulate(symbols.tolist(), lambda state, symbol: moves[state][symbol], initial=0)
+        moves, read = self.next_state, symbols.tolist()
+        visited = accumulate(read, lambda state, symbol: moves[state][symbol], initial=0)
         states = np.fromiter(visited, np.int64, len(symbols))
         return self.output[states, symbols], self.weight[states, symbols]
