@@ -4,13 +4,14 @@ Spark's variant parser does most of the work: it drops white space, sorts keys a
 escapes. It has blind spots, though. It ignores text after the first value, rounds numbers that
 have an exponent or over 38 digits, and sorts keys by UTF-16 unit instead of by code point. The
 first is closed for every text. The few texts that could meet the others are shielded before
-parsing and restored afterwards.
+parsing and restored afterwards. Those that it refuses for their size go to ``json_fold``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import let
+from evenkeel.functions.json_fold import folded_json
 
 # The greatest UTF-16 unit. Put in front of a character beyond it, it makes keys sort by code
 # point; followed by "n", it is the key of an object that stands in for a number.
@@ -28,6 +29,10 @@ _LOW_HALF = r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 # Numbers further than this many places from the point keep an exponent.
 _PLAIN_PLACES = 64
 
+# Just below the parser's limits of 1,000 levels and 50,000 units in a name, once it is shielded.
+_SAFE_DEPTH = 997
+_SAFE_LENGTH = 12_000
+
 
 def canonical_json(text: Column) -> Column:
     """``text`` as compact JSON with keys sorted by code point and numbers kept exactly.
@@ -37,9 +42,18 @@ def canonical_json(text: Column) -> Column:
     """
     ordinary = (text.startswith("{") | text.startswith("[")) & ~text.rlike(_NEEDS_SHIELD)
     seal = F.xxhash64(text).cast("string")
+    may_be_too_large = (F.length(text) > _SAFE_LENGTH) | (
+        F.length(text) - F.length(F.translate(text, "[{", "")) > _SAFE_DEPTH
+    )
+
+    def parsed(shielded: Column) -> Column:
+        is_quoted = F.regexp_count(shielded, F.lit(r'(?<!\\)"')) % 2 == 0
+        folded = F.when(may_be_too_large & is_quoted, folded_json(shielded))
+        return F.coalesce(F.to_json(_parse_whole(shielded, seal, "variant")), folded)
+
     return F.coalesce(
         F.when(ordinary, _parse_whole(text, seal, "string")),
-        F.when(text.isNotNull(), _restore(F.to_json(_parse_whole(_shield(text), seal, "variant")))),
+        F.when(text.isNotNull(), _restore(let(_shield(text), parsed))),
     )
 
 

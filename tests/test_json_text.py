@@ -80,3 +80,21 @@ def test_anything_but_one_whole_value_gives_null(spark):
 def test_long_texts_are_handled_whole(spark):
     for value in ({"k": "x\\" * 200_000, "z": 1}, {"k": "\U0001f600\n" * 100_000, "z": [1] * 9999}):
         assert json.loads(canonical(spark, [json.dumps(value)])[0]) == value
+
+
+def test_depth_and_long_names_change_nothing(spark):
+    rng = random.Random(1)
+    texts = [random_spelling(rng, random_value(rng)) for _ in range(60)]
+    texts += ['{"a":1,"a":1}', "[1 2]", "[1,]", "[[]{}]", '{"a"}', '"a']
+    texts += ["tru e", "[}", "1]", '"\\x"']
+    plain, name = canonical(spark, texts), "k" * 50_001
+    wrappers = [
+        ('{ "b":[' * 500, '] ,"a":null}' * 500, '{"a":null,"b":[' * 500, "]}" * 500),
+        (f'{{"{name}" : ', ', "k": 1.0}', f'{{"k":1,"{name}":', "}"),
+    ]
+    for before, after, tidy_before, tidy_after in wrappers:
+        wrapped = canonical(spark, [before + text + after for text in texts])
+        assert wrapped == [text and tidy_before + text + tidy_after for text in plain]
+    around_the_limit = ["[" * depth + "1e0" + "]" * depth for depth in range(995, 1002)]
+    assert canonical(spark, around_the_limit) == [t.replace("e0", "") for t in around_the_limit]
+    assert canonical(spark, [f'"{name}', f'"{name}" 1', "[" * 2000, "[]" * 2000]) == [None] * 4

@@ -43,7 +43,8 @@ def test_query_stays_in_the_jvm_with_no_needless_shuffle(plan_of, query, shuffle
 
 
 def test_json_is_parsed_once_per_side(plan_of):
-    assert plan_of(content.delta_by_content).count("regexp_extract_all(") == 2
+    # This is part of the one pattern that decides how a text is parsed.
+    assert plan_of(content.delta_by_content).count("u[dDfF]") == 2
 
 
 def test_key_delta_reads_only_the_keys_of_the_target(plan_of):
