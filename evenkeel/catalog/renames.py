@@ -1,10 +1,10 @@
 """Suggest which source-only and target-only columns of a table are one renamed column.
 
 Columns are never paired off within a table. Each offers a few clues (its name less a leading or
-trailing word, its place among the shared columns), and two columns become a candidate when they
-alone give the same clue. The fleet then teaches what to believe: a way of renaming counts for
-more the more databases use it, and a name counts for less the more often it is simply added or
-dropped with nothing in its place.
+trailing word, its rank in its gap between the shared columns), and two columns that give the same
+clue become a candidate. So do two whose names are a candidate in several other databases. The fleet
+then teaches what to believe: a way of renaming counts for more the more databases use it, and a
+name counts for less the more often it is simply added or dropped with nothing in its place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from evenkeel.catalog.diff import column_pairs, of_shared_tables
 from evenkeel.catalog.snapshot import TABLE_KEY, Catalog
 from evenkeel.functions.columns import all_labels, or_zero
-from evenkeel.operators.frames import DEST, SOURCE, on_side, side_value
+from evenkeel.operators.frames import DEST, SOURCE, on_side
 from evenkeel.operators.skew import lookup
-from evenkeel.operators.timeline import Timeline, greatest
+from evenkeel.operators.timeline import Timeline, greatest, total
 from evenkeel.workspace import materialize
 
 # What each piece of evidence adds to the log-odds of a rename.
 PRIOR = -3.0
-WEIGHTS = {"same_stem": 2.5, "same_type": 2.0, "same_place": 1.5}
+WEIGHTS = {"same_stem": 2.5, "same_type": 2.0, "same_gap": 0.75, "same_place": 0.75}
 UNREPLACED_WEIGHT = -6.0
 
 _PLACEHOLDER = "{}"
@@ -84,35 +84,35 @@ def _one_sided_columns(catalog: Catalog) -> DataFrame:
     in_order = Timeline.of(columns, [*TABLE_KEY, "side"], order, sample_from=catalog.columns)
     placed = in_order.before(anchor=greatest(F.when(F.col("shared"), F.struct(*order)))).rows
     follows = F.coalesce("anchor.column_name", F.lit("")).alias("follows")
-    strays = placed.where(~F.col("shared"))
-    return of_shared_tables(
-        strays.select(*TABLE_KEY, "side", "column_name", "udt_name", follows), catalog
+    strays = placed.where(~F.col("shared")).select(*TABLE_KEY, "side", "udt_name", *order, follows)
+    gap = [*TABLE_KEY, "side", "follows", "udt_name"]
+    ranked = (
+        Timeline.of(strays, gap, order)
+        .before(ahead=total(F.lit(1)))
+        .after(behind=total(F.lit(1)))
     )
+    return of_shared_tables(ranked.rows.fillna(0, ["ahead", "behind"]), catalog)
 
 
 def _candidates(strays: DataFrame) -> DataFrame:
     source, dest = F.col(SOURCE), F.col(DEST)
-    column = F.struct("column_name", "udt_name", "follows", "shape")
-    matches = (
-        strays.select("*", F.inline(_clues(F.col("column_name"))))
-        .where(F.col("clue").isNotNull())
-        .groupBy(*TABLE_KEY, "clue")
-        .agg(
-            F.count_distinct("column_name").alias("columns"),
-            *(side_value(side, column).alias(side) for side in (SOURCE, DEST)),
-        )
-        .where((F.col("columns") == 2) & source.isNotNull() & dest.isNotNull())
-    )
+    clues = strays.select("*", F.inline(_clues(F.col("column_name"))))
+    ours, theirs = (_packed(clues, side, "clue") for side in (SOURCE, DEST))
     # Sharing just a word, as created_at and seen_at do, is no sign; one name must be kept whole.
-    kept_whole = (source["shape"] == _PLACEHOLDER) | (dest["shape"] == _PLACEHOLDER)
+    # Few columns of a table share a whole name or a place, so neither join forms many pairs.
+    is_whole = [F.coalesce(one["shape"] == _PLACEHOLDER, F.lit(True)) for one in (source, dest)]
+    matches = ours.where(is_whole[0]).join(theirs, [*TABLE_KEY, "clue"])
+    matches = matches.union(ours.join(theirs.where(is_whole[1]), [*TABLE_KEY, "clue"]))
+    matches = materialize(matches.drop("clue"), "clues")
     pairs = (
-        matches.where(source["shape"].isNull() | kept_whole)
+        matches.unionByName(_known_elsewhere(strays, matches))
         .groupBy(
             *TABLE_KEY,
             source["column_name"].alias("source_column"),
             dest["column_name"].alias("dest_column"),
             (source["udt_name"] == dest["udt_name"]).alias("same_type"),
-            (source["follows"] == dest["follows"]).alias("same_place"),
+            (source["place"]["follows"] == dest["place"]["follows"]).alias("same_gap"),
+            (source["place"] == dest["place"]).alias("same_place"),
         )
         .agg(F.min(F.concat(source["shape"], F.lit(" -> "), dest["shape"])).alias("pattern"))
     )
@@ -122,6 +122,25 @@ def _candidates(strays: DataFrame) -> DataFrame:
     )
 
 
+def _known_elsewhere(strays: DataFrame, matches: DataFrame) -> DataFrame:
+    """Columns of one table whose names are matched in more than one database."""
+    names = [F.col(side)["column_name"].alias(f"{side}_name") for side in (SOURCE, DEST)]
+    habits = matches.groupBy(*names).agg(F.count_distinct("source_db").alias("databases"))
+    unshaped = strays.withColumn("shape", F.lit(None).cast("string"))
+    ours, theirs = (
+        _packed(unshaped, side, F.col("column_name").alias(f"{side}_name"))
+        for side in (SOURCE, DEST)
+    )
+    proposed = ours.join(materialize(habits.where(F.col("databases") > 1), "habits"), "source_name")
+    return proposed.join(theirs, [*TABLE_KEY, "dest_name"]).select(*matches.columns)
+
+
+def _packed(columns: DataFrame, side: str, beside: Column | str) -> DataFrame:
+    place = F.struct("follows", "ahead", "behind").alias("place")
+    packed = F.struct("column_name", "udt_name", place, "shape").alias(side)
+    return columns.where(on_side(side)).select(*TABLE_KEY, beside, packed)
+
+
 def _clues(name: Column) -> Column:
     """Structs of a ``clue`` and, for a stem of the name, the ``shape`` of the rest around it."""
 
@@ -138,7 +157,8 @@ def _clues(name: Column) -> Column:
         clue(stem(name), F.lit(_PLACEHOLDER)),
         clue(stem(rest), F.concat(head, F.lit(_PLACEHOLDER))),
         clue(F.nullif(stem(front), stem(rest)), F.concat(F.lit(_PLACEHOLDER), tail)),
-        clue(F.to_json(F.array("follows", "udt_name")), F.lit(None)),
+        clue(F.to_json(F.struct("follows", "udt_name", "ahead")), F.lit(None)),
+        clue(F.to_json(F.struct("follows", "udt_name", "behind")), F.lit(None)),
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.catalog.snapshot import TABLE_KEY
@@ -17,9 +17,6 @@ FEATURES = ("last_failed", "is_first", "table_log_odds", "database_log_odds", "r
 _PRIOR_FAILURES = 0.25
 _PRIOR_SUCCESSES = 4.0
 
-# The ROC curve is taken at this many decimal places of probability, which bounds its points.
-_ROC_PLACES = 4
-
 
 def failure_examples(ledger: DataFrame) -> DataFrame:
     """Each decided attempt's ``id``, ``started_at``, whether it ``failed``, and its ``FEATURES``.
@@ -79,14 +76,15 @@ def predict_failures(model: LogisticRegressionModel, examples: DataFrame) -> Dat
 
 
 def failure_quality(predictions: DataFrame) -> DataFrame:
-    """The area under the ROC curve, ties counting half, and the Brier score."""
+    """The exact area under the ROC curve, ties counting half, and the Brier score."""
     probability, failed = F.col("failure_probability"), F.col("failed")
-    points = predictions.groupBy(F.round(probability, _ROC_PLACES).alias("score")).agg(
+    points = predictions.groupBy(probability.alias("score"), F.lit(0).alias("curve")).agg(
         F.count_if(failed).alias("failures"),
         F.count_if(~failed).alias("successes"),
         F.sum((probability - failed.cast("double")) ** 2).alias("squared_error"),
     )
-    outranked = F.sum("successes").over(Window.orderBy("score")) - F.col("successes") / 2
+    points = Timeline.of(points, ["curve"], ["score"]).through(up_to=total(F.col("successes"))).rows
+    outranked = F.col("up_to") - F.col("successes") / 2
     failures, successes = or_zero(F.sum("failures")), or_zero(F.sum("successes"))
     return points.withColumn("wins", F.col("failures") * outranked).agg(
         (failures + successes).alias("attempts"),

@@ -1,18 +1,27 @@
 """Trace the stale rows of a keyless replica to their newer versions in the source."""
 
-from itertools import combinations
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import named
+from evenkeel.functions.columns import named, or_zero
 from evenkeel.functions.content import Content
 from evenkeel.functions.times import seconds_between
 from evenkeel.operators.delta import narrowed_to_batch
 from evenkeel.operators.digests import hash_of, with_normal_forms
+from evenkeel.operators.skew import lookup
 from evenkeel.operators.timeline import Timeline, greatest, least
 from evenkeel.workspace import materialize
 
+# The chance that an edit touches any one column, the time included.
+_EDIT_CHANCE = 0.2
+
+# A time is as likely to shift by any order of magnitude, from a microsecond to decades, either way.
+_SHIFT_SCALES = 2 * math.log(1e9 / 1e-6)
+
+_LEAST_SPAN_S = 86_400.0
+
 
 def match_changed_rows(
     source: DataFrame,
@@ -21,101 +30,138 @@ def match_changed_rows(
     *,
     key: str,
     time_column: str,
-    max_changed: int = 1,
-    max_shift_s: float = 60.0,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
-    """Pair each content that only ``dest`` has with the most similar row of ``source``.
+    """Pair each content that only ``dest`` has with its likeliest newer version in ``source``.
 
-    A partner differs in at most ``max_changed`` columns besides ``time_column``, in which it may
-    be off by ``max_shift_s``. Fewer changes win, then the smaller shift, then the smaller integer
-    ``key``. The partner may be in ``dest`` too, since a sync appends it beside the old version.
+    Neither the number of edits nor the distance in time is limited. A pair is scored as in record
+    linkage (Fellegi and Sunter 1969): agreeing on a rare value counts for much, an edit counts
+    against it, and so does distance in time. The ``confidence`` weighs that against the chance that
+    some unrelated source row is as alike. A tie goes to the smaller ``key``. The partner may be in
+    ``dest`` too, since a sync appends it beside the old version.
 
-    Rows are never compared pairwise. Each gets a signature for every choice of columns to leave
-    out. Rows with one signature are equally alike, so only the neighbours in time can win, and a
-    sort finds those exactly however many there are.
+    Rows are never compared pairwise. Each gets signatures of all its columns, of all but one, of
+    every third, of each alone and of none, so some survive any edits. A sort finds its neighbours
+    in time under each signature, and only those are scored.
 
     Returns:
         Each stale content with its ``stale_copies``; the partner's ``source_<key>``,
-        ``changed_columns`` and ``time_shift_s``, all null without a partner; and a ``verdict`` of
-        ``changed`` or ``deleted``.
+        ``changed_columns`` and ``time_shift_s``, all null without a partner; the ``confidence`` in
+        the best candidate; and a ``verdict`` of ``changed`` or ``deleted``.
     """
+    names = [name for name in content.names if name != time_column]
+    hashed = F.struct("_time", "_hashes")
+    current = _with_hashes(source, content, time_column).groupBy(hashed.alias("_new"))
+    current = materialize(current.agg(F.min(named(key)).alias("key")), "current")
     shown = F.struct(*(named(name) for name in dest.columns if name in content.names))
-    current = _with_hashes(source, content).select(
-        named(key).alias("_key"), named(time_column).alias("_time"), "_hashes"
-    )
-    current = materialize(current, "current")
-    stored = (
-        _with_hashes(dest, content)
-        .groupBy("_hashes")
+    stale = (
+        _with_hashes(dest, content, time_column)
+        .groupBy(hashed.alias("_old"))
         .agg(F.first(shown).alias("_row"), F.count("*").alias("stale_copies"))
+        .join(current, F.col("_old") == F.col("_new"), "left")
+        .where(F.col("_new").isNull())
     )
-    known = current.groupBy("_hashes").agg(F.lit(True).alias("_known"))
-    flagged = stored.join(known, "_hashes", "left")
-    stale = materialize(flagged.where(F.col("_known").isNull()), "stale")
+    stale = materialize(stale.drop(*current.columns), "stale")
 
-    signatures = F.inline(_signatures(content.names, time_column, max_changed))
-    questions = stale.select("_hashes", F.col("_row")[time_column].alias("_time"), signatures)
-    answers = current.select("_key", "_time", signatures).drop("left_out")
-    answers = narrowed_to_batch(answers, questions, ["signature"])
-    partners = _best_answers(questions, answers, time_column, max_shift_s)
-    partner = F.col("partner")
-    return stale.join(partners, "_hashes", "left").select(
+    best = _best_candidates(stale.select("_old"), current, names, time_column)
+    confidence = or_zero(1 / (1 + F.exp(F.col("best.doubt"))))
+    partner = F.when(confidence >= min_confidence, F.col("best"))
+    return stale.join(best, "_old", "left").select(
         "_row.*",
         "stale_copies",
         partner["key"].alias(f"source_{key}"),
         partner["changed"].alias("changed_columns"),
         partner["shift"].alias("time_shift_s"),
+        confidence.alias("confidence"),
         F.when(partner.isNull(), "deleted").otherwise("changed").alias("verdict"),
     )
 
 
-def _with_hashes(scan: DataFrame, content: Content) -> DataFrame:
-    """Add ``_hashes``, with one hash for each of the content's columns."""
+def _with_hashes(scan: DataFrame, content: Content, time_column: str) -> DataFrame:
+    """Add ``_time``, and ``_hashes`` with one hash for each of the content's other columns."""
     rows, forms = with_normal_forms(scan, content)
-    return rows.withColumn("_hashes", F.array(*map(hash_of, forms)))
-
-
-def _signatures(names: list[str], time_column: str, max_changed: int) -> Column:
-    """Structs of the columns ``left_out`` and a ``signature`` of the rest, the time aside."""
-    hashes = {name: F.col("_hashes")[n] for n, name in enumerate(names) if name != time_column}
-    choices = [out for size in range(max_changed + 1) for out in combinations(hashes, size)]
+    hashes = [hash_of(form) for name, form in zip(content.names, forms) if name != time_column]
+    added = {"_time": named(time_column), "_hashes": F.array(*hashes).cast("array<bigint>")}
+    return rows.withColumns(added)
+
+
+def _signatures(hashes: Column, columns: int) -> Column:
+    everything = tuple(range(columns))
+    choices = [everything, (), *(everything[start::3] for start in range(3))]
+    choices += [kept for n in everything for kept in ((n,), everything[:n] + everything[n + 1 :])]
+    signed = (
+        F.xxhash64(F.lit(number), *(hashes[n] for n in kept))
+        for number, kept in enumerate(dict.fromkeys(choices))
+    )
+    return F.explode(F.array(*signed)).alias("signature")
 
-    def signed(number: int, left_out: tuple[str, ...]) -> Column:
-        kept = [value for name, value in hashes.items() if name not in left_out]
-        return F.struct(
-            F.lit(list(left_out)).cast("array<string>").alias("left_out"),
-            F.xxhash64(F.lit(number), *kept).alias("signature"),
-        )
 
-    return F.array(*(signed(number, left_out) for number, left_out in enumerate(choices)))
+def _neighbours(stale: DataFrame, current: DataFrame, columns: int) -> DataFrame:
+    """Each ``_old`` content with every ``_new`` one that is next to it under some signature."""
+    questions, answers = (
+        rows.select("*", F.col(own).alias("order"), _signatures(F.col(own)["_hashes"], columns))
+        for rows, own in ((stale, "_old"), (current, "_new"))
+    )
+    answers = narrowed_to_batch(answers, questions, ["signature"])
+    rows = questions.unionByName(answers, allowMissingColumns=True)
+    answer = F.when(F.col("_old").isNull(), F.struct("_new", "key"))
+    return (
+        Timeline.of(rows, ["signature"], ["order"])
+        .before(earlier=greatest(answer))
+        .after(later=least(answer))
+        .rows.where(F.col("_old").isNotNull())
+        .select("_old", F.inline(F.array_compact(F.array("earlier", "later"))))
+        .distinct()
+    )
 
 
-def _best_answers(
-    questions: DataFrame, answers: DataFrame, time_column: str, max_shift_s: float
+def _best_candidates(
+    stale: DataFrame, current: DataFrame, names: list[str], time_column: str
 ) -> DataFrame:
-    """For each stale content, its best ``partner`` among the neighbours under all signatures."""
-    rows = questions.unionByName(answers, allowMissingColumns=True)
-    is_answer = F.col("_hashes").isNull()
-
-    def answer(tie_breaker: Column) -> Column:
-        return F.when(is_answer, F.struct("_time", tie_breaker.alias("rank"), "_key"))
-
-    # A question has no key and sorts first, so an answer at the very same time is a later one.
-    neighbours = (
-        Timeline.of(rows.where(F.col("_time").isNotNull()), ["signature"], ["_time", "_key"])
-        .before(earlier=greatest(answer(F.bitwise_not("_key"))))
-        .after(later=least(answer(F.col("_key"))))
-        .rows.where(~is_answer)
-        .withColumn("neighbour", F.explode(F.array("earlier", "later")))
-    )
-    shift = seconds_between(F.col("_time"), F.col("neighbour._time"))
-    changed = F.array_compact(F.array_append("left_out", F.when(shift != 0, time_column)))
+    """Each ``_old`` content's ``best`` pair, whose ``doubt`` is its log odds of being chance."""
+    then, now = F.col("_old._time"), F.col("_new._time")
+    size, span = current.agg(F.count("*"), seconds_between(F.min(now), F.max(now))).first()
+    size, span = max(size, 1), max(span or 0, _LEAST_SPAN_S)
+    shift = seconds_between(then, now)
+    closeness = F.when(shift != 0, span / (_SHIFT_SCALES * F.abs(shift))).otherwise(1.0)
+
+    def evidence(agreed: Column, others: Column) -> Column:
+        ratio = F.when(agreed, (1 - _EDIT_CHANCE) * size / others).otherwise(_EDIT_CHANCE)
+        return or_zero(F.log(ratio))
+
+    agrees = F.zip_with(_values("_old"), _values("_new"), lambda old, new: old == new)
+    terms = F.zip_with(agrees, "others", evidence)
+    changed = F.filter(F.lit([time_column, *names]), lambda _, place: ~agrees[place])
     ranked = F.struct(
-        F.size(changed).alias("changes"),
-        F.abs(shift).alias("distance"),
-        F.col("neighbour._key").alias("key"),
+        F.aggregate(terms, F.log(size / closeness), lambda rest, term: rest - term).alias("doubt"),
+        "key",
         F.sort_array(changed).alias("changed"),
         shift.alias("shift"),
     )
-    close = neighbours.where(F.abs(shift) <= max_shift_s)
-    return close.groupBy("_hashes").agg(F.min(ranked).alias("partner"))
+    scored = _neighbours(stale, current, len(names)).join(_other_holders(stale, current), "_old")
+    return scored.groupBy("_old").agg(F.min(ranked).alias("best"))
+
+
+def _other_holders(stale: DataFrame, current: DataFrame) -> DataFrame:
+    """For each value of an ``_old`` content, how many ``others`` than its partner would hold it.
+
+    A value seen once is expected again about as often as its column repeats values at all. A null
+    gets no figure: two rows that both lack a value are none the more alike for it.
+    """
+    wanted, held = (
+        rows.select("*", F.posexplode(_values(own)).alias("place", "value"))
+        for rows, own in ((stale, "_old"), (current, "_new"))
+    )
+    counts = materialize(held.groupBy("place", "value").count(), "values")
+    # However few the rows, any column but the time may well repeat a value.
+    assumed = F.when(F.col("place") > 0, 1.0).otherwise(1 / _LEAST_SPAN_S)
+    share = (F.sum("count") - F.count("*") + assumed) / (F.sum("count") + 1)
+    shares = [share for _, share in sorted(counts.groupBy("place").agg(share).collect())]
+    others = F.col("count") - 1 + F.get(F.lit(shares).cast("array<double>"), "place")
+    others = F.when(F.col("value") != hash_of("NULL"), others).alias("others")
+    listed = F.sort_array(F.collect_list(F.struct("place", others)))["others"]
+    return lookup(wanted, counts, ["place", "value"]).groupBy("_old").agg(listed.alias("others"))
+
+
+def _values(content: str) -> Column:
+    return F.array_prepend(F.col(content)["_hashes"], hash_of(f"{content}._time"))

@@ -40,7 +40,7 @@ def test_failure_model_ranks_failures_first_and_can_be_reloaded(spark, sample_fo
     bad, good = ([r.failure_probability for r in scored if r.failed == f] for f in (True, False))
     area = sum((b > g) + (b == g) / 2 for b in bad for g in good) / (len(bad) * len(good))
     assert area > 0.75
-    assert backtest.quality.first().area_under_roc == pytest.approx(area, abs=0.002)
+    assert backtest.quality.first().area_under_roc == pytest.approx(area)
     reloaded = LogisticRegressionModel.load(str(tmp_path / "model"))
     examples = failures.failure_examples(attempts)
     assert bag(scored) <= bag(failures.predict_failures(reloaded, examples))
@@ -84,6 +84,39 @@ def test_nothing_is_learned_from_empty_tables(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 
 
+def renames_in(spark, fleet):
+    parts = {"tables": [], "columns": []}
+    for database, sides in fleet.items():
+        for side, names in zip(("source", "dest"), sides):
+            table = {"source_db": database, "side": side, "table_name": "t"}
+            parts["tables"].append(table | {"table_type": "BASE TABLE"})
+            parts["columns"] += [
+                table | {"column_name": name, "ordinal_position": position, "udt_name": "text"}
+                for position, name in enumerate(names.split())
+            ]
+    return rename_suggestions(Catalog(lambda p: local_frame(spark, parts[p], SCHEMAS[p])))
+
+
+def test_adjacent_moved_and_ambiguous_renames_are_found(spark):
+    fleet = {f"apart {n}": ("forename a surname", "given a family") for n in range(5)}
+    fleet |= {
+        "adjacent": ("a forename surname", "a given family"),
+        "swapped": ("a forename surname", "a family given"),
+        "moved": ("surname a b", "a b family"),
+        "unheard of": ("a one two b", "a uno dos b"),
+        "prefix": ("price a", "a x_price"),
+        "ambiguous": ("price a", "a price_list x_price"),
+    }
+    found = renames_in(spark, fleet).where("source_db NOT LIKE 'apart%'")
+    assert set(bag(found.select("source_db", "source_column", "dest_column"))) == {
+        *((db, "forename", "given") for db in ("adjacent", "swapped")),
+        *((db, "surname", "family") for db in ("adjacent", "swapped", "moved")),
+        *((db, "price", "x_price") for db in ("prefix", "ambiguous")),
+        ("unheard of", "one", "uno"),
+        ("unheard of", "two", "dos"),
+    }
+
+
 def test_renames_are_told_from_habitual_drops_and_additions(any_spark):
     fleet = {f"drops {n}": ("id a b", "a b") for n in range(4)}
     fleet |= {f"adds {n}": ("a b", "tenant a b") for n in range(4)}
@@ -96,16 +129,7 @@ def test_renames_are_told_from_habitual_drops_and_additions(any_spark):
         "new word": ("a surname b", "a family b"),
         "shared word": ("seen_at a b", "a b sent_at"),
     }
-    parts = {"tables": [], "columns": []}
-    for database, sides in fleet.items():
-        for side, names in zip(("source", "dest"), sides):
-            table = {"source_db": database, "side": side, "table_name": "t"}
-            parts["tables"].append(table | {"table_type": "BASE TABLE"})
-            parts["columns"] += [
-                table | {"column_name": name, "ordinal_position": position, "udt_name": "text"}
-                for position, name in enumerate(names.split())
-            ]
-    found = rename_suggestions(Catalog(lambda p: local_frame(any_spark, parts[p], SCHEMAS[p])))
+    found = renames_in(any_spark, fleet)
     shown = found.select("source_column", "dest_column", "pattern", "pattern_databases")
     assert set(bag(shown)) == {
         ("price", "x_price", "{} -> x_{}", 2),
@@ -117,37 +141,41 @@ def test_renames_are_told_from_habitual_drops_and_additions(any_spark):
     }
 
 
-@pytest.mark.parametrize("max_changed", [1, 2])
-def test_row_matching_finds_the_best_of_all_pairs(any_spark, max_changed):
-    rng = random.Random(max_changed)
+def matches_of(spark, source, dest):
+    columns = ", ".join([*(f"{name} string" for name in "abcdef"), "at timestamp_ntz"])
+    keyed = frame(spark, [(key, *row) for key, row in enumerate(source)], f"id int, {columns}")
+    stored = frame(spark, dest, columns)
+    return match_changed_rows(keyed, stored, Content.of(stored.schema), key="id", time_column="at")
+
+
+def test_rows_are_traced_through_any_edits_and_shifts_but_strangers_are_not(any_spark):
+    rng = random.Random(0)
 
     def random_row():
-        values = [rng.choice([None, "", "a", "b", "c"]) for _ in range(3)]
-        return (*values, START + timedelta(seconds=rng.randrange(0, 900, 30)))
-
-    source, dest = [random_row() for _ in range(90)], [random_row() for _ in range(60)]
-    dest += dest[:5] + source[:20]
-    expected = []
-    for old in set(dest) - set(source):
-        ranked = [
-            (edits + (shift != 0), shift, key)
-            for key, new in enumerate(source)
-            if (edits := sum(a != b for a, b in zip(old[:3], new))) <= max_changed
-            and (shift := abs((new[3] - old[3]).total_seconds())) <= 60
-        ]
-        expected.append((*old, dest.count(old), min(ranked)[2] if ranked else None))
-
-    columns = "a string, b string, c string, at timestamp_ntz"
-    stored = frame(any_spark, dest, columns)
-    matches = match_changed_rows(
-        frame(any_spark, [(key, *row) for key, row in enumerate(source)], f"id int, {columns}"),
-        stored,
-        Content.of(stored.schema),
-        key="id",
-        time_column="at",
-        max_changed=max_changed,
+        values = [str(rng.randrange(choices)) for choices in (3, 30, 10**6, 10**6, 10**6)]
+        return [*values, rng.choice([None, "x"]), START + timedelta(seconds=rng.uniform(0, 1e7))]
+
+    source, dest, expected = [random_row() for _ in range(400)], [], []
+    for key in range(120):
+        shift, row = rng.choice([0, 61, -3600, 10**7]), list(source[key])
+        edited = rng.sample(range(6), rng.randint(0, 2) if shift else rng.randint(1, 5))
+        dest.append(["old" if n in edited else value for n, value in enumerate(row[:6])])
+        dest[-1].append(row[6] - timedelta(seconds=shift))
+        changed = ["abcdef"[n] for n in edited] + ["at"] * bool(shift)
+        expected.append((key, sorted(changed), shift))
+    dest += [random_row() for _ in range(30)] + source[:200]
+    found = matches_of(any_spark, source + source[:9], dest)
+    assert bag(found.select("source_id", "changed_columns", "time_shift_s")) == bag(
+        expected + [(None, None, None)] * 30
+    )
+
+
+def test_a_lone_row_is_traced_past_a_minute_two_edits_or_a_lost_time(spark):
+    dest = [(*"abcdef", START - timedelta(seconds=61)), (*"XYcdef", START), (*"abcdef", None)]
+    found = matches_of(spark, [(*"abcdef", START)], [*dest, (*"UVWXYZ", START + timedelta(days=2))])
+    assert bag(found.select("verdict", "changed_columns")) == bag(
+        [("changed", ["at"]), ("changed", ["a", "b"]), ("changed", ["at"]), ("deleted", None)]
     )
-    assert bag(matches.select(*stored.columns, "stale_copies", "source_id")) == bag(expected)
 
 
 def test_stale_activity_is_traced_unless_it_predates_the_source(spark, sample_folder):
