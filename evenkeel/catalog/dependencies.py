@@ -1,17 +1,15 @@
 """The foreign key graph of every source database: load order, cycles, dependents and groups.
 
 A fleet is very many small graphs, which one shuffle by database settles. The size of each graph
-is checked first, and one that is too large for a task is analysed by repeated joins instead.
+is checked first, and one that is too large for a task is shared out or reduced by joins first.
 Links to or from anything but a base table of the source are ignored.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from evenkeel.catalog import large_graphs, small_graphs
 from evenkeel.catalog.snapshot import TABLE_KEY, Catalog
@@ -20,10 +18,6 @@ from evenkeel.operators.frames import SOURCE
 from evenkeel.operators.skew import flag_present
 from evenkeel.settings import GRAPH_TASK_ROWS
 
-# The only code that runs in Python workers travels with its tasks, so executors need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(small_graphs)
-
 
 def load_order(catalog: Catalog) -> DataFrame:
     """Order each database's tables so that parents come first, otherwise by name.
@@ -44,7 +38,8 @@ def cycles(catalog: Catalog) -> DataFrame:
 def dependents(catalog: Catalog) -> DataFrame:
     """How many other tables and rows depend on each table, and how far away the farthest is."""
     columns = "direct_dependents long, all_dependents long, dependent_rows long, max_depth int"
-    return _analyse(catalog, small_graphs.dependents, large_graphs.dependents, columns)
+    analyses = small_graphs.dependents, large_graphs.dependents
+    return _analyse(catalog, *analyses, columns, large_graphs.TABLES_PER_SHARE)
 
 
 def linked_groups(catalog: Catalog) -> DataFrame:
@@ -58,18 +53,17 @@ def _analyse(
     in_one_task: small_graphs.Analysis,
     by_joins: Callable[[large_graphs.Graph], DataFrame],
     columns: str,
+    most_entries: float = math.inf,
 ) -> DataFrame:
-    schema = StructType.fromDDL(f"source_db string, table_name string, {columns}")
-    solve = small_graphs.over_arrow(in_one_task, to_arrow_schema(schema))
     entries = _entries(catalog)
-    limit = GRAPH_TASK_ROWS.of(entries.sparkSession)
+    limit = min(GRAPH_TASK_ROWS.of(entries.sparkSession), most_entries)
     oversized = entries.groupBy("source_db").count().where(F.col("count") > limit)
     if oversized.isEmpty():
-        return entries.groupBy("source_db").applyInArrow(solve, schema)
+        return small_graphs.in_tasks(entries, in_one_task, columns)
     entries = flag_present(entries, oversized, ["source_db"], "oversized")
-    small = entries.where(~F.col("oversized")).groupBy("source_db").applyInArrow(solve, schema)
+    small = small_graphs.in_tasks(entries.where(~F.col("oversized")), in_one_task, columns)
     large = by_joins(large_graphs.Graph.of(entries.where("oversized")))
-    return small.unionByName(large.select(*(F.col(f.name).cast(f.dataType) for f in schema)))
+    return small.unionByName(large.select(*(F.col(f.name).cast(f.dataType) for f in small.schema)))
 
 
 def _entries(catalog: Catalog) -> DataFrame:

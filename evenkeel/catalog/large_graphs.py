@@ -1,23 +1,30 @@
 """The analyses of ``dependencies`` as repeated joins, for databases of any size.
 
-Each pass is written to the workspace, and a count taken during that write ends the loop.
+Each pass is written to the workspace. Passes that go level by level end as soon as what is left of
+every database fits one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.catalog import small_graphs
 from evenkeel.catalog.snapshot import TABLE_KEY
-from evenkeel.functions.columns import or_zero, sum_or_zero
+from evenkeel.functions.columns import or_zero
 from evenkeel.operators.frames import union_all
 from evenkeel.operators.skew import flag_present, lookup
 from evenkeel.operators.timeline import Timeline, total
+from evenkeel.settings import GRAPH_TASK_ROWS, shuffle_partitions
 from evenkeel.workspace import materialize, materialize_measured
 
+# Counting dependents is quadratic in a deep graph, so one task follows only this many tables.
+TABLES_PER_SHARE = 4096
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -53,13 +60,25 @@ def load_order(graph: Graph) -> DataFrame:
     )
     name, is_ready = F.col("table_name"), F.col("waits_for") == 0
     turn = F.array_append(F.filter("last_parent", lambda other: other > name), name)
-    waves = []
+    waves = [graph.tables.limit(0).withColumns({"wave": F.lit(0), "rank": F.lit(0)})]
     for wave in count():
         unplaced, ready = materialize_measured(unplaced, "waves", F.count_if(is_ready))
         if not ready:
+            waves.append(unplaced.select(*TABLE_KEY, F.array(name).alias("turn")))
+            break
+        if _fits_a_task(unplaced, 1 + F.col("waits_for")):
+            links = graph.links.join(unplaced, TABLE_KEY, "left_semi")
+            links = flag_present(links, unplaced, _table_at("parent"), "open").where("open")
+            rest = small_graphs.in_tasks(
+                unplaced.unionByName(links, allowMissingColumns=True),
+                small_graphs.remaining_turns,
+                "wave int, turn array<string>, rank int",
+                value="last_parent",
+            )
+            waves.append(rest.withColumn("wave", F.col("wave") + wave))
             break
         placed = unplaced.where(is_ready).select(*TABLE_KEY, turn.alias("turn"))
-        waves.append(placed.withColumns({"blocked": F.lit(False), "wave": F.lit(wave)}))
+        waves.append(placed.withColumn("wave", F.lit(wave)))
         released = (
             lookup(graph.links, placed, _table_at("parent"))
             .where(F.col("turn").isNotNull())
@@ -72,10 +91,9 @@ def load_order(graph: Graph) -> DataFrame:
             (F.col("waits_for") - or_zero("placed")).alias("waits_for"),
             F.greatest("last_parent", "turn").alias("last_parent"),
         )
-    blocked = unplaced.select(*TABLE_KEY).withColumns(
-        {"turn": F.array(name), "blocked": F.lit(True), "wave": F.lit(None).cast("int")}
-    )
-    in_order = Timeline.of(union_all([*waves, blocked]), ["source_db"], ["blocked", "turn"])
+    turns = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), waves)
+    turns = materialize(turns.withColumn("blocked", F.col("wave").isNull()), "turns")
+    in_order = Timeline.of(turns, ["source_db"], ["blocked", "turn", "rank"])
     return in_order.through(load_position=total(F.lit(1))).rows
 
 
@@ -110,29 +128,44 @@ def cycles(graph: Graph) -> DataFrame:
 
 
 def dependents(graph: Graph) -> DataFrame:
-    """Search outwards from all tables at once, one step a pass, following only real links."""
-    pair = [*TABLE_KEY, "dependent"]
-    steps = graph.links.toDF("source_db", "next", "dependent")
-    frontier = graph.tables.select(*TABLE_KEY, F.col("table_name").alias("dependent"))
-    found = [frontier.withColumn("depth", F.lit(0))]
-    for depth in count(1):
-        reached = frontier.join(steps, ["source_db", "dependent"])
-        pairs = reached.select(*TABLE_KEY, F.col("next").alias("dependent")).distinct()
-        unseen = pairs.join(union_all(found), pair, "left_anti")
-        frontier, size = materialize_measured(unseen, "dependents", F.count("*"))
-        if not size:
-            break
-        found.append(frontier.withColumn("depth", F.lit(depth)))
-    is_other = F.col("depth") > 0
+    """Deal the tables into shares. A task counts one share's tables for all that they depend on.
+
+    It needs the links above its share. Those of the lowest levels are followed by joins until the
+    others are few enough to go to every share. No pair of tables is ever a row, and a hub is one
+    row per share.
+    """
+    counts = graph.tables.groupBy("source_db").agg(
+        F.ceil(F.count("*") / TABLES_PER_SHARE).alias("shares")
+    )
+    share = F.pmod(F.xxhash64("table_name"), "shares").alias("share")
+    own = lookup(graph.tables, counts, ["source_db"]).select(*TABLE_KEY, share, "row_count")
+    reached, upper, size = own.drop("row_count"), graph.links, None
+    while not _fits_a_task(upper, F.lit(1)):
+        referred_to = upper.select("source_db", F.col("parent").alias("table_name")).distinct()
+        upper = materialize(upper.join(referred_to, TABLE_KEY, "left_semi"), "upper")
+        above = reached.join(graph.links, TABLE_KEY).select("source_db", "parent", "share")
+        before = size
+        reached, size = materialize_measured(reached.union(above).distinct(), "above", F.count("*"))
+        if size == before:
+            upper = upper.limit(0)
+
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    shared = lookup(upper, counts, ["source_db"]).select(*TABLE_KEY, "parent", every_share)
+    links = shared.unionByName(reached.join(graph.links, TABLE_KEY))
+    ends = F.explode(F.array("table_name", "parent")).alias("table_name")
+    tables = (
+        own.unionByName(links.select("source_db", ends, "share"), allowMissingColumns=True)
+        .groupBy(*TABLE_KEY, "share")
+        .agg(F.max("row_count").alias("row_count"))
+    )
+    entries = tables.unionByName(links, allowMissingColumns=True)
+    entries = entries.repartition(shuffle_partitions(entries.sparkSession), "source_db", "share")
+    summed = ("direct_dependents", "all_dependents", "dependent_rows")
+    columns = ", ".join(f"{name} bigint" for name in (*summed, "max_depth"))
     return (
-        lookup(union_all(found), graph.tables, _table_at("dependent"))
+        small_graphs.in_tasks(entries, small_graphs.dependents, columns, "share")
         .groupBy(*TABLE_KEY)
-        .agg(
-            F.count_if(F.col("depth") == 1).alias("direct_dependents"),
-            F.count_if(is_other).alias("all_dependents"),
-            sum_or_zero("row_count", is_other).alias("dependent_rows"),
-            F.max("depth").alias("max_depth"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in summed), F.max("max_depth").alias("max_depth"))
     )
 
 
@@ -147,6 +180,11 @@ def linked_groups(graph: Graph) -> DataFrame:
     )
 
 
+def _fits_a_task(rows: DataFrame, entries: Column) -> bool:
+    sizes = rows.groupBy("source_db").agg(F.sum(entries).alias("entries"))
+    return sizes.where(F.col("entries") > GRAPH_TASK_ROWS.of(rows.sparkSession)).isEmpty()
+
+
 def _member(label: Column, is_loop: bool) -> list[Column]:
     return [label.alias("label"), F.lit(is_loop).alias("is_loop")]
 

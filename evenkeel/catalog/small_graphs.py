@@ -1,99 +1,176 @@
-"""The analyses of ``dependencies`` for one database of checked size, inside one task."""
+"""The analyses of ``dependencies`` for one database, or a part of checked size, inside one task."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import suppress
-from graphlib import CycleError, TopologicalSorter
-from heapq import heappop, heappush
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from heapq import heapify, heappop, heappush
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-# For each table, its row count, and the tables that it is linked to.
-Sizes = Mapping[str, int]
+from evenkeel.shipping import ship_package
+
+# For each table a value, such as its row count, and the tables that it is linked to.
+Values = Mapping[str, Any]
 Links = Mapping[str, set[str]]
-Analysis = Callable[[Sizes, Links], Iterator[tuple]]
+Analysis = Callable[[Values, Links], Iterator[tuple]]
+
+# The most distances that are held at once, at four bytes each.
+_DISTANCES_AT_ONCE = 2**25
+_UNREACHED = 2**30
+
 
+def in_tasks(
+    entries: DataFrame, analysis: Analysis, columns: str, *parts: str, value: str = "row_count"
+) -> DataFrame:
+    """Apply ``analysis`` to each database, or to each of its ``parts``, giving tables ``columns``.
 
-def over_arrow(analysis: Analysis, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
-    """Adapt an analysis to the tables and links of one database as Spark delivers them."""
+    Of the ``entries``, a table has its ``value`` and a link has a ``parent``.
+    """
+    spark_schema = StructType.fromDDL(f"source_db string, table_name string, {columns}")
+    schema = to_arrow_schema(spark_schema)
 
-    def solve(entries: pa.Table) -> pa.Table:
-        columns = entries.to_pydict()
-        rows = list(zip(columns["table_name"], columns["parent"], columns["row_count"]))
-        sizes = {table: size for table, parent, size in rows if parent is None}
-        parents = {table: set() for table in sizes}
+    def solve(group: pa.Table) -> pa.Table:
+        rows = list(zip(*(group[name].to_pylist() for name in ("table_name", "parent", value))))
+        values = {table: own for table, parent, own in rows if parent is None}
+        parents = {table: set() for table in values}
         for table, parent, _ in rows:
-            if table in sizes and parent in sizes:
+            if table in values and parent in values:
                 parents[table].add(parent)
-        results = [(columns["source_db"][0], *row) for row in analysis(sizes, parents)]
+        database = group["source_db"][0].as_py()
+        results = [(database, *row) for row in analysis(values, parents)]
         return pa.table(list(zip(*results)), schema=schema) if results else schema.empty_table()
 
-    return solve
+    ship_package(entries.sparkSession)
+    return entries.groupBy("source_db", *parts).applyInArrow(solve, spark_schema)
 
 
-def load_order(sizes: Sizes, parents: Links) -> Iterator[tuple]:
-    waves = _waves(parents)
+def load_order(sizes: Values, parents: Links) -> Iterator[tuple]:
+    waves = {table: wave for table, wave, _ in _placed(dict.fromkeys(sizes), parents)}
     for position, table in enumerate([*waves, *sorted(sizes.keys() - waves.keys())], start=1):
         yield table, position, table not in waves, waves.get(table)
 
 
-def cycles(sizes: Sizes, parents: Links) -> Iterator[tuple]:
-    children = _reversed(parents)
-    # Only a table that can be ordered neither from above nor from below may lie on a cycle.
-    settled = {*_waves(parents), *_waves(children)}
-    for first in sorted(sizes):
-        if first not in settled and first in (ancestors := _distances(first, parents)):
-            group = ancestors.keys() & _distances(first, children).keys()
-            settled |= group
-            yield from ((table, first, len(group), table in parents[table]) for table in group)
-
-
-def dependents(sizes: Sizes, parents: Links) -> Iterator[tuple]:
-    children = _reversed(parents)
-    for table in sizes:
-        below = _distances(table, children)
-        below.pop(table, None)
-        depths = list(below.values())
-        yield table, depths.count(1), len(below), sum(map(sizes.get, below)), max(depths, default=0)
-
-
-def linked_groups(sizes: Sizes, parents: Links) -> Iterator[tuple]:
-    children, grouped = _reversed(parents), set()
+def remaining_turns(last_parents: Values, parents: Links) -> Iterator[tuple]:
+    """Finish ``large_graphs.load_order``: each table's wave from now on, its turn, and its rank."""
+    blocked = set(last_parents)
+    for rank, (table, wave, turn) in enumerate(_placed(last_parents, parents)):
+        blocked.remove(table)
+        yield table, wave, turn, rank
+    yield from ((table, None, [table], 0) for table in blocked)
+
+
+def cycles(sizes: Values, parents: Links) -> Iterator[tuple]:
+    """Kosaraju's two searches."""
+    children, seen = _reversed(parents), set()
+    for first in reversed(_postorder(sizes, parents, set())):
+        group = _postorder([first], children, seen)
+        if len(group) > 1 or (group and first in parents[first]):
+            name = min(group)
+            yield from ((table, name, len(group), table in parents[table]) for table in group)
+
+
+def dependents(sizes: Values, parents: Links) -> Iterator[tuple]:
+    """Count, for every table, its dependents among those whose size is given.
+
+    The distances from a block of tables move up the links together, as one vector per table.
+    """
+    totals = {table: np.zeros(4, np.int64) for table in sizes}
+    counted = [table for table in _postorder(sizes, parents, set()) if sizes[table] is not None]
+    width = max(_DISTANCES_AT_ONCE // max(len(sizes), 1), 1)
+    for start in range(0, len(counted), width):
+        block = counted[start : start + width]
+        tables, distances = _distances_up(block, parents)
+        distances *= distances < _UNREACHED
+        below, rows = distances > 0, np.array([sizes[table] for table in block], np.int64)
+        found = (distances == 1).sum(1), below.sum(1), np.einsum("ij,j->i", below, rows)
+        for table, sums, depth in zip(tables, np.column_stack(found), distances.max(1).tolist()):
+            totals[table][:3] += sums
+            totals[table][3] = max(totals[table][3], depth)
+    return ((table, *figures.tolist()) for table, figures in totals.items())
+
+
+def linked_groups(sizes: Values, parents: Links) -> Iterator[tuple]:
+    children, seen = _reversed(parents), set()
     neighbours = {table: parents[table] | children[table] for table in sizes}
     for first in sorted(sizes):
-        if first not in grouped:
-            group = {first, *_distances(first, neighbours)}
-            grouped |= group
-            rows = sum(map(sizes.get, group))
-            yield from ((table, first, len(group), rows) for table in group)
-
-
-def _waves(parents: Links) -> dict[str, int]:
-    """The wave of each table that no cycle blocks, the least ready name always coming next."""
-    sorter, waves, ready = TopologicalSorter(parents), {}, []
-    with suppress(CycleError):
-        sorter.prepare()
-    while sorter.is_active():
-        for table in sorter.get_ready():
-            heappush(ready, table)
-        table = heappop(ready)
+        group = _postorder([first], neighbours, seen)
+        rows = sum(map(sizes.get, group))
+        yield from ((table, first, len(group), rows) for table in group)
+
+
+def _placed(last_parents: Values, parents: Links) -> Iterator[tuple[str, int, list[str]]]:
+    """Each table that no cycle blocks, with its wave and turn. The least ready name comes next.
+
+    Where turns of parents outside this part are given, a table's turn is kept up to its first name
+    from inside. All tables with that turn are inside too, so their order here tells them apart.
+    """
+
+    def entry(table: str) -> tuple[list[str], str]:
+        if last_parents[table] is None:
+            return [], table
+        last = max([last_parents[table], *(turns[parent] for parent in parents[table])])
+        if last and last[-1] in parents and table < last[-1]:
+            return last, table
+        return [name for name in last if name > table] + [table], table
+
+    children, waves, turns = _reversed(parents), {}, {}
+    waits_for = {table: len(own) for table, own in parents.items()}
+    ready = [entry(table) for table, count in waits_for.items() if not count]
+    heapify(ready)
+    while ready:
+        turn, table = heappop(ready)
+        turns[table] = turn
         waves[table] = max((waves[parent] + 1 for parent in parents[table]), default=0)
-        sorter.done(table)
-    return waves
-
-
-def _distances(start: str, links: Links) -> dict[str, int]:
-    """The fewest steps, at least one, from ``start`` to each table that it reaches."""
-    distances, frontier, steps = {}, {start}, 0
-    while frontier:
-        steps += 1
-        frontier = {near for table in frontier for near in links[table] if near not in distances}
-        distances.update(dict.fromkeys(frontier, steps))
-    return distances
+        yield table, waves[table], turn
+        for child in children[table]:
+            waits_for[child] -= 1
+            if not waits_for[child]:
+                heappush(ready, entry(child))
+
+
+def _distances_up(block: list[str], parents: Links) -> tuple[list[str], np.ndarray]:
+    """The tables that ``block`` reaches, and the fewest steps to each from each table in it.
+
+    Children go before their parents, so a graph without cycles takes one sweep.
+    """
+    tables = _postorder(block, parents, set())
+    distances = np.full((len(tables), len(block)), _UNREACHED, np.int32)
+    of = dict(zip(tables, distances))
+    for column, table in enumerate(block):
+        of[table][column] = 0
+    sweep, changed, passed = tables, set(block), set()
+    while changed:
+        sweep = sweep[::-1]
+        for table in filter(changed.__contains__, sweep):
+            changed.remove(table)
+            passed.add(table)
+            further = of[table] + 1
+            for parent in parents[table]:
+                if parent not in passed or (further < of[parent]).any():
+                    np.minimum(of[parent], further, out=of[parent])
+                    changed.add(parent)
+    return tables, distances
+
+
+def _postorder(starts: Iterable[str], links: Links, seen: set[str]) -> list[str]:
+    """The tables not yet ``seen`` that ``starts`` reach, each after those found through it."""
+    order, stack = [], [(None, iter(starts))]
+    while stack:
+        for table in stack[-1][1]:
+            if table not in seen:
+                seen.add(table)
+                stack.append((table, iter(links[table])))
+                break
+        else:
+            order.append(stack.pop()[0])
+    return order[:-1]
 
 
 def _reversed(links: Links) -> Links:
-    reverse = defaultdict(set)
+    reverse = {table: set() for table in links}
     for table, targets in links.items():
         for target in targets:
             reverse[target].add(table)

@@ -25,7 +25,7 @@ HOT_KEY_ROWS = Limit("spark.evenkeel.hotKeyRows", 50_000)
 BROADCAST_ROWS = Limit("spark.evenkeel.broadcastRows", 2_000_000)
 
 # The most tables plus foreign key links of one database that a single task analyses.
-GRAPH_TASK_ROWS = Limit("spark.evenkeel.graphTaskRows", 50_000)
+GRAPH_TASK_ROWS = Limit("spark.evenkeel.graphTaskRows", 500_000)
 
 # How much of a large table is sampled to find the JSON texts that it repeats.
 JSON_SAMPLE_BYTES = Limit("spark.evenkeel.jsonSampleBytes", 4 * 1024 * 1024)
@@ -33,6 +33,12 @@ JSON_SAMPLE_BYTES = Limit("spark.evenkeel.jsonSampleBytes", 4 * 1024 * 1024)
 # About how many files of a table a sample is drawn from.
 SAMPLE_FILES = Limit("spark.evenkeel.sampleFiles", 2000)
 
+# The most bytes of input files in one micro-batch, unless a single file has more.
+BATCH_BYTES = Limit("spark.evenkeel.batchBytes", 4 * 1024**3)
+
+# Streamed row versions are not merged into their table before they take up this many bytes.
+MERGE_BYTES = Limit("spark.evenkeel.mergeBytes", 256 * 1024**2)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -1,18 +1,18 @@
 """Foreign key graphs, row hierarchies and interval overlaps against brute force."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 
 from evenkeel import settings
-from evenkeel.catalog import dependencies
+from evenkeel.catalog import dependencies, large_graphs
 from evenkeel.catalog.snapshot import SCHEMAS, Catalog
 from evenkeel.operators.frames import local_frame
 from evenkeel.operators.hierarchy import chain_ends
 from evenkeel.operators.intervals import overlaps
 from evenkeel.queries.dependencies import WITH_LINKS_SQL, execution_order, fk_dependents
-from tests.support import bag, frame, run_sql
+from tests.support import bag, counted_jobs, frame, run_sql
 
 
 def distances(tables, links):
@@ -99,13 +99,39 @@ def catalog_of(spark, graphs):
         (dependencies.linked_groups, expected_linked_groups),
     ],
 )
-def test_analysis_of_random_graphs(spark, analysis, expected, task_rows):
+def test_analysis_of_random_graphs(spark, monkeypatch, analysis, expected, task_rows):
+    monkeypatch.setattr(large_graphs, "TABLES_PER_SHARE", task_rows // 2)
     session = spark.newSession()
     session.conf.set(settings.GRAPH_TASK_ROWS.key, task_rows)
     graphs = random_fleet()
     assert bag(analysis(catalog_of(session, graphs))) == expected_for_fleet(graphs, expected)
 
 
+def chain(length):
+    """Each table refers to the one before it, and names fall along the way."""
+    names = [f"{number:06d}" for number in range(length, 0, -1)]
+    return names, {"chain": (dict.fromkeys(names, 1), {(c, p) for p, c in pairwise(names)})}
+
+
+@pytest.mark.parametrize("length, task_rows", [(25_000, 500_000), (300, 298)])
+def test_dependents_on_a_long_chain_take_no_job_per_level(spark, length, task_rows):
+    session, (names, graphs) = spark.newSession(), chain(length)
+    session.conf.set(settings.GRAPH_TASK_ROWS.key, task_rows)
+    with counted_jobs(spark) as jobs:
+        found = bag(dependencies.dependents(catalog_of(session, graphs)))
+    assert found == bag(("chain", name, min(n, 1), n, n, n) for n, name in enumerate(names[::-1]))
+    assert len(jobs) < 100
+
+
+def test_a_chain_just_too_long_for_a_task_is_finished_in_one(spark):
+    session, (names, graphs) = spark.newSession(), chain(300)
+    session.conf.set(settings.GRAPH_TASK_ROWS.key, 596)
+    with counted_jobs(spark) as jobs:
+        found = bag(dependencies.load_order(catalog_of(session, graphs)))
+    assert found == bag(("chain", name, n + 1, False, n) for n, name in enumerate(names))
+    assert len(jobs) < 100
+
+
 def test_cycles_by_joins_around_a_hub_with_most_of_the_links(spark):
     session = spark.newSession()
     session.conf.set(settings.GRAPH_TASK_ROWS.key, 4)
