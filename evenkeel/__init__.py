@@ -8,15 +8,19 @@ from evenkeel.catalog.snapshot import Catalog
 from evenkeel.errors import ConstraintError, MissingTableError, RunStopped, SchemaError, SyncError
 from evenkeel.functions.content import Content
 from evenkeel.history.ledger import ledger_attempts, ledger_events
-from evenkeel.plans.compare import compare_catalogs, compare_stores
+from evenkeel.plans.compare import compare_catalogs, compare_store_enums, compare_stores
 from evenkeel.plans.copy import copy_table, copy_tables, full_copy
+from evenkeel.plans.dry_run import dry_run_key_delta, dry_run_sync
+from evenkeel.plans.evolve import evolve_and_load
 from evenkeel.plans.preview import assess_risk, preview_full_copy, preview_sync
+from evenkeel.plans.release import copy_missing_parents, release_held_rows
 from evenkeel.plans.repair import repair_partitions, upsert_table
 from evenkeel.plans.report import export_reports
 from evenkeel.plans.runner import RunOptions, RunResult
 from evenkeel.plans.sync import incremental_sync, sync_table
 from evenkeel.plans.validated_load import validated_load
-from evenkeel.plans.verify import verify_copy
+from evenkeel.plans.verify import verify_copy, verify_target
+from evenkeel.sources.catalog_store import CatalogStore
 from evenkeel.sources.frames import FrameSource
 from evenkeel.sources.jdbc import JdbcSettings, JdbcStore
 from evenkeel.sources.parquet import ParquetSource
@@ -27,6 +31,7 @@ from evenkeel.spec import ForeignKey, TableSpec
 __all__ = [
     "Catalog",
     "CatalogSource",
+    "CatalogStore",
     "ConstraintError",
     "Content",
     "ForeignKey",
@@ -44,9 +49,14 @@ __all__ = [
     "TableSpec",
     "assess_risk",
     "compare_catalogs",
+    "compare_store_enums",
     "compare_stores",
+    "copy_missing_parents",
     "copy_table",
     "copy_tables",
+    "dry_run_key_delta",
+    "dry_run_sync",
+    "evolve_and_load",
     "export_reports",
     "full_copy",
     "incremental_sync",
@@ -54,9 +64,11 @@ __all__ = [
     "ledger_events",
     "preview_full_copy",
     "preview_sync",
+    "release_held_rows",
     "repair_partitions",
     "sync_table",
     "upsert_table",
     "validated_load",
     "verify_copy",
+    "verify_target",
 ]

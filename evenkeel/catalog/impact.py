@@ -28,6 +28,12 @@ def table_risk(source_rows: Column, *, high: Column, medium: Column) -> Column:
     return first_label(levels, LOW)
 
 
+def overall_risk(total_rows: Column) -> Column:
+    """Aggregate: the highest ``risk_level`` of a run's tables, and high if it is very large."""
+    high = (total_rows > UNSAFE_TOTAL_ROWS) | (_tables_at(HIGH) > 0)
+    return first_label({HIGH: high, MEDIUM: _tables_at(MEDIUM) > 0}, LOW)
+
+
 def full_copy_impact(catalog: Catalog) -> DataFrame:
     """The rows that a full copy would insert into and delete from each target table."""
     entries = (
@@ -92,7 +98,7 @@ def sync_totals(impact: DataFrame) -> DataFrame:
         F.count("*").alias("total_tables"),
         *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
         F.sum("rows_to_insert").alias("total_rows"),
-        _database_risk(F.sum("rows_to_insert")).alias("risk_level"),
+        overall_risk(F.sum("rows_to_insert")).alias("risk_level"),
     )
 
 
@@ -110,11 +116,10 @@ def database_risk(catalog: Catalog) -> DataFrame:
             _tables_at(HIGH).alias("high_tables"),
             _tables_at(MEDIUM).alias("medium_tables"),
             F.sum("rows_to_insert").alias("total_rows"),
-            _database_risk(F.sum("rows_to_insert")).alias("risk_level"),
+            overall_risk(F.sum("rows_to_insert")).alias("risk_level"),
         )
     )
-    blocked = dependencies.load_order(catalog).where("blocked")
-    cyclic = blocked.groupBy("source_db").agg(F.lit(True).alias("has_cycle"))
+    cyclic = dependencies.cycles(catalog).groupBy("source_db").agg(F.lit(True).alias("has_cycle"))
     has_cycle = F.col("has_cycle").isNotNull()
     warnings = {
         "foreign keys form a cycle": has_cycle,
@@ -156,8 +161,3 @@ def _action(if_present: str) -> Column:
 
 def _tables_at(level: str) -> Column:
     return F.count_if(F.col("risk_level") == level)
-
-
-def _database_risk(total_rows: Column) -> Column:
-    high = (total_rows > UNSAFE_TOTAL_ROWS) | (_tables_at(HIGH) > 0)
-    return first_label({HIGH: high, MEDIUM: _tables_at(MEDIUM) > 0}, LOW)

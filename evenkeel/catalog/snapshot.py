@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from evenkeel.operators.frames import DEST, SOURCE, local_frame, on_side
+from evenkeel.catalog.store_enums import StoreEnums
+from evenkeel.operators.frames import DEST, SOURCE, local_frame, on_side, stack_sides
 from evenkeel.sources.base import LEDGER_TABLE, Source
 from evenkeel.spec import TableSpec
 from evenkeel.threads import in_parallel
@@ -62,13 +63,16 @@ class Catalog:
             side, store, table = listed
             shared = {"source_db": source.name, "side": side, "table_name": table}
             parts = _describe_table(store, table, count_rows)
-            return {part: [shared | record for record in parts[part]] for part in SCHEMAS}
+            return {part: [shared | record for record in parts[part]] for part in parts}
 
         sides = ((SOURCE, source), (DEST, dest))
         listing = [(side, store, table) for side, store in sides for table in store.tables()]
         described = in_parallel(source.spark, describe, listing)
 
         def load(part: str) -> DataFrame:
+            if part == "enums":
+                labels = stack_sides(StoreEnums(source).labels(), StoreEnums(dest).labels())
+                return labels.select(F.lit(source.name).alias("source_db"), "*")
             records = [record for table in described for record in table[part]]
             return local_frame(source.spark, records, SCHEMAS[part])
 
@@ -138,11 +142,6 @@ def _describe_table(store: Source, table: str, count_rows: bool) -> dict[str, li
         "tables": [listing],
         "columns": list(_columns(table, store.schema(table), spec)),
         "constraints": list(_constraints(table, spec)),
-        "enums": [
-            {"enum_name": f"{table}.{column}", "enum_label": label, "sort_order": float(order)}
-            for column, labels in spec.enums.items()
-            for order, label in enumerate(labels, start=1)
-        ],
     }
 
 
@@ -159,7 +158,7 @@ def _columns(table: str, schema: StructType, spec: TableSpec) -> Iterator[Record
             "character_maximum_length": spec.max_length.get(field.name),
             "numeric_precision": field.dataType.precision if is_decimal else None,
             "numeric_scale": field.dataType.scale if is_decimal else None,
-            "udt_name": f"{table}.{field.name}" if field.name in spec.enums else full_type,
+            "udt_name": spec.enum_columns(table).get(field.name, full_type),
             "full_type": full_type,
         }
 

@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-The exit status is 1 if a table failed, a copy differs or a copy would be unsafe, and else 0.
+The exit status is 1 if a table failed or would fail, or a copy differs or would be unsafe.
 """
 
 import argparse
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from evenkeel.catalog.snapshot import Catalog
 from evenkeel.history.events import run_throughput
 from evenkeel.history.ledger import ledger_attempts, ledger_events
-from evenkeel.plans import compare, copy, preview, report, sync, verify
+from evenkeel.plans import compare, copy, dry_run, evolve, preview, report, sync, verify
 from evenkeel.plans.runner import RunOptions, RunResult
 from evenkeel.session import build_session
 from evenkeel.sources.base import Source, Store
 from evenkeel.sources.jdbc import JdbcSettings
 from evenkeel.sources.locations import LOCATION_FORMS, open_location
+from evenkeel.sources.parquet_store import ParquetStore
 from evenkeel.sources.text import FORMATS
 from evenkeel.spec import TableSpec
 from evenkeel.threads import DEFAULT_PARALLELISM
@@ -64,8 +65,21 @@ def _tables(args: Arguments) -> bool:
     return _outcome(run)
 
 
+def _evolve(args: Arguments) -> bool:
+    """Widen chosen tables to the source's columns and load their missing keys."""
+    if not isinstance(args.target, ParquetStore):
+        raise SystemExit("this job needs a target that starts with store:")
+    for table in args.table:
+        _show(evolve.evolve_and_load(args.source, args.target, table))
+    return True
+
+
 def _verify(args: Arguments) -> bool:
-    """Check a copy against its source, row by row."""
+    """Check a target against its source, row by row."""
+    if not args.identical:
+        verification = verify.verify_target(args.source, args.target, args.output)
+        _show(verification.tables)
+        return verification.ok
     tables = verify.verify_copy(args.source, args.target, args.output)
     _show(tables)
     return tables.where(F.col("differing_rows") > 0).isEmpty()
@@ -82,9 +96,12 @@ def _compare(args: Arguments) -> bool:
 
 def _preview(args: Arguments) -> bool:
     """Report what a job would change, without changing it."""
-    if args.of == "sync":
-        _show(preview.preview_sync(args.source, args.target, f"{args.output}/tables", args.table))
-        return True
+    if args.of != "full":
+        rehearse = dry_run.dry_run_sync if args.of == "sync" else dry_run.dry_run_key_delta
+        rehearsal = rehearse(args.source, args.target, args.output, args.table and [args.table])
+        _show(rehearsal.tables)
+        _show(rehearsal.totals)
+        return rehearsal.ok
     catalog = Catalog.of_stores(args.source, args.target)
     _show(preview.preview_full_copy(catalog, f"{args.output}/tables", args.table))
     risk = preview.assess_risk(catalog, f"{args.output}/risk")
@@ -130,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     verifying, comparing, previewing = map(command, (_verify, _compare, _preview))
     reporting = command(_report, ["target"])
     command(_runs, ["target"])
+    command(_evolve, writes=True).add_argument("--table", action="append", required=True)
 
     for sub in (full, by_content, chosen):
         sub.add_argument("--batch-size", type=int, help="rows per database insert")
@@ -141,8 +159,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", required=True, help="a folder that does not exist yet")
     chosen.add_argument("--table", action="append", required=True)
     chosen.add_argument("--mode", choices=copy.MODES, default="delta")
+    verifying.add_argument("--identical", action="store_true", help="compare as stored, ids too")
     comparing.add_argument("--skip-counts", action="store_true")
-    previewing.add_argument("--of", choices=("full", "sync"), default="full")
+    previewing.add_argument("--of", choices=("full", "sync", "delta"), default="full")
     previewing.add_argument("--table")
     reporting.add_argument("--format", choices=FORMATS, default="json")
     return parser

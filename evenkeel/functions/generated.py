@@ -16,6 +16,7 @@ GENERATED_NAMES = ("id", "created_at", "updated_at", "created_on", "updated_on",
 GENERATED_DEFAULTS = ("nextval", "uuid_generate", "now()", "current_timestamp")
 GENERATED_TYPE = "serial"
 
+_UNIQUE_DEFAULTS = ("nextval", "uuid_generate")
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -29,6 +30,13 @@ def is_generator(default: str) -> bool:
     return any(marker in default.translate(_ASCII_LOWER) for marker in GENERATED_DEFAULTS)
 
 
+def is_clock(name: str, default: str | None = None) -> bool:
+    """Whether a generated column takes the time, and not a value unlike any other row's."""
+    if is_generator(default or ""):
+        return not any(marker in default.translate(_ASCII_LOWER) for marker in _UNIQUE_DEFAULTS)
+    return name.translate(_ASCII_LOWER) != "id"
+
+
 def generated_flag(name: Column, default: Column, data_type: Column) -> Column:
     """The rule for the rows of a column catalog; never null."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.catalog.dependencies import load_order
 from evenkeel.catalog.snapshot import TABLE_KEY, Catalog
-from evenkeel.functions.columns import or_zero
+from evenkeel.functions.columns import first_label, or_zero
 from evenkeel.history.terms import (
     COMPLETED,
     FULL_COPY,
@@ -62,18 +62,18 @@ def full_copy_times(catalog: Catalog, rates: DataFrame) -> DataFrame:
     """How long each database's full copy would take at the fitted ``copy_rates``.
 
     ``sequential_s`` is for one table at a time. ``by_waves_s`` is for all tables of a wave side
-    by side, and those that a cycle blocks one by one. Without a usable fit, the rule of thumb
-    applies.
+    by side, and those that a cycle blocks one by one. ``rate_basis`` is ``fitted``, or tells
+    why the times are null: the ledger gives ``no_fit``, or its ``slope_not_positive``.
     """
     overhead, per_row = F.col("overhead_s"), F.col("seconds_per_row")
-    fitted = rates.where((F.col("migration_type") == FULL_COPY) & (per_row > 0))
+    fitted = rates.where(F.col("migration_type") == FULL_COPY)
     rate = fitted.select(F.array(F.greatest(overhead, F.lit(0.0)), per_row)).scalar()
-    rate = F.coalesce(rate, F.lit([float(ASSUMED_REPLACE_OVERHEAD_S), 1 / ASSUMED_ROWS_PER_S]))
+    basis = first_label({"fitted": rate[1] > 0, "slope_not_positive": rate[1] <= 0}, "no_fit")
     tables = catalog.base_tables(SOURCE).select(*TABLE_KEY, or_zero("row_count").alias("rows"))
     wave_s = F.when(F.col("blocked"), F.sum("seconds")).otherwise(F.max("seconds"))
     waves = (
         tables.join(load_order(catalog), TABLE_KEY)
-        .withColumn("seconds", rate[0] + rate[1] * F.col("rows"))
+        .withColumn("seconds", F.when(rate[1] > 0, rate[0] + rate[1] * F.col("rows")))
         .groupBy("source_db", "blocked", "wave")
         .agg(
             F.count("*").alias("total_tables"),
@@ -85,7 +85,7 @@ def full_copy_times(catalog: Catalog, rates: DataFrame) -> DataFrame:
     summed = ("total_tables", "total_rows", "sequential_s", "by_waves_s")
     totals = [F.sum(name).alias(name) for name in summed]
     needs_window = (F.sum("sequential_s") > MAINTENANCE_WINDOW_S).alias("needs_maintenance_window")
-    return waves.groupBy("source_db").agg(*totals, needs_window)
+    return waves.groupBy("source_db").agg(*totals, needs_window).withColumn("rate_basis", basis)
 
 
 def timed_attempts(ledger: DataFrame) -> DataFrame:

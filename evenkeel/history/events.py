@@ -51,6 +51,26 @@ def outcome_columns(finish: Column) -> dict[str, Column]:
     }
 
 
+def progress_trails(events: DataFrame) -> DataFrame:
+    """Each started attempt with the ``progress_counts`` that it has recorded, in order of time."""
+    counts = F.collect_set(F.when(is_kind(PROGRESS), F.struct(*EVENT_ORDER, "rows_processed")))
+    attempts = events.groupBy("attempt_id").agg(
+        first_event(TABLE_START, "table_name", "total_rows").alias("start"),
+        F.sort_array(counts)["rows_processed"].alias("progress_counts"),
+        _status(last_event(TABLE_FINISH, "status")).alias("status"),
+    )
+    so_far = or_zero(F.try_element_at("progress_counts", F.lit(-1)))
+    return attempts.where(F.col("start").isNotNull()).select(
+        "attempt_id",
+        "start.table_name",
+        "start.total_rows",
+        "progress_counts",
+        so_far.alias("rows_processed"),
+        ratio_or_zero(100.0 * so_far, F.col("start.total_rows")).alias("percent_done"),
+        "status",
+    )
+
+
 def current_attempts(events: DataFrame, *latest_fields: str) -> DataFrame:
     """Fold events into a ledger with one row per started attempt.
 

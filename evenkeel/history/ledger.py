@@ -97,6 +97,10 @@ class RunRecorder:
         self._write(self._event(terms.TABLE_START, **attempt, total_rows=source_rows))
         return attempt["attempt_id"]
 
+    def progress(self, attempt_id: int, table: str, rows: int) -> None:
+        attempt = {"attempt_id": attempt_id, "table_name": table, "rows_processed": rows}
+        self._write(self._event(terms.PROGRESS, **attempt))
+
     def complete(self, attempt_id: int, table: str, rows: int, details: Mapping[str, Any]) -> None:
         attempt = {"attempt_id": attempt_id, "table_name": table, "rows_processed": rows}
         self._finish(

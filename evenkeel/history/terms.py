@@ -13,6 +13,8 @@ KEY_DELTA = "delta_only"
 UPSERT = "upsert"
 VALIDATED_LOAD = "validated_load"
 PARTITION_REPAIR = "partition_repair"
+EVOLVING_LOAD = "evolve_and_load"
+RELEASE = "release_held_rows"
 
 REPLACING_MODES = (FULL_COPY, RECREATE)
 WHOLE_DATABASE_MODES = (FULL_COPY, CONTENT_SYNC)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import ConstraintError, SchemaError
-from evenkeel.functions.columns import any_null, any_of, first_label, named
+from evenkeel.functions.columns import any_null, any_of, first_label, named, unused_name
 from evenkeel.operators.conform import converted, overflows
-from evenkeel.operators.frames import DEST, SOURCE, on_side, project, stack_sides
+from evenkeel.operators.frames import DEST, SIDE, SOURCE, on_side, project, stack_sides
 from evenkeel.operators.skew import lookup
 from evenkeel.spec import TableSpec
 
@@ -93,8 +93,8 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def load_outcomes(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add to each source row the ``outcome`` of loading it by key; the first that applies counts.
+def load_outcomes(source: DataFrame, target: DataFrame, spec: TableSpec, column: str) -> DataFrame:
+    """Add a new ``column`` with the outcome of loading each row by key, the first that applies.
 
     They are ``null_key``, ``null_<column>``, ``long_<column>``, ``out_of_range``, ``bad_label``,
     ``present`` (the target has the key), ``duplicate_key`` (several valid rows claim a new key,
@@ -103,21 +103,24 @@ def load_outcomes(source: DataFrame, target: DataFrame, spec: TableSpec) -> Data
     rules = all_rules(source.schema, target.schema, spec)
     reason = F.coalesce(*(F.when(rule.broken, _reason(rule, spec)) for rule in rules))
     key = {name: converted(source.schema, target.schema[name]) for name in spec.key}
-    claims = stack_sides(source.where(reason.isNull()).select(*key.values()), project(target, key))
-    obstacle = first_label(
-        {PRESENT: F.bool_or(on_side(DEST)), "duplicate_key": F.count_if(on_side(SOURCE)) > 1}
-    )
-    obstacles = claims.groupBy(*map(named, key)).agg(obstacle.alias("outcome"))
-    judged = lookup(source, obstacles, key)
-    return judged.withColumn("outcome", F.coalesce(reason, F.col("outcome"), F.lit(LOADED)))
+    valid, side = source.where(reason.isNull()).select(*key.values()), unused_name(SIDE, key)
+    claims = stack_sides(valid, project(target, key), side)
+    obstacles = {
+        PRESENT: F.bool_or(on_side(DEST, side)),
+        "duplicate_key": F.count_if(on_side(SOURCE, side)) > 1,
+    }
+    per_key = claims.groupBy(*map(named, key)).agg(first_label(obstacles).alias(column))
+    judged = lookup(source, per_key, key)
+    return judged.withColumn(column, F.coalesce(reason, named(column), F.lit(LOADED)))
 
 
 def require_columns(columns: Sequence[str], target: StructType, spec: TableSpec) -> None:
-    """Raise unless the target has all of ``columns`` and can fill the others."""
+    """Raise unless the target has all of ``columns``, and can generate or default the others."""
     unknown = [name for name in columns if name not in target.names]
     if unknown:
         raise SchemaError(f"the target lacks the columns {unknown}")
-    unfilled = [name for name in spec.required if name not in (*columns, *spec.defaults)]
+    needed = spec.content_columns(spec.required)
+    unfilled = [name for name in needed if name not in (*columns, *spec.defaults)]
     if unfilled:
         raise SchemaError(f"the target requires the columns {unfilled}, which have no default")
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from evenkeel.functions.columns import any_of, named
 from evenkeel.functions.generated import is_generator
@@ -25,9 +25,11 @@ def drop_generated(rows: DataFrame, spec: TableSpec, *, keep_key: bool = False)
 def converted(source: StructType, field: StructField) -> Column:
     """The source's column in the type of ``field``; null where a value does not fit.
 
-    Decimals are rounded with halves away from zero, and a date drops the time of day.
+    Numbers are rounded with halves away from zero, and a date drops the time of day.
     """
-    value = named(field.name)
+    value, own_type = named(field.name), source[field.name].dataType
+    if isinstance(own_type, FractionalType) and isinstance(field.dataType, IntegralType):
+        value = F.round(value)
     if not _same_type(source[field.name], field):
         value = value.try_cast(field.dataType)
     return value.alias(field.name)
@@ -79,9 +81,14 @@ def conform(
     return rows.select(*map(column, target), *flags)
 
 
+def constant_defaults(defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those ``defaults`` that are not generators, as expressions that any SQL engine reads."""
+    constants = {name: default for name, default in defaults.items() if not is_generator(default)}
+    return {name: _TRAILING_CAST.sub("", default) for name, default in constants.items()}
+
+
 def _default(field: StructField, defaults: Mapping[str, str]) -> Column:
-    expression = defaults.get(field.name, "NULL")
-    constant = "NULL" if is_generator(expression) else _TRAILING_CAST.sub("", expression)
+    constant = constant_defaults(defaults).get(field.name, "NULL")
     return F.expr(constant).cast(field.dataType).alias(field.name)
 
 

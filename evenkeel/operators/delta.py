@@ -32,7 +32,11 @@ def missing_by_content(
     other = project(other, content.names)
     if is_batch:
         other = narrowed_to_batch(other, rows, content.exact_names)
-    known = with_digest(other, content, is_large=not is_batch)
+    return missing_by_digest(rows, with_digest(other, content, is_large=not is_batch), content)
+
+
+def missing_by_digest(rows: DataFrame, known: DataFrame, content: Content) -> DataFrame:
+    """``missing_by_content`` for a table whose ``DIGEST`` columns are ``known`` already."""
     hot = hot_keys(rows, DIGEST, lambda sample: with_digest(sample, content, is_large=False))
     flagged = flag_present(with_digest(rows, content), known, DIGEST, _PRESENT, hot=hot)
     return flagged.where(~F.col(_PRESENT)).drop(_PRESENT, *DIGEST)
@@ -52,10 +56,6 @@ def missing_by_key(
     return flagged.where(~F.col(_PRESENT)).drop(_PRESENT)
 
 
-def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return project(rows, key).distinct()
-
-
 def key_conflicts(
     source: DataFrame, target: DataFrame, key: Sequence[str], content: Content
 ) -> DataFrame:

@@ -14,31 +14,33 @@ from evenkeel.functions.columns import quoted
 
 SOURCE = "source"
 DEST = "dest"
+SIDE = "side"
 
 
 def project(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The named columns of ``rows``; a scan below reads no others."""
-    return rows.select(*map(quoted, columns))
+    """The named columns of ``rows``; a scan below reads no others. No columns give no rows."""
+    chosen = [quoted(name) for name in columns]
+    return rows.select(*chosen) if chosen else rows.select().limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def stack_sides(source: DataFrame, dest: DataFrame) -> DataFrame:
-    """The rows of both tables behind a ``side`` column.
+def stack_sides(source: DataFrame, dest: DataFrame, column: str = SIDE) -> DataFrame:
+    """The rows of both tables behind a ``column`` that tells their side.
 
     Grouping them compares the sides in a single shuffle with map-side aggregation, where a full
     outer join would move every row and could not split a hot key.
     """
     return union_all(
-        rows.select(F.lit(side).alias("side"), "*")
+        rows.select(F.lit(side).alias(column), "*")
         for side, rows in ((SOURCE, source), (DEST, dest))
     )
 
 
-def on_side(side: str) -> Column:
-    return F.col("side") == side
+def on_side(side: str, column: str = SIDE) -> Column:
+    return F.col(quoted(column)) == side
 
 
 def side_value(side: str, value: Column | str) -> Column:

@@ -16,20 +16,19 @@ UNCHANGED = "unchanged"
 TARGET_ONLY = "target_only"
 
 
-def upserted(
+def upsert_outcomes(
     source: DataFrame,
     target: DataFrame,
     key: Sequence[str],
     content: Content,
-    action: str,
     defaults: Mapping[str, str],
 ) -> DataFrame:
-    """The target with the source's new and changed rows, and in ``action`` what befell each row.
+    """Each unique ``key`` of either side, its ``action`` and, if it is to be written, its ``row``.
 
     A row whose ``content`` is equal keeps all its old values, and nothing is deleted. A column
-    that the source lacks keeps its value, or takes its default in a new row. Keys must be unique.
+    that the source lacks keeps its value, or takes its default in a new row.
     """
-    new, old = F.col("_source"), F.col("_dest")
+    new, old, action = F.col("_source"), F.col("_dest"), F.col("action")
     actions = {
         INSERTED: old.isNull(),
         TARGET_ONLY: new.isNull(),
@@ -37,13 +36,27 @@ def upserted(
     }
 
     def merged(name: str) -> Column:
-        takes_new = [INSERTED, UPDATED] if name in source.columns else [INSERTED]
-        return F.when(named(action).isin(takes_new), new[name]).otherwise(old[name]).alias(name)
+        takes_new = old.isNull() | F.lit(name in source.columns)
+        return F.when(takes_new, new[name]).otherwise(old[name]).alias(name)
 
+    packed = F.struct(*map(named, key)).alias("key")
+    row = F.when(action.isin(INSERTED, UPDATED), F.struct(*map(merged, target.columns)))
     return (
         paired_by_key(conform(source, target.schema, defaults), target, key, target.columns)
-        .select(new, old, first_label(actions, UNCHANGED).alias(action))
-        .select(*map(merged, target.columns), named(action))
+        .select(packed, new, old, first_label(actions, UNCHANGED).alias("action"))
+        .select("key", action, row.alias("row"))
+    )
+
+
+def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key the ``row`` with the least fingerprint, and whether others ``contested`` it."""
+    printed = rows.select(
+        F.struct(*map(named, key)).alias("key"),
+        F.struct("*").alias("row"),
+        Content.identical(rows.schema).fingerprint.alias("print"),
+    )
+    return printed.groupBy("key").agg(
+        F.min_by("row", "print").alias("row"), (F.min("print") < F.max("print")).alias("contested")
     )
 
 

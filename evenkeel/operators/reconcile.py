@@ -1,15 +1,25 @@
 """Verify a copy against its source: row by row, by checksums and by totals."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-from evenkeel.functions.columns import all_labels, first_label, named, or_zero, sum_or_zero
+from pyspark.sql.types import BooleanType, DecimalType, StructField
+
+from evenkeel.functions.columns import (
+    all_labels,
+    any_of,
+    first_label,
+    named,
+    or_zero,
+    sum_or_zero,
+    unused_name,
+)
 from evenkeel.functions.content import Content
+from evenkeel.operators.conform import converted, overflows
 from evenkeel.operators.digests import DIGEST, with_digest
-from evenkeel.operators.frames import DEST, SOURCE, on_side, project, side_value, stack_sides
+from evenkeel.operators.frames import DEST, SIDE, SOURCE, on_side, project, side_value, stack_sides
 from evenkeel.operators.scans import spread
 from evenkeel.operators.skew import lookup
 from evenkeel.workspace import materialize
@@ -104,23 +114,52 @@ def delta_size(source: DataFrame, dest: DataFrame, content: Content) -> DataFram
     )
 
 
-def unpaired_rows(source: DataFrame, dest: DataFrame, content: Content) -> DataFrame:
-    """One row: ``differing_rows``, those on either side without an equal partner of their own."""
-    surplus = F.abs(F.col("source_copies") - F.col("dest_copies"))
-    return content_counts(source, dest, content).agg(sum_or_zero(surplus).alias("differing_rows"))
+def paired_rows(source: DataFrame, dest: DataFrame, content: Content) -> DataFrame:
+    """One row: ``matched_rows``, how many on each side have an equal partner of their own."""
+    pairs = F.least("source_copies", "dest_copies")
+    return content_counts(source, dest, content).agg(sum_or_zero(pairs).alias("matched_rows"))
+
+
+def without_loss(
+    source: DataFrame, dest: DataFrame, content: Content
+) -> tuple[DataFrame, DataFrame, Content]:
+    """Both sides in the target's types, and a content under which no narrowed value matches.
+
+    One more column marks the source rows that do not survive the way to those types and back. That
+    amounts to comparing in the wider type, and also works where neither type is wider.
+    """
+    source, dest = project(source, content.names), project(dest, content.names)
+    retyped = [source.schema[name] for name in overflows(source.schema, dest.schema)]
+    if not retyped:
+        return source, dest, content
+    narrowed = {field.name: converted(source.schema, field) for field in dest.schema}
+    restored = F.struct(*(narrowed[f.name].try_cast(f.dataType).alias(f.name) for f in retyped))
+    original = F.struct(*(named(field.name) for field in retyped))
+    changes = replace(content, fields=tuple(retyped)).differences(original, restored)
+    mark = StructField(unused_name("narrowed", content.names), BooleanType())
+    return (
+        source.select(*narrowed.values(), any_of(changes.values()).alias(mark.name)),
+        dest.withColumn(mark.name, F.lit(False)),
+        replace(content, fields=(*content.fields, mark)),
+    )
 
 
 def fingerprint_matches(
     source: DataFrame, dest: DataFrame, key: Sequence[str], content: Content
 ) -> DataFrame:
-    """Each row's ``side``, key and ``fingerprint``, and how many rows on each side share it."""
-    columns = [*key, *content.names]
-    rows = stack_sides(spread(project(source, columns)), spread(project(dest, columns)))
-    prints = materialize(
-        rows.select("side", *map(named, key), content.fingerprint.alias("fingerprint")), "prints"
+    """Each row's ``side``, key and ``fingerprint``, and how many rows on each side share it.
+
+    If the key has a column of either name, the added one gets a leading underscore.
+    """
+    side, digest = unused_name(SIDE, key), unused_name("fingerprint", key)
+    sides = (
+        spread(project(rows, dict.fromkeys([*key, *content.names]))).select(
+            *map(named, key), content.fingerprint.alias(digest)
+        )
+        for rows in (source, dest)
     )
-    matches = prints.groupBy("fingerprint").agg(*_side_counts("matches"))
-    return lookup(prints, matches, ["fingerprint"])
+    prints = materialize(stack_sides(*sides, side), "prints")
+    return lookup(prints, prints.groupBy(digest).agg(*_side_counts("matches", side)), [digest])
 
 
 def with_value_counts(rows: DataFrame, **counted: str) -> DataFrame:
@@ -172,9 +211,10 @@ def control_totals(
     """
     dimensions = [column for _, column in levels]
     money = DecimalType(38, source.schema[amount].dataType.scale)
-    rows = stack_sides(*(project(side, [*dimensions, amount]) for side in (source, dest)))
-    measures = _side_counts("rows") + [
-        F.sum(F.when(on_side(side), named(amount).cast(money))).alias(f"{side}_amount")
+    label = unused_name(SIDE, [*dimensions, amount])
+    rows = stack_sides(*(project(side, [*dimensions, amount]) for side in (source, dest)), label)
+    measures = _side_counts("rows", label) + [
+        F.sum(F.when(on_side(side, label), named(amount).cast(money))).alias(f"{side}_amount")
         for side in (SOURCE, DEST)
     ]
     # Rolling up the finest totals instead of the rows spares copying every row once per level.
@@ -197,5 +237,5 @@ def control_totals(
     return totals.select("total_level", *map(named, dimensions), *zeros.columns, balanced)
 
 
-def _side_counts(noun: str) -> list[Column]:
-    return [F.count_if(on_side(side)).alias(f"{side}_{noun}") for side in (SOURCE, DEST)]
+def _side_counts(noun: str, column: str = SIDE) -> list[Column]:
+    return [F.count_if(on_side(side, column)).alias(f"{side}_{noun}") for side in (SOURCE, DEST)]

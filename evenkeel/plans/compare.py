@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.catalog import diff
 from evenkeel.catalog.snapshot import Catalog
-from evenkeel.functions.columns import any_of
+from evenkeel.catalog.store_enums import StoreEnums
+from evenkeel.functions.columns import any_of, or_zero
+from evenkeel.operators.frames import DEST, local_frame, on_side
 from evenkeel.sources.base import Source
 from evenkeel.workspace import save
 
@@ -46,3 +48,55 @@ def compare_stores(
     tables = diff.with_column_changes(Catalog.of_stores(source, target, count_rows=count_rows))
     report = tables.select("table_name", "source_rows", "dest_rows", *lists, status.alias("status"))
     return save(report, report_path)
+
+
+def compare_store_enums(source: Source, target: Source, folder: str) -> DataFrame:
+    """Compare the enums of two live namespaces by name, shared and unused ones included.
+
+    Writes their ``snapshot`` and the returned ``report`` to a new folder. Each ``enum_name`` has
+    the columns it is ``used_by``, its ``difference``, the labels ``missing_in_dest`` and
+    ``extra_in_dest``, and the source's ``affected_rows``, which hold a missing label.
+    """
+    catalog = Catalog.of_stores(source, target, count_rows=False).write(f"{folder}/snapshot")
+    ours, theirs = StoreEnums(source), StoreEnums(target)
+    known = catalog.enums.where(on_side(DEST))
+    affected = (
+        ours.usage()
+        .withColumn("enum_label", F.explode("labels"))
+        .join(known, ["enum_name", "enum_label"], "left_anti")
+        .dropDuplicates(["enum_name", "labels"])
+        .groupBy("enum_name")
+        .agg(F.sum("rows").alias("affected_rows"))
+    )
+    shared = F.when(F.col("difference").isNull(), "identical").otherwise("labels_differ")
+    report = (
+        _enum_listing(ours, theirs)
+        .join(diff.enum_differences(catalog), "enum_name", "left")
+        .join(affected, "enum_name", "left")
+        .select(
+            "enum_name",
+            "used_by",
+            F.coalesce("presence", shared).alias("difference"),
+            *(F.coalesce(n, F.array()).alias(n) for n in ("missing_in_dest", "extra_in_dest")),
+            or_zero("affected_rows").alias("affected_rows"),
+        )
+    )
+    return save(report, f"{folder}/report")
+
+
+def _enum_listing(ours: StoreEnums, theirs: StoreEnums) -> DataFrame:
+    """Every enum that is declared, even with no label, and its ``presence`` unless it is shared."""
+    in_source, in_dest = (
+        {*side.store.enums(), *(enum for enum, _ in side.columns)} for side in (ours, theirs)
+    )
+    used_by = {enum: set() for enum in in_source | in_dest}
+    for (enum, table), columns in (*ours.columns.items(), *theirs.columns.items()):
+        used_by[enum].update(f"{table}.{column}" for column in columns)
+    presence = dict.fromkeys(in_source - in_dest, diff.ONLY_IN_SOURCE)
+    presence |= dict.fromkeys(in_dest - in_source, diff.ONLY_IN_DEST)
+    records = [
+        {"enum_name": enum, "used_by": sorted(columns), "presence": presence.get(enum)}
+        for enum, columns in used_by.items()
+    ]
+    schema = "enum_name string, used_by array<string>, presence string"
+    return local_frame(ours.store.spark, records, schema)

@@ -1,16 +1,20 @@
 """Copy tables whole, or only the keys that their targets lack."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from evenkeel.errors import SchemaError
+from evenkeel.functions.columns import unused_name
+from evenkeel.functions.content import Content
 from evenkeel.history import terms
 from evenkeel.operators import checks
 from evenkeel.operators.conform import drop_generated, in_types_of
-from evenkeel.operators.delta import missing_by_key, narrowed_to_batch
+from evenkeel.operators.delta import missing_by_content, missing_by_key, narrowed_to_batch
 from evenkeel.operators.frames import project
+from evenkeel.operators.merge import one_per_key
 from evenkeel.plans.runner import (
     DEFAULT_OPTIONS,
     RunOptions,
@@ -19,8 +23,17 @@ from evenkeel.plans.runner import (
     Transfer,
     run_tables,
 )
-from evenkeel.plans.steps import declared_key, replace_checked, require_new_keys, wanted_columns
+from evenkeel.plans.steps import (
+    completed,
+    declared_key,
+    quarantine,
+    replace_checked,
+    require_new_keys,
+    target_spec,
+    wanted_columns,
+)
 from evenkeel.sources.base import Source, Store
+from evenkeel.spec import TableSpec
 
 MODES = ("recreate", "delta")
 
@@ -82,6 +95,15 @@ def copy_table(
     return run.tables[0]
 
 
+def new_by_key(
+    rows: DataFrame, stored: DataFrame, spec: TableSpec, key: Sequence[str], is_batch: bool = False
+) -> DataFrame:
+    """Check that the ``stored`` table takes these columns, and return the rows it lacks by key."""
+    checks.require_columns(rows.columns, stored.schema, spec)
+    known = narrowed_to_batch(stored, rows, key) if is_batch else stored
+    return missing_by_key(rows, known, key, nullable=not set(key) <= set(spec.required))
+
+
 def _replace(transfer: Transfer, keep_generated: bool) -> int:
     rows = _source_rows(transfer, keep_generated, keep_key=False)
     if not rows.columns:
@@ -96,25 +118,47 @@ def _append_new_keys(transfer: Transfer, keep_generated: bool) -> int:
     if not target.exists(table):
         return replace_checked(transfer, rows)
 
-    stored, spec = target.read(table), target.spec(table)
-    rows = project(rows, wanted_columns(transfer, rows, stored))
-    checks.require_columns(rows.columns, stored.schema, spec)
+    stored, spec = target.read(table), target_spec(transfer.source, target, table)
+    rows = project(rows, wanted_columns(transfer.source.spec(table), rows, stored))
     is_batch = transfer.source.is_batch
-    known = narrowed_to_batch(stored, rows, key) if is_batch else stored
-    new = missing_by_key(rows, known, key, nullable=not set(key) <= set(spec.required))
-    # A stream may deliver a key twice, and one row would win if they fell into different batches.
-    new = new.dropDuplicates(list(key)) if is_batch else new
+    new = new_by_key(rows, stored, spec, key, is_batch)
+    if is_batch:
+        new, set_rivals_aside = _without_rivals(transfer, new, key)
     new, require_rules = checks.watch_rules(new, checks.all_rules(new.schema, stored.schema, spec))
 
-    def audit(staged: DataFrame) -> None:
+    def check(staged: DataFrame) -> None:
         require_rules()
-        if not is_batch:
-            checks.require_unique(staged, key)
         if spec.key != key:
-            require_new_keys(project(staged, rows.columns), stored, spec.key)
-        transfer.on_staged()
+            require_new_keys(staged, stored, spec.key)
+        if is_batch:
+            set_rivals_aside()
+        else:
+            checks.require_unique(staged, key)
+
+    new, audit = completed(transfer, in_types_of(new, stored.schema), stored, check)
+    return target.append(table, new, audit=audit)
+
+
+def _without_rivals(
+    transfer: Transfer, rows: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, Callable[[], None]]:
+    """One row per key, since a stream must not stop for good at a key that it delivers twice.
+
+    Returns:
+        Those rows, and a function to call once they are written. It quarantines the rows that
+        differ from their key's winner, and notes them as the attempt's ``conflicting_rows``.
+    """
+    seen, keys = Observation(), one_per_key(rows, key)
+
+    def set_rivals_aside() -> None:
+        if seen.get["contested"]:
+            rivals = missing_by_content(rows, keys.select("row.*"), Content.identical(rows.schema))
+            rivals = rivals.withColumn(unused_name("reason", rows.columns), F.lit("duplicate_key"))
+            quarantine(transfer.target, transfer.table, rivals)
+            transfer.details["conflicting_rows"] = rivals.count()
 
-    return target.append(table, in_types_of(new, stored.schema), audit=audit)
+    watched = keys.observe(seen, F.count_if("contested").alias("contested"))
+    return watched.select("row.*"), set_rivals_aside
 
 
 def _source_rows(transfer: Transfer, keep_generated: bool, keep_key: bool) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.catalog import impact
+from evenkeel.catalog.definitions import column_definitions
 from evenkeel.catalog.snapshot import Catalog
 from evenkeel.operators.conform import in_types_of
 from evenkeel.operators.frames import local_frame, project
@@ -44,6 +45,13 @@ def assess_risk(catalog: Catalog, report_path: str) -> RiskReport:
     return RiskReport(save(impact.database_risk(catalog), report_path))
 
 
+def write_definitions(
+    catalog: Catalog, namespace: str, path: str, *, keep_generated: bool = True
+) -> DataFrame:
+    """Write and return the column definitions from which a copy can create its target tables."""
+    return save(column_definitions(catalog, namespace, keep_generated=keep_generated), path)
+
+
 def preview_sync_by_counts(catalog: Catalog, folder: str) -> DataFrame:
     """Preview a sync from catalogs alone. Writes ``tables`` and ``totals``; returns the former."""
     tables = save(impact.sync_impact(catalog), f"{folder}/tables")

@@ -6,17 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import named
 from evenkeel.history import terms
 from evenkeel.operators import checks, merge
-from evenkeel.operators.conform import in_types_of
+from evenkeel.operators.conform import conform, in_types_of
 from evenkeel.operators.frames import project
 from evenkeel.operators.reconcile import bucket_checksums
 from evenkeel.plans.runner import DEFAULT_OPTIONS, RunOptions, TableResult, Transfer, run_table
-from evenkeel.plans.steps import compared_content, declared_key, require_fit, wanted_columns
+from evenkeel.plans.steps import (
+    compared_content,
+    completed,
+    declared_key,
+    require_fit,
+    wanted_columns,
+)
 from evenkeel.sources.base import Source, Store
 from evenkeel.sources.parquet_store import ParquetStore
-from evenkeel.workspace import save
+from evenkeel.workspace import save, scratch_folder
 
 
 def upsert_table(
@@ -24,15 +29,17 @@ def upsert_table(
     target: Store,
     table: str,
     *,
-    action_column: str | None = None,
+    report_path: str | None = None,
     options: RunOptions = DEFAULT_OPTIONS,
 ) -> TableResult:
-    """Merge new and changed rows into a keyed target, which is rewritten as a whole.
+    """Merge new and changed rows into a keyed target, writing as little as the store allows.
 
-    The ledger gets the ``inserted`` and ``updated`` counts, and the former as the rows by which
-    the table grew. With ``action_column``, the target also keeps what befell each row.
+    No change writes nothing, new rows alone are appended, and changed ones rewrite the partitions
+    that they leave or enter. The ledger gets the ``inserted`` and ``updated`` counts, and the
+    former as the rows by which the table grew. ``merge.upsert_outcomes`` are saved at
+    ``report_path``.
     """
-    work = partial(_upsert, action_column=action_column)
+    work = partial(_upsert, report_path=report_path or scratch_folder(target.spark, "upsert"))
     return run_table(source, target, table, terms.UPSERT, work, options)
 
 
@@ -61,31 +68,44 @@ def repair_partitions(
     )
 
 
-def _upsert(transfer: Transfer, action_column: str | None) -> int:
+def _upsert(transfer: Transfer, report_path: str) -> int:
     source, target, table = transfer.source, transfer.target, transfer.table
-    action, spec = action_column or "_action", target.spec(table)
-    rows, stored = source.snapshot(table), target.read(table).drop(action)
-    rows = project(rows, wanted_columns(transfer, rows, stored))
+    rows, stored, spec = source.snapshot(table), target.read(table), target.spec(table)
+    rows = project(rows, wanted_columns(source.spec(table), rows, stored))
     key = declared_key(table, spec, source.spec(table))
     require_fit(rows, stored, replace(spec, key=key))
     rows = in_types_of(rows, stored.schema)
     checks.require_unique(rows, key)
 
-    content = compared_content(source, target, table, rows, stored)
-    counts = Observation()
-    merged = merge.upserted(rows, stored, key, content, action, spec.defaults).observe(
-        counts, *(F.count_if(named(action) == a).alias(a) for a in (merge.INSERTED, merge.UPDATED))
-    )
-    kept = merged if action_column else merged.drop(action)
-    target.rewrite(table, kept, audit=lambda _: transfer.on_staged())
+    content, counts = compared_content(source, target, table, rows, stored), Observation()
+    is_new, is_changed = (F.col("action") == action for action in (merge.INSERTED, merge.UPDATED))
+    tallies = F.count_if(is_new).alias(merge.INSERTED), F.count_if(is_changed).alias(merge.UPDATED)
+    outcomes = merge.upsert_outcomes(rows, stored, key, content, spec.defaults)
+    outcomes = save(outcomes.observe(counts, *tallies), report_path)
     transfer.details.update(counts.get)
-    return transfer.details[merge.INSERTED]
+    if not any(counts.get.values()):
+        return 0
+
+    inserted = project(outcomes.where(is_new).select("row.*"), rows.columns)
+    inserted, audit = completed(transfer, inserted, stored)
+    if not counts.get[merge.UPDATED]:
+        return target.append(table, inserted, audit=audit)
+    updated = outcomes.where(is_changed).select("row.*")
+    changes = updated.union(conform(inserted, stored.schema, spec.defaults))
+    if isinstance(target, ParquetStore):
+        replaced = stored.join(updated, list(key), "left_semi")
+        touched = target.partitions_of(table, changes.unionByName(replaced))
+        merged = merge.overlaid(target.read(table, touched), changes, key)
+        target.replace_partitions(table, merged, touched, audit=audit)
+    else:
+        target.rewrite(table, merge.overlaid(stored, changes, key), audit=audit)
+    return counts.get[merge.INSERTED]
 
 
 def _repair(transfer: Transfer, report_path: str) -> int:
     source, target, table = transfer.source, transfer.target, transfer.table
     rows, stored, spec = source.snapshot(table), target.read(table), target.spec(table)
-    rows = project(rows, wanted_columns(transfer, rows, stored))
+    rows = project(rows, wanted_columns(source.spec(table), rows, stored))
     require_fit(rows, stored, spec)
     rows = in_types_of(rows, stored.schema)
 
@@ -105,8 +125,7 @@ def _repair(transfer: Transfer, report_path: str) -> int:
     if not labels:
         return 0
 
-    def audit(staged: DataFrame) -> None:
-        checks.require_unique(staged, spec.key, beside=stored.where(~label.isin(labels)))
-        transfer.on_staged()
-
-    return target.replace_partitions(table, rows.where(label.isin(labels)), labels, audit=audit)
+    untouched = stored.where(~label.isin(labels))
+    check_key = partial(checks.require_unique, key=spec.key, beside=untouched)
+    fresh, audit = completed(transfer, rows.where(label.isin(labels)), stored, check_key)
+    return target.replace_partitions(table, fresh, labels, audit=audit)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from evenkeel.history.ledger import RunRecorder
 from evenkeel.history.terms import COMPLETED, FAILED
 from evenkeel.operators.frames import local_frame
 from evenkeel.sources.base import LEDGER_TABLE, Source, Store
+from evenkeel.sources.progress import UNREPORTED, Progress
 from evenkeel.threads import DEFAULT_PARALLELISM, in_parallel
 
 logger = logging.getLogger(__name__)
@@ -42,11 +45,14 @@ class RunOptions:
         on_progress: Called with a table and its stage: ``started``, ``staged`` (its new rows are
             written but not yet visible), and then ``completed`` or ``failed``.
         labels: Stored with every attempt in the ledger's ``metadata``.
+        progress_rows: A table with more rows than this is copied in steps, and the ledger gets its
+            rows so far after each.
     """
 
     parallelism: int = DEFAULT_PARALLELISM
     on_progress: Callable[[str, str], None] = _log_progress
     labels: Mapping[str, Any] = field(default_factory=dict)
+    progress_rows: int = 1_000_000
 
     def labelled(self, **labels: Any) -> RunOptions:
         return replace(self, labels={**self.labels, **labels})
@@ -68,6 +74,7 @@ class Transfer:
     table: str
     on_staged: Callable[[], None]
     details: dict[str, Any] = field(default_factory=dict)
+    progress: Progress = UNREPORTED
 
 
 # Moves one table and returns the number of rows that it wrote.
@@ -157,7 +164,7 @@ def run_tables(
     def attempt(table: str) -> TableResult:
         transfer = Transfer(source, target, table, lambda: options.on_progress(table, STAGED))
         options.on_progress(table, STARTED)
-        result = _attempt(transfer, work, recorder)
+        result = _attempt(transfer, work, recorder, options.progress_rows)
         options.on_progress(table, result.status)
         return result
 
@@ -192,13 +199,15 @@ def _compact(target: Store, tables: Sequence[str]) -> None:
             logger.exception("could not compact %s", table)
 
 
-def _attempt(transfer: Transfer, work: Work, recorder: RunRecorder) -> TableResult:
+def _attempt(transfer: Transfer, work: Work, recorder: RunRecorder, step_rows: int) -> TableResult:
     table, details = transfer.table, transfer.details
     attempt_id = source_rows = None
     try:
         source_rows = transfer.source.count(table)
         attempt_id = recorder.start(table, source_rows)
-        rows = work(transfer)
+        steps = math.ceil(source_rows / step_rows) if transfer.source.is_stored else 1
+        progress = Progress(steps, partial(recorder.progress, attempt_id, table))
+        rows = work(replace(transfer, progress=progress))
     except Exception as error:
         logger.warning("%s failed: %s", table, error)
         recorder.fail(attempt_id or recorder.start(table, None), table, error)

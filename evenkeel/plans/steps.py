@@ -1,15 +1,22 @@
 """The checked writes that copy and sync jobs are made of."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from evenkeel.errors import SchemaError
 from evenkeel.functions.content import Content
+from evenkeel.functions.generated import is_generated, is_generator
 from evenkeel.operators import checks
-from evenkeel.operators.delta import narrowed_to_batch
+from evenkeel.operators.conform import constant_defaults
+from evenkeel.operators.delta import missing_by_content, narrowed_to_batch
+from evenkeel.operators.generate import with_generated
 from evenkeel.plans.runner import Transfer
-from evenkeel.sources.base import Source
+from evenkeel.sources.base import Audit, Source, Store
 from evenkeel.spec import TableSpec
 
+QUARANTINE_SUFFIX = "_quarantine"
+
 
 def declared_key(table: str, *specs: TableSpec) -> tuple[str, ...]:
     """The key of the first spec that declares one."""
@@ -19,6 +26,13 @@ def declared_key(table: str, *specs: TableSpec) -> tuple[str, ...]:
     raise SchemaError(f"{table} declares no key")
 
 
+def target_spec(source: Source, target: Source, table: str) -> TableSpec:
+    """The target's declarations. A column that the source generates counts as generated in it."""
+    spec, defaults = target.spec(table), source.spec(table).defaults
+    generators = {name: default for name, default in defaults.items() if is_generator(default)}
+    return replace(spec, defaults=generators | dict(spec.defaults))
+
+
 def compared_content(
     source: Source, target: Source, table: str, rows: DataFrame, stored: DataFrame
 ) -> Content:
@@ -28,18 +42,65 @@ def compared_content(
     return Content.of(stored.schema, shared, spec.json_columns + target.spec(table).json_columns)
 
 
-def wanted_columns(transfer: Transfer, rows: DataFrame, stored: DataFrame) -> list[str]:
+def wanted_columns(spec: TableSpec, rows: DataFrame, stored: DataFrame) -> list[str]:
     """The columns of ``rows`` less the generated ones that the ``stored`` table does without."""
-    wanted = {*transfer.source.spec(transfer.table).content_columns(rows.columns), *stored.columns}
+    wanted = {*spec.content_columns(rows.columns), *stored.columns}
     return [name for name in rows.columns if name in wanted]
 
 
 def replace_checked(transfer: Transfer, rows: DataFrame) -> int:
     """Make ``rows`` the target table, which inherits the source's declarations for them."""
     spec = transfer.source.spec(transfer.table).restricted_to(rows.columns)
+    require_sound(rows, spec)
+    return transfer.target.replace(
+        transfer.table, rows, spec, audit=lambda _: transfer.on_staged(), progress=transfer.progress
+    )
+
+
+def completed(
+    transfer: Transfer, rows: DataFrame, stored: DataFrame, audit: Audit | None = None
+) -> tuple[DataFrame, Audit]:
+    """Get ``rows`` ready to join the ``stored`` table.
+
+    Returns:
+        The rows with the generated columns that the target keeps but cannot fill itself, and the
+        audit for their write. Before the caller's ``audit``, it holds the columns that the source
+        did not give to the target's rules.
+    """
+    target, table = transfer.target, transfer.table
+    spec = target_spec(transfer.source, target, table)
+    lacking = [name for name in stored.columns if name not in rows.columns]
+    settled = {*target.generates(table), *constant_defaults(spec.defaults)} if lacking else ()
+    generated = {
+        name: spec.defaults.get(name)
+        for name in lacking
+        if is_generated(name, spec.defaults.get(name)) and name not in settled
+    }
+    filled = TableSpec(not_null=(*generated, *(name for name in spec.required if name in lacking)))
+
+    def full_audit(staged: DataFrame) -> None:
+        checks.require_rules(staged, checks.value_rules(staged.schema, staged.schema, filled))
+        if audit:
+            audit(staged)
+        transfer.on_staged()
+
+    return with_generated(rows, stored, generated) if generated else rows, full_audit
+
+
+def quarantine(target: Store, table: str, rejected: DataFrame) -> int:
+    """Add to the table's quarantine the ``rejected`` rows that are not there yet."""
+    table += QUARANTINE_SUFFIX
+    if not target.exists(table):
+        return target.replace(table, rejected)
+    known = target.read(table)
+    new = missing_by_content(rejected, known, Content.identical(known.schema))
+    return target.append(table, new)
+
+
+def require_sound(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise unless ``rows`` could be a whole table with these declarations."""
     checks.require_rules(rows, checks.all_rules(rows.schema, rows.schema, spec))
     checks.require_unique(rows, spec.key)
-    return transfer.target.replace(transfer.table, rows, spec, audit=lambda _: transfer.on_staged())
 
 
 def require_fit(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> None:
@@ -49,7 +110,7 @@ def require_fit(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> None:
 
 
 def require_new_keys(staged: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> None:
-    """Raise if publishing the ``staged`` rows would repeat a key, unless the target fills it.
+    """Raise if publishing the ``staged`` rows would repeat a key, unless a database fills it.
 
     Checking rows once they are staged means that a costly delta is computed only once.
     """

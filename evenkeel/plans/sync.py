@@ -1,17 +1,19 @@
 """Append to targets the source rows that they lack, found by content.
 
-Generated columns are neither compared nor copied. Nothing is updated or deleted, so a changed row
-lands beside its old version, or fails the table if the target has a key that it would repeat.
+Generated columns are neither compared nor copied; those that a target keeps get new values. Nothing
+is updated or deleted, so a changed row lands beside its old version, or fails the table if the
+target has a key that it would repeat.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from evenkeel.functions.content import Content
 from evenkeel.history import terms
 from evenkeel.operators.conform import drop_generated, in_types_of
 from evenkeel.operators.delta import missing_by_content
-from evenkeel.operators.frames import project
 from evenkeel.plans.runner import (
     DEFAULT_OPTIONS,
     RunOptions,
@@ -21,9 +23,19 @@ from evenkeel.plans.runner import (
     run_table,
     run_tables,
 )
-from evenkeel.plans.steps import compared_content, replace_checked, require_fit, require_new_keys
+from evenkeel.plans.steps import (
+    compared_content,
+    completed,
+    replace_checked,
+    require_fit,
+    require_new_keys,
+    target_spec,
+)
 from evenkeel.sources.base import Source, Store
 
+# Given rows, a stored table and their content, returns the rows that the table lacks.
+FindMissing = Callable[[DataFrame, DataFrame, Content], DataFrame]
+
 
 def incremental_sync(
     source: Source,
@@ -41,13 +53,34 @@ def incremental_sync(
 
 
 def sync_table(
-    source: Source, target: Store, table: str, *, options: RunOptions = DEFAULT_OPTIONS
+    source: Source,
+    target: Store,
+    table: str,
+    *,
+    find_missing: FindMissing | None = None,
+    options: RunOptions = DEFAULT_OPTIONS,
 ) -> TableResult:
     """Sync one table. A failure is recorded in the ledger and then raised."""
-    return run_table(source, target, table, terms.CONTENT_SYNC, _sync, options)
+    work = partial(_sync, find_missing=find_missing)
+    return run_table(source, target, table, terms.CONTENT_SYNC, work, options)
 
 
-def _sync(transfer: Transfer) -> int:
+def new_by_content(
+    source: Source,
+    target: Source,
+    table: str,
+    rows: DataFrame,
+    stored: DataFrame,
+    find_missing: FindMissing | None = None,
+) -> DataFrame:
+    """Check that all ``rows`` fit the ``stored`` table, and return in its types those it lacks."""
+    require_fit(rows, stored, target_spec(source, target, table))
+    rows = in_types_of(rows, stored.schema)
+    find_missing = find_missing or partial(missing_by_content, is_batch=source.is_batch)
+    return find_missing(rows, stored, compared_content(source, target, table, rows, stored))
+
+
+def _sync(transfer: Transfer, find_missing: FindMissing | None = None) -> int:
     source, target, table = transfer.source, transfer.target, transfer.table
     exists = target.exists(table)
     transfer.details["created"] = False
@@ -61,14 +94,8 @@ def _sync(transfer: Transfer) -> int:
         transfer.details["created"] = True
         return copied
 
-    stored, spec = target.read(table), target.spec(table)
-    require_fit(rows, stored, spec)
-    rows = in_types_of(rows, stored.schema)
-    content = compared_content(source, target, table, rows, stored)
-    new = missing_by_content(rows, stored, content, is_batch=source.is_batch)
-
-    def audit(staged: DataFrame) -> None:
-        require_new_keys(project(staged, rows.columns), stored, spec.key)
-        transfer.on_staged()
-
+    stored = target.read(table)
+    new = new_by_content(source, target, table, rows, stored, find_missing)
+    check_key = partial(require_new_keys, stored=stored, key=target.spec(table).key)
+    new, audit = completed(transfer, new, stored, check_key)
     return target.append(table, new, audit=audit)

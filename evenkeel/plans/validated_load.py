@@ -4,59 +4,66 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from evenkeel.functions.content import Content
+from evenkeel.functions.columns import named, unused_name
 from evenkeel.history import terms
 from evenkeel.operators import checks
 from evenkeel.operators.conform import in_types_of
-from evenkeel.operators.delta import missing_by_content
 from evenkeel.operators.frames import project
 from evenkeel.plans.runner import DEFAULT_OPTIONS, RunOptions, Transfer, run_table
-from evenkeel.plans.steps import declared_key, wanted_columns
+from evenkeel.plans.steps import completed, declared_key, quarantine, wanted_columns
 from evenkeel.sources.base import Source, Store
 from evenkeel.workspace import save, scratch_folder
 
-QUARANTINE_SUFFIX = "_quarantine"
-
 
 def validated_load(
-    source: Source, target: Store, table: str, *, options: RunOptions = DEFAULT_OPTIONS
+    source: Source,
+    target: Store,
+    table: str,
+    *,
+    outcome_column: str = "outcome",
+    reason_column: str = "reason",
+    options: RunOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Append by key the rows that pass the target's rules; one bad row does not stop the rest.
 
-    Rejected rows go whole, with a ``reason``, to the table ``<table>_quarantine``. Running it
-    again doubles nothing in either table.
+    Rejected rows go whole, with a ``reason_column``, to the table ``<table>_quarantine``. Running
+    it again doubles nothing in either table.
 
     Returns:
-        Every source row with its ``outcome``, as ``checks.load_outcomes`` defines it.
+        Every source row with its ``outcome_column``, as ``checks.load_outcomes`` defines it. Either
+        name gets a leading underscore if the table has such a column itself.
     """
-    outcomes_path = scratch_folder(target.spark, "outcomes")
-    work = partial(_load, outcomes_path=outcomes_path)
-    run_table(source, target, table, terms.VALIDATED_LOAD, work, options)
-    return target.spark.read.parquet(outcomes_path)
+    path = scratch_folder(target.spark, "outcomes")
+    sift = partial(sift_new_rows, path=path, outcome=outcome_column, reason=reason_column)
+
+    def load(transfer: Transfer) -> int:
+        stored = target.read(table)
+        rows, audit = completed(transfer, sift(transfer, stored), stored)
+        return target.append(table, rows, audit=audit)
+
+    run_table(source, target, table, terms.VALIDATED_LOAD, load, options)
+    return target.spark.read.parquet(path)
 
 
-def _load(transfer: Transfer, outcomes_path: str) -> int:
+def sift_new_rows(
+    transfer: Transfer,
+    stored: DataFrame,
+    path: str,
+    outcome: str = "outcome",
+    reason: str = "reason",
+) -> DataFrame:
+    """Save each source row's outcome at ``path``, quarantine the bad rows and return the good."""
     source, target, table = transfer.source, transfer.target, transfer.table
-    rows, stored, spec = source.snapshot(table), target.read(table), target.spec(table)
+    rows, spec = source.snapshot(table), target.spec(table)
     spec = replace(spec, key=declared_key(table, spec, source.spec(table)))
-    columns = wanted_columns(transfer, rows, stored)
+    columns = wanted_columns(source.spec(table), rows, stored)
     checks.require_columns(columns, stored.schema, spec)
-    judged = save(checks.load_outcomes(rows, stored, spec), outcomes_path)
-
-    outcome = F.col("outcome")
-    rejected = judged.where(~outcome.isin(checks.LOADED, checks.PRESENT))
-    transfer.details["quarantined"] = _quarantine(
-        target, table + QUARANTINE_SUFFIX, rejected.withColumnRenamed("outcome", "reason")
-    )
-    loaded = in_types_of(project(judged.where(outcome == checks.LOADED), columns), stored.schema)
-    return target.append(table, loaded, audit=lambda _: transfer.on_staged())
-
-
-def _quarantine(target: Store, table: str, rejected: DataFrame) -> int:
-    if not target.exists(table):
-        return target.replace(table, rejected)
-    known = target.read(table)
-    new = missing_by_content(rejected, known, Content.identical(known.schema))
-    return target.append(table, new)
+    outcome, reason = unused_name(outcome, rows.columns), unused_name(reason, rows.columns)
+    judged = save(checks.load_outcomes(rows, stored, spec, outcome), path)
+
+    rejected = judged.where(~named(outcome).isin(checks.LOADED, checks.PRESENT))
+    rejected = rejected.withColumnRenamed(outcome, reason)
+    transfer.details["quarantined"] = quarantine(target, table, rejected)
+    loaded = judged.where(named(outcome) == checks.LOADED)
+    return in_types_of(project(loaded, columns), stored.schema)

@@ -1,7 +1,9 @@
-"""Verify a finished copy against its source and against its own ledger."""
+"""Verify a target against its source. No lost column or narrowed value passes as a good copy."""
 
+from dataclasses import dataclass
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,50 +11,97 @@ from evenkeel.catalog.diff import copy_state
 from evenkeel.functions.content import Content
 from evenkeel.history.ledger import ledger_attempts
 from evenkeel.history.summaries import last_successes
-from evenkeel.operators.conform import in_types_of
 from evenkeel.operators.frames import local_frame, project
-from evenkeel.operators.reconcile import bucket_checksums, unpaired_rows
+from evenkeel.operators.reconcile import bucket_checksums, paired_rows, without_loss
+from evenkeel.plans.steps import compared_content
 from evenkeel.sources.base import Source
 from evenkeel.threads import in_parallel
 from evenkeel.workspace import save
 
-_MEASURED = "table_name string, source_rows bigint, dest_rows bigint, differing_rows bigint"
+_MEASURED = """table_name string, lost_columns array<string>, source_rows bigint, dest_rows bigint,
+    matched_rows bigint"""
+
+
+@dataclass(frozen=True)
+class Verification:
+    """The written report, with one row per table."""
+
+    tables: DataFrame
+
+    @property
+    def ok(self) -> bool:
+        return self.tables.where(~F.col("verified")).isEmpty()
+
+
+def verify_target(
+    source: Source, target: Source, report_path: str, table: str | None = None
+) -> Verification:
+    """Pair off the rows of all tables, or of one, by content, as a sync would compare them.
+
+    Generated and target-only columns are ignored. A table is ``verified`` if every row on both
+    sides is among the ``matched_rows`` and it has no ``lost_columns``; an absent one has lost all.
+    """
+    tables = source.tables() if table is None else [table]
+    surplus = {
+        f"{side}_only_rows": F.col(f"{side}_rows") - F.col("matched_rows")
+        for side in ("source", "dest")
+    }
+    verified = sum(surplus.values(), F.size("lost_columns")) == 0
+    report = _measured(source, target, tables, exact=False).withColumns(surplus)
+    return Verification(save(report.withColumn("verified", verified), report_path))
 
 
 def verify_copy(source: Source, target: Source, report_path: str) -> DataFrame:
     """Write and return, for every source table, three row counts that should agree.
 
     ``ledger_rows`` is what the table's last completed attempt recorded. ``differing_rows`` counts
-    the rows on either side without an identical partner of their own, in the shared columns.
+    the rows on either side without an identical partner of their own. Generated columns count if
+    the target has them. If it lacks any other, no row has such a partner.
     """
-    spark = source.spark
-    measured = in_parallel(spark, lambda table: _measure(source, target, table), source.tables())
     recorded = last_successes(ledger_attempts(target).where(F.col("source_db") == source.name))
+    matched = F.when(F.size("lost_columns") == 0, F.col("matched_rows")).otherwise(0)
     report = (
-        local_frame(spark, measured, _MEASURED)
+        _measured(source, target, source.tables(), exact=True)
         .join(recorded, "table_name", "left")
         .select(
             "table_name",
             "source_rows",
             "dest_rows",
             F.col("rows_migrated").alias("ledger_rows"),
-            "differing_rows",
+            (F.col("source_rows") + F.col("dest_rows") - 2 * matched).alias("differing_rows"),
             copy_state(F.col("source_rows"), F.col("dest_rows")).alias("state"),
         )
     )
     return save(report, report_path)
 
 
-def _measure(source: Source, target: Source, table: str) -> dict[str, Any]:
+def _measured(source: Source, target: Source, tables: list[str], exact: bool) -> DataFrame:
+    def measure(table: str) -> dict[str, Any]:
+        original = source.read(table)
+        copy = target.read(table) if target.exists(table) else project(original, [])
+        lost = set(source.spec(table).content_columns(original.columns)) - set(copy.columns)
+        if exact:
+            content = Content.identical(project(copy, {*original.columns} & {*copy.columns}).schema)
+        else:
+            content = compared_content(source, target, table, original, copy)
+        counts = zip(("source_rows", "dest_rows", "matched_rows"), _counts(original, copy, content))
+        return {"table_name": table, "lost_columns": sorted(lost), **dict(counts)}
+
+    return local_frame(source.spark, in_parallel(source.spark, measure, tables), _MEASURED)
+
+
+def _counts(original: DataFrame, copy: DataFrame, content: Content) -> tuple[int, int, int]:
     """Checksums need no shuffle, so rows are paired off only if those differ."""
-    original = source.read(table)
-    copy = target.read(table) if target.exists(table) else original.limit(0)
-    copy = project(copy, (name for name in original.columns if name in copy.columns))
-    original = in_types_of(project(original, copy.columns), copy.schema)
-    content = Content.identical(copy.schema)
-    measured = {"table_name": table, "source_rows": 0, "dest_rows": 0, "differing_rows": 0}
-    if totals := bucket_checksums(original, copy, content, F.lit(table)).first():
-        measured.update(source_rows=totals.source_rows, dest_rows=totals.dest_rows)
-        if not totals.equal:
-            measured.update(unpaired_rows(original, copy, content).first().asDict())
-    return measured
+    if not content.names:
+        sizes = original.count(), copy.count()
+        return *sizes, min(sizes)
+    try:
+        sides = without_loss(original, copy, content)
+    except AnalysisException:
+        # The two types of some column have no value in common.
+        return original.count(), copy.count(), 0
+    totals = bucket_checksums(*sides, F.lit("all")).first()
+    if not totals:
+        return 0, 0, 0
+    matched = totals.source_rows if totals.equal else paired_rows(*sides).first()[0]
+    return totals.source_rows, totals.dest_rows, matched

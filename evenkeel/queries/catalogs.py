@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.catalog import diff, renames, sync_columns
 from evenkeel.catalog.snapshot import TABLE_KEY, Catalog, column_overview
-from evenkeel.plans import compare
-from evenkeel.queries.dataset import source_database, stale_target
+from evenkeel.plans import compare, preview
+from evenkeel.queries.dataset import ACCOUNT_ROLES, TARGET_STOCK, source_database, stale_target
+from evenkeel.spec import TableSpec
 from evenkeel.workspace import scratch_folder
 
 # For the SQL statements: each table and each column of a shared table with both its sides.
@@ -52,6 +53,94 @@ def compare_stores(spark: SparkSession, folder: str) -> DataFrame:
     return compare.compare_stores(source, target, scratch_folder(spark, "comparison"))
 
 
+def compare_store_enums(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the enums of the source and its target, taking undeclared labels from their data."""
+
+    def specs(**more_stock: str) -> dict[str, TableSpec]:
+        enums = {
+            "accounts": {"account_role": "role_kind"},
+            "activity": {"action_name": "action_kind", "depot_code": "depot_kind"},
+            "stock": {"stock_state": "state_kind", "depot_code": "depot_kind", **more_stock},
+        }
+        return {table: TableSpec(enum_names=names) for table, names in enums.items()}
+
+    source = source_database(spark, folder, specs())
+    target = stale_target(spark, folder, specs(currency="currency_kind"))
+    source.declare_enum("tier_kind", ("basic", "plus"))
+    target.declare_enum("role_kind", ACCOUNT_ROLES["account_role"])
+    target.declare_enum("state_kind", TARGET_STOCK.enums["stock_state"])
+    return compare.compare_store_enums(source, target, scratch_folder(spark, "enums"))
+
+
+COMPARE_STORE_ENUMS_SQL = """
+WITH enums(enum_name, used_by, presence) AS (
+    VALUES ('role_kind', ['accounts.account_role'], NULL),
+        ('state_kind', ['stock.stock_state'], NULL),
+        ('action_kind', ['activity.action_name'], NULL),
+        ('depot_kind', ['activity.depot_code', 'stock.depot_code'], NULL),
+        ('currency_kind', ['stock.currency'], 'only_in_dest'),
+        ('tier_kind', [], 'only_in_source')
+),
+mentions(enum_name, label, in_source, is_row) AS (
+    SELECT 'role_kind', account_role, true, true FROM src_accounts
+    UNION ALL SELECT 'state_kind', stock_state, true, true FROM src_stock
+    UNION ALL SELECT 'action_kind', action_name, true, true FROM src_activity
+    UNION ALL SELECT 'depot_kind', depot_code, true, true FROM src_activity
+    UNION ALL SELECT 'depot_kind', depot_code, true, true FROM src_stock
+    UNION ALL SELECT 'tier_kind', unnest(['basic', 'plus']), true, false
+    UNION ALL SELECT 'role_kind', unnest(['admin', 'guest', 'member']), false, false
+    UNION ALL SELECT 'state_kind', unnest(['active', 'held', 'retired']), false, false
+    UNION ALL SELECT 'action_kind', action_name, false, false FROM dst_activity
+    UNION ALL SELECT 'depot_kind', depot_code, false, false FROM dst_activity
+    UNION ALL SELECT 'depot_kind', depot_code, false, false FROM dst_stock
+    UNION ALL SELECT 'currency_kind', currency, false, false FROM dst_stock
+),
+labels AS (
+    SELECT enum_name, label, bool_and(in_source) AS missing, NOT bool_or(in_source) AS extra,
+        count(*) FILTER (is_row) AS holders
+    FROM mentions WHERE label IS NOT NULL GROUP BY 1, 2
+)
+SELECT enum_name, used_by,
+    coalesce(presence, if(bool_or(missing OR extra), 'labels_differ', 'identical')) AS difference,
+    coalesce(list(label ORDER BY label) FILTER (missing), []) AS missing_in_dest,
+    coalesce(list(label ORDER BY label) FILTER (extra), []) AS extra_in_dest,
+    coalesce(sum(holders) FILTER (missing), 0)::BIGINT AS affected_rows
+FROM enums LEFT JOIN labels USING (enum_name) GROUP BY enum_name, used_by, presence
+"""
+
+
+def target_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source column of the fleet is to be declared in the namespace ``migrated``."""
+    path = scratch_folder(spark, "definitions")
+    return preview.write_definitions(Catalog.read(spark, folder), "migrated", path)
+
+
+TARGET_DEFINITIONS_SQL = f"""{WITH_CATALOG_SQL}
+SELECT source_db, table_name, column_name,
+    (row_number() OVER (PARTITION BY source_db, table_name ORDER BY ordinal_position, column_name))
+        ::INT AS column_no,
+    CASE data_type WHEN 'USER-DEFINED' THEN 'migrated.' || udt_name
+        WHEN 'ARRAY' THEN regexp_replace(udt_name, '^_', '') || '[]' ELSE data_type END
+    || CASE WHEN contains(data_type, 'character')
+            THEN if(character_maximum_length <> 0, '(' || character_maximum_length || ')', '')
+        WHEN contains(data_type, 'numeric') AND numeric_precision <> 0
+            THEN '(' || concat_ws(',', numeric_precision, nullif(numeric_scale, 0)) || ')'
+        ELSE '' END AS target_type,
+    is_nullable = 'NO' AS not_null,
+    EXISTS (
+        FROM catalog_constraints k WHERE k.side = 'source' AND constraint_kind = 'primary_key'
+            AND k.source_db = c.source_db AND k.table_name = c.table_name
+            AND k.column_name = c.column_name
+    ) AS in_key,
+    if(sequence <> '', 'nextval(''migrated.' || split_part(sequence, '.', -1) || '''::regclass)',
+        nullif(column_default, '')) AS target_default
+FROM (
+    SELECT *, regexp_extract(column_default, 'nextval[(]''([^'']+)''', 1) AS sequence
+    FROM source_columns SEMI JOIN source_tables USING (source_db, table_name)
+) c
+"""
+
+
 def table_set_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each table of the fleet is in the source only, the target only, or both."""
     return diff.table_pairs(Catalog.read(spark, folder)).select(*TABLE_KEY, "presence")

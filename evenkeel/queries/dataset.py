@@ -52,6 +52,9 @@ TARGET_SPECS = {
     "stock": TARGET_STOCK,
 }
 
+# For jobs that hold the source's stock to the key that it is meant to have.
+KEYED_SPECS = {**SOURCE_SPECS, "stock": TableSpec(key=STOCK_KEY)}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -75,9 +78,11 @@ def source_database(
     return ParquetSource.discover(spark, folder, prefix="src_", name="source", specs=specs)
 
 
-def stale_target(spark: SparkSession, folder: str) -> ParquetSource:
+def stale_target(
+    spark: SparkSession, folder: str, specs: Mapping[str, TableSpec] = TARGET_SPECS
+) -> ParquetSource:
     """The target as the folder has it, which can only be read."""
-    return ParquetSource.discover(spark, folder, prefix="dst_", name="target", specs=TARGET_SPECS)
+    return ParquetSource.discover(spark, folder, prefix="dst_", name="target", specs=specs)
 
 
 def chosen_tables(
@@ -96,12 +101,16 @@ def empty_target(spark: SparkSession) -> ParquetStore:
 
 
 def working_target(
-    spark: SparkSession, folder: str, *tables: str, keep_generated: bool = True
+    spark: SparkSession,
+    folder: str,
+    *tables: str,
+    keep_generated: bool = True,
+    specs: Mapping[str, TableSpec] = TARGET_SPECS,
 ) -> ParquetStore:
     """A new store that starts with the given tables of the stale target, for a job to write to."""
     store = empty_target(spark)
     for table in tables:
-        rows, spec = load(spark, folder, f"dst_{table}"), TARGET_SPECS[table]
+        rows, spec = load(spark, folder, f"dst_{table}"), specs[table]
         schema = (rows if keep_generated else drop_generated(rows, spec)).schema
         path = table_path(folder, f"dst_{table}")
         store.adopt(table, path, schema, spec.restricted_to(schema.names))

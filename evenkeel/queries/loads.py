@@ -1,20 +1,23 @@
 """The copy, sync and repair jobs, each run on a working copy of the target."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.errors import RunStopped
-from evenkeel.history.ledger import ledger_attempts
+from evenkeel.history.events import progress_trails
+from evenkeel.history.ledger import ledger_attempts, ledger_events
 from evenkeel.operators.frames import local_frame, union_all
-from evenkeel.plans import copy, repair, sync, verify
+from evenkeel.plans import copy, evolve, repair, sync, verify
 from evenkeel.plans import validated_load as validated
 from evenkeel.plans.runner import STAGED, RunOptions
 from evenkeel.queries import dataset
 from evenkeel.queries.content import KEY_CONFLICTS_SQL
 from evenkeel.queries.dataset import (
     JUDGED_STOCK_SQL,
+    KEYED_SPECS,
     STOCK_KEY,
     WITH_CONTENT_SQL,
     chosen_tables,
@@ -26,16 +29,13 @@ from evenkeel.sources.parquet_store import ParquetStore
 from evenkeel.spec import TableSpec
 from evenkeel.workspace import scratch_folder
 
-# For jobs that hold the source's stock to the key that it is meant to have.
-_KEYED_SPECS = {**dataset.SOURCE_SPECS, "stock": TableSpec(key=STOCK_KEY)}
-
 _SYNC_COUNTS = ("source_rows", "dest_rows_before", "rows_inserted", "dest_rows_after")
 
 
 def full_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Replace every target table by its source. One with a broken key fails; the others go on."""
     target = working_target(spark, folder, *dataset.TARGET_SPECS)
-    report = copy.full_copy(source_database(spark, folder, _KEYED_SPECS), target).report()
+    report = copy.full_copy(source_database(spark, folder, KEYED_SPECS), target).report()
     return report.select(
         *("table_name", "status", F.col("rows_written").alias("rows_migrated")),
         "dest_rows",
@@ -64,6 +64,43 @@ FROM stock
 """
 
 
+def copy_with_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the source, and show the row counts that the ledger got while each table was written."""
+    source, target = source_database(spark, folder, {}), empty_target(spark)
+    run = copy.full_copy(source, target, options=RunOptions(progress_rows=1000))
+    trails = progress_trails(ledger_events(target)).drop("attempt_id")
+    return trails.join(run.report().select("table_name", "dest_rows"), "table_name")
+
+
+def full_copy_then_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts after a full copy and two daily syncs, with the run that brought each.
+
+    The stale target's accounts stand for the source as it was on the day of the copy.
+    """
+    specs = {"accounts": replace(dataset.ACCOUNTS, not_null=("row_uuid", "created_at"))}
+    earlier, later = (
+        chosen_tables(spark, folder, {"accounts": f"{side}_accounts"}, specs)
+        for side in ("dst", "src")
+    )
+    target = empty_target(spark)
+    copy.full_copy(earlier, target).raise_for_failure()
+    runs = [target.read("accounts")]
+    for _ in range(2):
+        before = target.version("accounts")
+        sync.incremental_sync(later, target).raise_for_failure()
+        runs.append(target.appended_since("accounts", before))
+    rows = union_all(rows.withColumn("run_no", F.lit(n)) for n, rows in enumerate(runs, start=1))
+    return rows.withColumn("copied_id", F.when(F.col("run_no") == 1, F.col("id")))
+
+
+# All of the result but the generated columns.
+ACCOUNTS_BY_RUN_SQL = f"""{WITH_CONTENT_SQL}
+SELECT * EXCLUDE (id, row_uuid, last_seen, created_at), 1 AS run_no, id AS copied_id
+FROM dst_accounts
+UNION ALL SELECT * EXCLUDE (id, row_uuid, last_seen, created_at, content), 2, NULL FROM new_accounts
+"""
+
+
 def initial_copy_and_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the order database into a new namespace, then verify it against source and ledger."""
     source = chosen_tables(spark, folder, {name: name for name in dataset.WAREHOUSE_TABLES})
@@ -222,7 +259,7 @@ def selected_tables_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Copy new keys of four tables in turn, skipping those that follow a failure."""
     files = {table: f"src_{table}" for table in ("accounts", "activity", "stock")}
     files["lineitem"] = "lineitem"
-    source = chosen_tables(spark, folder, files, _KEYED_SPECS)
+    source = chosen_tables(spark, folder, files, KEYED_SPECS)
     target = working_target(spark, folder, "accounts", "stock")
     report = copy.copy_tables(source, target, list(files), "delta").report()
     return report.select(
@@ -266,11 +303,30 @@ FROM ({JUDGED_STOCK_SQL})
 """
 
 
+def evolve_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The target's stock after being widened to the source's columns and given its missing keys."""
+    spec = TableSpec(key=STOCK_KEY, defaults=dataset.TARGET_STOCK.defaults)
+    target = working_target(spark, folder, "stock", specs={"stock": spec})
+    evolve.evolve_and_load(source_database(spark, folder), target, "stock")
+    return target.read("stock")
+
+
+EVOLVE_AND_LOAD_SQL = """
+FROM dst_stock UNION ALL BY NAME (
+    SELECT *, 'EUR' AS currency FROM src_stock ANTI JOIN dst_stock USING (item_no, depot_code)
+    WHERE item_no IS NOT NULL AND depot_code IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY item_no, depot_code) = 1
+)
+"""
+
+
 def replica_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The target's accounts after merging in new and changed ones, with what befell each."""
     source, target = source_database(spark, folder), working_target(spark, folder, "accounts")
-    repair.upsert_table(source, target, "accounts", action_column="merge_action")
-    return target.read("accounts")
+    report = scratch_folder(spark, "upsert")
+    repair.upsert_table(source, target, "accounts", report_path=report)
+    actions = spark.read.parquet(report).select("key.id", F.col("action").alias("merge_action"))
+    return target.read("accounts").join(actions, "id")
 
 
 REPLICA_UPSERT_SQL = f"""{WITH_CONTENT_SQL}

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.catalog import impact
 from evenkeel.catalog.snapshot import Catalog
 from evenkeel.history import durations
-from evenkeel.plans import preview
+from evenkeel.plans import dry_run, preview
 from evenkeel.queries.catalogs import WITH_CATALOG_SQL
 from evenkeel.queries.dataset import (
+    JUDGED_STOCK_SQL,
+    KEYED_SPECS,
     TARGET_SPECS,
     WITH_CONTENT_SQL,
     chosen_tables,
@@ -45,6 +47,49 @@ FROM (
 """
 
 
+def impact_key_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """What copying four tables by key would add to a target that has two, and which would fail."""
+    files = {table: f"src_{table}" for table in KEYED_SPECS} | {"lineitem": "lineitem"}
+    source = chosen_tables(spark, folder, files, KEYED_SPECS)
+    files = {"accounts": "dst_accounts", "stock": "dst_stock"}
+    target = chosen_tables(spark, folder, files, TARGET_SPECS)
+    tables = dry_run.dry_run_key_delta(source, target, scratch_folder(spark, "dry-run")).tables
+    return tables.select(
+        "table_name",
+        "action",
+        "source_rows",
+        "dest_rows",
+        "new_rows",
+        "duplicate_rows",
+        "invalid_rows",
+        "forecast",
+        "rows_to_insert",
+    )
+
+
+IMPACT_KEY_DELTA_SQL = f"""
+WITH stock AS (
+    SELECT *, NOT null_key AND count(*) OVER (PARTITION BY item_no, depot_code) > 1 AS shared
+    FROM ({JUDGED_STOCK_SQL}) WHERE NOT present
+)
+SELECT *, if(duplicate_rows + invalid_rows = 0, 'would_complete', 'would_fail') AS forecast,
+    if(forecast = 'would_fail', 0, new_rows) AS rows_to_insert
+FROM (
+    SELECT 'accounts' AS table_name, 'insert' AS action,
+        (SELECT count(*) FROM src_accounts) AS source_rows,
+        (SELECT count(*) FROM dst_accounts) AS dest_rows,
+        count(*) AS new_rows, 0 AS duplicate_rows, 0 AS invalid_rows
+    FROM src_accounts ANTI JOIN dst_accounts USING (id)
+    UNION ALL SELECT 'activity', 'create', count(*), 0, count(*), 0, 0 FROM src_activity
+    UNION ALL SELECT 'stock', 'insert', (SELECT count(*) FROM src_stock),
+        (SELECT count(*) FROM dst_stock), count(*), count(*) FILTER (shared),
+        count(*) FILTER (invalid)
+    FROM stock
+    UNION ALL SELECT 'lineitem', 'create', count(*), 0, NULL, NULL, NULL FROM lineitem
+)
+"""
+
+
 def impact_full(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each table of the fleet would gain and lose in a full copy, and its risk."""
     return preview.preview_full_copy(Catalog.read(spark, folder), scratch_folder(spark, "preview"))
@@ -132,9 +177,9 @@ def full_copy_times(spark: SparkSession, folder: str) -> DataFrame:
 
 FULL_COPY_TIMES_SQL = f"""{WITH_LINKS_SQL},
 rate AS (
-    SELECT coalesce(max(greatest(overhead_s, 0)), 2) AS overhead,
-        coalesce(max(seconds_per_row), 1 / 5000) AS per_row
-    FROM ({COPY_RATE_FIT_SQL}) WHERE migration_type = 'full_migration' AND seconds_per_row > 0
+    SELECT max(greatest(overhead_s, 0)) AS overhead, max(seconds_per_row) AS slope,
+        if(slope > 0, slope, NULL) AS per_row
+    FROM ({COPY_RATE_FIT_SQL}) WHERE migration_type = 'full_migration'
 ),
 blocked AS (
     FROM ancestors SEMI JOIN (FROM ancestors WHERE ancestor = table_name)
@@ -158,6 +203,8 @@ waves AS (
 )
 SELECT source_db, sum(n)::BIGINT AS total_tables, sum(row_sum)::BIGINT AS total_rows,
     sum(total) AS sequential_s, sum(span) AS by_waves_s,
-    sequential_s > 3600 AS needs_maintenance_window
+    sequential_s > 3600 AS needs_maintenance_window,
+    (SELECT if(slope > 0, 'fitted', if(slope <= 0, 'slope_not_positive', 'no_fit')) FROM rate)
+        AS rate_basis
 FROM waves GROUP BY source_db
 """

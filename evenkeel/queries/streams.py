@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 from evenkeel.functions.columns import sum_or_zero
 from evenkeel.functions.content import Content
 from evenkeel.operators.digests import DIGEST, with_digest
+from evenkeel.plans import release
 from evenkeel.queries import dataset
 from evenkeel.queries.dataset import STOCK_KEY, WITH_CONTENT_SQL, empty_target, working_target
 from evenkeel.queries.runs import LEDGER_STATE_SQL, one_event_sql
-from evenkeel.sources.parquet_store import striped
+from evenkeel.sources.parquet_store import ParquetStore, striped
 from evenkeel.streaming import monitors, replicas
 from evenkeel.streaming.feeds import replay_table
 from evenkeel.streaming.schedule import Schedule
 
 _MONEY = "decimal(38,2)"
 
+_ROUTES = {"missing_account": dataset.ACTIVITY_ACCOUNT, "missing_stock": dataset.ACTIVITY_STOCK}
+_HELD_ACTIVITY = "activity" + release.HOLDING_SUFFIX
+
 
 def stream_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Stream activity into its keyless replica by content, and total what each account gained."""
     target, spec = working_target(spark, folder, "activity"), dataset.ACTIVITY
     start = target.version("activity")
     feed, schedule = _replay(spark, folder, "src_activity")
-    replicas.sync_by_content(feed, target, "activity", spec, schedule)
+    replicas.sync_by_content(feed, target, "activity", spec, schedule, time_column="occurred_at")
     added = target.appended_since("activity", start)
     content = Content.of(added.schema, json_columns=spec.json_columns)
     contents = with_digest(added, content).groupBy("account_id", "amount", *DIGEST).count()
@@ -84,13 +88,10 @@ QUALIFY row_number() OVER (
 
 def stream_hold_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Stream activity into the target, hold back rows without parents, and total both by day."""
-    target = working_target(spark, folder, "accounts", "stock")
-    routes = {"missing_account": dataset.ACTIVITY_ACCOUNT, "missing_stock": dataset.ACTIVITY_STOCK}
-    feed, schedule = _replay(spark, folder, "src_activity")
-    replicas.hold_orphans(feed, target, "activity", routes, schedule)
+    target = _with_routed_activity(spark, folder)
     loaded = target.read("activity").withColumn("route", F.lit("loaded"))
     return (
-        loaded.unionByName(target.read("activity" + replicas.HOLDING_SUFFIX))
+        loaded.unionByName(target.read(_HELD_ACTIVITY))
         .groupBy(F.col("occurred_at").cast("date").alias("occurred_on"), "route")
         .agg(
             F.count("*").alias("routed_rows"),
@@ -111,6 +112,40 @@ GROUP BY 1, 2
 """
 
 
+def release_held_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the missing parents, release the held activity, and tell where each row ends."""
+    source, target = dataset.source_database(spark, folder), _with_routed_activity(spark, folder)
+    held, start = target.read(_HELD_ACTIVITY), target.version("activity")
+    for key in _ROUTES.values():
+        release.copy_missing_parents(source, target, key.parent)
+    release.release_held_rows(target, "activity", _ROUTES)
+    loaded = target.appended_since("activity", start).withColumn("route", F.lit("loaded"))
+    ended = loaded.unionByName(target.read(_HELD_ACTIVITY))
+    first_routes = held.select("id", F.col("route").alias("held_for"))
+    return ended.join(first_routes, "id").select(*held.columns[:-1], "held_for", "route")
+
+
+RELEASE_HELD_ROWS_SQL = f"""
+WITH found AS (
+    SELECT *, account_id IS NULL OR account_id IN (SELECT id FROM dst_accounts) AS had_account,
+        account_id IN (SELECT id FROM src_accounts) AS gains_account,
+        item_no IS NULL OR depot_code IS NULL OR EXISTS (
+            FROM dst_stock p WHERE p.item_no = a.item_no AND p.depot_code = a.depot_code
+        ) AS had_stock,
+        EXISTS (
+            FROM ({dataset.JUDGED_STOCK_SQL}) p
+            WHERE p.item_no = a.item_no AND p.depot_code = a.depot_code AND NOT invalid
+        ) AS gains_stock
+    FROM src_activity a
+)
+SELECT * EXCLUDE (had_account, gains_account, had_stock, gains_stock),
+    if(had_account, 'missing_stock', 'missing_account') AS held_for,
+    CASE WHEN NOT (had_account OR gains_account) THEN 'missing_account'
+        WHEN had_stock OR gains_stock THEN 'loaded' ELSE 'missing_stock' END AS route
+FROM found WHERE NOT (had_account AND had_stock)
+"""
+
+
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's live totals once all events have streamed in."""
     return _monitored(spark, folder, monitors.track_runs)
@@ -203,6 +238,13 @@ def _replay(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, Sch
     return replay_table(spark, dataset.table_path(folder, name))
 
 
+def _with_routed_activity(spark: SparkSession, folder: str) -> ParquetStore:
+    target = working_target(spark, folder, "accounts", "stock")
+    feed, schedule = _replay(spark, folder, "src_activity")
+    replicas.hold_orphans(feed, target, "activity", _ROUTES, schedule)
+    return target
+
+
 def _monitored(spark: SparkSession, folder: str, track: Callable[..., None]) -> DataFrame:
     store = empty_target(spark)
     feed, schedule = _replay(spark, folder, "run_events")

@@ -1,14 +1,15 @@
 """What jobs need from a namespace of tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import MissingTableError
-from evenkeel.operators.frames import empty_frame, local_frame
+from evenkeel.operators.frames import empty_frame, local_frame, project
+from evenkeel.sources.progress import UNREPORTED, Progress
 from evenkeel.spec import UNDECLARED, TableSpec
 from evenkeel.threads import in_parallel
 
@@ -34,10 +35,12 @@ class Source(ABC):
         host: The machine that serves it, if any.
         is_batch: Whether its tables are small slices of their targets, like micro-batches. Jobs
             then take the trouble to read only the part of a target that can match.
+        is_stored: Whether a snapshot is a plain scan of files, which can be copied in steps.
         max_parallelism: The most tables that a job may move from or to it at once, if limited.
     """
 
     is_batch = False
+    is_stored = True
     max_parallelism: int | None = None
 
     def __init__(
@@ -53,6 +56,15 @@ class Source(ABC):
         self.location = location
         self.host = host
         self._specs = dict(specs or {})
+        self._enums: dict[str, tuple[str, ...]] = {}
+
+    def declare_enum(self, name: str, labels: Sequence[str]) -> None:
+        """State an enum of the whole namespace, whether or not any column uses it."""
+        self._enums[name] = tuple(labels)
+
+    def enums(self) -> dict[str, tuple[str, ...]]:
+        """The labels of the namespace's own enums. A table's spec may declare more."""
+        return dict(self._enums)
 
     def tables(self) -> list[str]:
         """The names of all tables but the ledger, sorted by code point."""
@@ -71,6 +83,12 @@ class Source(ABC):
     def schema(self, table: str) -> StructType:
         return self.read(table).schema
 
+    def keys(self, table: str, key: StructType) -> DataFrame:
+        """The distinct values of the ``key`` columns; none if the table is absent."""
+        if not self.exists(table):
+            return empty_frame(self.spark, key)
+        return project(self.read(table), key.names).distinct()
+
     def snapshot(self, table: str) -> DataFrame:
         """Like ``read``, for a job that will go over the rows more than once."""
         return self.read(table)
@@ -113,9 +131,14 @@ class Store(Source):
         spec: TableSpec = UNDECLARED,
         *,
         audit: Audit | None = None,
+        progress: Progress = UNREPORTED,
     ) -> int:
         """Make ``rows`` the whole table, creating it and the namespace if need be."""
 
+    def generates(self, table: str) -> Collection[str]:
+        """The columns for which the store itself draws serial numbers, UUIDs or the time."""
+        return ()
+
     def rewrite(self, table: str, rows: DataFrame, *, audit: Audit | None = None) -> int:
         """Like ``replace``, but the table keeps its declarations and layout."""
         return self.replace(table, rows, self.spec(table), audit=audit)

@@ -11,6 +11,8 @@ from evenkeel.spec import TableSpec
 class FrameSource(Source):
     """The given ``frames``, keyed by table name. A job may compute each more than once."""
 
+    is_stored = False
+
     def __init__(
         self,
         spark: SparkSession,

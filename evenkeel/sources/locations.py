@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from evenkeel.sources.base import Source, Store
+from evenkeel.sources.catalog_store import CatalogStore
 from evenkeel.sources.jdbc import JdbcSettings, JdbcStore
 from evenkeel.sources.parquet import ParquetSource
 from evenkeel.sources.parquet_store import ParquetStore
@@ -13,6 +14,7 @@ from evenkeel.spec import TableSpec
 
 LOCATION_FORMS = """\
   store:PATH        Parquet tables written by these jobs
+  store:PATH#NAME   the same, also shown as the database NAME of Spark's catalog
   jdbc:URL#SCHEMA   a schema of a relational database; public if none is given
   catalog:DATABASE  a database of Spark's catalog (read only)
   PATH              a folder with one Parquet file or folder per table (read only)
@@ -30,7 +32,10 @@ def open_location(
     """Open one of the ``LOCATION_FORMS``. ``properties`` and ``batch_size`` are for databases."""
     kind, _, rest = location.partition(":")
     if kind == "store":
-        return ParquetStore(spark, rest, specs=specs)
+        path, _, database = rest.partition("#")
+        if database:
+            return CatalogStore(spark, path, database, specs=specs)
+        return ParquetStore(spark, path, specs=specs)
     if kind == "catalog":
         return CatalogSource(spark, rest, specs=specs)
     if kind == "jdbc":

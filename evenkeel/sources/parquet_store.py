@@ -14,9 +14,9 @@ it writes. A load that is cut short is simply never named.
 
 import io
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from typing import Any
 from urllib.parse import quote, unquote
 
@@ -31,6 +31,7 @@ from evenkeel.operators.conform import conform
 from evenkeel.operators.frames import arrow_table, empty_frame, project, union_all
 from evenkeel.sources.base import TOLERATED_SMALL_LOADS, Audit, Store
 from evenkeel.sources.files import Folder, literal
+from evenkeel.sources.progress import UNREPORTED, Progress
 from evenkeel.sources.versions import Part, Version, VersionFiles
 from evenkeel.spec import UNDECLARED, TableSpec
 
@@ -86,11 +87,19 @@ class ParquetStore(Store):
 
     def appended_since(self, table: str, version: int) -> DataFrame:
         """The rows appended after ``version``, provided that nothing was rewritten since."""
-        state, known = self._state(table), set(self._state(table, version).parts)
-        if not known.issubset(state.parts):
+        if not set(self._state(table, version).parts).issubset(self._state(table).parts):
             raise SyncError(f"{table} was rewritten after version {version}")
+        return self.written_since(table, version)
+
+    def written_since(self, table: str, version: int) -> DataFrame:
+        """The rows in files that ``version`` did not have, be they new or only moved."""
+        state, known = self._state(table), set(self._state(table, version).parts)
         return self._scan(table, state.schema, (part for part in state.parts if part not in known))
 
+    def last_batch(self, table: str, query_id: str) -> int:
+        """The number of the last batch of a stream that the table holds, or -1."""
+        return self._state(table).last_batches.get(query_id, -1) if self.exists(table) else -1
+
     def partition_label(self, table: str) -> Column:
         return _label(self._state(table).partition_by)
 
@@ -108,7 +117,7 @@ class ParquetStore(Store):
         partition_by: str | None = None,
     ) -> bool:
         empty = Version(schema, spec, partition_by)
-        return self._versions(table).publish(lambda latest: None if latest else empty)
+        return self._publish(table, lambda latest: None if latest else empty)
 
     def adopt(
         self, table: str, path: str, schema: StructType, spec: TableSpec = UNDECLARED
@@ -118,7 +127,7 @@ class ParquetStore(Store):
         The store only ever reads ``path``; its owner must leave it as it is.
         """
         adopted = Version(schema, spec, parts=(Part(Folder(self.spark, path).uri),))
-        if not self._versions(table).publish(lambda latest: None if latest else adopted):
+        if not self._publish(table, lambda latest: None if latest else adopted):
             raise SyncError(f"{self.name} already has a table {table}")
 
     def replace(
@@ -128,10 +137,13 @@ class ParquetStore(Store):
         spec: TableSpec = UNDECLARED,
         *,
         audit: Audit | None = None,
+        progress: Progress = UNREPORTED,
         partition_by: str | None = None,
+        batch: StreamBatch | None = None,
     ) -> int:
-        parts, count = self._stage(table, rows, partition_by, audit)
-        self._versions(table).publish(lambda _: Version(rows.schema, spec, partition_by, parts))
+        parts, count = self._stage(table, rows, partition_by, audit, progress)
+        new = Version(rows.schema, spec, partition_by, parts)
+        self._publish(table, lambda latest: replace(new, last_batches=_batches(latest, batch)))
         return count
 
     def rewrite(self, table: str, rows: DataFrame, *, audit: Audit | None = None) -> int:
@@ -145,11 +157,15 @@ class ParquetStore(Store):
         *,
         audit: Audit | None = None,
         batch: StreamBatch | None = None,
+        schema: StructType | None = None,
     ) -> int:
-        """Add ``rows``, unless they are a stream's ``batch`` that the table already holds."""
-        if batch and self._state(table).last_batches.get(batch.query_id, -1) >= batch.number:
+        """Add ``rows``, unless they are a stream's ``batch`` that the table already holds.
+
+        In the same step the table may take a new ``schema``, in which Spark can read its files.
+        """
+        if batch and self.last_batch(table, batch.query_id) >= batch.number:
             return 0
-        return self._amend(table, rows, (), audit, {batch.query_id: batch.number} if batch else {})
+        return self._amend(table, rows, (), audit, batch, schema)
 
     def append_records(
         self, table: str, records: Iterable[Mapping[str, Any]], schema: StructType
@@ -161,7 +177,7 @@ class ParquetStore(Store):
         part, buffer = Part(_new_load(), is_small=True), io.BytesIO()
         pq.write_table(arrow_table(records, schema), buffer)
         self._folder.write(f"{_encoded(table)}/{part.folder}/part-0.parquet", buffer.getvalue())
-        self._versions(table).publish(lambda latest: replace(latest, parts=(*latest.parts, part)))
+        self._publish(table, lambda latest: replace(latest, parts=(*latest.parts, part)))
 
     def replace_partitions(
         self,
@@ -172,7 +188,7 @@ class ParquetStore(Store):
         audit: Audit | None = None,
     ) -> int:
         """Put ``rows`` in the place of the labelled partitions. Other files are not touched."""
-        return self._amend(table, rows, partitions, audit, {})
+        return self._amend(table, rows, partitions, audit, None, None)
 
     def compact(self, table: str, *, beyond_loads: int = TOLERATED_SMALL_LOADS) -> None:
         state = self._state(table)
@@ -187,7 +203,13 @@ class ParquetStore(Store):
             others = tuple(part for part in latest.parts if part not in small)
             return replace(latest, parts=others + merged) if small.issubset(latest.parts) else None
 
-        self._versions(table).publish(swapped)
+        self._publish(table, swapped)
+
+    def folders(self, table: str) -> list[str]:
+        """The folders of plain Parquet files that make up the table now."""
+        base = self._folder.resolve(_encoded(table))
+        names = (part.folder for part in self._state(table).parts)
+        return [f"{base}/{name}" if name.startswith(_LOAD_PREFIX) else name for name in names]
 
     def unused_folders(self, table: str) -> list[str]:
         """Loads that the current version does not name, for the store's owner to expire."""
@@ -198,6 +220,9 @@ class ParquetStore(Store):
             if name not in used
         ]
 
+    def _publish(self, table: str, change: Callable[[Version | None], Version | None]) -> bool:
+        return self._versions(table).publish(change)
+
     def _table_names(self) -> Iterable[str]:
         return filter(self.exists, map(unquote, self._folder.names()))
 
@@ -216,10 +241,12 @@ class ParquetStore(Store):
         rows: DataFrame,
         dropped: Collection[str],
         audit: Audit | None,
-        batches: Mapping[str, int],
+        batch: StreamBatch | None,
+        schema: StructType | None,
     ) -> int:
         state = self._state(table)
-        rows = conform(rows, state.schema, self.spec(table).defaults)
+        schema = schema or state.schema
+        rows = conform(rows, schema, self.spec(table).defaults)
         added, count = self._stage(table, rows, state.partition_by, audit)
 
         def amended(latest: Version) -> Version:
@@ -227,21 +254,26 @@ class ParquetStore(Store):
             if latest.parts != state.parts:
                 raise SyncError(f"another job changed {table} during this write")
             kept = tuple(part for part in latest.parts if part.partition not in dropped)
-            last_batches = {**latest.last_batches, **batches}
-            return replace(latest, parts=kept + added, last_batches=last_batches)
+            batches = _batches(latest, batch)
+            return replace(latest, schema=schema, parts=kept + added, last_batches=batches)
 
-        if added or dropped or batches:
-            self._versions(table).publish(amended)
+        if added or dropped or batch or schema != state.schema:
+            self._publish(table, amended)
         return count
 
     def _stage(
-        self, table: str, rows: DataFrame, partition_by: str | None, audit: Audit | None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        audit: Audit | None,
+        progress: Progress = UNREPORTED,
     ) -> tuple[tuple[Part, ...], int]:
         """Write a new load and audit it. One that is empty or rejected is taken away again."""
         load = _new_load()
         draft = f"{_encoded(table)}/{load}"
         try:
-            count = _write(rows, self._folder.resolve(draft), partition_by)
+            count = progress.write(rows, partial(_write, self._folder.resolve(draft), partition_by))
             is_small = count < _SMALL_LOAD_ROWS
             if partition_by:
                 parts = tuple(
@@ -278,17 +310,23 @@ def striped(column: str, width: int = 100_000, stripes: int = 1024) -> str:
     return f"pmod({quoted(column)} div {width}, {stripes})"
 
 
-def _write(rows: DataFrame, path: str, partition_by: str | None) -> int:
+def _write(path: str, partition_by: str | None, rows: DataFrame) -> int:
     """Write ``rows`` and count them on the way."""
     layout, counted = [], Observation()
     if partition_by:
         # Rebalancing gathers each partition into few files, yet splits one that is hot.
         layout = [_PARTITION]
         rows = rows.withColumn(_PARTITION, _label(partition_by)).hint("rebalance", _PARTITION)
-    rows.observe(counted, F.count("*").alias("rows")).write.partitionBy(layout).parquet(path)
+    rows.observe(counted, F.count("*").alias("rows")).write.parquet(path, "append", layout)
     return counted.get["rows"]
 
 
+def _batches(latest: Version | None, batch: StreamBatch | None) -> dict[str, int]:
+    """What a table remembers of its streams, so that no later write lets a replay through."""
+    known = latest.last_batches if latest else {}
+    return {**known, batch.query_id: batch.number} if batch else dict(known)
+
+
 def _label(partition_by: str | None) -> Column:
     if not partition_by:
         return F.lit("")

@@ -12,6 +12,8 @@ from evenkeel.spec import TableSpec
 class CatalogSource(Source):
     """The tables, but not the views, of ``database``, in whatever format the catalog holds."""
 
+    is_stored = False
+
     def __init__(
         self, spark: SparkSession, database: str, *, specs: Mapping[str, TableSpec] | None = None
     ) -> None:

@@ -28,6 +28,8 @@ class TableSpec:
         not_null: Columns besides the key that must hold a value.
         max_length: The most code points allowed in a text column.
         enums: The labels allowed in a text column.
+        enum_names: The enum that a text column belongs to, which other columns may share. One
+            whose labels are declared nowhere has those that its columns hold.
         defaults: A column's default as an SQL expression, such as ``'EUR'`` or ``now()``.
         json_columns: Text columns that are compared by their parsed JSON value.
         foreign_keys: Checked on request and reported in catalogs, never enforced by a load.
@@ -42,6 +44,7 @@ class TableSpec:
     json_columns: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     indexes: tuple[str, ...] = ()
+    enum_names: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def required(self) -> tuple[str, ...]:
@@ -52,6 +55,10 @@ class TableSpec:
         """Those of ``columns`` that the database does not fill by itself."""
         return [name for name in columns if not is_generated(name, self.defaults.get(name))]
 
+    def enum_columns(self, table: str) -> dict[str, str]:
+        """Each enum column's enum. Labels without a name are an enum called ``table.column``."""
+        return {**{column: f"{table}.{column}" for column in self.enums}, **self.enum_names}
+
     def restricted_to(self, columns: Iterable[str]) -> TableSpec:
         """What a copy holding only ``columns`` inherits. Foreign keys and indexes stay behind."""
         kept = set(columns)
@@ -65,6 +72,7 @@ class TableSpec:
             not_null=tuple(name for name in self.required if name in kept and name not in key),
             max_length=entries(self.max_length),
             enums=entries(self.enums),
+            enum_names=entries(self.enum_names),
             defaults=entries(self.defaults),
             json_columns=tuple(name for name in self.json_columns if name in kept),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from evenkeel.operators.scans import estimated_bytes, file_count
-from evenkeel.settings import shuffle_partitions
+from evenkeel.settings import BATCH_BYTES, shuffle_partitions
 from evenkeel.streaming.schedule import Schedule
 from evenkeel.workspace import scratch_folder
 
@@ -15,17 +15,23 @@ _BYTES_PER_PARTITION = 1024 * 1024
 
 
 def watch_folder(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the files that arrive in a folder, oldest files first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The rows of the files that arrive in a folder, oldest files first.
+
+    Unless its files are counted, a batch holds at most ``settings.BATCH_BYTES`` of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(path)
 
 
 def replay_table(spark: SparkSession, path: str, batches: int = 3) -> tuple[DataFrame, Schedule]:
-    """All rows of a stored table as a stream of about ``batches`` batches, for a backfill.
+    """All rows of a stored table as a stream, for a backfill.
 
-    A batch is made of whole files, so a table with too few is first rewritten to the workspace
+    It has about ``batches`` batches, or as many as keep each within ``settings.BATCH_BYTES``. A
+    batch is made of whole files, so a table with too few is first rewritten to the workspace
     in smaller ones. Any other is streamed where it lies.
 
     Returns:
@@ -37,7 +43,9 @@ def replay_table(spark: SparkSession, path: str, batches: int = 3) -> tuple[Data
         rows_per_file = max(1, math.ceil(table.count() / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    stream = watch_folder(spark, path, table.schema, max(1, round(file_count(table) / batches)))
+    is_large = estimated_bytes(table) > batches * BATCH_BYTES.of(spark)
+    files = None if is_large else max(1, file_count(table) // batches)
+    stream = watch_folder(spark, path, table.schema, files)
     wanted = max(_LEAST_PARTITIONS, estimated_bytes(table) // _BYTES_PER_PARTITION)
     partitions = min(wanted, shuffle_partitions(spark))
     return stream, Schedule(scratch_folder(spark, "checkpoint"), partitions=partitions)

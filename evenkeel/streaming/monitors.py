@@ -25,6 +25,7 @@ from evenkeel.operators.merge import overlaid
 from evenkeel.sources.parquet_store import ParquetStore, StreamBatch, striped
 from evenkeel.streaming.schedule import Schedule
 from evenkeel.streaming.sinks import merge_batch, upsert_batch
+from evenkeel.workspace import Scratch
 
 ATTEMPTS_SUFFIX = "_attempts"
 
@@ -82,8 +83,9 @@ def track_stalls(
     """Keep an alert for each attempt that is ``slow`` or still ``unfinished`` at its deadline.
 
     Time is that of the latest event. An attempt goes overdue without any event of its own, so
-    all that may yet raise an alert are kept on a watch list and judged again after every batch.
-    One whose timely finish arrives late leaves the list, and its alert is withdrawn.
+    those still within their deadline are kept on a watch list and judged again with every batch.
+    An alert is withdrawn if a timely finish arrives late. Only partitions in which an alert changes
+    are written.
     """
     start = first_event(TABLE_START, "run_id", "table_name")
     attempts = events.groupBy("attempt_id").agg(
@@ -97,23 +99,22 @@ def track_stalls(
     is_slow = F.col("finished_at") > deadline
     is_open = F.col("finished_at").isNull() & deadline.isNotNull()
 
-    def with_clock(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("now", rows.agg(F.max("last_heard")).scalar())
-
-    def alerts() -> DataFrame:
+    def judged(rows: DataFrame) -> DataFrame:
         state = first_label({"slow": is_slow, "unfinished": is_open & (F.col("now") > deadline)})
-        judged = with_clock(store.read(watch_list)).withColumn("state", state)
-        return judged.where(F.col("state").isNotNull()).drop("last_heard", "now")
+        clocked = rows.withColumn("now", rows.agg(F.max("last_heard")).scalar())
+        return clocked.withColumn("state", state)
 
     def handle(changes: DataFrame, _: StreamBatch) -> None:
-        known = with_clock(overlaid(store.read(watch_list), changes, ["attempt_id"]))
-        tells_time = F.col("last_heard") == F.col("now")
-        watched = known.where(is_slow | is_open | tells_time).drop("now")
-        store.replace(watch_list, watched.hint("rebalance"))
-        store.replace(table, alerts())
-
+        with Scratch(store.spark, "stalls") as scratch:
+            known = scratch.store(judged(overlaid(store.read(watch_list), changes, ["attempt_id"])))
+            _update_alerts(store, table, known.drop("last_heard", "now"))
+            tells_time = F.col("last_heard") == F.col("now")
+            watched = known.where((is_open & F.col("state").isNull()) | tells_time)
+            store.replace(watch_list, watched.drop("now", "state"))
+
+    alerts = attempts.drop("last_heard").withColumn("state", F.lit(""))
     store.create_if_absent(watch_list, attempts.schema)
-    store.create_if_absent(table, alerts().schema)
+    store.create_if_absent(table, alerts.schema, partition_by=striped("attempt_id"))
     schedule.run(attempts, handle, "update")
 
 
@@ -142,6 +143,18 @@ def store_ledger(ledger: DataFrame, store: ParquetStore, table: str) -> None:
     store.replace(table, ledger.withColumn(FROM_EVENTS, F.lit(False)), partition_by=striped("id"))
 
 
+def _update_alerts(store: ParquetStore, table: str, verdicts: DataFrame) -> None:
+    """Bring the alerts in line with the ``verdicts`` on some attempts; a null state is no alert."""
+    key, is_alert = ["attempt_id"], F.col("state").isNotNull()
+    nearby = store.read(table, store.partitions_of(table, verdicts))
+    standing, due = nearby.join(verdicts, key, "left_semi"), verdicts.where(is_alert)
+    changed = standing.unionByName(due).groupBy(due.columns).count().where(F.col("count") == 1)
+    if touched := store.partitions_of(table, changed):
+        local = verdicts.where(store.partition_label(table).isin(touched))
+        merged = overlaid(store.read(table, touched), local, key).where(is_alert)
+        store.replace_partitions(table, merged, touched)
+
+
 def _run_totals(attempts: DataFrame) -> DataFrame:
     is_attempt, finish = F.col("attempt_id").isNotNull(), F.col("finish")
     return attempts.groupBy("run_id").agg(

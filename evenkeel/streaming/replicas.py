@@ -8,26 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import MissingTableError
-from evenkeel.functions.columns import any_null
+from evenkeel.functions.columns import any_null, named, unused_name
 from evenkeel.history.ledger import ledger_events
 from evenkeel.history.terms import COMPLETED, has_status
 from evenkeel.operators.delta import narrowed_to_batch
 from evenkeel.operators.foreign_keys import wanted_keys, with_broken_key
-from evenkeel.operators.merge import newest_versions
 from evenkeel.plans.copy import copy_table
+from evenkeel.plans.release import HOLDING_SUFFIX
 from evenkeel.plans.runner import RunOptions, TableResult
+from evenkeel.plans.steps import QUARANTINE_SUFFIX
 from evenkeel.plans.sync import sync_table
-from evenkeel.plans.validated_load import QUARANTINE_SUFFIX
 from evenkeel.sources.base import Store
 from evenkeel.sources.frames import FrameSource
 from evenkeel.sources.parquet_store import ParquetStore, StreamBatch
 from evenkeel.spec import ForeignKey, TableSpec
+from evenkeel.streaming.digest_index import DigestIndex
+from evenkeel.streaming.pending import NewestVersions
 from evenkeel.streaming.schedule import Schedule
-from evenkeel.streaming.sinks import append_batch, merge_batch
+from evenkeel.streaming.sinks import append_batch
 from evenkeel.workspace import cached
 
-HOLDING_SUFFIX = "_held"
-
 
 def sync_by_content(
     stream: DataFrame,
@@ -36,10 +36,19 @@ def sync_by_content(
     spec: TableSpec,
     schedule: Schedule,
     *,
+    time_column: str | None = None,
     source_name: str = "stream",
 ) -> None:
-    """Append each batch's rows whose content the target lacks, one ledger attempt per batch."""
-    _attempt_each_batch(stream, target, table, spec, schedule, source_name, sync_table)
+    """Append each batch's rows whose content the target lacks, one ledger attempt per batch.
+
+    A Parquet target's digests are kept beside the checkpoint. Naming the rows' ``time_column``
+    lets a batch read only those of the time that it spans.
+    """
+    job = sync_table
+    if isinstance(target, ParquetStore):
+        digests = ParquetStore(target.spark, f"{schedule.checkpoint}/digests")
+        job = DigestIndex(digests, time_column).sync_table
+    _attempt_each_batch(stream, target, table, spec, schedule, source_name, job)
 
 
 def sync_by_key(
@@ -51,7 +60,11 @@ def sync_by_key(
     *,
     source_name: str = "stream",
 ) -> None:
-    """Append each batch's rows whose key the target lacks, one ledger attempt per batch."""
+    """Append each batch's rows whose key the target lacks, one ledger attempt per batch.
+
+    If a batch has different rows for one new key, the one with the least fingerprint wins. The
+    others go to ``<table>_quarantine``, and the ledger counts them as ``conflicting_rows``.
+    """
     target.create_if_absent(table, stream.schema, spec.restricted_to(stream.columns))
     job = partial(copy_table, mode="delta")
     _attempt_each_batch(stream, target, table, spec, schedule, source_name, job)
@@ -66,24 +79,29 @@ def keep_newest(
     key: Sequence[str],
     order: Sequence[str],
     partition_by: str,
-) -> None:
+    merge_at_end: bool = True,
+) -> NewestVersions:
     """Keep each key's greatest version by ``order``, in whatever order versions arrive.
 
     Rows with a null in the key go to ``<table>_quarantine``. ``partition_by`` is an expression
-    over the key; a batch rewrites only the partitions that it touches.
+    over the key; a merge rewrites only the partitions that it changes.
+
+    While versions are pending, ``NewestVersions.read`` gives the current table. A job that runs
+    often on little input should leave them so, by turning off ``merge_at_end``.
     """
-    quarantine = table + QUARANTINE_SUFFIX
+    quarantine, versions = table + QUARANTINE_SUFFIX, NewestVersions(target, table, key, order)
+    target.create_if_absent(versions.pending, stream.schema)
     target.create_if_absent(table, stream.schema, TableSpec(tuple(key)), partition_by=partition_by)
     target.create_if_absent(quarantine, stream.schema)
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
-        keyed = rows.where(~any_null(key))
         append_batch(target, quarantine, rows.where(any_null(key)), batch)
-        merge_batch(
-            target, table, keyed, lambda old: newest_versions(old.unionByName(keyed), key, order)
-        )
+        versions.add(rows.where(~any_null(key)), batch)
 
     schedule.run(stream, handle)
+    if merge_at_end:
+        versions.merge()
+    return versions
 
 
 def hold_orphans(
@@ -92,18 +110,21 @@ def hold_orphans(
     table: str,
     routes: Mapping[str, ForeignKey],
     schedule: Schedule,
+    *,
+    route_column: str = "route",
 ) -> None:
     """Append the rows whose parents are in the target, and hold back the others.
 
-    A held row goes whole to ``<table>_held``. Its ``route`` is the label in ``routes`` of the
-    first foreign key that it breaks. Parents are read anew for every batch, but a replayed batch
-    sees the versions that it first saw; else a row could end up in both tables or in neither.
+    A held row goes whole to ``<table>_held``. Its ``route_column``, with a leading underscore if
+    that name is taken, has the label in ``routes`` of the first foreign key that it breaks. Parents
+    are read anew for every batch, but a replayed batch sees the versions that it first saw; else a
+    row could end up in both tables or in neither.
     """
     if absent := [key.parent for key in routes.values() if not target.exists(key.parent)]:
         raise MissingTableError(f"{target.name} lacks the parent tables {absent}")
-    holding = table + HOLDING_SUFFIX
+    holding, route = table + HOLDING_SUFFIX, unused_name(route_column, stream.columns)
     target.create_if_absent(table, stream.schema)
-    target.create_if_absent(holding, stream.withColumn("route", F.lit("")).schema)
+    target.create_if_absent(holding, stream.withColumn(route, F.lit("")).schema)
 
     def handle(rows: DataFrame, batch: StreamBatch) -> None:
         current = {key.parent: target.version(key.parent) for key in routes.values()}
@@ -113,11 +134,11 @@ def hold_orphans(
             stored = target.read(key.parent, version=versions[key.parent])
             return narrowed_to_batch(stored, wanted_keys(rows, key), key.parent_columns)
 
-        checks = {route: (key, parents(key)) for route, key in routes.items()}
-        is_held = F.col("route").isNotNull()
-        with cached(with_broken_key(rows, checks, "route")) as routed:
+        checks = {label: (key, parents(key)) for label, key in routes.items()}
+        is_held = named(route).isNotNull()
+        with cached(with_broken_key(rows, checks, route)) as routed:
             append_batch(target, holding, routed.where(is_held), batch)
-            append_batch(target, table, routed.where(~is_held).drop("route"), batch)
+            append_batch(target, table, routed.where(~is_held).drop(route), batch)
 
     schedule.run(stream, handle)
 

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.settings import SHUFFLE_PARTITIONS, shuffle_partitions
+from evenkeel.settings import SHUFFLE_PARTITIONS
 from evenkeel.sources.files import Folder
 from evenkeel.sources.parquet_store import StreamBatch
 from evenkeel.workspace import cached, materialized
@@ -18,12 +18,20 @@ from evenkeel.workspace import cached, materialized
 # checkpoint does, so batch numbers from a fresh checkpoint are not mistaken for old ones.
 _QUERY_ID = "sql.streaming.queryId"
 
+# Without watermarks state only grows, so it belongs on disk and not on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to run one streaming job.
+    """How to run one streaming job. Its state is kept in RocksDB unless the session says otherwise.
 
     Attributes:
         checkpoint: A shared folder of the job's own. Starting with the same one resumes the job.
@@ -55,7 +63,7 @@ class Schedule:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_computed)
-        with _shuffle_partitions(spark, self.partitions):
+        with _query_settings(spark, self.partitions):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -70,12 +78,19 @@ class Schedule:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the setting just while a query starts, which takes its own copy of it."""
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change settings just while a query starts, which takes its own copy of them."""
     with _STARTING:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
+        usual = {key: spark.conf.get(key, None) for key in (*_STATE_DEFAULTS, SHUFFLE_PARTITIONS)}
+        changes = {key: value for key, value in _STATE_DEFAULTS.items() if usual[key] is None}
+        changes |= {SHUFFLE_PARTITIONS: partitions} if partitions else {}
+        for key, value in changes.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+            for key in changes:
+                if usual[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, usual[key])

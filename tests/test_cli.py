@@ -29,7 +29,10 @@ def test_commands_and_their_exit_status(spark, tmp_path, capsys):
     assert run("preview", "--of", "sync", "--output", next(outputs)) == 0
     assert run("sync") == 0
     assert run("verify", "--output", next(outputs)) == 0
+    assert run("evolve", "--table", "items") == 0
     add("too long")
+    assert run("preview", "--of", "sync", "--output", next(outputs)) == 1
+    assert run("preview", "--of", "delta", "--table", "items", "--output", next(outputs)) == 1
     assert run("tables", "--table", "items") == 1
     assert "length of code in 1 rows" in capsys.readouterr().out
     assert main(["report", target, "--format", "csv", "--output", next(outputs)], spark) == 0

@@ -2,16 +2,18 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
 
 import evenkeel
 from evenkeel import ConstraintError, RunOptions, RunStopped, SchemaError, SyncError, TableSpec
-from evenkeel.history.events import run_throughput
+from evenkeel.history.events import progress_trails, run_throughput
 from evenkeel.history.summaries import recent_attempts
+from evenkeel.operators.reconcile import fingerprint_matches
 from evenkeel.plans import recovery
-from evenkeel.queries import catalogs
+from evenkeel.queries import catalogs, loads
 from evenkeel.queries.dataset import load
 from evenkeel.sources.text import FORMATS
 from tests.support import bag, by_key, files_below, frame, source_of
@@ -205,6 +207,84 @@ def test_upsert_counts_its_changes_and_makes_none_the_second_time(spark, store):
         evenkeel.upsert_table(source_of(spark, users=([(9, "a"), (9, "b")], USERS)), store, "users")
 
 
+def test_upsert_writes_only_where_something_changes(spark, store, tmp_path):
+    stored = [(1, "a"), (2, "b"), (3, "c")]
+    store.replace("users", frame(spark, stored, USERS), BY_ID["users"], partition_by="name")
+
+    def files_replaced(*rows):
+        before = set(store.read("users").inputFiles())
+        evenkeel.upsert_table(source_of(spark, users=(rows, USERS)), store, "users")
+        after = set(store.read("users").inputFiles())
+        return len(before - after), len(after - before)
+
+    assert (files_replaced(*stored), store.version("users")) == ((0, 0), 1)
+    assert [files_replaced((4, "a")), files_replaced((2, "d"))] == [(0, 1), (1, 1)]
+    assert bag(store.read("users")) == bag([(1, "a"), (2, "d"), (3, "c"), (4, "a")])
+
+
+def test_fractions_are_rounded_on_their_way_into_whole_numbers(spark, store):
+    store.replace("t", frame(spark, [(2,)], "n int"))
+    values = [(Decimal(text),) for text in ("7.50", "2.90", "2.49", "-0.50")]
+    evenkeel.sync_table(source_of(spark, t=(values, "n decimal(9,2)")), store, "t")
+    assert bag(store.read("t")) == bag(zip([2, 8, 3, -1]))
+
+
+def test_columns_named_like_the_added_ones_survive(spark, store):
+    schema, rows = "side string, outcome string, reason string", [("a", "b", "c"), (None, "d", "e")]
+    store.replace("t", frame(spark, [], schema), TableSpec(("side",)))
+    source = source_of(spark, t=(rows, schema))
+    outcomes = evenkeel.validated_load(source, store, "t")
+    assert outcomes.columns[-1] == "_outcome" and bag(outcomes.drop("_outcome")) == bag(rows)
+    assert bag(store.read("t")) == bag(rows[:1])
+    assert bag(store.read("t_quarantine").select("reason", "_reason")) == {("e", "null_key"): 1}
+    sides = source.read("t"), store.read("t")
+    matches = fingerprint_matches(*sides, ["side"], evenkeel.Content.of(sides[0].schema))
+    assert bag(matches.select("_side", "side", "dest_matches")) == bag(
+        [("source", "a", 1), ("source", None, 0), ("dest", "a", 1)]
+    )
+
+
+@pytest.mark.parametrize("files", [1, 64])
+def test_another_reader_sees_the_rows_so_far_of_a_copy_under_way(spark, store, tmp_path, files):
+    rows = spark.range(3000, numPartitions=files).selectExpr("1 AS n")
+    rows.write.parquet(str(tmp_path / "in" / "t"))
+    seen = []
+
+    def look(_, stage):
+        if stage == "staged":
+            outside = evenkeel.ParquetStore(spark, store.location)
+            seen.append(outside.exists("t"))
+            seen.append(progress_trails(evenkeel.ledger_events(outside)).first())
+
+    source = evenkeel.ParquetSource.discover(spark, str(tmp_path / "in"))
+    evenkeel.full_copy(source, store, options=RunOptions(on_progress=look, progress_rows=1000))
+    assert (seen[0], seen[1].status, store.count("t")) == (False, "in_progress", 3000)
+    assert 0 < seen[1].progress_counts[0] <= seen[1].rows_processed < 3000
+
+
+def test_progress_of_the_sample_database_only_rises_and_ends_at_its_size(spark, sample_folder):
+    tables = loads.copy_with_progress(spark, sample_folder).collect()
+    assert [table.status for table in tables] == ["completed"] * 3
+    for _, total, counts, so_far, percent, _, stored in tables:
+        assert 0 < counts[0] < counts[-1] == total == so_far == stored
+        assert counts == sorted(counts) and percent == 100
+
+
+def test_enums_go_by_their_own_names_even_when_shared_unused_or_without_labels(spark, tmp_path):
+    specs = {"t": TableSpec(enum_names={"a": "mood", "b": "mood", "c": "blank"})}
+    schema = "a string, b string, c string"
+    source = source_of(spark, specs, t=([("sad", "mad", None)] * 2 + [("ok", "", None)], schema))
+    target = source_of(spark, specs, t=([("ok", "OK", None)], schema))
+    target.declare_enum("spare", ["x"])
+    assert bag(evenkeel.compare_store_enums(source, target, str(tmp_path))) == bag(
+        [
+            ("mood", ["t.a", "t.b"], "labels_differ", ["", "mad", "sad"], ["OK"], 3),
+            ("blank", ["t.c"], "identical", [], [], 0),
+            ("spare", [], "only_in_dest", [], ["x"], 0),
+        ]
+    )
+
+
 def test_upsert_keeps_the_layout_and_the_columns_of_the_target_alone(spark, store):
     spec = TableSpec(("id",), defaults={"note": "'new'"})
     stored = frame(spark, [(1, "a", "mine")], f"{USERS}, note string")

@@ -5,8 +5,10 @@ tables. At this size Spark mostly waits, so the selected cases are computed side
 """
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from evenkeel import queries
@@ -17,6 +19,11 @@ from tests.support import bag, run_sql
 CASES = [
     (content.row_fingerprint, content.FINGERPRINT_MATCHES_SQL, ("fingerprint",)),
     (loads.full_copy, loads.FULL_COPY_COUNTS_SQL, ("error_message",)),
+    (
+        loads.full_copy_then_sync,
+        loads.ACCOUNTS_BY_RUN_SQL,
+        ("id", "row_uuid", "last_seen", "created_at"),
+    ),
     (
         reconciliation.range_checksums,
         reconciliation.RANGE_MATCHES_SQL,
@@ -32,6 +39,13 @@ CASES += [
 SESSIONS = {"sample_folder": "spark", "awkward_folder": "strained_spark", "empty_folder": "spark"}
 
 
+def family(data_type):
+    """A type without its width, which the two engines derive by different rules."""
+    if pa.types.is_list(data_type):
+        return [family(data_type.value_type)]
+    return re.match("[a-z]+", str(data_type))[0], bool(getattr(data_type, "tz", None))
+
+
 @pytest.fixture(scope="module")
 def results(request):
     def compute(query, spark, folder):
@@ -53,4 +67,5 @@ def test_query_matches_its_statement(request, results, data, query, statement, l
     expected = run_sql(request.getfixturevalue(data), statement)
     actual = results[query, data].result().drop_columns(list(left_out))
     assert actual.column_names == expected.column_names
+    assert list(map(family, actual.schema.types)) == list(map(family, expected.schema.types))
     assert bag(actual) == bag(expected)

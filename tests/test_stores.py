@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import MissingTableError, RunStopped, SyncError
+from evenkeel.operators.frames import project
 from evenkeel.sources.parquet import ParquetSource
 from evenkeel.sources.parquet_store import ParquetStore, StreamBatch
 from evenkeel.sources.spark_catalog import CatalogSource
 from evenkeel.sources.text import FORMATS, read_text, write_text
 from evenkeel.spec import ForeignKey, TableSpec
 from evenkeel.threads import in_parallel
-from evenkeel.workspace import scratch_folder
+from evenkeel.workspace import Scratch, scratch_folder
 from tests.support import bag, files_below, frame
 
 
@@ -152,6 +153,21 @@ def test_only_an_absent_table_counts_as_absent(spark, store, tmp_path):
         ParquetSource.discover(spark, str(tmp_path / "absent"))
 
 
+def test_no_columns_and_no_table_give_no_rows(spark, store):
+    store.replace("t", frame(spark, [(1, 1), (1, 2)], "id long, n int"))
+    key = StructType.fromDDL("id long")
+    assert project(store.read("t"), []).count() == 0
+    assert (bag(store.keys("t", key)), bag(store.keys("absent", key))) == ({(1,): 1}, {})
+
+
+def test_scratch_tables_go_when_their_job_ends(spark):
+    with Scratch(spark, "test") as scratch:
+        rows, count = scratch.store_counted(spark.range(3))
+        assert rows.count() == count == 3
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        rows.collect()
+
+
 def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
     store.replace("t", spark.range(3))
     copy = ParquetStore(spark, str(shutil.copytree(tmp_path / "target", tmp_path / "copy")))
@@ -210,10 +226,7 @@ def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, text):
 
 def test_workspace_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
     def session(master, config):
-        folders = [None]
-        context = SimpleNamespace(
-            master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-        )
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=config, sparkContext=context)
 
     assert scratch_folder(session("local[2]", {}), "x").startswith(tempfile.gettempdir())

@@ -1,5 +1,7 @@
 """Streams across restarts. Every restart here also makes Spark replay the last batch."""
 
+import json
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -8,15 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from evenkeel import ForeignKey, MissingTableError, TableSpec, ledger_attempts
+import evenkeel
+from evenkeel import ForeignKey, MissingTableError, TableSpec, ledger_attempts, settings
 from evenkeel.operators.frames import arrow_table
 from evenkeel.queries import streams
 from evenkeel.queries.dataset import load
-from evenkeel.sources.parquet_store import striped
-from evenkeel.streaming import monitors, replicas
+from evenkeel.sources.parquet_store import StreamBatch, striped
+from evenkeel.streaming import digest_index, monitors, replicas
 from evenkeel.streaming.feeds import replay_table, watch_folder
 from evenkeel.streaming.schedule import Schedule
-from tests.support import bag, frame, run_sql
+from tests.support import bag, files_below, frame, run_sql
 
 
 class Feed:
@@ -33,7 +36,10 @@ class Feed:
         """Add a batch, and forget the last one's commit as if the job had died just before it."""
         number = len(list(self._inbox.iterdir()))
         records = [dict(zip(self._schema.names, row)) for row in rows]
-        pq.write_table(arrow_table(records, self._schema), self._inbox / f"{number}.parquet")
+        path = self._inbox / f"{number}.parquet"
+        pq.write_table(arrow_table(records, self._schema), path)
+        # Files are taken in order of time, which must differ even if they are written at once.
+        os.utime(path, (path.stat().st_mtime + number,) * 2)
         for name in (f"{number - 1}", f".{number - 1}.crc"):
             (self._commits / name).unlink(missing_ok=True)
 
@@ -56,6 +62,98 @@ def test_key_sync_creates_its_target_and_takes_late_low_keys(spark, store, tmp_p
     assert bag(store.read("t")) == bag([(9, "a"), (1, "late")])
 
 
+def test_rows_that_contest_a_streamed_key_are_quarantined_and_counted(spark, tmp_path):
+    rivals, winners = [(1, "a"), (1, "b"), (1, "c")], []
+    for name, rows in (("forwards", rivals), ("backwards", rivals[::-1])):
+        (tmp_path / name).mkdir()
+        store = evenkeel.ParquetStore(spark, str(tmp_path / name / "target"))
+        feed = Feed(spark, tmp_path / name, "id long, reason string")
+        feed.deliver(*rows, (2, "z"), (2, "z"))
+        replicas.sync_by_key(feed.stream, store, "t", TableSpec(("id",)), feed.schedule)
+        winners.append(bag(store.read("t")))
+        set_aside = bag(store.read("t_quarantine").drop("_reason"))
+        assert winners[-1] + set_aside == bag([*rivals, (2, "z")])
+        assert json.loads(ledger_attempts(store).first().metadata)["conflicting_rows"] == 2
+    assert winners[0] == winners[1]
+
+
+def test_ten_batches_hash_each_target_row_once(spark, store, tmp_path, monkeypatch):
+    feed, hashed, with_digest = Feed(spark, tmp_path, "n long"), [], digest_index.with_digest
+
+    def counting(rows, content):
+        hashed.append(rows.count())
+        return with_digest(rows, content)
+
+    def sync():
+        arguments = feed.stream, store, "t", TableSpec(), feed.schedule
+        replicas.sync_by_content(*arguments, time_column="n")
+
+    monkeypatch.setattr(digest_index, "with_digest", counting)
+    store.replace("t", spark.range(-500, 0).toDF("n"))
+    for batch in range(10):
+        feed.deliver(*zip(range(20 * batch - 30, 20 * batch + 20)))
+    sync()
+    assert hashed == [500] + [20] * 10
+    assert bag(store.read("t")) == bag(zip(range(-500, 200)))
+
+    store.rewrite("t", store.read("t").where("n <> 7"))
+    feed.deliver((7,), (8,))
+    sync()
+    assert bag(store.read("t")) == bag(zip(range(-500, 200)))
+
+
+def test_ten_batches_of_versions_each_write_only_their_own(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path, "id long, version int")
+    layout = {"key": ["id"], "order": ["version"], "partition_by": striped("id")}
+    for batch in range(10):
+        feed.deliver(*((n, batch) for n in range(20 * batch, 20 * batch + 30)))
+    versions = replicas.keep_newest(
+        feed.stream, store, "t", feed.schedule, **layout, merge_at_end=False
+    )
+    written = sum(pq.read_metadata(path).num_rows for path in files_below(tmp_path / "target"))
+    expected = bag((n, min(n // 20, 9)) for n in range(210))
+    assert (written, bag(versions.read())) == (300, expected)
+
+    versions.merge()
+    merged = store.version("t")
+    versions.add(frame(spark, [(25, 0), (45, 2)], "id long, version int"), StreamBatch("late", 0))
+    versions.merge()
+    assert (bag(store.read("t")), store.version("t")) == (expected, merged)
+
+
+def test_a_batch_replayed_after_a_rewrite_adds_nothing(spark, store):
+    store.create_if_absent("t", spark.range(0).schema)
+    store.append("t", spark.range(3), batch=StreamBatch("query", 0))
+    store.rewrite("t", store.read("t"))
+    assert store.append("t", spark.range(3), batch=StreamBatch("query", 0)) == 0
+
+
+def test_held_rows_are_released_once_even_after_a_stop(spark, store, tmp_path, monkeypatch):
+    feed, rewrite = Feed(spark, tmp_path, "parent long, route string"), store.rewrite
+    routes = {"no_parent": ForeignKey("fk", ("parent",), "parents", ("id",))}
+    rows = [(0, "north"), (1, "east"), (1, "east"), (2, "south"), (3, "west")]
+    feed.deliver(*rows)
+    store.replace("parents", spark.range(1))
+    replicas.hold_orphans(feed.stream, store, "t", routes, feed.schedule)
+
+    def die_once_rows_are_loaded(table, kept):
+        if store.count("t") > 1:
+            raise evenkeel.RunStopped
+        return rewrite(table, kept)
+
+    store.replace("parents", spark.range(2))
+    with monkeypatch.context() as patch, pytest.raises(evenkeel.RunStopped):
+        patch.setattr(store, "rewrite", die_once_rows_are_loaded)
+        evenkeel.release_held_rows(store, "t", routes)
+    store.replace("parents", spark.range(3))
+    assert evenkeel.release_held_rows(store, "t", routes).rows_written == 1
+    assert bag(store.read("t")) == bag(rows[:4])
+    assert bag(store.read("t_held")) == {(3, "west", "no_parent"): 1}
+    versions = store.version("t"), store.version("t_held")
+    assert evenkeel.release_held_rows(store, "t", routes).rows_written == 0
+    assert (store.version("t"), store.version("t_held")) == versions
+
+
 def test_an_old_version_never_replaces_a_newer_one(spark, store, tmp_path):
     feed, files = Feed(spark, tmp_path, "id long, version int"), []
     layout = {"key": ["id"], "order": ["version"], "partition_by": striped("id", width=10)}
@@ -129,6 +227,23 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_finish(spark, s
         alerts.append(list(bag(store.read("alerts").select("attempt_id", "state"))))
     assert alerts == [[], [(1, "unfinished")], [], [(2, "unfinished")]]
 
+    # Exactly at its deadline an attempt is not overdue, and standing alerts are not written again.
+    written = store.version("alerts")
+    feed.deliver((9, "table_start", 3, datetime(2025, 1, 1, 0, 0, 1)))
+    monitors.track_stalls(feed.stream, store, "alerts", feed.schedule)
+    assert store.version("alerts") == written
+    assert list(tmp_path.glob("checkpoint/state/0/0/*.changelog"))
+
+
+def test_batches_of_a_large_table_are_bounded_in_bytes(spark, tmp_path):
+    spark.range(12_000, numPartitions=12).write.parquet(str(tmp_path / "t"))
+    session, sizes = spark.newSession(), []
+    largest = max(path.stat().st_size for path in files_below(tmp_path))
+    session.conf.set(settings.BATCH_BYTES.key, 2 * largest)
+    stream, schedule = replay_table(session, str(tmp_path / "t"))
+    schedule.run(stream, lambda rows, _: sizes.append(rows.count()))
+    assert sizes == [2000] * 6
+
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
