@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
@@ -11,7 +12,6 @@ from pyspark.sql import SparkSession
 from evenkeel.sources.files import Folder
 from evenkeel.workspace import scratch_folder
 
-_ARCHIVE = "evenkeel-modules.zip"
 _supplied = weakref.WeakSet()
 _lock = threading.Lock()
 
@@ -29,7 +29,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "modules"))
-        folder.write(_ARCHIVE, content.getvalue())
-        context.addPyFile(folder.resolve(_ARCHIVE))
+        folder, name = Folder(spark, scratch_folder(spark, "modules")), f"{uuid.uuid4().hex}.zip"
+        folder.write(name, content.getvalue())
+        context.addPyFile(folder.resolve(name))
         _supplied.add(context)

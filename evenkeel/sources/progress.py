@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.errors import SyncError
 from evenkeel.operators.scans import file_count
 
 _MOST_STEPS = 20
@@ -22,11 +23,13 @@ class Progress:
 
     def write(self, scan: DataFrame, write: Callable[[DataFrame], int]) -> int:
         """Hand all rows of ``scan`` to ``write``, which returns how many it was given."""
-        written = 0
-        for rows in _shares(scan, self.steps):
+        written, shares = 0, _shares(scan, self.steps)
+        for rows in shares:
             if written:
                 self.report(written)
             written += write(rows)
+        if len(shares) > 1 and written != scan.count():
+            raise SyncError("the table's files changed between the steps of its copy")
         return written
 
 
