@@ -5,7 +5,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,6 +77,11 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column with U+FFFD for any bytes that are not UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def numbers(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return batch[name].to_numpy(zero_copy_only=False)
 

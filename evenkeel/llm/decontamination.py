@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm import words
-from evenkeel.llm.batches import Columns, map_slices, numbers
+from evenkeel.llm.batches import Columns, map_slices, numbers, valid_text
 from evenkeel.llm.ragged import Ragged
 from evenkeel.llm.selection import only_ids, without_ids
 from evenkeel.llm.string_tiling import greedy_tiles
@@ -66,8 +66,8 @@ def benchmark_matches(
         words from 0. Items with equal text go by their least id. Null and empty texts match
         nothing, nor does a document without an id. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    distinct = benchmark.groupBy("text").agg(F.min("item_id").cast("bigint").alias("item_id"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), valid_text())
+    distinct = benchmark.groupBy(valid_text()).agg(F.min("item_id").cast("bigint").alias("item_id"))
     with Scratch(documents.sparkSession, "decontamination") as scratch:
         schema = "item bigint, item_id bigint, item_words array<bigint>, seeds array<bigint>"
         keyed = distinct.withColumn("item", F.xxhash64("item_id", "text"))

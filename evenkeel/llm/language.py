@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import Columns, map_slices, numbers
+from evenkeel.llm.batches import Columns, map_slices, numbers, valid_text
 from evenkeel.llm.byte_network import PADDING, Architecture, ByteNetwork, train_network
 from evenkeel.llm.ragged import Ragged, ranges
 from evenkeel.llm.selection import sample_classes
@@ -49,7 +49,8 @@ def train_language_model(
     chosen = sample_classes(labelled.drop("text"), "lang", "doc_id", max_documents, seed)
     sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     cut = partial(_training_windows, shape, windows_per_document)
-    rows = map_slices(sample.where(_has_letter()), cut, "lang string, window binary")
+    sample = sample.where(_has_letter()).select("lang", valid_text())
+    rows = map_slices(sample, cut, "lang string, window binary")
     # The order makes training repeatable, and the limit holds even if ids repeat.
     order = F.xxhash64("window", "lang")
     rows = rows.orderBy(order).limit(max_documents * windows_per_document).toArrow()
@@ -66,7 +67,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. A tie goes to the first language by code point. Other columns are ignored.
     """
-    readable = F.when(_has_letter(), F.col("text")).alias("text")
+    readable = F.when(_has_letter(), valid_text()).alias("text")
     texts = spread(documents.select(F.col("doc_id").cast("bigint"), readable))
     schema = "doc_id bigint, lang_pred string, score double"
     return map_slices(texts, partial(_predict, model), schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import Columns, map_slices
+from evenkeel.llm.batches import Columns, map_slices, valid_text
 from evenkeel.llm.page_lines import Line, page_lines
 from evenkeel.operators.scans import spread
 
@@ -59,7 +59,7 @@ def extract_main_text(pages: DataFrame, options: LineBlocks = LineBlocks()) -> D
     Blocks are joined by one space. A null page, or one with nothing but furniture, gives the empty
     text. Other columns are ignored.
     """
-    inputs = pages.select(F.col("page_id").cast("bigint"), "url", "html")
+    inputs = pages.select(F.col("page_id").cast("bigint"), "url", valid_text("html"))
     schema = "page_id bigint, url string, text string"
     extracted = map_slices(spread(inputs), partial(_extract, options), schema)
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

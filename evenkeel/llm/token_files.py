@@ -19,7 +19,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import Columns, map_partitions, map_slices
+from evenkeel.llm.batches import Columns, map_partitions, map_slices, valid_text
 from evenkeel.llm.ragged import Ragged
 from evenkeel.llm.tokenizing import Encoder
 from evenkeel.operators.scans import scanned_bytes
@@ -121,8 +121,9 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     order = ("doc_id", F.xxhash64("text"))
     ordered = texts.repartitionByRange(_shard_count(documents, layout), *order)
+    ordered = ordered.sortWithinPartitions(*order).select("doc_id", valid_text())
     encode = partial(_encode_shard, definition, special_as_text, end_id)
-    encoded = map_partitions(ordered.sortWithinPartitions(*order), encode, _TOKENS)
+    encoded = map_partitions(ordered, encode, _TOKENS)
     encoded.write.options(**layout.writer_options()).orc(f"{path}/tokens")
 
     files = TokenFiles(spark, path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm import words
 from evenkeel.llm.abuse_grammar import CLASS_MARKS, CLASS_WORDS, Kind, grammar
-from evenkeel.llm.batches import Columns, map_slices, numbers
+from evenkeel.llm.batches import Columns, map_slices, numbers, valid_text
 from evenkeel.llm.lexicon import WordList, learn_words
 from evenkeel.llm.logistic import Logistic, fit_logistic, sigmoid
 from evenkeel.llm.ragged import Ragged, lists_to_matrix, matrix_to_lists
@@ -128,7 +128,7 @@ def train_toxicity(
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null and contradictory labels are ignored.
     Unless both values occur, the result is the untrained model.
     """
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", valid_text())
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         known = scratch.store(clean_labels(labels, "toxic", texts))
         sample = spread(scratch.store(labelled_sample(texts, known, max_labelled, seed)))
@@ -149,7 +149,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
     texts without a match, null and empty ones too, get the same low score. Other columns are
     ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    texts = documents.select(F.col("doc_id").cast("bigint"), valid_text())
     return map_slices(spread(texts), partial(_score, model), _SCORES)
 
 

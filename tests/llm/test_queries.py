@@ -74,6 +74,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_folder, token
     assert set(kept["mixing"].values()) == {1, 2} and kept["token_ids"] == kept["mixing"]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.page_texts,
+        queries.benchmark_contamination,
+        queries.document_toxicity,
+        queries.document_languages,
+        queries.token_checksums,
+    ],
+)
+def test_broken_utf8_and_files_without_any_text(spark, tokenizer_folder, tmp_path, query):
+    # Deliberately corrupt text, made up for this test.
+    text = F.when(F.col("id") == 1, F.lit(b"one two thr\xc3 four \xff five\xe2\x82").cast("string"))
+    columns = dict.fromkeys(("doc_id", "page_id", "item_id", "toxic"), F.col("id"))
+    columns |= {"text": text, "html": text, "lang": F.lit("en"), "url": F.lit("")}
+    rows = spark.range(2, numPartitions=2).withColumns(columns)
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    for table in ("pages", "benchmark", "labels"):
+        shutil.copytree(tmp_path / "documents.parquet", tmp_path / f"{table}.parquet")
+    assert len(query(spark, str(tmp_path)).collect()) == 2
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, sample_folder, tokenizer_folder, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     for name in ("labels.parquet", "benchmark.parquet"):
