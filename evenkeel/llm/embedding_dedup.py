@@ -115,12 +115,13 @@ def _search(vectors: DataFrame, search: LatticeSearch, scratch: Scratch) -> Data
     entries = hashed.select("vec_id", *_SKETCH, F.posexplode("cells").alias("place", "bucket"))
     is_home = F.col("place") % per_table == 0
 
-    sketched = in_tiles(entries, "vec_id", is_home, F.lit(1), scratch)
+    count *= tables.tables * per_table
+    sketched = in_tiles(entries, count, "vec_id", is_home, F.lit(1), scratch)
     schema = "vec_id bigint, place int, bucket bigint"
     promising = map_groups(sketched, TILE, partial(_promising, tables), schema).distinct()
-    entries = scratch.store(promising).join(vectors, "vec_id")
+    promising, count = scratch.store_counted(promising)
     weight = 1 + F.size("embedding") / _COMPONENTS_PER_MEMBER
-    tiles = in_tiles(entries, "vec_id", is_home, weight, scratch)
+    tiles = in_tiles(promising.join(vectors, "vec_id"), count, "vec_id", is_home, weight, scratch)
     schema = "vec_id bigint, links bigint, root bigint"
     return map_groups(tiles, TILE, partial(_verify, tables), schema)
 

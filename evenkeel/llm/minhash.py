@@ -189,7 +189,7 @@ def _verified_components(
     unsettled, count = scratch.store_counted(_unsettled(followers, components, sets, scratch))
     if not count:
         return components
-    further = _links_across_components(unsettled, sets, scheme, scratch)
+    further = _links_across_components(unsettled, count, sets, scheme, scratch)
     return connected_components(components.toDF("a", "b").union(further), scratch)
 
 
@@ -219,7 +219,7 @@ def _unsettled(
 
 
 def _links_across_components(
-    members: DataFrame, sets: DataFrame, scheme: TensoredMinHash, scratch: Scratch
+    members: DataFrame, count: int, sets: DataFrame, scheme: TensoredMinHash, scratch: Scratch
 ) -> DataFrame:
     """Compare each member outside its bucket's largest component with all the others."""
     per_component = members.groupBy("bucket", "component").agg(
@@ -239,9 +239,9 @@ def _links_across_components(
     is_outsider = (F.col("component") != F.col("largest")).alias("is_outsider")
     members = members.select("bucket", "doc_id", "component", "n_shingles", is_outsider)
     weight = 1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER
-    tiles = in_tiles(members, "doc_id", F.col("is_outsider"), weight, scratch).drop("n_shingles")
+    tiles = in_tiles(members, count, "doc_id", F.col("is_outsider"), weight, scratch)
     work = partial(_links_in_tiles, scheme)
-    return map_groups(tiles.join(sets, "doc_id"), TILE, work, "a bigint, b bigint")
+    return map_groups(tiles.join(sets, ["doc_id", "n_shingles"]), TILE, work, "a bigint, b bigint")
 
 
 def _able_to_link(

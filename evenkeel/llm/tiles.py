@@ -4,26 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import sum_or_zero
-from evenkeel.settings import Limit
+from evenkeel.settings import Limit, shuffle_partitions
 from evenkeel.workspace import Scratch
 
 # About the most members on one side of a tile.
 TILE_SIDE = Limit("spark.evenkeel.llm.tileSide", 1024)
 
+# Below this, copying members into more tiles costs more than sharing out their work saves.
+_LEAST_SIDE = 64
+
 TILE = ("bucket", "tile_row", "tile_column")
 
 
 def in_tiles(
-    members: DataFrame, key: str, is_column: Column, weight: Column, scratch: Scratch
+    members: DataFrame, count: int, key: str, is_column: Column, weight: Column, scratch: Scratch
 ) -> DataFrame:
     """Copy each member of a ``bucket`` into the tiles that need it.
 
     A bucket is a matrix with a row for each member and a column for each member that
     ``is_column``. Every cell lies in exactly one ``TILE``, and the flags ``as_row`` and
     ``as_column`` tell what a copy stands for there. A small bucket is one tile and is not copied.
-    A large member counts as ``weight`` members.
+    A large member counts as ``weight`` members. No side is longer than an even share of the
+    ``count`` of all members, so more tasks make for smaller tiles.
     """
-    side = TILE_SIDE.of(members.sparkSession)
+    spark = members.sparkSession
+    side = min(TILE_SIDE.of(spark), max(count // shuffle_partitions(spark), _LEAST_SIDE))
     grids = members.groupBy("bucket").agg(
         F.ceil(F.sum(weight) / side).alias("row_blocks"),
         F.ceil(sum_or_zero(weight, is_column) / side).alias("column_blocks"),

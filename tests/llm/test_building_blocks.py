@@ -74,7 +74,7 @@ def test_every_cell_of_a_bucket_lies_in_exactly_one_small_tile(crowded_spark):
     members = [(bucket, n) for bucket, size in enumerate([1, 5, 200]) for n in range(size)]
     with Scratch(crowded_spark, "test") as scratch:
         rows = frame(crowded_spark, members, "bucket long, n long")
-        copies = in_tiles(rows, "n", F.col("n") % 4 == 0, F.lit(1), scratch)
+        copies = in_tiles(rows, len(members), "n", F.col("n") % 4 == 0, F.lit(1), scratch)
         sides = (F.when(F.col(role), F.col("n")) for role in ("as_row", "as_column"))
         tiles = copies.groupBy(*TILE).agg(*map(F.collect_list, sides)).collect()
     cells = Counter((tile[0], *cell) for tile in tiles for cell in product(*tile[3:]))
