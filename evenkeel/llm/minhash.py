@@ -118,8 +118,8 @@ def near_duplicate_groups(
         members = with_representatives(sketches, "doc_id", _DIGEST, scratch)
         originals = members.where(F.col("doc_id") == F.col("representative"))
         originals = scratch.store(originals.select("doc_id", "half_keys"))
-        followers = _bucket_followers(originals, scheme, scratch)
-        components = _verified_components(followers, texts, scheme, scratch)
+        collections = _shared_half_keys(originals, scheme, scratch)
+        components = _verified_components(collections, texts, scheme, scratch)
         groups = with_component(members, "representative", components).select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
         )
@@ -153,8 +153,8 @@ def _sketch(scheme: TensoredMinHash, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _bucket_followers(sketches: DataFrame, scheme: TensoredMinHash, scratch: Scratch) -> DataFrame:
-    """The members of every table's buckets but the first, which each names as its ``leader``."""
+def _shared_half_keys(sketches: DataFrame, scheme: TensoredMinHash, scratch: Scratch) -> DataFrame:
+    """Those of each document's ``left`` and ``right`` half keys that another one has too."""
     halves = sketches.select("doc_id", F.posexplode("half_keys").alias("position", "half_key"))
     shared = halves.groupBy("half_key").count().where(F.col("count") > 1).select("half_key")
     is_left = F.col("position") < scheme.collection_size
@@ -166,27 +166,29 @@ def _bucket_followers(sketches: DataFrame, scheme: TensoredMinHash, scratch: Scr
             F.collect_set(F.when(~is_left, F.col("half_key"))).alias("right"),
         )
     )
-    entries = (
-        spread(scratch.store(collections))
-        .select("doc_id", F.explode("left").alias("left_key"), "right")
-        .select("doc_id", "left_key", F.explode("right").alias("right_key"))
-    )
-    buckets = entries.groupBy(_TABLE_KEY).agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("bucket_size")
-    )
-    filled = entries.join(scratch.store(buckets.where(F.col("bucket_size") > 1)), _TABLE_KEY)
-    return scratch.store(filled.where(F.col("doc_id") != F.col("leader")))
+    return spread(scratch.store(collections))
+
+
+def _table_keys(collections: DataFrame) -> DataFrame:
+    per_left_key = collections.withColumn("left_key", F.explode("left"))
+    return per_left_key.withColumn("right_key", F.explode("right"))
 
 
 def _verified_components(
-    followers: DataFrame, texts: DataFrame, scheme: TensoredMinHash, scratch: Scratch
+    collections: DataFrame, texts: DataFrame, scheme: TensoredMinHash, scratch: Scratch
 ) -> DataFrame:
-    pairs = scratch.store(followers.select("doc_id", "leader").distinct().toDF("a", "b"))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    entries = _table_keys(collections)
+    buckets = entries.groupBy(_TABLE_KEY).agg(
+        F.min("doc_id").alias("b"), F.count("*").alias("size")
+    )
+    led = entries.join(scratch.store(buckets.where(F.col("size") > 1)), _TABLE_KEY)
+    pairs = led.select(F.col("doc_id").alias("a"), "b").where(F.col("a") != F.col("b"))
+    pairs = scratch.store(pairs.distinct())
+    involved = scratch.store(pairs.select("a").union(pairs.select("b")).toDF("doc_id").distinct())
     sets = scratch.store(map_slices(only_ids(texts, involved), partial(_sketch, scheme), _SET))
     components = connected_components(_confirmed(pairs, sets, scheme), scratch)
 
-    unsettled, count = scratch.store_counted(_unsettled(followers, components, sets, scratch))
+    unsettled, count = scratch.store_counted(_unsettled(collections, components, sets, scratch))
     if not count:
         return components
     further = _links_across_components(unsettled, count, sets, scheme, scratch)
@@ -202,20 +204,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, scheme: TensoredMinHash) -> Da
 
 
 def _unsettled(
-    followers: DataFrame, components: DataFrame, sets: DataFrame, scratch: Scratch
+    collections: DataFrame, components: DataFrame, sets: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The followers in buckets that span several components.
+    """The members of buckets that span several components and hold an unverified pair.
 
     Buckets with one left key become one ``bucket``, so that a set travels once per left key and
     not once per table.
     """
-    labelled = with_component(followers.where(F.col("bucket_size") > 2), "doc_id", components)
-    is_mixed = F.min("component") < F.max("component")
-    mixed = labelled.groupBy(_TABLE_KEY).agg(is_mixed.alias("mixed")).where("mixed")
-    members = followers.join(scratch.store(mixed), _TABLE_KEY, "left_semi")
-    members = members.select(F.col("left_key").alias("bucket"), "doc_id").distinct()
-    sized = members.join(sets.select("doc_id", "n_shingles"), "doc_id")
-    return with_component(sized, "doc_id", components)
+    sized = collections.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    labelled = spread(scratch.store(with_component(sized, "doc_id", components)))
+    is_open = (F.min("component") < F.max("component")) & (F.count("*") > 2)
+    buckets = _table_keys(labelled).groupBy(_TABLE_KEY).agg(is_open.alias("open")).where("open")
+    members = labelled.withColumn("bucket", F.explode("left"))
+    is_in = (F.col("bucket") == F.col("left_key")) & F.array_contains("right", F.col("right_key"))
+    return members.join(scratch.store(buckets), is_in, "left_semi").drop("left", "right")
 
 
 def _links_across_components(
