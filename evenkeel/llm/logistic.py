@@ -7,6 +7,7 @@ import numpy as np
 _MAX_STEPS = 50
 _TOLERANCE = 1e-4
 _BIAS_PENALTY = 0.01
+_ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,12 +45,13 @@ def fit_logistic(
         margins = design @ theta
         return np.logaddexp(0, margins).sum() - labels @ margins + ridge @ (theta - centre) ** 2 / 2
 
+    blocks = [slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(design), _ROWS_AT_ONCE)]
     theta = centre
     for _ in range(_MAX_STEPS):
         chance = sigmoid(design @ theta)
         curvature = chance * (1 - chance)
-        weighted = design * np.sqrt(curvature)[:, None]
-        hessian = weighted.T @ weighted + np.diag(ridge)
+        weighted = (design[rows] * np.sqrt(curvature[rows, None]) for rows in blocks)
+        hessian = sum((block.T @ block for block in weighted), np.diag(ridge))
         gradient = design.T @ (chance - labels) + ridge * (theta - centre)
         step, before = np.linalg.solve(hessian, gradient), loss(theta)
         if gradient @ step < _TOLERANCE:
@@ -58,6 +60,8 @@ def fit_logistic(
             step /= 2
         theta = theta - step
 
-    leverage = np.einsum("ij,ij->i", design @ np.linalg.inv(hessian), design)
+    inverse, leverage = np.linalg.inv(hessian), np.empty(len(design))
+    for rows in blocks:
+        leverage[rows] = np.einsum("ij,ij->i", design[rows] @ inverse, design[rows])
     left_out = design @ theta + (chance - labels) * leverage / (1 - curvature * leverage)
     return Logistic(theta[:-1], float(theta[-1])), left_out

@@ -183,7 +183,9 @@ def _fit_view(view: str, labelled: pa.Table, pseudo: pa.Table) -> tuple[Logistic
         return Logistic(np.zeros(features.shape[1]), 0.0), np.zeros(0)
     labels = np.concatenate((numbers(labelled, "label"), numbers(pseudo, "label")))
     mean, spread_of = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD)
-    raw, left_out = fit_logistic((features - mean) / spread_of, labels, _PENALTIES[view])
+    features -= mean
+    features /= spread_of
+    raw, left_out = fit_logistic(features, labels, _PENALTIES[view])
 
     left_out, labels = left_out[: len(labelled), None], labels[: len(labelled)]
     scaling, _ = fit_logistic(left_out, labels, 10.0, Logistic(np.ones(1), 0.0))
