@@ -8,6 +8,7 @@ and a Bloom filter on ``doc_id`` let a lookup skip nearly everything. Any ORC re
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -150,6 +151,8 @@ def _shard_count(documents: DataFrame, layout: OrcLayout) -> int:
 def _encode_shard(
     definition: Broadcast, special_as_text: bool, end_id: int, pieces: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
+    # Spark already runs a task per core, so the tokenizer's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, written = Encoder(definition.value, special_as_text), 0
     for piece in pieces:
         ids = encoder.encode(piece["text"])
