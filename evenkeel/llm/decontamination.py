@@ -10,18 +10,20 @@ nearly all of a corpus's seeds out of the shuffle and never loses a shared one.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.llm import words
 from evenkeel.llm.batches import Columns, map_slices, numbers, valid_text
 from evenkeel.llm.ragged import Ragged
 from evenkeel.llm.selection import only_ids, without_ids
-from evenkeel.llm.string_tiling import greedy_tiles
+from evenkeel.llm.string_tiling import Tiler
 from evenkeel.operators.scans import spread
 from evenkeel.workspace import Scratch, materialize
 
@@ -34,6 +36,9 @@ _FILTER_SHIFTS = (32, 38, 44, 50)
 # A seed in more items than this is a stock phrase, such as the wording of a question.
 _STOCK_PHRASE_ITEMS = 8
 
+# A page may hold a whole benchmark. Its text is read once for every so many of its items.
+_ITEMS_PER_ROW = 256
+
 _TILED = (
     "doc_id bigint, item_id bigint, coverage double, "
     "tiles array<struct<item_start: int, doc_start: int, length: int>>"
@@ -74,7 +79,14 @@ def benchmark_matches(
         items = scratch.store(map_slices(keyed, partial(_index_items, rule), schema))
         pairs = scratch.store(_candidates(texts, items, rule, scratch))
         suspects = only_ids(texts, pairs.select("doc_id"))
-        both = pairs.join(items.drop("seeds"), "item").join(suspects, "doc_id")
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("item"))
+        both = (
+            pairs.join(items, "item")
+            .withColumn("row", F.ceil(place / _ITEMS_PER_ROW))
+            .groupBy("doc_id", "row")
+            .agg(F.collect_list(F.struct("item_id", "item_words")).alias("items"))
+            .join(suspects, "doc_id")
+        )
         tiled = map_slices(both, partial(_tile, rule), _TILED)
         return materialize(tiled.where(F.col("coverage") >= rule.min_coverage), "matches")
 
@@ -187,12 +199,16 @@ def _likely_seeds(rule: Tiling, blocks: Broadcast, batch: pa.RecordBatch) -> Col
 
 
 def _tile(rule: Tiling, batch: pa.RecordBatch) -> Columns:
-    items, texts = Ragged.of_lists(batch["item_words"]), words.plain_words(batch["text"]).hashes()
-    tiles = [greedy_tiles(item, text, rule.min_match) for item, text in zip(items, texts)]
+    items, rows = batch["items"].flatten(), batch["items"].value_parent_indices()
+    patterns, tiles = Ragged.of_lists(items.field("item_words")), []
+    texts = words.plain_words(batch["text"]).hashes()
+    for row, own in groupby(zip(rows.to_pylist(), patterns), itemgetter(0)):
+        tiler = Tiler(texts[row], rule.min_match)
+        tiles += [tiler.tiles(pattern) for _, pattern in own]
     covered = np.array([sum(tile.length for tile in own) for own in tiles])
     return {
-        "doc_id": batch["doc_id"],
-        "item_id": batch["item_id"],
-        "coverage": covered / items.lengths,
+        "doc_id": batch["doc_id"].take(rows),
+        "item_id": items.field("item_id"),
+        "coverage": covered / patterns.lengths,
         "tiles": tiles,
     }

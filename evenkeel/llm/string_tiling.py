@@ -1,10 +1,13 @@
 """Greedy string tiling with running Karp-Rabin matching (Wise 1993)."""
 
+from __future__ import annotations
+
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
 
-from evenkeel.llm.ragged import ranges
+from evenkeel.llm.ragged import gather, ranges
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
@@ -42,26 +45,42 @@ class _Tokens:
         outside = (self._unmarked < start) | (self._unmarked >= start + length)
         self._unmarked = self._unmarked[outside]
 
-    def keep_only(self, starts: np.ndarray, length: int) -> None:
-        self._unmarked = np.unique(ranges(starts, np.full(len(starts), length)).values)
+    def within(self, starts: np.ndarray, length: int) -> _Tokens:
+        """The same sequence with all but the given windows marked."""
+        narrowed = copy(self)
+        narrowed._unmarked = np.unique(ranges(starts, np.full(len(starts), length)).values)
+        return narrowed
 
 
-def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list[Tile]:
-    """Mark the longest match of unmarked tokens again and again, down to ``min_length``.
+class Tiler:
+    """Tiles one text with any number of patterns. Tokens are well-mixed 64-bit integers.
 
-    Tokens are well-mixed 64-bit integers. Among matches of one length, the earliest in the pattern
-    and then in the text goes first. Lengths are found by bisection, so that repetitive sequences
-    cost no more than others, and a tile is laid only after its tokens have been compared.
+    The text is indexed once, so that a pattern costs only as much as it has in common with it.
     """
-    one, other = _Tokens(pattern), _Tokens(text)
-    starts, hashes = other.windows(min_length)
-    other.keep_only(starts[_among(hashes, one.windows(min_length)[1])], min_length)
-
-    tiles, longest = [], min(len(one), len(other))
-    while (length := _longest_match(one, other, min_length, longest)) >= min_length:
-        tiles += _mark_matches(one, other, length)
-        longest = min(length - 1, len(one), len(other))
-    return tiles
+
+    def __init__(self, text: np.ndarray, min_length: int) -> None:
+        self._text, self._min_length = _Tokens(text), min_length
+        _, seeds = self._text.windows(min_length)
+        self._places = np.argsort(seeds)
+        self._seeds = seeds[self._places]
+
+    def tiles(self, pattern: np.ndarray) -> list[Tile]:
+        """Mark the longest match of unmarked tokens again and again, down to the least length.
+
+        Among matches of one length, the earliest in the pattern and then in the text goes first.
+        Lengths are found by bisection, so that repetitive sequences cost no more than others, and
+        a tile is laid only after its tokens have been compared.
+        """
+        one, least = _Tokens(pattern), self._min_length
+        wanted = np.unique(one.windows(least)[1])
+        first, end = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        other = self._text.within(gather(self._places, first, end - first).values, least)
+
+        tiles, longest = [], min(len(one), len(other))
+        while (length := _longest_match(one, other, least, longest)) >= least:
+            tiles += _mark_matches(one, other, length)
+            longest = min(length - 1, len(one), len(other))
+        return tiles
 
 
 def _longest_match(one: _Tokens, other: _Tokens, shortest: int, longest: int) -> int:

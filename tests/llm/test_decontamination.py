@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from evenkeel.llm.decontamination import benchmark_matches, contamination, drop_contaminated
-from evenkeel.llm.string_tiling import greedy_tiles
+from evenkeel.llm.string_tiling import Tiler
 from evenkeel.llm.words import mix
 from tests.llm.corpus import ODD_TEXTS, documents, edited, random_words
 from tests.support import bag, by_key, frame
@@ -35,7 +35,8 @@ def plain_tiles(pattern, text, least):
 
 
 def tiles_of(pattern, text, least):
-    return greedy_tiles(*(mix(np.array(own, np.int64)) for own in (pattern, text)), least)
+    pattern, text = (mix(np.array(own, np.int64)) for own in (pattern, text))
+    return Tiler(text, least).tiles(pattern)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -91,6 +92,16 @@ def test_respelled_and_reordered_passages_are_caught_among_odd_rows(spark):
     assert bag(drop_contaminated(rows, benchmark)) == bag(documents(spark, clean))
 
 
+def test_pages_that_hold_a_whole_benchmark_match_every_item(spark):
+    rng = random.Random(0)
+    items = [" ".join(random_words(rng, 40)) for _ in range(1500)]
+    pages = documents(spark, [(1, "\n".join(items)), (2, "\n".join(items[::-1]))])
+    found = benchmark_matches(pages, frame(spark, enumerate(items), BENCHMARK))
+    assert bag(found.selectExpr("doc_id", "item_id", "coverage", "tiles[0].doc_start")) == bag(
+        row for n in range(1500) for row in ((1, n, 1.0, 40 * n), (2, n, 1.0, 40 * (1499 - n)))
+    )
+
+
 @pytest.mark.parametrize("texts, items", [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_empty_tables_match_nothing(spark, texts, items):
     verdicts = contamination(documents(spark, texts), frame(spark, items, BENCHMARK))
