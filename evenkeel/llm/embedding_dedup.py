@@ -1,6 +1,7 @@
 """Near-duplicate embeddings, found by E8 lattice hashing and verified by exact cosine.
 
-1. Equal vectors are reduced to one, which remembers how many it stands for.
+1. Equal vectors are reduced to one, which remembers how many it stands for. Large ``cliques`` of
+   near copies are counted by their size, and their members meet only vectors from outside.
 2. Each vector is entered in its home cell and its probed cells in every table, with only a short
    sketch. Entries that meet no similar sketch there are dropped, as nearly all are.
 3. The other entries get their vectors, and visitors are compared with residents.
@@ -10,9 +11,8 @@ vector and just enough links to connect them. A pair counts only in the first ta
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import or_zero
 from evenkeel.llm.batches import Columns, map_groups, map_partitions, numbers
+from evenkeel.llm.cliques import NO_CLIQUE, Cliques
 from evenkeel.llm.components import (
     connected_components,
     merge_labels,
@@ -29,12 +30,18 @@ from evenkeel.llm.components import (
 )
 from evenkeel.llm.lattice import SKETCH_WORDS, LatticeTables, visits
 from evenkeel.llm.ragged import Ragged, matrix_to_lists
+from evenkeel.llm.selection import sample_ids
 from evenkeel.llm.tiles import TILE, in_tiles
 from evenkeel.operators.scans import spread
 from evenkeel.workspace import Scratch, materialize
 
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
-_HASHED = "vec_id bigint, cells array<bigint>, " + ", ".join(f"{word} bigint" for word in _SKETCH)
+_HASHED = "vec_id bigint, copies bigint, clique bigint, cells array<bigint>, " + ", ".join(
+    f"{word} bigint" for word in _SKETCH
+)
+
+# The core of a cell is the clique, if any, that has the most entries in it.
+_ENTRY = ("vec_id", "bucket", "place", "clique", "core")
 
 # In a tile, a vector counts once more for every so many components.
 _COMPONENTS_PER_MEMBER = 2048
@@ -42,6 +49,7 @@ _COMPONENTS_PER_MEMBER = 2048
 _PAIRS_AT_ONCE = 2**17
 
 Pairs = tuple[np.ndarray, np.ndarray]
+Sides = list[tuple[Ragged, Ragged]]
 
 
 @dataclass(frozen=True)
@@ -51,11 +59,13 @@ class LatticeSearch:
     Attributes:
         recall: The chance of finding a pair at exactly that cosine; closer ones have a better one.
         probes: The neighbouring cells that a vector visits in each table.
+        clique_sample: The most vectors that are collected to look for the centres of cliques.
     """
 
     cosine: float = 0.9
     recall: float = 0.995
     probes: int = 6
+    clique_sample: int = 2048
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -109,19 +119,43 @@ def _is_usable(vector: Column) -> Column:
 def _search(vectors: DataFrame, search: LatticeSearch, scratch: Scratch) -> DataFrame:
     """Per task and linked ``vec_id``, its ``links`` there and a ``root`` that it is joined to."""
     vectors, count = scratch.store_counted(vectors)
-    tables = LatticeTables.sized_for(count, **asdict(search))
-    hashed = scratch.store(map_partitions(spread(vectors), partial(_hash, tables), _HASHED))
-    per_table = 1 + tables.probes
-    entries = hashed.select("vec_id", *_SKETCH, F.posexplode("cells").alias("place", "bucket"))
-    is_home = F.col("place") % per_table == 0
-
-    count *= tables.tables * per_table
-    sketched = in_tiles(entries, count, "vec_id", is_home, F.lit(1), scratch)
-    schema = "vec_id bigint, place int, bucket bigint"
+    cosine, seed = search.cosine, search.seed
+    tables = LatticeTables.sized_for(count, cosine, search.recall, search.probes, seed)
+    sample = sample_ids(vectors, "vec_id", search.clique_sample, seed).toArrow()["embedding"]
+    by_length = _by_length(_unit_vectors(sample.combine_chunks()))
+    cliques = Cliques.found_in((units for _, units in by_length), cosine)
+    hashed = map_partitions(spread(vectors), partial(_hash, tables, cliques), _HASHED)
+    hashed = scratch.store(hashed)
+
+    in_cliques = hashed.where(F.col("clique") != NO_CLIQUE)
+    totals = in_cliques.groupBy("clique").agg(
+        F.sum("copies").alias("members"), F.min("vec_id").alias("root")
+    )
+    # There are fewer cliques than sampled vectors.
+    within = in_cliques.join(F.broadcast(totals), "clique")
+    within = within.select("vec_id", F.col("members") - F.col("copies"), "root")
+    return _search_cells(hashed, vectors, count, tables, scratch).union(within)
+
+
+def _search_cells(
+    hashed: DataFrame, vectors: DataFrame, count: int, tables: LatticeTables, scratch: Scratch
+) -> DataFrame:
+    cells = F.posexplode("cells").alias("place", "bucket")
+    entries, core = hashed.select("vec_id", "clique", *_SKETCH, cells), F.col("core")
+    cores = entries.where(F.col("clique") != NO_CLIQUE).groupBy("bucket")
+    cores = scratch.store(cores.agg(F.mode("clique").alias("core")))
+    entries = entries.join(cores, "bucket", "left").fillna({"core": NO_CLIQUE})
+    # Every pair to compare has a resident. Beside a core it also has an outsider, and they are few.
+    is_home = F.col("place") % (1 + tables.probes) == 0
+    is_column = F.when(core == NO_CLIQUE, is_home).otherwise(F.col("clique") != core)
+
+    count *= tables.tables * (1 + tables.probes)
+    sketched = in_tiles(entries, count, "vec_id", is_column, F.lit(1), scratch)
+    schema = entries.select(*_ENTRY).schema.toNullable().toDDL()
     promising = map_groups(sketched, TILE, partial(_promising, tables), schema).distinct()
     promising, count = scratch.store_counted(promising)
     weight = 1 + F.size("embedding") / _COMPONENTS_PER_MEMBER
-    tiles = in_tiles(promising.join(vectors, "vec_id"), count, "vec_id", is_home, weight, scratch)
+    tiles = in_tiles(promising.join(vectors, "vec_id"), count, "vec_id", is_column, weight, scratch)
     schema = "vec_id bigint, links bigint, root bigint"
     return map_groups(tiles, TILE, partial(_verify, tables), schema)
 
@@ -147,33 +181,55 @@ def _by_length(units: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, units.take(rows).values.reshape(-1, length)
 
 
-def _hash(tables: LatticeTables, pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _hash(
+    tables: LatticeTables, cliques: Cliques, pieces: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for piece in pieces:
         for rows, units in _by_length(_unit_vectors(piece["embedding"])):
-            cells = matrix_to_lists(tables.cells(units).reshape(len(rows), -1))
-            sketches = dict(zip(_SKETCH, tables.sketches(units).T))
-            yield {"vec_id": piece["vec_id"].take(rows), "cells": cells, **sketches}
+            yield {
+                "vec_id": piece["vec_id"].take(rows),
+                "copies": piece["copies"].take(rows),
+                "clique": cliques.of(units),
+                "cells": matrix_to_lists(tables.cells(units).reshape(len(rows), -1)),
+                **dict(zip(_SKETCH, tables.sketches(units).T)),
+            }
+
+
+def _sides(tables: LatticeTables, batch: pa.RecordBatch, offsets: np.ndarray) -> Sides:
+    """Twice over, some visitors of each tile and the residents that they are to meet there."""
+    tiles = Ragged(np.arange(len(batch)), offsets)
+    as_row, as_column, core = (numbers(batch, name) for name in ("as_row", "as_column", "core"))
+    is_home = numbers(batch, "place") % (1 + tables.probes) == 0
+    in_core = (core != NO_CLIQUE) & (numbers(batch, "clique") == core)
+    sides = (as_row, as_column & is_home), (as_column, as_row & in_core & is_home)
+    return [(tiles.where(visitors), tiles.where(residents)) for visitors, residents in sides]
+
+
+def _apart(batch: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> Pairs:
+    """The pairs of different entries that no clique accounts for."""
+    clique = numbers(batch, "clique")
+    is_open = (a != b) & ((clique[a] != clique[b]) | (clique[a] == NO_CLIQUE))
+    return a[is_open], b[is_open]
 
 
 def _promising(tables: LatticeTables, batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
     """The entries that meet one with a similar sketch in their tile."""
     sketches = [numbers(batch, word).view(np.uint64) for word in _SKETCH]
     is_promising = np.zeros(len(batch), bool)
-    for a, b in _meetings(batch, offsets):
+    for a, b in _meetings(_sides(tables, batch, offsets)):
         differing = sum(np.bitwise_count(word[a] ^ word[b]) for word in sketches)
-        is_close = (differing <= tables.sketch_distance) & (a != b)
-        is_promising[a[is_close]] = is_promising[b[is_close]] = True
-    return {name: batch[name].filter(is_promising) for name in ("vec_id", "place", "bucket")}
+        is_close = differing <= tables.sketch_distance
+        is_promising[np.concatenate(_apart(batch, a[is_close], b[is_close]))] = True
+    return {name: batch[name].filter(is_promising) for name in _ENTRY}
 
 
-def _meetings(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Pairs]:
+def _meetings(sides: Sides) -> Iterator[Pairs]:
     """The positions of every visitor and resident that share a tile, a few at a time."""
-    tiles = Ragged(np.arange(len(batch)), offsets)
-    visitors, residents = (tiles.where(numbers(batch, role)) for role in ("as_row", "as_column"))
-    through = np.cumsum(residents.lengths[visitors.rows]) // _PAIRS_AT_ONCE
-    for some in np.split(np.arange(len(through)), np.flatnonzero(np.diff(through)) + 1):
-        met = residents.take(visitors.rows[some])
-        yield np.repeat(visitors.values[some], met.lengths), met.values
+    for visitors, residents in sides:
+        through = np.cumsum(residents.lengths[visitors.rows]) // _PAIRS_AT_ONCE
+        for some in np.split(np.arange(len(through)), np.flatnonzero(np.diff(through)) + 1):
+            met = residents.take(visitors.rows[some])
+            yield np.repeat(visitors.values[some], met.lengths), met.values
 
 
 def _verify(tables: LatticeTables, batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
@@ -182,7 +238,8 @@ def _verify(tables: LatticeTables, batch: pa.RecordBatch, offsets: np.ndarray) -
     cells, copies = _cells_of(tables, units.take(first)), numbers(batch, "copies")[first]
     table_of = numbers(batch, "place") // (1 + tables.probes)
     links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for a, b in _close_pairs(units, batch, offsets, tables.cosine):
+    for a, b in _close_pairs(units, _sides(tables, batch, offsets), tables.cosine):
+        a, b = _apart(batch, a, b)
         a, b = _first_meetings(cells, vector_of[a], vector_of[b], table_of[a])
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
@@ -191,21 +248,23 @@ def _verify(tables: LatticeTables, batch: pa.RecordBatch, offsets: np.ndarray) -
     return {"vec_id": ids[linked], "links": links[linked], "root": ids[labels[linked]]}
 
 
-def _close_pairs(
-    units: Ragged, batch: pa.RecordBatch, offsets: np.ndarray, cosine: float
-) -> Iterator[Pairs]:
+def _close_pairs(units: Ragged, sides: Sides, cosine: float) -> Iterator[Pairs]:
     """The positions of the visitors and residents of a tile that reach ``cosine``."""
-    as_row, as_column = numbers(batch, "as_row"), numbers(batch, "as_column")
     pending, count = [], 0
-    for start, end in pairwise(offsets.tolist()):
-        matrix = units.values[units.offsets[start] : units.offsets[end]].reshape(end - start, -1)
-        rows, columns = np.flatnonzero(as_row[start:end]), np.flatnonzero(as_column[start:end])
-        a, b = np.nonzero(matrix[rows] @ matrix[columns].T >= cosine)
-        pending.append((start + rows[a], start + columns[b]))
-        count += len(a)
-        if count >= _PAIRS_AT_ONCE or end == len(batch):
-            yield tuple(map(np.concatenate, zip(*pending)))
-            pending, count = [], 0
+    for visitors, residents in sides:
+        for tile in np.flatnonzero(visitors.lengths * residents.lengths):
+            rows, columns = visitors[tile], residents[tile]
+            first, last = min(rows[0], columns[0]), max(rows[-1], columns[-1])
+            matrix = units.values[units.offsets[first] : units.offsets[last + 1]]
+            matrix = matrix.reshape(last + 1 - first, -1)
+            a, b = np.nonzero(matrix[rows - first] @ matrix[columns - first].T >= cosine)
+            pending.append(np.stack((rows[a], columns[b])))
+            count += len(a)
+            if count >= _PAIRS_AT_ONCE:
+                yield tuple(np.hstack(pending))
+                pending, count = [], 0
+    if pending:
+        yield tuple(np.hstack(pending))
 
 
 def _first_meetings(cells: np.ndarray, a: np.ndarray, b: np.ndarray, met_in: np.ndarray) -> Pairs:

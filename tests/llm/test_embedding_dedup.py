@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from evenkeel.llm import embedding_dedup
 from evenkeel.llm.embedding_dedup import LatticeSearch, near_duplicate_vectors
 from evenkeel.llm.lattice import ROOTS, LatticeTables, nearest_points, visits
 from tests.llm.corpus import least_reachable
@@ -61,8 +62,9 @@ def test_links_and_groups_are_those_of_all_pairs(either_spark):
     for _ in range(25):
         chain.append(turned(rng, chain[-1], 0.93))
     cloud = turned(rng, np.repeat(lone[:1], 70, axis=0), 0.95)
-    vectors = np.vstack([lone, cloud, *chain, *[cloud[:2]] * 20, 7 * lone[1:3]]).astype(np.float32)
-    vectors = rng.permutation(vectors)
+    balls = turned(rng, np.repeat(np.vstack([lone[:1], cloud[:1]]), 25, axis=0), 0.99)
+    vectors = np.vstack([lone, cloud, balls, *chain, *[cloud[:2]] * 20, 7 * lone[1:3]])
+    vectors = rng.permutation(vectors.astype(np.float32))
     close = units(vectors.astype(float)) @ units(vectors.astype(float)).T >= 0.9
     least = least_reachable(range(len(close)), np.argwhere(close).tolist())
 
@@ -71,6 +73,21 @@ def test_links_and_groups_are_those_of_all_pairs(either_spark):
     assert bag(found) == bag((n, close[n].sum() - 1, least[n], least[n] == n) for n in least)
 
 
+def test_a_third_of_all_rows_as_near_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    rng, tiled, in_tiles = np.random.default_rng(2), [], embedding_dedup.in_tiles
+
+    def counting(members, count, *arguments):
+        tiled.append(count)
+        return in_tiles(members, count, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "in_tiles", counting)
+    vectors = units(rng.normal(size=(9000, 64)))
+    vectors[:3000] = turned(rng, np.repeat(vectors[:1], 3000, axis=0), 0.99)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    assert bag(found.where("n_links > 0").select("n_links", "component_id")) == {(2999, 0): 3000}
+    assert tiled[-1] < 3000
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     linked = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300])]
