@@ -81,4 +81,7 @@ def _settled(flat: Column) -> Column:
 
     ordered = let(F.split(F.btrim(flat, F.lit("{}")), ","), in_order)
     text = F.when(flat.rlike(_FLAT_ARRAY), flat).when(flat.rlike(_FLAT_OBJECT), ordered)
-    return F.concat(F.translate(text, _STRUCTURE, _DISGUISE), F.lit(";"))
+    # This runs once per container, where ``translate`` would be many times slower.
+    for mark, disguise in zip(_STRUCTURE, _DISGUISE):
+        text = F.replace(text, F.lit(mark), F.lit(disguise))
+    return F.concat(text, F.lit(";"))
