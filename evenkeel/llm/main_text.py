@@ -20,8 +20,10 @@ from evenkeel.llm.batches import Columns, map_slices, valid_text
 from evenkeel.llm.page_lines import Line, page_lines
 from evenkeel.operators.scans import spread
 
-# How much more a box counts for holding the page's title, in the choice of the main one.
-_TITLE_BONUS = 10
+# How much more a box counts for its title, or else for its name, in the choice of the main one.
+_ARTICLE_BONUS = 10
+
+_SENTENCE_ENDS = tuple(".!?…。")
 
 # Untitled article elements that hold less of a page's prose than this are teasers.
 _LEAST_ARTICLE_SHARE = 0.2
@@ -35,8 +37,8 @@ class LineBlocks:
         window: The lines in one block. So many weightless lines in a row are a dive.
         surge_chars: The sum that is a surge, or the highest one if the article is shorter. Within
             an ``article`` element any prose is one.
-        rival_share: On a page whose main box has no title, another box belongs to the article if
-            it has this much of the main one's weight.
+        rival_share: On a page whose main box has neither a title nor an article's name, another
+            box belongs to the article if it has this much of the main one's weight.
     """
 
     window: int = 3
@@ -111,7 +113,8 @@ def _marked_scope(lines: list[Line]) -> str | None:
 
 
 def _scope(line: Line) -> str | None:
-    return line.block.article.tag if line.block.article else None
+    around = line.block.article
+    return around and ("article" if around.tag == "article" else "main")
 
 
 def _weight(line: Line | None) -> int:
@@ -128,14 +131,17 @@ def _between_surge_and_dive(
         any(line and line.block.tag == "h1" for line in lines[hill.foot : hill.dive])
         for hill in found
     ]
-    weights, with_title = Counter(), set()
+    weights, with_title, with_name = Counter(), set(), set()
     for hill, home, has_title in zip(found, homes, titled):
         weights[home] += hill.weight
-        if has_title and (hill.dive > hill.foot + 1 or _scope(lines[hill.foot]) == "article"):
+        if has_title and _opens_article(lines[hill.foot : hill.dive], options):
             with_title.add(home)
-    main = max(weights, key=lambda home: weights[home] * _TITLE_BONUS ** (home in with_title))
+        if lines[hill.foot].block.in_story:
+            with_name.add(home)
+    favoured = with_title or with_name
+    main = max(weights, key=lambda home: weights[home] * _ARTICLE_BONUS ** (home in favoured))
     chosen = {main}
-    if main not in with_title:
+    if main not in favoured:
         chosen |= {home for home in weights if weights[home] >= options.rival_share * weights[main]}
 
     own = [hill for hill, home in zip(found, homes) if home == main]
@@ -145,10 +151,22 @@ def _between_surge_and_dive(
     surging = [i for i, hill in enumerate(found) if homes[i] in chosen and hill.peak >= surge]
     first, last = surging[0], surging[-1]
     if first and titled[first - 1] and not titled[first]:
-        first -= 1
+        # Where links part it from an article with its own heading, the title is the site's.
+        before, foot = found[first - 1].dive, found[first].foot
+        first -= not (lines[foot].block.is_heading and any(lines[before:foot]))
     return found[first : last + 1]
 
 
+def _opens_article(titled: list[Line | None], options: LineBlocks) -> bool:
+    """Whether a title comes with prose, unlike the name of a site with its motto."""
+    others = [line.text for line in titled if line and line.block.tag != "h1"]
+    return (
+        _scope(titled[0]) == "article"
+        or any(text.endswith(_SENTENCE_ENDS) for text in others)
+        or sum(map(len, others)) >= options.surge_chars
+    )
+
+
 def _extract(options: LineBlocks, batch: pa.RecordBatch) -> Columns:
     texts = [main_text(html, options) for html in batch["html"].to_pylist()]
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}

@@ -24,8 +24,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" or "tag-social" describe an element and do not name it.
+# Classes such as "has-sidebar" or "comments-open" describe an element and do not name it.
 _MODIFIER = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
+_STATES = ("-closed", "-disabled", "-enabled", "-free", "-open")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LETTER_OR_DIGIT = re.compile(r"\w")
 
@@ -46,13 +47,31 @@ _CLOSES |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 # Words in a class, id or role that mark page furniture, and words that mark the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion disqus foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice overlay pager pagination popup promo recommended related replies "
-    "reply respond search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookiebanner cookiebar cookies copyright dialog discussion disqus foot footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup "
+    "promo recommended related replies reply respond responses search share sharebar sharing side "
+    "sidebar sidenav signup social sponsor sponsored subnav subscribe toolbar topbar topnav "
+    "widget".split()
 )
+_SIDEBAR_WORDS = frozenset("aside complementary side sidebar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = frozenset("body content main text".split())
+
+# Everyday words mark furniture only beside words for boxes: "side-panel", but not "side-effects".
+_EVERYDAY_WORDS = frozenset("foot search side social".split())
+_BOX_WORDS = _FURNITURE_WORDS | _CONTENT_WORDS | frozenset(
+    "area bar block box buttons col column container form icons inner left links media page panel "
+    "rail right site wrap wrapper".split()
+)
+
+# The headings of reader comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"""(?:\d+[ ]|readers?'?[ ]|user[ ])?(?:comments|kommentare|commentaires|comentarios)[ (\d):]*
+    | \d+[ ](?:comment|reply|replies|responses?)
+    | leave[ ]a[ ](?:comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(slots=True, eq=False)
@@ -60,23 +79,41 @@ class Block:
     """A block element.
 
     Attributes:
+        marks: Its tag and the words of its names, as far as they stand for furniture.
         is_furniture: Whether it or an ancestor is a menu, an advert, a comment or the like.
         article: The ``article`` element around it, or else the ``main`` one.
+        in_story: Whether it or an ancestor is an article by its name, such as "post-body", or is
+            the page's content box and has the title in no inner box.
         home: The box of the layout that it flows in. Like-named siblings are one box.
     """
 
     tag: str
     parent: Block | None
     name: str = ""
+    marks: frozenset[str] = frozenset()
     is_furniture: bool = False
+    is_content: bool = False
     article: Block | None = None
+    in_story: bool = False
     home: object = None
     chars: int = 0
     lines: int = 0
+    last_line: int = -1
+    owns_title: bool = False
     has_title: bool = False
+    has_heading: bool = False
+    has_sidebar: bool = False
     has_article: bool = False
     has_main: bool = False
 
+    @property
+    def is_box(self) -> bool:
+        return self.tag in _CONTAINERS and self.lines > 1
+
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in _HEADINGS
+
 
 class Line(NamedTuple):
     """A block's text, and how much of that is prose outside links."""
@@ -100,7 +137,17 @@ def page_lines(html: str) -> list[Line]:
     reader.add_text(html[position:])
     reader.end_line()
     _classify(reader.blocks)
-    return reader.lines
+    return _with_comments_marked(reader.lines)
+
+
+class _Names(NamedTuple):
+    """What its attributes say of an element: its class, and the words of each of its names."""
+
+    css_class: str
+    each: tuple[frozenset[str], ...]
+    marks: frozenset[str]
+    is_main: bool
+    is_hidden: bool
 
 
 class _Open(NamedTuple):
@@ -134,6 +181,7 @@ class _Reader:
             self.lines.append(Line(text, len(prose), block))
             block.chars += len(text)
             block.lines += 1
+            block.last_line = len(self.lines) - 1
         self._pieces, self._prose = [], []
 
     def open(self, tag: str, attributes: str) -> None:
@@ -146,13 +194,13 @@ class _Reader:
             self.close(last)
 
         outer = self._stack[-1]
-        name, name_words, is_hidden = _read_attributes(attributes)
-        block = outer.block
+        names = _read_attributes(attributes)
+        block, is_hidden = outer.block, names.is_hidden
         if tag in _BLOCKS:
-            block = _new_block(tag, name, name_words, block)
+            block = _new_block(tag, names, block)
             self.blocks.append(block)
         elif not self._open_tags["pre"] and not self._open_tags["code"]:
-            is_hidden = is_hidden or tag in _NOT_TEXT or bool(name_words & _FURNITURE_WORDS)
+            is_hidden = is_hidden or tag in _NOT_TEXT or bool(names.marks)
         is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
         self._stack.append(_Open(tag, block, outer.is_hidden or is_hidden, is_link))
         self._open_tags[tag] += 1
@@ -178,46 +226,102 @@ def _decoded(text: str) -> str:
 
 
 @lru_cache(maxsize=1024)
-def _read_attributes(attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's class, the words in its class, id and role, and whether it is hidden."""
+def _read_attributes(attributes: str) -> _Names:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    given = [values.get(name, "") for name in ("class", "id", "role", "itemprop")]
+    if (label := values.get("aria-label", "")).isalpha():
+        given.append(label)
+    each = tuple(
+        frozenset(map(str.lower, _NAME_PART.findall(name)))
+        for name in _MODIFIER.sub("", " ".join(given)).split()
+        if not name.endswith(_STATES)
+    )
+    telling = (words if words <= _BOX_WORDS else words - _EVERYDAY_WORDS for words in each)
+    marks = frozenset().union(*telling) & _FURNITURE_WORDS
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return values.get("class", ""), frozenset(map(str.lower, _NAME_PART.findall(names))), is_hidden
+    return _Names(values.get("class", ""), each, marks, values.get("role") == "main", is_hidden)
 
 
-def _new_block(tag: str, name: str, name_words: frozenset[str], parent: Block) -> Block:
+def _new_block(tag: str, names: _Names, parent: Block) -> Block:
     in_article = parent.article is not None and parent.article.tag == "article"
-    marks = name_words & _FURNITURE_WORDS | {tag} & (_FURNITURE | {"form"})
-    if parent.article or name_words & _ARTICLE_WORDS:
+    marks = names.marks | {tag} & (_FURNITURE | {"form"})
+    if parent.article or parent.in_story or any(words & _ARTICLE_WORDS for words in names.each):
         marks -= {"header"}
-    # An article within an article is a comment on it.
-    is_furniture = bool(marks) or (tag == "article" and in_article)
-    block = Block(tag, parent, name, is_furniture and tag not in ("html", "body", "main"))
-    block.has_title, block.has_main = tag == "h1", tag == "main"
-    block.has_article = tag == "article"
-    block.article = block if tag in ("article", "main") and not in_article else parent.article
+    block = Block(tag, parent, names.css_class, marks)
+    if tag not in ("html", "body"):
+        # An article within an article is a comment on it.
+        block.is_furniture = bool(marks) or (tag == "article" and in_article)
+        plain = [words for words in names.each if words <= _ARTICLE_WORDS | _CONTENT_WORDS]
+        is_story = tag in _CONTAINERS and any(words & _ARTICLE_WORDS for words in plain)
+        block.in_story = parent.in_story or is_story
+        block.has_main = tag == "main" or names.is_main
+        block.is_content = block.has_main or any(plain)
+    block.has_title = block.owns_title = tag == "h1"
+    block.has_heading, block.has_article = block.is_heading, tag == "article"
+    is_scope = (block.has_article or block.has_main) and not in_article
+    block.article = block if is_scope else parent.article
     return block
 
 
 def _classify(blocks: list[Block]) -> None:
     """Settle ``is_furniture`` and ``home``, which depend on what a block turned out to hold."""
     for block in reversed(blocks[1:]):
-        block.parent.chars += block.chars
-        block.parent.lines += block.lines
-        block.parent.has_title |= block.has_title
-        block.parent.has_article |= block.has_article
-        block.parent.has_main |= block.has_main
+        parent = block.parent
+        parent.chars += block.chars
+        parent.lines += block.lines
+        parent.last_line = max(parent.last_line, block.last_line)
+        parent.owns_title |= block.owns_title and not block.is_box and not block.is_furniture
+        parent.has_title |= block.has_title
+        parent.has_heading |= block.has_heading
+        parent.has_sidebar |= block.has_sidebar or bool(block.marks & _SIDEBAR_WORDS)
+        parent.has_article |= block.has_article
+        parent.has_main |= block.has_main
     for block in blocks[1:]:
-        # A form or a "sidebar-layout" box may be wrapped around the whole article.
-        wraps_page = block.has_title and (block.has_article or 2 * block.chars > blocks[0].chars)
-        if block.has_main or (wraps_page and block.tag not in _FURNITURE):
-            block.is_furniture = False
-        block.is_furniture |= block.parent.is_furniture
+        parent = block.parent
+        is_own = block.is_furniture and not _wraps_article(block, blocks[0].chars)
+        block.is_furniture = is_own or parent.is_furniture
+        block.in_story |= parent.in_story or (block.is_content and block.owns_title)
         if block.article is not None and block.article.tag == "article":
             block.home = block.article
-        elif block.tag in _CONTAINERS and block.lines > 1:
+        elif (block.is_box or (block.in_story and not block.has_title)) and not parent.in_story:
             is_repeatable = block.name or block.tag == "section"
-            block.home = (block.parent, block.tag, block.name) if is_repeatable else block
+            block.home = (parent, block.tag, block.name) if is_repeatable else block
         else:
-            block.home = block.parent.home
+            block.home = parent.home
+
+
+def _wraps_article(block: Block, page_chars: int) -> bool:
+    """Whether what is marked as furniture, such as a form or a "sidebar-layout", holds the page."""
+    if block.has_main or block.tag in _FURNITURE:
+        return block.has_main
+    holds_most = 2 * block.chars > page_chars
+    if block.has_title:
+        return block.has_article or holds_most
+    if block.marks == {"form"}:
+        return block.has_heading and block.chars >= 0.9 * page_chars
+    is_layout = block.has_article or "content" in block.name or "layout" in block.name
+    return holds_most and is_layout and block.has_sidebar and block.marks == {"sidebar"}
+
+
+def _with_comments_marked(lines: list[Line]) -> list[Line]:
+    """Make furniture of a heading such as "12 comments" and of the rest of the element around it.
+
+    If another heading of its rank follows in its box, it is a chapter of the article instead.
+    """
+    ends, later_ranks = {}, {}
+    for number in reversed(range(len(lines))):
+        text, _, block = lines[number]
+        if not block.is_heading or block.is_furniture:
+            continue
+        later = later_ranks.get(block.home, "h7")
+        if block.tag == "h1" or not _COMMENTS_HEADING.fullmatch(text):
+            later_ranks[block.home] = min(later, block.tag)
+        elif later > block.tag:
+            while block.lines == 1 and block.parent:
+                block = block.parent
+            ends[number] = block.last_line
+    marked, end, comments = [], -1, Block("div", None, is_furniture=True)
+    for number, line in enumerate(lines):
+        end = max(end, ends.get(number, -1))
+        marked.append(line._replace(block=comments) if number <= end else line)
+    return marked

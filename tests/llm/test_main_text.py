@@ -1,5 +1,6 @@
 """Main-text extraction on pages, made up for these tests, whose article is known."""
 
+import re
 import time
 
 import pytest
@@ -49,6 +50,52 @@ def test_a_wrapper_is_no_furniture_even_without_a_title(box):
     assert main_text(f"<nav>{LINKS}</nav>{box}<p>{ONE}<p>{TWO}") == f"{ONE} {TWO}"
 
 
+# Pages with a place for an article whose heading is an h1 or an h2.
+SURROUNDINGS = {
+    "state in the class": f"<nav>{LINKS}</nav><article class='post comments-open'>@</article>",
+    "sidebar layout": f"<div class='sidebar-right'><article>@</article><aside>{ONE}</aside></div>",
+    "sidebar wrap": f"<div class=content-sidebar-wrap><div>@</div><div class=sidebar>{ONE}</div>",
+    "page in a form": f"<form><div>{LINKS}</div><div>@</div><label>Name</label></form>",
+    "main role": f"<div>{CHATTER}</div><div role=main>@</div>",
+    "item property": f"<div itemprop=articleBody>@</div><div>{CHATTER}</div>",
+    "named content": f"<div class=entry-content>@</div><div class=x9>{CHATTER}</div>",
+    "counted comments": f"<div>@</div><div><div><h3>12 Comments</h3></div>{CHATTER}</div>",
+    "comments within": f"<article>@<section><h2>Kommentare (9)</h2>{CHATTER}</section></article>",
+    "flat comments": f"<div>@<h3>Comments</h3>{CHATTER}<h3>Leave a reply</h3>{ONE}</div>",
+    "joined names": f"<div id=cookiebar>{ONE}</div>@<ol class=commentlist><li>{TWO}</ol>",
+    "labelled advert": f"<article>@<div aria-label=Advertisement>{ONE}</div></article>",
+    "site title": f"<div><h1>The Daily</h1><p>All the news</p></div><div>{LINKS}</div><div>@</div>",
+}
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("page", SURROUNDINGS)
+def test_the_article_is_found_whatever_its_heading(page, heading):
+    assert main_text(SURROUNDINGS[page].replace("@", BODY.replace("h1", heading))) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<main><h1>Flood</h1><p>So.</p><section>@</section><section>@</section></main>",
+        "<div class=post><header><h1>Flood</h1></header>@<div class=quote>@</div></div>",
+        "<div id=content><h1>Flood</h1><div class=intro>@</div><div class=rest>@@@</div></div>",
+        "<article>@<section id=side-effects><h2 id=search-and-rescue>Rescue</h2>@</article>",
+        "<article>@<p>It was <mark class=search-hit>very</mark> wet.</p></article>",
+        "<article><h1>Syntax</h1>@<h2>Comments</h2>@<h2>Strings</h2>@</article>",
+    ],
+)
+def test_no_part_of_an_article_is_lost(article):
+    article = article.replace("@", f"<p>{ONE}</p><p>{TWO}</p>")
+    whole = " ".join(re.sub("<[^>]*>", " ", article).split())
+    assert main_text(f"<nav>{LINKS}</nav>{article}<div>Imprint</div>") == whole
+
+
+@pytest.mark.parametrize("box", ["div id=sidebar", "div id=side-panel", "div id=search", "form"])
+def test_a_page_of_furniture_has_no_text(box):
+    assert main_text(f"<nav>{LINKS}</nav><{box}><h3>About</h3><p>{ONE}<p>{TWO}") == ""
+
+
 def test_references_white_space_and_inline_tags():
     html = "<p> a&amp;b &lt;p&gt;\n\tc&nbsp;<b>d</b><a href=x>e</a> 1 < 2 &#x1F600;<br>&amp;lt;"
     assert main_text(html) == "a&b <p> c de 1 < 2 \U0001f600 &lt;"
@@ -64,7 +111,8 @@ def test_window_sums_surge_and_dive():
     st.lists(
         st.sampled_from(
             "<p> </p> <div> </div> <article> </article> <li> <td> <tr> <a href=x> </a> <h1> <nav> "
-            "<svg> </svg> <main> <b> </b> </body> <br> < > <!-- x & &#0;".split()
+            "<svg> </svg> <main> <b> </b> </body> <br> < > <!-- x & &#0; <h2> Comments".split()
+            + ["<div class=post>", "<div role=main>", "<form>"]
         )
     )
 )
@@ -73,7 +121,10 @@ def test_any_tag_soup_gives_tidy_text(pieces):
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b></i>", "<a b='", "<!--", "<script ", "<", "&#1"])
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>x", "<b></i>", "<a b='", "<!--", "<script ", "<", "&#1", "<div><h2>Comments</h2>"],
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     main_text(piece * 50_000 + "9" * 50_000)
