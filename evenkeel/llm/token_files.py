@@ -120,7 +120,9 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(Folder(spark, folder or ".").read_text(name))
     # Texts are sorted before they are encoded: finding range borders evaluates its input twice.
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    order = ("doc_id", F.xxhash64("text"))
+    # The partition that a row comes from lets very many copies of it spread over several shards.
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    order = ("doc_id", F.xxhash64("text"), "origin")
     ordered = texts.repartitionByRange(_shard_count(documents, layout), *order)
     ordered = ordered.sortWithinPartitions(*order).select("doc_id", valid_text())
     encode = partial(_encode_shard, definition, special_as_text, end_id)

@@ -92,3 +92,11 @@ def test_an_empty_corpus_is_written_and_no_folder_is_written_twice(spark, vocabu
     assert write_token_files(*arguments).checksums().collect() == []
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_token_files(*arguments)
+
+
+def test_copies_of_one_row_are_shared_among_the_shards(spark, vocabulary, tmp_path):
+    copies = spark.range(800, numPartitions=8).selectExpr("7 AS doc_id", "'a a' AS text")
+    layout = OrcLayout(shard_bytes=500)
+    files = write_token_files(copies, str(tmp_path / "ids"), str(vocabulary), END, layout=layout)
+    assert max(row.documents for row in files.shards().collect()) <= 200
+    assert bag(files.read().select("start")) == bag(zip(range(0, 2400, 3)))
