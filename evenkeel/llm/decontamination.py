@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm import words
 from evenkeel.llm.batches import Columns, map_slices, numbers, valid_text
 from evenkeel.llm.ragged import Ragged
-from evenkeel.llm.selection import only_ids, without_ids
+from evenkeel.llm.selection import filtered_by_id, id_or_stand_in, only_ids, without_ids
 from evenkeel.llm.string_tiling import Tiler
 from evenkeel.operators.scans import spread
 from evenkeel.workspace import Scratch, materialize
@@ -69,9 +69,9 @@ def benchmark_matches(
     Returns:
         ``doc_id``, ``item_id``, ``coverage`` and ``tiles``, longest first, with their starts in
         words from 0. Items with equal text go by their least id. Null and empty texts match
-        nothing, nor does a document without an id. Other columns are ignored.
+        nothing. A document without an id gets its ``id_or_stand_in``. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), valid_text())
+    texts = documents.select(id_or_stand_in().alias("doc_id"), valid_text())
     distinct = benchmark.groupBy(valid_text()).agg(F.min("item_id").cast("bigint").alias("item_id"))
     with Scratch(documents.sparkSession, "decontamination") as scratch:
         schema = "item bigint, item_id bigint, item_words array<bigint>, seeds array<bigint>"
@@ -106,9 +106,13 @@ def contamination(documents: DataFrame, benchmark: DataFrame, rule: Tiling = Til
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
     )
+    # Taken apart, the rows that have an id are listed without reading their texts.
+    has_id = F.col("doc_id").isNotNull()
     return (
-        documents.select("doc_id")
-        .join(found, "doc_id", "left")
+        documents.where(has_id)
+        .select("doc_id", F.col("doc_id").cast("bigint").alias("known_as"))
+        .union(documents.where(~has_id).select("doc_id", id_or_stand_in()))
+        .join(found.withColumnRenamed("doc_id", "known_as"), "known_as", "left")
         .select(
             "doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
@@ -123,8 +127,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, rule: Tiling = Til
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: Tiling = Tiling()
 ) -> DataFrame:
-    """The rows of ``documents`` that hold no item, with all their columns."""
-    return without_ids(documents, benchmark_matches(documents, benchmark, rule).select("doc_id"))
+    """The rows of ``documents``, with an id or not, that hold no item, with all their columns."""
+    contaminated = benchmark_matches(documents, benchmark, rule).select("doc_id")
+    return filtered_by_id(documents, partial(without_ids, ids=contaminated))
 
 
 def _index_items(rule: Tiling, batch: pa.RecordBatch) -> Columns:

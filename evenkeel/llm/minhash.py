@@ -29,7 +29,7 @@ from evenkeel.llm import words
 from evenkeel.llm.batches import Columns, map_groups, map_slices, numbers
 from evenkeel.llm.components import connected_components, with_component, with_representatives
 from evenkeel.llm.ragged import Ragged, lists_to_matrix, matrix_to_lists
-from evenkeel.llm.selection import only_ids, without_ids
+from evenkeel.llm.selection import filtered_by_id, only_ids, without_ids
 from evenkeel.llm.tiles import TILE, TILE_SIDE, in_tiles
 from evenkeel.operators.scans import spread
 from evenkeel.workspace import Scratch, materialize
@@ -130,7 +130,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, scheme: TensoredMinHash = TensoredMinHash()
 ) -> DataFrame:
-    """One row of each group, with all its columns: the least id and, under that, the least text."""
+    """One row of each group, with all its columns: the least id and, under that, the least text.
+
+    Rows without an id are grouped too, and give way to those with an id below 2**62.
+    """
+    return filtered_by_id(documents, partial(_firsts_of_groups, scheme))
+
+
+def _firsts_of_groups(scheme: TensoredMinHash, documents: DataFrame) -> DataFrame:
     per_id = near_duplicate_groups(documents, scheme).groupBy("doc_id", "kept").count()
     touched = materialize(per_id.where(~F.col("kept") | (F.col("count") > 1)), "duplicates")
     repeated = only_ids(documents, touched.where("kept").select("doc_id"))

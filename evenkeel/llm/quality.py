@@ -26,7 +26,7 @@ from evenkeel.llm import quality_features
 from evenkeel.llm.batches import Columns, map_slices, numbers
 from evenkeel.llm.logistic import Logistic, fit_logistic
 from evenkeel.llm.ragged import Ragged, lists_to_matrix, matrix_to_lists
-from evenkeel.llm.selection import sample_classes, without_ids
+from evenkeel.llm.selection import filtered_by_id, sample_classes, without_ids
 from evenkeel.llm.training import clean_labels, labelled_sample
 from evenkeel.operators.scans import spread
 from evenkeel.workspace import Scratch, materialize
@@ -116,9 +116,16 @@ def score_quality(
 def drop_low_quality(
     documents: DataFrame, labels: DataFrame, options: CoTraining = CoTraining()
 ) -> DataFrame:
-    """``documents`` with all their columns, less every id that has a rejected row."""
-    rejected = score_quality(documents, labels, options).where(~F.col("kept"))
-    return without_ids(documents, rejected.select("doc_id"))
+    """``documents`` with all their columns, less every id that has a rejected row.
+
+    A row without an id goes by its text instead.
+    """
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        rejected = score_quality(rows, labels, options).where(~F.col("kept"))
+        return without_ids(rows, rejected.select("doc_id"))
+
+    return filtered_by_id(documents, accepted)
 
 
 def document_features(documents: DataFrame, options: CoTraining) -> DataFrame:

@@ -1,8 +1,11 @@
 """Pick rows out of a wide table without shuffling it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.columns import unused_name
 from evenkeel.operators.scans import uniform_draw
 from evenkeel.settings import BROADCAST_ROWS
 
@@ -19,6 +22,19 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(_broadcast_if_few(ids), ids.columns, "left_anti").to(rows.schema)
 
 
+def id_or_stand_in() -> Column:
+    """``doc_id``, or for a row without one a hash of its ``text`` that is at least 2**62."""
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62
+    return F.coalesce(F.col("doc_id").cast("bigint"), stand_in)
+
+
+def filtered_by_id(documents: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``keep`` returns, unchanged, when it is shown each under ``id_or_stand_in``."""
+    given = unused_name("given_id", documents.columns)
+    identified = documents.withColumns({given: F.col("doc_id"), "doc_id": id_or_stand_in()})
+    return keep(identified).withColumn("doc_id", F.col(given)).drop(given)
+
+
 def sample_ids(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """At most ``size`` of ``rows``, chosen by their unique ``key`` whatever the partitioning."""
     draw = uniform_draw(F.lit(seed), F.col(key))

@@ -4,6 +4,7 @@ from tests.support import frame
 
 # Besides the usual columns, some that the operators use for their own ends.
 CLASHING = ("score", "kept", "component", "size", "plan", "copy", "label", "row", "count", "seed")
+CLASHING += ("given_id", "known_as", "origin")
 DOCUMENTS = "text string, doc_id long, lang string, source string, n_chars long"
 
 ODD_TEXTS = [None, "", " \t\r\n", "x", "!!!", "\x00", "İ ẞ \U0001f600 漢字", "a b c"]

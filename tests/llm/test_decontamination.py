@@ -77,8 +77,8 @@ def test_respelled_and_reordered_passages_are_caught_among_odd_rows(spark):
     item = "Ärger über Zäune kostet viel Zeit. How many fences can one neighbour paint?"
     first, second = item.split(". ")
     dirty = [(1, f"{second} Well. {first}"), (2, "filler " * 200_000 + item.upper())]
-    dirty += [(3, "“" + re.sub(" ", " –\n", item) + "”")] * 2
-    clean = [(None, item), (4, "how many fences can you see"), *enumerate(ODD_TEXTS, 10)]
+    dirty += [(3, "“" + re.sub(" ", " –\n", item) + "”")] * 2 + [(None, item)]
+    clean = [(None, first), (4, "how many fences can you see"), *enumerate(ODD_TEXTS, 10)]
     rows = documents(spark, dirty + clean)
     benchmark = frame(spark, [(8, item), (7, item), (None, None), (9, "")], BENCHMARK)
 

@@ -89,8 +89,9 @@ def test_tables_outnumber_minhashes_and_half_keys_agree_as_theory_says():
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    stay = [(1, "one two three"), (3, None), (4, None), (5, "again"), (None, "one two three")]
+    stay = [(1, "one two three"), (3, None), (4, None), (5, "again"), (None, "own"), (None, "more")]
     go = [(2, "One two three"), (2, "One two three"), (5, "again"), (5, "other text")]
+    go += [(None, "one two three"), (None, "own")]
     kept = drop_near_duplicates(documents(spark, go + stay))
     assert kept.columns == documents(spark, []).columns
     assert bag(kept) == bag(documents(spark, stay))

@@ -64,8 +64,9 @@ def test_the_metadata_view_learns_of_a_new_site_from_the_text_view(spark):
 def test_odd_rows_get_their_defined_verdicts(crowded_spark):
     long = (100, " ".join(prose(random.Random(1), 150_000)), "en", "news")
     rows = corpus(90) + corpus(3) + [long, (None, corpus(2)[1][1]), *enumerate(ODD_TEXTS[:3], 200)]
+    nameless_junk = [(None, corpus(1)[0][1]), (None, None)]
     labels = labels_of(crowded_spark, 80, [(None, 1), (85, None), (1, 0), (999, 1), (200, 1)])
-    kept = drop_low_quality(documents(crowded_spark, rows), labels, ONE_EXCHANGE)
+    kept = drop_low_quality(documents(crowded_spark, rows + nameless_junk), labels, ONE_EXCHANGE)
     expected = [row for row in rows if row[0] is None or (row[0] % 3 and row[0] < 200)]
     assert bag(kept) == bag(documents(crowded_spark, expected))
 
