@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``labels`` and
 ``benchmark``. All but the last return rows of ``docs`` with all their columns, extra ones too. An
 empty table passes through every stage, and a null in ``lang``, ``source`` or ``n_chars`` is a value
-like any other. A row without a ``doc_id`` cannot be named by a filter and stays.
+like any other. A row without a ``doc_id`` is filtered like any other too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
