@@ -4,7 +4,7 @@ Spark's variant parser does most of the work: it drops white space, sorts keys a
 escapes. It has blind spots, though. It ignores text after the first value, rounds numbers that
 have an exponent or over 38 digits, and sorts keys by UTF-16 unit instead of by code point. The
 first is closed for every text. The few texts that could meet the others are shielded before
-parsing and restored afterwards. Those that it refuses for their size go to ``json_fold``.
+parsing and restored afterwards. Those too deep or too long for it go to ``json_fold``.
 """
 
 from pyspark.sql import Column
@@ -29,8 +29,11 @@ _LOW_HALF = r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 # Numbers further than this many places from the point keep an exponent.
 _PLAIN_PLACES = 64
 
-# Just below the parser's limits of 1,000 levels and 50,000 units in a name, once it is shielded.
-_SAFE_DEPTH = 997
+# The parser takes 1,000 levels, but Spark prints them recursively and can run out of stack first.
+_SAFE_DEPTH = 250
+_ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
+
+# Just below the parser's limit of 50,000 units in a name, once it is shielded.
 _SAFE_LENGTH = 12_000
 
 
@@ -40,23 +43,38 @@ def canonical_json(text: Column) -> Column:
     The result is null if the text is not exactly one JSON value, repeats a key within an object
     or escapes half a surrogate pair.
     """
-    ordinary = (text.startswith("{") | text.startswith("[")) & ~text.rlike(_NEEDS_SHIELD)
+    is_opened = text.startswith("{") | text.startswith("[")
+    is_closed = F.right(F.rtrim(text, F.lit(" \t\r\n")), F.lit(1)).isin("}", "]")
+    is_deep = _is_deep(text)
+    ordinary = is_opened & ~text.rlike(_NEEDS_SHIELD) & ~is_deep
     seal = F.xxhash64(text).cast("string")
-    may_be_too_large = (F.length(text) > _SAFE_LENGTH) | (
-        F.length(text) - F.length(F.translate(text, "[{", "")) > _SAFE_DEPTH
-    )
+    may_be_too_large = (F.length(text) > _SAFE_LENGTH) | is_deep
 
     def parsed(shielded: Column) -> Column:
         is_quoted = F.regexp_count(shielded, F.lit(r'(?<!\\)"')) % 2 == 0
         folded = F.when(may_be_too_large & is_quoted, folded_json(shielded))
-        return F.coalesce(F.to_json(_parse_whole(shielded, seal, "variant")), folded)
+        printed = F.when(~is_deep, F.to_json(_parse_whole(shielded, seal, "variant")))
+        return F.coalesce(printed, folded)
 
     return F.coalesce(
         F.when(ordinary, _parse_whole(text, seal, "string")),
-        F.when(text.isNotNull(), _restore(let(_shield(text), parsed))),
+        F.when(~is_opened | is_closed, _restore(let(_shield(text), parsed))),
     )
 
 
+def _is_deep(text: Column) -> Column:
+    """Whether brackets nest beyond the safe depth. Only texts that have enough are walked."""
+
+    def step(depth: Column, bracket: Column) -> Column:
+        change = F.when(depth > _SAFE_DEPTH, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + change
+
+    size = F.octet_length(text)
+    openings = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    depth = F.aggregate(F.split(F.regexp_replace(text, _ALL_BUT_BRACKETS, ""), ""), F.lit(0), step)
+    return (size > _SAFE_DEPTH) & (openings > _SAFE_DEPTH) & (depth > _SAFE_DEPTH)
+
+
 def _parse_whole(text: Column, seal: Column, as_type: str) -> Column:
     """Parse ``[text, seal]``: the seal comes second only if the text is one whole value."""
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))

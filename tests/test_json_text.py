@@ -98,3 +98,10 @@ def test_depth_and_long_names_change_nothing(spark):
     around_the_limit = ["[" * depth + "1e0" + "]" * depth for depth in range(995, 1002)]
     assert canonical(spark, around_the_limit) == [t.replace("e0", "") for t in around_the_limit]
     assert canonical(spark, [f'"{name}', f'"{name}" 1', "[" * 2000, "[]" * 2000]) == [None] * 4
+
+
+def test_depths_that_could_overflow_the_stack_give_the_same_text(spark):
+    depths = [*range(248, 253), 600, 996]
+    texts = ['["]\\"]", ' + "[" * depth + "1" + "]" * depth + "]\n" for depth in depths]
+    texts += ["[" + '{"a": []},' * 400 + "1]", '["' + "[" * 2000 + '"]']
+    assert canonical(spark, texts) == ["".join(text.split()) for text in texts]
