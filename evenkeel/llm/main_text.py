@@ -6,6 +6,7 @@ boxes of the layout is a run of blank lines, so the sums form separate hills. Th
 the foot of the first hill that surges and ends where the last one dives.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,14 @@ _ARTICLE_BONUS = 10
 
 _SENTENCE_ENDS = tuple(".!?…。")
 
+# The stock wording of cookie and copyright notices in English, German, French and Spanish.
+_NOTICE = re.compile(
+    "©|uses? cookies|all rights reserved|verwende[nt] cookies|alle rechte vorbehalten"
+    "|utilis(?:e|ons) des cookies|tous droits réservés"
+    "|utiliza(?:mos)? cookies|todos los derechos reservados",
+    re.IGNORECASE,
+)
+
 # Untitled article elements that hold less of a page's prose than this are teasers.
 _LEAST_ARTICLE_SHARE = 0.2
 
@@ -118,8 +127,16 @@ def _scope(line: Line) -> str | None:
 
 
 def _weight(line: Line | None) -> int:
-    is_prose = line and (_scope(line) == "article" or 2 * line.prose_chars >= len(line.text))
-    return line.prose_chars if is_prose else 0
+    """A line's prose. Outside an article, notices and lists of links weigh nothing."""
+    if line is None:
+        return 0
+    if _scope(line) == "article":
+        return line.prose_chars
+    text, prose_chars, block = line
+    if block.tag != "p" and not block.in_story and not block.is_heading and _NOTICE.search(text):
+        return 0
+    is_sentence = block.tag == "p" and text.endswith(_SENTENCE_ENDS)
+    return prose_chars if is_sentence or 2 * prose_chars >= len(text) else 0
 
 
 def _between_surge_and_dive(
@@ -147,7 +164,8 @@ def _between_surge_and_dive(
     own = [hill for hill, home in zip(found, homes) if home == main]
     surge = min(options.surge_chars, max(hill.peak for hill in own))
     if _scope(lines[own[0].foot]) == "article":
-        surge = 1
+        # Articles that stand elsewhere than beside the main one are teasers.
+        surge, chosen = 1, {home for home in chosen if home.parent is main.parent}
     surging = [i for i, hill in enumerate(found) if homes[i] in chosen and hill.peak >= surge]
     first, last = surging[0], surging[-1]
     if first and titled[first - 1] and not titled[first]:

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])
-        .*?(?:</(?P=raw)(?=[\s>])[^>]*+>?|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s>])
+        (?![^>]*+(?<=/)>).*?(?:</(?P=raw)(?=[\s>])[^>]*+>?|\Z)
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     | <[!?/][^>]*+>?""",
@@ -40,6 +41,9 @@ _BLOCKS = _HEADINGS | _CONTAINERS | _FURNITURE | frozenset(
     "pre summary table tbody tfoot th thead tr ul".split()
 )
 
+# A shorter text beside a title may be the motto under the name of a site.
+_PARAGRAPH_CHARS = 80
+
 # The open elements that a start tag closes by itself, besides a paragraph.
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
 _CLOSES |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -72,6 +76,8 @@ _COMMENTS_HEADING = re.compile(
     | leave[ ]a[ ](?:comment|reply)""",
     re.IGNORECASE | re.VERBOSE,
 )
+# The link under a reader's comment, in the same languages.
+_REPLY_LINKS = frozenset("reply antworten répondre responder".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -84,6 +90,7 @@ class Block:
         article: The ``article`` element around it, or else the ``main`` one.
         in_story: Whether it or an ancestor is an article by its name, such as "post-body", or is
             the page's content box and has the title in no inner box.
+        under_title: Whether it flows in a box that has both the title and a paragraph of its own.
         home: The box of the layout that it flows in. Like-named siblings are one box.
     """
 
@@ -95,15 +102,19 @@ class Block:
     is_content: bool = False
     article: Block | None = None
     in_story: bool = False
+    under_title: bool = False
     home: object = None
     chars: int = 0
     lines: int = 0
     last_line: int = -1
+    has_end_tag: bool = False
     owns_title: bool = False
+    owns_paragraph: bool = False
     has_title: bool = False
     has_heading: bool = False
     has_sidebar: bool = False
     has_article: bool = False
+    has_story: bool = False
     has_main: bool = False
 
     @property
@@ -137,7 +148,8 @@ def page_lines(html: str) -> list[Line]:
     reader.add_text(html[position:])
     reader.end_line()
     _classify(reader.blocks)
-    return _with_comments_marked(reader.lines)
+    comments = [*_headed_comments(reader.lines), *_answerable_comments(reader.lines)]
+    return _as_furniture(reader.lines, comments)
 
 
 class _Names(NamedTuple):
@@ -192,9 +204,11 @@ class _Reader:
         implied = ("p", *_CLOSES.get(tag, ())) if tag in _BLOCKS else ()
         while (last := self._stack[-1].block.tag) in implied:
             self.close(last)
+        if tag == self._stack[-1].tag == "a":
+            self.close(tag)
 
         outer = self._stack[-1]
-        names = _read_attributes(attributes)
+        names = _read_attributes(attributes, tag in _HEADINGS)
         block, is_hidden = outer.block, names.is_hidden
         if tag in _BLOCKS:
             block = _new_block(tag, names, block)
@@ -212,8 +226,10 @@ class _Reader:
             inner = self._stack[-1].tag
             if inner in _BLOCKS and tag not in _BLOCKS and tag not in _NOT_TEXT and tag != "a":
                 break
-            self._open_tags[self._stack.pop().tag] -= 1
+            self._open_tags[inner] -= 1
+            block = self._stack.pop().block
             if inner == tag:
+                block.has_end_tag |= tag in _BLOCKS
                 break
 
 
@@ -226,8 +242,11 @@ def _decoded(text: str) -> str:
 
 
 @lru_cache(maxsize=1024)
-def _read_attributes(attributes: str) -> _Names:
+def _read_attributes(attributes: str, of_heading: bool) -> _Names:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if of_heading:
+        # A heading's id repeats its words, such as "discussion", for links to point at.
+        values.pop("id", None)
     given = [values.get(name, "") for name in ("class", "id", "role", "itemprop")]
     if (label := values.get("aria-label", "")).isalpha():
         given.append(label)
@@ -247,13 +266,15 @@ def _new_block(tag: str, names: _Names, parent: Block) -> Block:
     marks = names.marks | {tag} & (_FURNITURE | {"form"})
     if parent.article or parent.in_story or any(words & _ARTICLE_WORDS for words in names.each):
         marks -= {"header"}
+    if parent.tag == "blockquote":
+        marks -= {"footer"}
     block = Block(tag, parent, names.css_class, marks)
     if tag not in ("html", "body"):
         # An article within an article is a comment on it.
         block.is_furniture = bool(marks) or (tag == "article" and in_article)
         plain = [words for words in names.each if words <= _ARTICLE_WORDS | _CONTENT_WORDS]
         is_story = tag in _CONTAINERS and any(words & _ARTICLE_WORDS for words in plain)
-        block.in_story = parent.in_story or is_story
+        block.in_story, block.has_story = parent.in_story or is_story, is_story
         block.has_main = tag == "main" or names.is_main
         block.is_content = block.has_main or any(plain)
     block.has_title = block.owns_title = tag == "h1"
@@ -271,18 +292,25 @@ def _classify(blocks: list[Block]) -> None:
         parent.lines += block.lines
         parent.last_line = max(parent.last_line, block.last_line)
         parent.owns_title |= block.owns_title and not block.is_box and not block.is_furniture
+        parent.owns_paragraph |= block.tag == "p" and block.chars >= _PARAGRAPH_CHARS
         parent.has_title |= block.has_title
         parent.has_heading |= block.has_heading
         parent.has_sidebar |= block.has_sidebar or bool(block.marks & _SIDEBAR_WORDS)
         parent.has_article |= block.has_article
+        parent.has_story |= block.has_story
         parent.has_main |= block.has_main
     for block in blocks[1:]:
         parent = block.parent
         is_own = block.is_furniture and not _wraps_article(block, blocks[0].chars)
         block.is_furniture = is_own or parent.is_furniture
         block.in_story |= parent.in_story or (block.is_content and block.owns_title)
+        flows_on = parent.under_title and (block.tag in ("section", "td") or not block.is_box)
+        is_titled_box = block.is_box and block.owns_title and block.owns_paragraph
+        block.under_title = flows_on or (is_titled_box and block.tag != "body")
         if block.article is not None and block.article.tag == "article":
             block.home = block.article
+        elif flows_on:
+            block.home = parent.home
         elif (block.is_box or (block.in_story and not block.has_title)) and not parent.in_story:
             is_repeatable = block.name or block.tag == "section"
             block.home = (parent, block.tag, block.name) if is_repeatable else block
@@ -293,22 +321,22 @@ def _classify(blocks: list[Block]) -> None:
 def _wraps_article(block: Block, page_chars: int) -> bool:
     """Whether what is marked as furniture, such as a form or a "sidebar-layout", holds the page."""
     if block.has_main or block.tag in _FURNITURE:
-        return block.has_main
+        return block.has_main or (block.has_article and block.has_title and not block.has_end_tag)
     holds_most = 2 * block.chars > page_chars
     if block.has_title:
-        return block.has_article or holds_most
+        return block.has_article or block.has_story or holds_most
     if block.marks == {"form"}:
         return block.has_heading and block.chars >= 0.9 * page_chars
     is_layout = block.has_article or "content" in block.name or "layout" in block.name
     return holds_most and is_layout and block.has_sidebar and block.marks == {"sidebar"}
 
 
-def _with_comments_marked(lines: list[Line]) -> list[Line]:
-    """Make furniture of a heading such as "12 comments" and of the rest of the element around it.
+def _headed_comments(lines: list[Line]) -> Iterator[range]:
+    """The lines from a heading such as "12 comments" to the end of the element around it.
 
     If another heading of its rank follows in its box, it is a chapter of the article instead.
     """
-    ends, later_ranks = {}, {}
+    later_ranks = {}
     for number in reversed(range(len(lines))):
         text, _, block = lines[number]
         if not block.is_heading or block.is_furniture:
@@ -317,11 +345,33 @@ def _with_comments_marked(lines: list[Line]) -> list[Line]:
         if block.tag == "h1" or not _COMMENTS_HEADING.fullmatch(text):
             later_ranks[block.home] = min(later, block.tag)
         elif later > block.tag:
-            while block.lines == 1 and block.parent:
-                block = block.parent
-            ends[number] = block.last_line
-    marked, end, comments = [], -1, Block("div", None, is_furniture=True)
+            yield range(number, _with_other_lines(block).last_line + 1)
+
+
+def _answerable_comments(lines: list[Line]) -> Iterator[range]:
+    """The lines of each element that has a "Reply" link, and a paragraph before it to be about."""
+    first_paragraph = len(lines)
+    for number, (text, prose_chars, block) in enumerate(lines):
+        if prose_chars >= _PARAGRAPH_CHARS and not block.is_furniture:
+            first_paragraph = min(first_paragraph, number)
+        elif not prose_chars and text.lower() in _REPLY_LINKS:
+            comment = _with_other_lines(block)
+            start = comment.last_line + 1 - comment.lines
+            if start > first_paragraph and not comment.has_title:
+                yield range(start, comment.last_line + 1)
+
+
+def _with_other_lines(block: Block) -> Block:
+    """The nearest element around a line that holds more than that line."""
+    while block.lines == 1 and block.parent:
+        block = block.parent
+    return block
+
+
+def _as_furniture(lines: list[Line], stretches: list[range]) -> list[Line]:
+    stops = {stretch.start: stretch.stop for stretch in sorted(stretches, key=len)}
+    marked, stop, furniture = [], 0, Block("div", None, is_furniture=True)
     for number, line in enumerate(lines):
-        end = max(end, ends.get(number, -1))
-        marked.append(line._replace(block=comments) if number <= end else line)
+        stop = max(stop, stops.get(number, 0))
+        marked.append(line._replace(block=furniture) if number < stop else line)
     return marked

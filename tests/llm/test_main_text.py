@@ -64,6 +64,13 @@ SURROUNDINGS = {
     "flat comments": f"<div>@<h3>Comments</h3>{CHATTER}<h3>Leave a reply</h3>{ONE}</div>",
     "joined names": f"<div id=cookiebar>{ONE}</div>@<ol class=commentlist><li>{TWO}</ol>",
     "labelled advert": f"<article>@<div aria-label=Advertisement>{ONE}</div></article>",
+    "reply links": "<main>@" + f"<div><b>Al</b><p>{ONE}</p><a href=#>Reply</a></div>" * 9,
+    "worded notices": f"<div>We use cookies. {ONE}</div>{LINKS}@<div>&copy; {TWO}</div>",
+    "teaser": f"<article>@</article><div><article><p>{ONE} {TWO}</article></div>",
+    "self-closed elements": "<script src='a.js'/><iframe src=b /><article>@</article>",
+    "odd comment ends": f"<!--><!-- {ONE} --!><article>@</article><!-- {TWO} -->",
+    "unclosed link": "<a href=/>Home<a href=/x>More</a><div>@</div>",
+    "frame fallback": f"<noframes>{ONE}</noframes>@",
     "site title": f"<div><h1>The Daily</h1><p>All the news</p></div><div>{LINKS}</div><div>@</div>",
 }
 
@@ -83,6 +90,13 @@ def test_the_article_is_found_whatever_its_heading(page, heading):
         "<article>@<section id=side-effects><h2 id=search-and-rescue>Rescue</h2>@</article>",
         "<article>@<p>It was <mark class=search-hit>very</mark> wet.</p></article>",
         "<article><h1>Syntax</h1>@<h2>Comments</h2>@<h2>Strings</h2>@</article>",
+        "<article>@<h2 id=discussion>Discussion</h2>@</article>",
+        "<article>@<blockquote>@<footer>The mayor</footer></blockquote></article>",
+        "<div><h1>Flood</h1>@<section><h2>Then</h2>@</section><section>@</section></div>",
+        "<div><h1>Flood</h1>@<table><tr><td>1<td><p>2</p><p>3</p></table></div>",
+        "<div><h1>Flood</h1>@<p>See <a href=x>the report of the river board</a> too.</p></div>",
+        "<div><h1>Why sites use cookies</h1>@<p>So they use cookies.</p></div>",
+        "<nav><article><h1>Flood</h1>@</article>",
     ],
 )
 def test_no_part_of_an_article_is_lost(article):
@@ -91,6 +105,16 @@ def test_no_part_of_an_article_is_lost(article):
     assert main_text(f"<nav>{LINKS}</nav>{article}<div>Imprint</div>") == whole
 
 
+def test_a_titled_story_is_found_within_a_widget():
+    html = f"<div class=widget><div class=post>{BODY}</div></div><div id=side>{CHATTER}</div>"
+    assert main_text(html) == ARTICLE
+
+
+def test_the_first_post_of_a_thread_is_kept_without_its_replies():
+    posts = (f"<div class=m><p>{text}</p><a href=#>Reply</a></div>" for text in (ONE, TWO, TWO))
+    assert main_text("".join(posts)) == ONE
+
+
 @pytest.mark.parametrize("box", ["div id=sidebar", "div id=side-panel", "div id=search", "form"])
 def test_a_page_of_furniture_has_no_text(box):
     assert main_text(f"<nav>{LINKS}</nav><{box}><h3>About</h3><p>{ONE}<p>{TWO}") == ""
@@ -112,7 +136,7 @@ def test_window_sums_surge_and_dive():
         st.sampled_from(
             "<p> </p> <div> </div> <article> </article> <li> <td> <tr> <a href=x> </a> <h1> <nav> "
             "<svg> </svg> <main> <b> </b> </body> <br> < > <!-- x & &#0; <h2> Comments".split()
-            + ["<div class=post>", "<div role=main>", "<form>"]
+            + ["<div class=post>", "<div role=main>", "<form>", "<section>", "Reply", ONE]
         )
     )
 )
