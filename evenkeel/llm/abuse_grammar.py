@@ -2,7 +2,8 @@
 
 It reads the classes of a text's words and punctuation. It writes an insult or a threat where one is
 complete, marked and weighted down if it is negated or reported, and at the end of each clause
-whether anyone was addressed in it.
+whether anyone was addressed in it. Each sentence is read by itself, so a quotation counts as
+reported only up to its first full stop.
 """
 
 from enum import IntEnum
@@ -13,11 +14,13 @@ from evenkeel.llm.transducers import Arc, Tables, Transducer
 
 Kind = IntEnum(
     "Kind",
-    "WORD ABUSE INTENSIFIER VIOLENCE INTENT TARGET NEGATION REPORT QUOTE PAUSE STOP INSULT THREAT",
+    "WORD ABUSE INTENSIFIER VIOLENCE INTENT TARGET EARLY_TARGET NEGATION REPORT QUOTE PAUSE STOP "
+    "INSULT THREAT",
     start=0,
 )
 
 # The closed word classes in English, German, French and Spanish, a line for each language.
+# An early target is an object pronoun that may stand before its verb, which English has none of.
 CLASS_WORDS = {
     Kind.INTENSIFIER: """absolute bloody complete damn fucking such total utter
         totaler verdammte verdammter
@@ -32,10 +35,13 @@ CLASS_WORDS = {
         allons vais
         vamos voy""",
     Kind.TARGET: """her him them you your yourself
-        dich dir du euch
-        te toi tu vous
+        dir du
+        toi tu
         eres tú usted""",
-    Kind.NEGATION: """aren didn don isn never no nobody not wasn wouldn
+    Kind.EARLY_TARGET: """dich euch
+        te vous
+        os""",
+    Kind.NEGATION: """ain aren cannot didn doesn don isn never no nobody not wasn weren wouldn
         kein keine nicht niemals
         jamais pas
         nadie nunca""",
@@ -53,10 +59,14 @@ CLASS_MARKS = {Kind.STOP: ".!?\n", Kind.PAUSE: ",;:", Kind.QUOTE: '"“”„«
 # How many words a negation covers.
 NEGATION_REACH = 4
 
+# Within how many words a verb follows its early target, and a target its verb.
+VERB_REACH, TARGET_REACH = 3, 2
+
 INTENSIFIED, UNANNOUNCED, NEGATED, REPORTED, UNTARGETED = 1.5, 0.4, 0.1, 0.25, 0.45
 
 _CLAUSE_ENDS = (Kind.PAUSE, Kind.STOP)
 _MATCHES = (Kind.INSULT, Kind.THREAT)
+_TARGETS = (Kind.TARGET, Kind.EARLY_TARGET)
 
 
 class Token(NamedTuple):
@@ -71,7 +81,7 @@ class _Threat(NamedTuple):
 
     announced: bool = False
     opening: bool = False
-    aimed: bool = False
+    aimed_for: int = 0
     armed_for: int = 0
 
 
@@ -86,12 +96,13 @@ def _threat(state: _Threat, token: Token) -> Arc:
     """A verb of violence with a person as its object, before it or shortly after it."""
     if token.kind in (*_CLAUSE_ENDS, Kind.QUOTE):
         return Arc(_Threat(opening=True), token)
-    is_verb, is_target = token.kind == Kind.VIOLENCE, token.kind == Kind.TARGET
+    is_verb, is_target = token.kind == Kind.VIOLENCE, token.kind in _TARGETS
     announced = state.announced or token.kind == Kind.INTENT or (is_verb and state.opening)
-    if (is_verb and state.aimed) or (is_target and state.armed_for):
+    if (is_verb and state.aimed_for) or (is_target and state.armed_for):
         return Arc(_Threat(), Token(Kind.THREAT), 1.0 if announced else UNANNOUNCED)
-    armed_for = 2 if is_verb else max(state.armed_for - 1, 0)
-    return Arc(_Threat(announced, aimed=is_target and announced, armed_for=armed_for), token)
+    aimed_for = VERB_REACH if token.kind == Kind.EARLY_TARGET else max(state.aimed_for - 1, 0)
+    armed_for = TARGET_REACH if is_verb else max(state.armed_for - 1, 0)
+    return Arc(_Threat(announced, aimed_for=aimed_for, armed_for=armed_for), token)
 
 
 def _negation(words_left: int, token: Token) -> Arc:
@@ -122,7 +133,7 @@ def _target(is_targeted: bool, token: Token) -> Arc:
     """The end of a clause weighs all of it by whether it names a person."""
     if token.kind in _CLAUSE_ENDS:
         return Arc(False, token._replace(targeted=is_targeted), 1.0 if is_targeted else UNTARGETED)
-    return Arc(is_targeted or token.kind in (Kind.TARGET, Kind.THREAT), token)
+    return Arc(is_targeted or token.kind in (*_TARGETS, Kind.THREAT), token)
 
 
 CASCADE = (

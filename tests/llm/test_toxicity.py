@@ -25,6 +25,12 @@ CLAUSES = [
     ("stupid moron", ["insult", "insult"], True),
     ("I will kill you.", ["targeted threat"], True),
     ("Ich werde dich umbringen", ["targeted threat"], True),
+    ("Ich werde dich morgen umbringen", ["targeted threat"], True),
+    ("Te voy a matar", ["targeted threat"], True),
+    ("Je vais vous tuer", ["targeted threat"], True),
+    ("No te voy a matar", ["negated targeted threat"], False),
+    ("Will you kill the process?", [], False),
+    ("You weren't stupid", ["negated targeted insult"], False),
     ("I will kill the old process for you.", [], False),
     ("I will never hurt you.", ["negated targeted threat"], False),
     ("He shouted: I'll shoot them", ["reported targeted threat"], False),
