@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evenkeel.functions.columns import all_labels, all_of, named
+from evenkeel.functions.columns import all_labels, all_of, named, unused_name
 from evenkeel.functions.content import Content
 from evenkeel.operators.conform import converted, in_types_of, overflows
 from evenkeel.operators.digests import DIGEST, with_digest
@@ -14,8 +14,6 @@ from evenkeel.operators.frames import project
 from evenkeel.operators.skew import flag_present, hot_keys, lookup
 from evenkeel.settings import BROADCAST_ROWS
 
-_PRESENT = "_present"
-
 # Types with an order and an exact text form, whose bounds file statistics can act on.
 _RANGE_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
 
@@ -38,8 +36,9 @@ def missing_by_content(
 def missing_by_digest(rows: DataFrame, known: DataFrame, content: Content) -> DataFrame:
     """``missing_by_content`` for a table whose ``DIGEST`` columns are ``known`` already."""
     hot = hot_keys(rows, DIGEST, lambda sample: with_digest(sample, content, is_large=False))
-    flagged = flag_present(with_digest(rows, content), known, DIGEST, _PRESENT, hot=hot)
-    return flagged.where(~F.col(_PRESENT)).drop(_PRESENT, *DIGEST)
+    present = unused_name("_present", rows.columns)
+    flagged = flag_present(with_digest(rows, content), known, DIGEST, present, hot=hot)
+    return flagged.where(~F.col(present)).drop(present, *DIGEST)
 
 
 def missing_by_key(
@@ -52,8 +51,9 @@ def missing_by_key(
     ``nullable`` saves a shuffle.
     """
     as_stored = {name: converted(rows.schema, other.schema[name]) for name in key}
-    flagged = flag_present(rows, other, as_stored, _PRESENT, null_safe=nullable)
-    return flagged.where(~F.col(_PRESENT)).drop(_PRESENT)
+    present = unused_name("_present", rows.columns)
+    flagged = flag_present(rows, other, as_stored, present, null_safe=nullable)
+    return flagged.where(~F.col(present)).drop(present)
 
 
 def key_conflicts(
@@ -64,17 +64,18 @@ def key_conflicts(
     ``content`` is in the target's types. A source value that does not fit its type differs from
     every target value. Returns the source's columns and ``changed_columns``.
     """
-    stored = target.select(*map(named, key), F.struct(*map(named, content.names)).alias("_stored"))
+    old = unused_name("_stored", source.columns)
+    stored = target.select(*map(named, key), F.struct(*map(named, content.names)).alias(old))
     incoming = F.struct(*(converted(source.schema, field) for field in content.fields))
-    differs = content.differences(incoming, F.col("_stored"))
+    differs = content.differences(incoming, F.col(old))
     lost = overflows(source.schema, target.schema)
     changed = {name: differs[name] | lost.get(name, F.lit(False)) for name in content.names}
     return (
         lookup(source, stored, key)
-        .where(F.col("_stored").isNotNull())
+        .where(F.col(old).isNotNull())
         .withColumn("changed_columns", all_labels(changed))
         .where(F.size("changed_columns") > 0)
-        .drop("_stored")
+        .drop(old)
     )
 
 
@@ -103,6 +104,6 @@ def narrowed_to_batch(table: DataFrame, batch: DataFrame, columns: Sequence[str]
     )
     if size > BROADCAST_ROWS.of(table.sparkSession):
         return table.where(in_range)
-    row_hash = F.xxhash64(*map(named, columns))
-    hashes = F.broadcast(batch.select(row_hash.alias("_batch_hash")))
-    return table.where(in_range).join(hashes, row_hash == F.col("_batch_hash"), "left_semi")
+    row_hash, wanted = F.xxhash64(*map(named, columns)), unused_name("_batch_hash", table.columns)
+    hashes = F.broadcast(batch.select(row_hash.alias(wanted)))
+    return table.where(in_range).join(hashes, row_hash == F.col(wanted), "left_semi")

@@ -8,7 +8,8 @@ against values crafted to collide, but it is far cheaper to compute, shuffle and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import named, quoted
+from evenkeel.errors import SchemaError
+from evenkeel.functions.columns import named, quoted, unused_name
 from evenkeel.functions.content import Content
 from evenkeel.operators.scans import estimated_bytes, rough_sample, spread
 from evenkeel.settings import JSON_SAMPLE_BYTES
@@ -26,6 +27,8 @@ _UNKNOWN_BYTES = 2**55
 
 def with_digest(scan: DataFrame, content: Content, *, is_large: bool = True) -> DataFrame:
     """``scan`` and the ``DIGEST`` columns. Either alone will do for a sketch or checksum."""
+    if taken := [name for name in scan.columns if name.lower() in DIGEST]:
+        raise SchemaError(f"the column names {taken} are reserved for digests")
     rows, forms = with_normal_forms(scan, content, is_large=is_large)
     halves = [hash_of(*forms, seed=seed).alias(name) for seed, name in enumerate(DIGEST)]
     return rows.select(*map(quoted, scan.columns), *halves)
@@ -47,11 +50,12 @@ def with_normal_forms(
         if _LEAST_SAMPLES_PER_SCAN * sample_bytes <= size < _UNKNOWN_BYTES:
             for number, name in enumerate(content.json_names):
                 sample = rough_sample(scan, sample_bytes / size)
-                known = _frequent_texts(sample, name).withColumn(f"_known_{number}", forms[name])
+                parsed = unused_name(f"_known_{number}", scan.columns)
+                known = _frequent_texts(sample, name).withColumn(parsed, forms[name])
                 rows = rows.join(F.broadcast(known), name, "left")
-                forms[name] = F.coalesce(f"_known_{number}", forms[name])
-    added = {f"_form_{number}": form for number, form in enumerate(forms.values())}
-    return rows.withColumns(added), list(added)
+                forms[name] = F.coalesce(parsed, forms[name])
+    added = [unused_name(f"_form_{number}", scan.columns) for number in range(len(forms))]
+    return rows.withColumns(dict(zip(added, forms.values()))), added
 
 
 def hash_of(*forms: str, seed: int = 0) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import any_null, first_label, named, sum_or_zero
+from evenkeel.functions.columns import any_null, first_label, named, sum_or_zero, unused_name
 from evenkeel.operators.frames import union_all
 from evenkeel.operators.skew import flag_present
 from evenkeel.spec import ForeignKey
@@ -47,13 +47,14 @@ def with_broken_key(
 ) -> DataFrame:
     """Add ``column``: the label of the first foreign key whose parent table lacks the row's key."""
     rows = child.withColumn(column, F.lit(None).cast("string"))
+    has_parent = unused_name("_has_parent", rows.columns)
     for label, (foreign_key, parent) in checks.items():
         on = dict(zip(foreign_key.parent_columns, map(named, foreign_key.columns)))
-        orphaned = ~F.col("_has_parent") & ~any_null(foreign_key.columns)
+        orphaned = ~F.col(has_parent) & ~any_null(foreign_key.columns)
         rows = (
-            flag_present(rows, parent, on, "_has_parent", sample_from=child)
+            flag_present(rows, parent, on, has_parent, sample_from=child)
             .withColumn(column, F.coalesce(column, F.when(orphaned, label)))
-            .drop("_has_parent")
+            .drop(has_parent)
         )
     return rows
 

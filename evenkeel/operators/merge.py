@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import any_of, first_label, named
+from evenkeel.functions.columns import any_of, first_label, named, unused_name
 from evenkeel.functions.content import Content
 from evenkeel.operators.conform import conform
 from evenkeel.operators.reconcile import paired_by_key
@@ -66,11 +66,12 @@ def newest_versions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     This is an aggregate, so a key with very many versions shrinks before the shuffle.
     """
     newest = F.max_by(F.struct("*"), F.struct(*map(named, order)))
-    return rows.groupBy(*map(named, key)).agg(newest.alias("_row")).select("_row.*")
+    row = unused_name("_row", key)
+    return rows.groupBy(*map(named, key)).agg(newest.alias(row)).select(f"{row}.*")
 
 
 def overlaid(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``changes`` and the ``stored`` rows whose key is not among them; null equals null."""
-    packed = F.struct(*map(named, key))
-    changed = changes.select(packed.alias("_changed_key"))
-    return stored.join(changed, packed == F.col("_changed_key"), "left_anti").unionByName(changes)
+    packed, changed_key = F.struct(*map(named, key)), unused_name("_changed_key", stored.columns)
+    changed = changes.select(packed.alias(changed_key))
+    return stored.join(changed, packed == F.col(changed_key), "left_anti").unionByName(changes)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from evenkeel.functions.columns import all_of, named
+from evenkeel.functions.columns import all_of, named, unused_name
 from evenkeel.operators.conform import converted
 from evenkeel.operators.frames import project
 from evenkeel.operators.scans import rough_sample, scanned_rows
@@ -72,16 +72,19 @@ def lookup(
         ``rows``, followed by the columns of ``table`` other than its key.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: named(name) for name in on}
-    probes = [f"_probe_{position}" for position in range(len(keys))]
-    entries = [f"_entry_{position}" for position in range(len(keys))]
+    taken = [*rows.columns, *table.columns]
+    *probes, probe_salt = (unused_name(f"_probe_{n}", taken) for n in range(len(keys) + 1))
+    *entries, entry_salt = (unused_name(f"_entry_{n}", taken) for n in range(len(keys) + 1))
     left = rows.withColumns(dict(zip(probes, keys.values())))
     right = table.withColumnsRenamed(dict(zip(keys, entries)))
 
     if hot is None:
         hot = hot_keys(rows if sample_from is None else sample_from, list(keys.values()))
     if hot:
-        left, right = _salted(left, probes, right, entries, hot)
-        probes, entries = [*probes, "_probe_salt"], [*entries, "_entry_salt"]
+        one_salt, every_salt = _salts(left, probes, right, entries, hot)
+        left = left.withColumn(probe_salt, one_salt)
+        right = right.withColumn(entry_salt, every_salt)
+        probes, entries = [*probes, probe_salt], [*entries, entry_salt]
 
     matches = all_of(
         F.col(probe).eqNullSafe(F.col(entry)) if null_safe else F.col(probe) == F.col(entry)
@@ -110,9 +113,9 @@ def flag_present(
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _salted(
+def _salts(
     left: DataFrame, probes: list[str], right: DataFrame, entries: list[str], hot: list[int]
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[Column, Column]:
     """Send each task's rows of a hot key to another reducer, and the key's entry to them all."""
     salts = shuffle_partitions(left.sparkSession)
 
@@ -123,7 +126,4 @@ def _salted(
     is_hot_entry = F.xxhash64(*map(as_probed, probes, entries)).isin(hot)
     one_salt = F.when(F.xxhash64(*probes).isin(hot), F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(is_hot_entry, salts - 1).otherwise(0)
-    return (
-        left.withColumn("_probe_salt", one_salt),
-        right.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt))),
-    )
+    return one_salt, F.explode(F.sequence(F.lit(0), last_salt))

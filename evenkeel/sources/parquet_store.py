@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import SyncError
-from evenkeel.functions.columns import quoted
+from evenkeel.functions.columns import quoted, unused_name
 from evenkeel.operators.conform import conform
 from evenkeel.operators.frames import arrow_table, empty_frame, project, union_all
 from evenkeel.sources.base import TOLERATED_SMALL_LOADS, Audit, Store
@@ -278,7 +278,7 @@ class ParquetStore(Store):
             if partition_by:
                 parts = tuple(
                     Part(f"{load}/{name}", unquote(name.partition("=")[2]), is_small)
-                    for name in self._folder.names(draft, _PARTITION)
+                    for name in self._folder.names(draft, unused_name(_PARTITION, rows.columns))
                 )
             else:
                 parts = (Part(load, is_small=is_small),) if count else ()
@@ -315,8 +315,8 @@ def _write(path: str, partition_by: str | None, rows: DataFrame) -> int:
     layout, counted = [], Observation()
     if partition_by:
         # Rebalancing gathers each partition into few files, yet splits one that is hot.
-        layout = [_PARTITION]
-        rows = rows.withColumn(_PARTITION, _label(partition_by)).hint("rebalance", _PARTITION)
+        layout = [unused_name(_PARTITION, rows.columns)]
+        rows = rows.withColumn(layout[0], _label(partition_by)).hint("rebalance", *layout)
     rows.observe(counted, F.count("*").alias("rows")).write.parquet(path, "append", layout)
     return counted.get["rows"]
 

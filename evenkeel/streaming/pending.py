@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import named
+from evenkeel.functions.columns import named, unused_name
 from evenkeel.operators.merge import newest_versions
 from evenkeel.operators.scans import estimated_bytes
 from evenkeel.settings import MERGE_BYTES
@@ -52,8 +52,9 @@ class NewestVersions:
             return
         pending = self.store.read(self.pending)
         key, rank = (F.struct(*map(named, names)) for names in (self.key, self.order))
-        stored = self.store.read(self.table).select(key.alias("_key"), rank.alias("_rank"))
-        is_beaten = (key == F.col("_key")) & (rank <= F.col("_rank"))
+        old_key, old_rank = (unused_name(name, pending.columns) for name in ("_key", "_rank"))
+        stored = self.store.read(self.table).select(key.alias(old_key), rank.alias(old_rank))
+        is_beaten = (key == F.col(old_key)) & (rank <= F.col(old_rank))
         newest = newest_versions(pending, self.key, self.order)
         with Scratch(self.store.spark, "merge") as scratch:
             winners = scratch.store(newest.join(stored, is_beaten, "left_anti"))
