@@ -24,6 +24,12 @@ HOT_KEY_ROWS = Limit("spark.evenkeel.hotKeyRows", 50_000)
 # The most 8-byte hashes that are ever broadcast.
 BROADCAST_ROWS = Limit("spark.evenkeel.broadcastRows", 2_000_000)
 
+# The largest Bloom filter of row signatures that is broadcast.
+FILTER_BYTES = Limit("spark.evenkeel.filterBytes", 64 * 1024**2)
+
+# The most bytes of row signatures that a task searches for neighbours at a time.
+RUN_BYTES = Limit("spark.evenkeel.runBytes", 64 * 1024**2)
+
 # The most tables plus foreign key links of one database that a single task analyses.
 GRAPH_TASK_ROWS = Limit("spark.evenkeel.graphTaskRows", 500_000)
 
